@@ -3,28 +3,30 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from candleworks.functions import ColumnOrName
-from candleworks.functions.text import WHITE_SPACE
+from candleworks.functions import ColumnOrName, as_column
+from candleworks.functions.text import PADDING
 
-_PADDING = f"[{WHITE_SPACE}]*+"
-_DIGITS = r"(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
-_EXPONENT = "[eE][+-]?[0-9]++"
+_INTEGER = r"\A[+-]?\d{1,18}\z"
+_DIGITS = r"(?:\d++\.?+\d*+|\.\d++)"
 
 # The group holds the number. A sign is part of it only before an exponent form.
 _NUMBER = (
-    rf"\A{_PADDING}(?:[+-](?![+-]|{_DIGITS}[eE]))?"
-    rf"({_DIGITS}|[+-]?{_DIGITS}{_EXPONENT}|(?i:nan|inf|infinity)){_PADDING}\z"
+    rf"\A{PADDING}(?:[+-](?![+-]|{_DIGITS}[eE]))?"
+    rf"({_DIGITS}|[+-]?{_DIGITS}[eE][+-]?\d++|(?i:nan|inf|infinity)){PADDING}\z"
 )
 
 
-def is_readable_number(text: ColumnOrName) -> Column:
-    """Whether `broker_number` can read the text. Unlike a cast, this refuses forms such as '2d' and '1.5f'."""
-    return F.rlike(F.replace(text, F.lit(",")), F.lit(_NUMBER))
+def broker_number(text: ColumnOrName, had_exponent: Column | None = None) -> Column:
+    """Read '-1,234' as 1234 but '-2e2' as -200. 'nan' and 'inf' are readable; '2d' or '--7' give null.
 
-
-def broker_number(text: ColumnOrName) -> Column:
-    """Read '-1,234' as 1234 but '-2e2' as -200. 'nan' and 'inf' are readable; unreadable text gives null."""
-    return F.regexp_extract(F.replace(text, F.lit(",")), _NUMBER, 1).try_cast("double")
+    `had_exponent` marks text that was an exponent form before a parser rewrote it. It is evaluated only for text
+    that isn't a plain integer, which nearly all is.
+    """
+    text = as_column(text)
+    number = F.when(F.rlike(text, F.lit(_INTEGER)), F.abs(text.cast("bigint")).cast("double"))
+    if had_exponent is not None:
+        number = number.when(had_exponent, text.cast("double"))
+    return number.otherwise(F.regexp_extract(F.replace(text, F.lit(",")), _NUMBER, 1).try_cast("double"))
 
 
 def is_finite(number: ColumnOrName) -> Column:

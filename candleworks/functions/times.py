@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from candleworks.functions import ColumnOrName, as_column
-from candleworks.functions.text import WHITE_SPACE
+from candleworks.functions.text import PADDING
 from candleworks.market import BAR_MINUTES, MARKET_ZONE
 
 _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
@@ -97,7 +97,7 @@ def run_slot(logical_time: ColumnOrName, step: int = BAR_MINUTES) -> Column:
 
 def compact_time_digits(text: ColumnOrName) -> Column:
     """The 14 digits that a time of the broker's starts with, after any white space. Empty if there are none."""
-    return F.regexp_extract(text, rf"\A[{WHITE_SPACE}]*+([0-9]{{14}})", 1)
+    return F.regexp_extract(text, rf"\A{PADDING}(\d{{14}})", 1)
 
 
 def compact_time(digits: ColumnOrName) -> Column:

@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candleworks.functions.documents import json_text, texts
-from candleworks.functions.numbers import broker_number, is_readable_number
-from candleworks.functions.text import first_name_where
+from candleworks.functions.numbers import broker_number
 from candleworks.functions.times import compact_time, compact_time_digits
 from candleworks.market import BAR_MINUTES, BARS_PER_RUN, OHLCV
 from candleworks.operators.bars import BarGrid, build_bars, with_labels
@@ -31,16 +30,17 @@ QUARANTINE_KEY = ["response_id", "list_position"]
 _FIELD_COLUMNS = dict(zip(FIELD_KEYS, OHLCV, strict=True))
 
 
-def _source_key(field: str) -> Column:
-    return first_name_where({key: is_readable_number(F.expr(f"cells['{key}']")) for key in FIELD_KEYS[field]})
+def _first_readable(keys: Column) -> Column:
+    """The first of some keys under which an element has a readable number, as a struct of `key` and `number`."""
 
+    def try_key(found: Column, key: Column) -> Column:
+        text = F.try_element_at("cells", key)
+        # Only a JSON number that was written with an exponent parses as a double.
+        kind = F.schema_of_variant(F.try_variant_get("element", F.concat(F.lit("$."), key), "variant"))
+        attempt = F.struct(key.alias("key"), broker_number(text, had_exponent=kind == "DOUBLE").alias("number"))
+        return F.when(F.isnull(found["number"]) & F.isnotnull(text), attempt).otherwise(found)
 
-def _field_value(field: str) -> Column:
-    # A JSON number keeps its minus only if it was written with an exponent, which is when it parses as a double.
-    text = f"cells[{field}_key]"
-    has_exponent = f"schema_of_variant(try_variant_get(element, '$.' || {field}_key)) = 'DOUBLE'"
-    negative = F.expr(f"if({text} LIKE '-%' AND {text} LIKE '%.%' AND {has_exponent}, double({text}), NULL)")
-    return F.coalesce(negative, broker_number(F.expr(text)))
+    return F.aggregate(keys, F.expr("CAST(NULL AS struct<key: string, number: double>)"), try_key)
 
 
 def _first_field_where(test: str) -> str:
@@ -51,26 +51,30 @@ def _first_field_where(test: str) -> str:
 def chart_rows(charts: DataFrame) -> DataFrame:
     """One row per list element of successful charts, with its time, its OHLCV values and the keys they came from.
 
-    An element that is no valid price row has a `reason` and, if one field is at fault, its `field_name`. A chart
-    without elements gives a single row with a null `list_position`, so that it still counts as answered.
+    An element that is no valid price row has a `reason`, its JSON text as `content` and, if one field is at fault, that
+    `field_name`. A chart without elements gives one row with a null `list_position`, so that it counts as answered.
     """
     listed = with_list(charts).select(*RESPONSE, F.posexplode_outer("items").alias("list_position", "element"))
-    keyed = listed.withColumn("cells", texts("element")).withColumns(
-        {
-            "time_digits": compact_time_digits(F.expr(f"cells['{TIME_KEY}']")),
-            **{f"{field}_key": _source_key(field) for field in FIELD_KEYS},
-        }
-    )
-    typed = keyed.withColumns(
-        {
-            "quote_time": compact_time("time_digits"),
-            **{column: _field_value(field) for field, column in _FIELD_COLUMNS.items()},
-        }
+    # Spelled out key by key, the generated code would be too large for the JVM to compile; so it loops over them.
+    typed = (
+        listed.withColumn("cells", texts("element"))
+        .select(
+            *listed.columns,
+            F.isnotnull("cells").alias("is_object"),
+            compact_time_digits(F.expr(f"cells['{TIME_KEY}']")).alias("time_digits"),
+            F.transform(F.lit(list(FIELD_KEYS.values())), _first_readable).alias("found"),
+        )
+        .withColumn("quote_time", compact_time("time_digits"))
+        .selectExpr(
+            "* EXCEPT (found)",
+            *(f"found[{place}].number AS {column}" for place, column in enumerate(OHLCV)),
+            *(f"found[{place}].key AS {field}_key" for place, field in enumerate(FIELD_KEYS)),
+        )
     )
     missing, not_finite = _first_field_where("{} IS NULL"), _first_field_where("abs({}) >= double('inf')")
     reason = f"""CASE
         WHEN list_position IS NULL THEN NULL
-        WHEN cells IS NULL THEN 'not_object'
+        WHEN NOT is_object THEN 'not_object'
         WHEN coalesce(time_digits, '') = '' THEN 'no_time'
         WHEN quote_time IS NULL THEN 'impossible_time'
         WHEN {missing} IS NOT NULL THEN 'missing_number'
@@ -78,7 +82,8 @@ def chart_rows(charts: DataFrame) -> DataFrame:
     return (
         with_computed(typed, quote_time=F.col("quote_time"), reason=F.expr(reason))
         .withColumn("field_name", F.expr(f"if(quote_time IS NULL, NULL, coalesce({missing}, {not_finite}))"))
-        .drop("cells", "time_digits")
+        .withColumn("content", F.when(F.isnotnull("reason"), json_text("element")))
+        .drop("element", "is_object", "time_digits")
     )
 
 
@@ -114,14 +119,8 @@ def rejects(charts: DataFrame, rows: DataFrame) -> DataFrame:
 
 def rejected_rows(rows: DataFrame) -> DataFrame:
     """The elements that are no valid price row."""
-    return rows.where("reason IS NOT NULL").select(
-        *RESPONSE,
-        "list_position",
-        "reason",
-        "field_name",
-        json_text("element").alias("content"),
-        F.to_date("slot").alias("slot_date"),
-    )
+    invalid = rows.where("reason IS NOT NULL")
+    return invalid.selectExpr(*RESPONSE, "list_position", "reason", "field_name", "content", "date(slot) AS slot_date")
 
 
 def key_usage(rows: DataFrame) -> DataFrame:

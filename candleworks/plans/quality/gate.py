@@ -42,7 +42,7 @@ def load_with_quarantine(spark: SparkSession, *, history: str, lake: str, quaran
     rejected = checked.where("reasons IS NOT NULL").select(*HISTORY_COLUMNS, "reasons")
     side_by_side(
         spark,
-        lambda: open_history(spark, lake).replace_days(clean, days),
+        lambda: open_history(spark, lake).replace_days(clean, days, regroup=False),
         lambda: open_history(spark, quarantine).replace_days(rejected, days),
         lambda: StoredTable(spark, report).upsert(daily_faults(checked), ["partition_date"]),
     )

@@ -77,7 +77,7 @@ def migrate_history(
     passed = distinct_days(verdicts.where("passed"), "partition_date")
     side_by_side(
         spark,
-        lambda: target.replace_days(source.read(passed)),
+        lambda: target.replace_days(source.read(passed), regroup=False),
         lambda: StoredTable(spark, report).upsert(verdicts, ["partition_date"]),
     )
     due = set(passed) & set(expired)

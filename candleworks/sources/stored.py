@@ -45,7 +45,8 @@ class StoredTable:
 
     A new table is partitioned by the date column `by_day` and written in `file_format`; an existing one knows both.
     Every change can record `progress`, such as a batch number, in the same step as its rows, which lets a restarted
-    job see what it has already applied.
+    job see what it has already applied. Rows are shuffled by day before they are written; `regroup=False` saves that
+    for rows which come straight from files that hold few days each.
     """
 
     def __init__(self, spark: SparkSession, location: str, by_day: str | None = None, file_format: str = "parquet"):
@@ -78,16 +79,20 @@ class StoredTable:
             raise FileNotFoundError(f"no table is stored at {self.location}")
         return self._scan(self.folders if days is None else self._folders_of(days), self._schema)
 
-    def replace(self, rows: DataFrame, *, allow_empty: bool = True, progress: Progress = None) -> None:
+    def replace(
+        self, rows: DataFrame, *, allow_empty: bool = True, regroup: bool = True, progress: Progress = None
+    ) -> None:
         """Make `rows` the table's whole content."""
-        written = self._write(rows)
+        written = self._write(rows, regroup)
         if not allow_empty and self._scan(written, rows.schema).isEmpty():
             raise EmptyInputError(f"no rows to store; {self.location} keeps its content")
         self._publish(written, rows.schema, progress)
 
-    def replace_days(self, rows: DataFrame, days: Iterable[date] = (), *, progress: Progress = None) -> None:
+    def replace_days(
+        self, rows: DataFrame, days: Iterable[date] = (), *, regroup: bool = True, progress: Progress = None
+    ) -> None:
         """Replace the days that `rows` fall on, and empty those of `days` that get no rows."""
-        written = self._write(rows)
+        written = self._write(rows, regroup)
         kept = self._folders_except({*days, *map(_day_of, written)})
         self._publish(kept + written, rows.schema, progress)
 
@@ -169,9 +174,9 @@ class StoredTable:
         reader = self.spark.read.options(basePath=self.location, **_FORMAT_OPTIONS[self.file_format])
         return reader.load(paths, self.file_format, schema).select(*schema.names)
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, regroup: bool = True) -> list[str]:
         write = f"write=w{uuid.uuid4().hex}"
-        if self.by_day:
+        if self.by_day and regroup:
             # Rebalancing gives each day few files, yet splits a day that is too large for one task.
             rows = rows.hint("rebalance", self.by_day)
         writer = rows.write.options(**_FORMAT_OPTIONS[self.file_format])
