@@ -11,3 +11,7 @@ class EmptyInputError(JobError):
 
 class ConcurrentWriteError(JobError):
     """Another writer published a version of the table since this one opened it."""
+
+
+class InvalidRowsError(JobError):
+    """The input has invalid rows, and the job was told to stop rather than load the others."""

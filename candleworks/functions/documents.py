@@ -1,4 +1,7 @@
-"""JSON of unknown shape, read as variants so that a string, a number, a null and an absent key stay distinct."""
+"""Strict JSON: read by a declared schema where its shape is known, and otherwise as a variant.
+
+A variant keeps a string, a number, a null and an absent key distinct, but takes several times as long to read.
+"""
 
 from collections.abc import Callable
 
@@ -7,6 +10,11 @@ from pyspark.sql import functions as F
 
 from candleworks.functions import ColumnOrName, as_column
 
+# The field in which `parse_declared` repeats a text that doesn't fit the schema.
+MISFIT = "_misfit"
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": MISFIT}
+
 
 def _given(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate a costly value once, however often `use` mentions it."""
@@ -27,6 +35,21 @@ def parse_document(text: ColumnOrName) -> Column:
     )
 
 
+def parse_declared(text: ColumnOrName, schema: str) -> Column:
+    """The declared members of the object that a text starts with, and `MISFIT`. Other members are skipped."""
+    return F.from_json(text, f"{schema}, {MISFIT} string", _STRICT)
+
+
+def parse_object(text: ColumnOrName, schema: str) -> Column:
+    """The declared members, or null unless the text is exactly one JSON object. Sealed as in `parse_document`."""
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit('{"pair":['), text, F.lit(',{"_seal":'), seal, F.lit("}]}"))
+    return _given(
+        parse_declared(sealed, f"pair array<struct<{schema}, _seal string>>")["pair"],
+        lambda pair: F.when((F.size(pair) == 2) & (F.get(pair, 1)["_seal"] == seal), F.get(pair, 0)),
+    )
+
+
 def member(document: ColumnOrName, path: str) -> Column:
     """The member at a dotted path, as a variant. Null if it is absent; a JSON null is a variant of its own."""
     return F.try_variant_get(document, f"$.{path}", "variant")
@@ -42,9 +65,18 @@ def entries(value: ColumnOrName) -> Column:
     return F.try_variant_get(value, "$", "map<string,variant>")
 
 
-def texts(value: ColumnOrName) -> Column:
-    """An object's members as a map of text, numbers included. Null for any other value."""
-    return F.try_variant_get(value, "$", "map<string,string>")
+def objects_as_text(document: ColumnOrName, name: Column) -> Column:
+    """The array in a member, with each object as a map of texts and any other element as null.
+
+    A number that was written with an exponent keeps one. Only such a number is parsed as a double.
+    """
+
+    def as_text(_: Column, value: Column) -> Column:
+        with_exponent = F.format_string("%.17e", value.try_cast("double"))
+        return F.when(F.schema_of_variant(value) == "DOUBLE", with_exponent).otherwise(value.cast("string"))
+
+    objects = F.try_variant_get(document, F.concat(F.lit("$."), name), "array<map<string,variant>>")
+    return F.transform(objects, lambda members: F.transform_values(members, as_text))
 
 
 def is_object(value: ColumnOrName) -> Column:

@@ -3,8 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from candleworks.functions import ColumnOrName, as_column
-from candleworks.functions.text import PADDING
+from candleworks.functions import ColumnOrName
+from candleworks.functions.text import PADDING, empty_as_null
 
 _INTEGER = r"\A[+-]?\d{1,18}\z"
 _DIGITS = r"(?:\d++\.?+\d*+|\.\d++)"
@@ -16,17 +16,16 @@ _NUMBER = (
 )
 
 
-def broker_number(text: ColumnOrName, had_exponent: Column | None = None) -> Column:
-    """Read '-1,234' as 1234 but '-2e2' as -200. 'nan' and 'inf' are readable; '2d' or '--7' give null.
+def broker_integer(text: ColumnOrName) -> Column:
+    """Read the form that nearly all of the broker's numbers have, such as '-1,234'. Null for any other."""
+    digits = F.replace(text, F.lit(","))
+    return F.when(digits.rlike(_INTEGER), F.abs(digits.cast("bigint")).cast("double"))
 
-    `had_exponent` marks text that was an exponent form before a parser rewrote it. It is evaluated only for text
-    that isn't a plain integer, which nearly all is.
-    """
-    text = as_column(text)
-    number = F.when(F.rlike(text, F.lit(_INTEGER)), F.abs(text.cast("bigint")).cast("double"))
-    if had_exponent is not None:
-        number = number.when(had_exponent, text.cast("double"))
-    return number.otherwise(F.regexp_extract(F.replace(text, F.lit(",")), _NUMBER, 1).try_cast("double"))
+
+def broker_number(text: ColumnOrName) -> Column:
+    """Read '-1,234' as 1234 but '-2e2' as -200. 'nan' and 'inf' are readable; '2d' or '--7' give null."""
+    number = F.regexp_extract(F.replace(text, F.lit(",")), _NUMBER, 1)
+    return empty_as_null(number).try_cast("double")
 
 
 def is_finite(number: ColumnOrName) -> Column:

@@ -1,10 +1,10 @@
 """Minute charts to typed price rows and on to five-minute bars."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candleworks.functions.documents import json_text, texts
-from candleworks.functions.numbers import broker_number
+from candleworks.functions.documents import elements
+from candleworks.functions.numbers import broker_integer, broker_number
 from candleworks.functions.times import compact_time, compact_time_digits
 from candleworks.market import BAR_MINUTES, BARS_PER_RUN, OHLCV
 from candleworks.operators.bars import BarGrid, build_bars, with_labels
@@ -27,20 +27,35 @@ RESPONSE = ["response_id", "asset_code", "slot", "fetched_at"]
 IS_VALID = "quote_time IS NOT NULL AND reason IS NULL"
 QUARANTINE_KEY = ["response_id", "list_position"]
 
+_FIELDS = list(FIELD_KEYS.items())
 _FIELD_COLUMNS = dict(zip(FIELD_KEYS, OHLCV, strict=True))
+_NUMBER_KEYS = list(dict.fromkeys(key for keys in FIELD_KEYS.values() for key in keys))
 
 
-def _first_readable(keys: Column) -> Column:
-    """The first of some keys under which an element has a readable number, as a struct of `key` and `number`."""
+def _cells(keys: list[str]) -> str:
+    return ", ".join(f"cells.{key}" for key in keys)
 
-    def try_key(found: Column, key: Column) -> Column:
-        text = F.try_element_at("cells", key)
-        # Only a JSON number that was written with an exponent parses as a double.
-        kind = F.schema_of_variant(F.try_variant_get("element", F.concat(F.lit("$."), key), "variant"))
-        attempt = F.struct(key.alias("key"), broker_number(text, had_exponent=kind == "DOUBLE").alias("number"))
-        return F.when(F.isnull(found["number"]) & F.isnotnull(text), attempt).otherwise(found)
 
-    return F.aggregate(keys, F.expr("CAST(NULL AS struct<key: string, number: double>)"), try_key)
+def _with_values(listed: DataFrame) -> DataFrame:
+    """Add each field's value, from its first key that holds a readable number, and that key.
+
+    Nearly always a field's first present key holds a plain integer. Only the other elements pay for reading the
+    `numbers` under all keys in all forms, which Spark interprets rather than compiles.
+    """
+    integers = {f"{field}_integer": broker_integer(F.expr(f"coalesce({_cells(keys)})")) for field, keys in _FIELDS}
+    is_unusual = F.expr(" OR ".join(f"{name} IS NULL" for name in integers))
+    all_numbers = F.transform(F.expr(f"array({_cells(_NUMBER_KEYS)})"), broker_number)
+    values = []
+    for field, keys in _FIELDS:
+        numbers = {key: f"numbers[{_NUMBER_KEYS.index(key)}]" for key in keys}
+        supplies = (
+            f"WHEN if(numbers IS NULL, cells.{key} IS NOT NULL, {number} IS NOT NULL) THEN '{key}'"
+            for key, number in numbers.items()
+        )
+        values.append(f"coalesce({field}_integer, {', '.join(numbers.values())}) AS {_FIELD_COLUMNS[field]}")
+        values.append(f"CASE {' '.join(supplies)} END AS {field}_key")
+    read = listed.withColumns(integers).withColumn("numbers", F.when(is_unusual, all_numbers))
+    return read.selectExpr(*listed.columns, *values)
 
 
 def _first_field_where(test: str) -> str:
@@ -51,39 +66,27 @@ def _first_field_where(test: str) -> str:
 def chart_rows(charts: DataFrame) -> DataFrame:
     """One row per list element of successful charts, with its time, its OHLCV values and the keys they came from.
 
-    An element that is no valid price row has a `reason`, its JSON text as `content` and, if one field is at fault, that
-    `field_name`. A chart without elements gives one row with a null `list_position`, so that it counts as answered.
+    An element that is no valid price row has a `reason` and, if one field is at fault, that `field_name`.
+    A chart without elements gives one row with a null `list_position`, so that it counts as answered.
     """
-    listed = with_list(charts).select(*RESPONSE, F.posexplode_outer("items").alias("list_position", "element"))
-    # Spelled out key by key, the generated code would be too large for the JVM to compile; so it loops over them.
-    typed = (
-        listed.withColumn("cells", texts("element"))
-        .select(
-            *listed.columns,
-            F.isnotnull("cells").alias("is_object"),
-            compact_time_digits(F.expr(f"cells['{TIME_KEY}']")).alias("time_digits"),
-            F.transform(F.lit(list(FIELD_KEYS.values())), _first_readable).alias("found"),
-        )
+    listed = (
+        with_list(charts, [TIME_KEY, *_NUMBER_KEYS])
+        .select(*RESPONSE, "list_key", F.posexplode_outer("items").alias("list_position", "cells"))
+        .withColumn("time_digits", compact_time_digits(f"cells.{TIME_KEY}"))
         .withColumn("quote_time", compact_time("time_digits"))
-        .selectExpr(
-            "* EXCEPT (found)",
-            *(f"found[{place}].number AS {column}" for place, column in enumerate(OHLCV)),
-            *(f"found[{place}].key AS {field}_key" for place, field in enumerate(FIELD_KEYS)),
-        )
     )
     missing, not_finite = _first_field_where("{} IS NULL"), _first_field_where("abs({}) >= double('inf')")
     reason = f"""CASE
         WHEN list_position IS NULL THEN NULL
-        WHEN NOT is_object THEN 'not_object'
+        WHEN cells IS NULL THEN 'not_object'
         WHEN coalesce(time_digits, '') = '' THEN 'no_time'
         WHEN quote_time IS NULL THEN 'impossible_time'
         WHEN {missing} IS NOT NULL THEN 'missing_number'
         WHEN {not_finite} IS NOT NULL THEN 'not_finite' END"""
     return (
-        with_computed(typed, quote_time=F.col("quote_time"), reason=F.expr(reason))
+        with_computed(_with_values(listed), quote_time=F.col("quote_time"), reason=F.expr(reason))
         .withColumn("field_name", F.expr(f"if(quote_time IS NULL, NULL, coalesce({missing}, {not_finite}))"))
-        .withColumn("content", F.when(F.isnotnull("reason"), json_text("element")))
-        .drop("element", "is_object", "time_digits")
+        .drop("cells", "time_digits")
     )
 
 
@@ -109,18 +112,26 @@ def chart_bars(rows: DataFrame, step: int = BAR_MINUTES) -> DataFrame:
 
 def rejects(charts: DataFrame, rows: DataFrame) -> DataFrame:
     """What goes to the quarantine: failed charts with their body, and invalid elements with their JSON text."""
-    failed = charts.where(f"NOT {SUCCEEDED}").selectExpr(*RESPONSE, "status AS reason", "body AS content")
-    return (
-        rejected_rows(rows)
-        .unionByName(failed, allowMissingColumns=True)
-        .withColumn("slot_date", F.to_date("slot"))
+    failed = charts.where(f"NOT {SUCCEEDED}").selectExpr(
+        *RESPONSE, "date(slot) AS slot_date", "status AS reason", "body AS content"
     )
+    return rejected_rows(charts, rows).unionByName(failed, allowMissingColumns=True)
 
 
-def rejected_rows(rows: DataFrame) -> DataFrame:
-    """The elements that are no valid price row."""
-    invalid = rows.where("reason IS NOT NULL")
-    return invalid.selectExpr(*RESPONSE, "list_position", "reason", "field_name", "content", "date(slot) AS slot_date")
+def rejected_rows(responses: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows that are no valid price row, with their JSON text as `content`. Only their bodies are parsed again."""
+    faults = (
+        rows.where("reason IS NOT NULL")
+        .groupBy("response_id", "list_key")
+        .agg(F.expr("collect_set(struct(list_position, reason, field_name)) AS faults"))
+    )
+    items = elements(F.try_parse_json("body"), F.expr("'$.' || list_key"))
+    described = "struct(fault.list_position, fault.reason, fault.field_name, to_json(items[fault.list_position]))"
+    return with_computed(responses.join(faults, "response_id"), items=items).selectExpr(
+        *RESPONSE,
+        "date(slot) AS slot_date",
+        f"inline(transform(faults, fault -> {described})) AS (list_position, reason, field_name, content)",
+    )
 
 
 def key_usage(rows: DataFrame) -> DataFrame:

@@ -1,11 +1,12 @@
 """The collector's jobs: one run's snapshot, and any number of runs at once."""
 
 from datetime import datetime
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candleworks.errors import EmptyInputError
+from candleworks.errors import EmptyInputError, InvalidRowsError
 from candleworks.functions.times import period_number, run_slot, wall_clock
 from candleworks.market import BAR_KEY, BAR_MINUTES, OHLCV
 from candleworks.operators.bars import with_partition_columns
@@ -20,7 +21,7 @@ from candleworks.plans.collector.charts import (
 )
 from candleworks.plans.collector.gates import price_gates
 from candleworks.plans.collector.reports import chart_coverage, count_runs
-from candleworks.plans.collector.responses import IS_CHART, SUCCEEDED, effective_charts, with_status
+from candleworks.plans.collector.responses import IS_CHART, effective_charts, with_status
 from candleworks.plans.collector.revisions import settle_versions
 from candleworks.plans.history.merge import HISTORY_COLUMNS, open_history
 from candleworks.plans.master.targets import collection_targets
@@ -36,9 +37,8 @@ def open_quarantine(spark: SparkSession, location: str) -> StoredTable:
 
 
 def judge_charts(responses: DataFrame, targets: DataFrame) -> DataFrame:
-    """Parse the targets' charts once for all later steps. Only failed ones keep their body, for the quarantine."""
-    charts = with_status(responses.where(IS_CHART).join(targets, "asset_code", "left_semi"))
-    return materialize(charts.withColumn("body", F.expr(f"if({SUCCEEDED}, NULL, body)")))
+    """The targets' charts with their status, picked from the responses once for all later steps."""
+    return materialize(with_status(responses.where(IS_CHART).join(targets, "asset_code", "left_semi")))
 
 
 def _as_staging(bars: DataFrame) -> DataFrame:
@@ -55,11 +55,12 @@ def fetch_snapshot(
     staging: str,
     quarantine: str,
     step: int = BAR_MINUTES,
+    on_invalid_row: Literal["quarantine", "fail"] = "quarantine",
 ) -> dict:
     """Replace the staging table by the targets' latest seven bars, from the charts of one run.
 
-    `logical_time` is the scheduler's, in UTC. A failed chart costs only its own target; with no target or no bar at
-    all the job fails and the old snapshot stays.
+    `logical_time` is the scheduler's, in UTC. A failed chart costs only its own target, and by default an invalid
+    row only itself. With no target or no bar at all the job fails and the old snapshot stays.
     """
     targets = collection_targets(MASTER.read(spark, master))
     if targets.isEmpty():
@@ -67,6 +68,8 @@ def fetch_snapshot(
     slot = run_slot(wall_clock(logical_time), step)
     charts = judge_charts(RESPONSES.read(spark, responses).where(F.col("slot") == slot), targets)
     rows = materialize(chart_rows(effective_charts(charts)))
+    if on_invalid_row == "fail" and (fault := rows.where("reason IS NOT NULL").first()):
+        raise InvalidRowsError(f"element {fault.list_position} of response {fault.response_id}: {fault.reason}")
     snapshot = _as_staging(chart_bars(rows, step).join(targets, "asset_code"))
     counters, *_ = side_by_side(
         spark,
@@ -79,7 +82,8 @@ def fetch_snapshot(
 
 def quarantine_price_rows(spark: SparkSession, *, responses: str, quarantine: str) -> DataFrame:
     """Add the chart elements that can't become price rows to the quarantine, and return the newly added ones."""
-    rejected = rejected_rows(successful_chart_rows(RESPONSES.read(spark, responses)))
+    landed = RESPONSES.read(spark, responses)
+    rejected = rejected_rows(landed, successful_chart_rows(landed))
     return open_quarantine(spark, quarantine).append_new(rejected, QUARANTINE_KEY)
 
 

@@ -1,9 +1,19 @@
 """Telling usable broker responses from failed ones, and finding the list each one carries."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candleworks.functions.documents import elements, is_object, json_text, member, parse_document
+from candleworks.functions.documents import (
+    MISFIT,
+    json_text,
+    member,
+    objects_as_text,
+    parse_declared,
+    parse_document,
+    parse_object,
+)
 from candleworks.operators.columns import with_computed
 from candleworks.operators.keyed import first_by_key
 from candleworks.sources.tables import RESPONSES
@@ -21,32 +31,54 @@ CHART_FALLBACK_KEY = "output"
 _SUCCESS_CODES = ["null", '"0"', "0", "0.0", "-0.0"]
 _EMPTY_VALUES = ["null", "[]", "{}", '""']
 
+# Spark rewrites such a number when it reads it as text, which loses whether its sign counts.
+_NEGATIVE_FLOAT = r":\s*-\d+[.eE]"
+
 
 def with_status(responses: DataFrame) -> DataFrame:
-    """Add the parsed `document` and a `status`: 'ok', 'no_body', 'broken_json', 'not_object' or 'api_error'."""
-    parsed = with_computed(responses, document=parse_document(F.expr("if(body = '', '{}', body)")))
+    """Add a `status`: 'ok', 'no_body', 'broken_json', 'not_object' or 'api_error'. Lists are skipped, not read."""
+    parsed = with_computed(responses, reply=parse_object(F.expr("if(body = '', '{}', body)"), "return_code variant"))
     status = (
         F.when(F.isnull("body"), "no_body")
-        .when(F.isnull("document"), "broken_json")
-        .when(~is_object("document"), "not_object")
-        .when(json_text(member("document", "return_code")).isin(_SUCCESS_CODES), "ok")
+        .when(F.isnull("reply"), F.when(F.isnull(parse_document("body")), "broken_json").otherwise("not_object"))
+        .when(json_text("reply.return_code").isin(_SUCCESS_CODES), "ok")
         .otherwise("api_error")
     )
-    return parsed.withColumn("status", status)
+    return parsed.select(*responses.columns, status.alias("status"))
 
 
-def with_list(responses: DataFrame) -> DataFrame:
-    """Add the `list_key` of the member that should hold a response's rows and, if it is an array, its `items`."""
-    chart_list_used = F.isnotnull(member("document", f"{CHART_LIST_KEY}[0]")) | ~json_text(
-        member("document", CHART_LIST_KEY)
-    ).isin(_EMPTY_VALUES)
+def _plain_body() -> Column:
+    """A body cut down to the one list that counts, in which every element is null or an object of strings."""
+    document = F.try_parse_json("body")
     list_key = (
         F.when(F.expr(IS_ASSET_LIST), ASSET_LIST_KEY)
-        .when(chart_list_used, CHART_LIST_KEY)
-        .otherwise(CHART_FALLBACK_KEY)
+        .when(json_text(member(document, CHART_LIST_KEY)).isin(_EMPTY_VALUES), CHART_FALLBACK_KEY)
+        .otherwise(CHART_LIST_KEY)
     )
-    return responses.withColumn("list_key", list_key).withColumn(
-        "items", elements("document", F.expr("'$.' || list_key"))
+    return F.to_json(F.transform_values(F.create_map(list_key, document), lambda key, doc: objects_as_text(doc, key)))
+
+
+def with_list(responses: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add to successful responses the `list_key` of the member that holds their rows, and its `items`.
+
+    An item is a struct of the texts under some keys, or null where the element is no object. A declared schema reads
+    nearly every body; the few that don't fit it are rewritten first, which takes several times as long.
+    """
+    items = f"array<struct<{', '.join(f'{key}: string' for key in keys)}>>"
+    schema = ", ".join(f"{name} {items}" for name in [ASSET_LIST_KEY, CHART_LIST_KEY, CHART_FALLBACK_KEY])
+    is_irregular = F.isnotnull(f"lists.{MISFIT}") | F.col("body").rlike(_NEGATIVE_FLOAT)
+    choice = f"""CASE
+        WHEN {IS_ASSET_LIST} THEN '{ASSET_LIST_KEY}'
+        WHEN size(lists.{CHART_LIST_KEY}) > 0 THEN '{CHART_LIST_KEY}'
+        ELSE '{CHART_FALLBACK_KEY}' END"""
+    chosen = f"""CASE list_key
+        WHEN '{ASSET_LIST_KEY}' THEN lists.{ASSET_LIST_KEY}
+        WHEN '{CHART_LIST_KEY}' THEN lists.{CHART_LIST_KEY}
+        ELSE lists.{CHART_FALLBACK_KEY} END"""
+    return (
+        with_computed(responses, lists=parse_declared("body", schema))
+        .withColumn("lists", F.when(is_irregular, parse_declared(_plain_body(), schema)).otherwise(F.col("lists")))
+        .selectExpr(*responses.columns, f"{choice} AS list_key", f"{chosen} AS items")
     )
 
 
@@ -58,15 +90,15 @@ def effective_charts(charts: DataFrame) -> DataFrame:
 
 def describe_responses(responses: DataFrame) -> DataFrame:
     """Add each response's status, the member that supplies its rows, and how many elements and objects it has."""
-    listed = with_list(with_status(responses)).withColumn(
+    listed = with_list(with_status(responses), keys=["unused"]).withColumn(
         "items", F.expr(f"if({SUCCEEDED} AND items IS NOT NULL, items, array())")
     )
-    return listed.select(
+    return listed.selectExpr(
         *responses.columns,
         "status",
-        F.expr("if(size(items) > 0, list_key, NULL) AS list_key"),
-        F.size("items").alias("elements"),
-        F.size(F.filter("items", is_object)).alias("object_elements"),
+        "if(size(items) > 0, list_key, NULL) AS list_key",
+        "size(items) AS elements",
+        "size(array_compact(items)) AS object_elements",
     )
 
 

@@ -6,10 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candleworks.errors import EmptyInputError
-from candleworks.functions.documents import texts
 from candleworks.functions.text import strip, stripped_or_null
 from candleworks.functions.times import wall_clock
-from candleworks.operators.columns import with_computed
 from candleworks.operators.keyed import first_by_key
 from candleworks.plans.collector.responses import IS_ASSET_LIST, SUCCEEDED, with_list, with_status
 from candleworks.plans.master.targets import DEFAULT_ASSET_TYPE, clean_master, with_clean_codes
@@ -22,21 +20,20 @@ CODE_KEYS = ["code", "stk_cd"]
 NAME_KEYS = ["name", "stk_nm"]
 
 _ASSET_TYPE = f"""CASE
-    WHEN upper(cells['marketName']) LIKE '%ETF%' THEN 'ETF'
-    WHEN upper(cells['kind']) = 'B' THEN 'BOND'
+    WHEN upper(cells.marketName) LIKE '%ETF%' THEN 'ETF'
+    WHEN upper(cells.kind) = 'B' THEN 'BOND'
     ELSE '{DEFAULT_ASSET_TYPE}' END"""
 _IS_COMPLETE = "asset_code IS NOT NULL AND asset_name IS NOT NULL"
 
 
 def _first_filled(keys: list[str]) -> Column:
     """Only an absent, null or empty value falls back to the next key; white space counts as a value."""
-    return stripped_or_null(F.coalesce(*(F.expr(f"nullif(cells['{key}'], '')") for key in keys)))
+    return stripped_or_null(F.coalesce(*(F.expr(f"nullif(cells.{key}, '')") for key in keys)))
 
 
 def list_pages(responses: DataFrame) -> DataFrame:
     """The successful asset-list responses. Those of one slot together make up that slot's list."""
-    pages = with_list(with_status(responses.where(IS_ASSET_LIST)).where(SUCCEEDED))
-    return pages.select("slot", "response_id", "items")
+    return with_status(responses.where(IS_ASSET_LIST)).where(SUCCEEDED)
 
 
 def latest_pages(pages: DataFrame) -> DataFrame:
@@ -45,9 +42,9 @@ def latest_pages(pages: DataFrame) -> DataFrame:
 
 def list_entries(pages: DataFrame) -> DataFrame:
     """The objects on the pages, with their type, code and name. Code and name are null where they are blank."""
-    listed = pages.selectExpr("slot", "response_id", "posexplode_outer(items) AS (list_position, element)")
     return (
-        with_computed(listed, cells=texts("element"))
+        with_list(pages, [*CODE_KEYS, *NAME_KEYS, "kind", "marketName"])
+        .selectExpr("slot", "response_id", "posexplode_outer(items) AS (list_position, cells)")
         .where("cells IS NOT NULL")
         .select(
             "slot",

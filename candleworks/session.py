@@ -7,11 +7,13 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# What the jobs depend on: of a repeated JSON key the last counts, and a join splits its hot keys even where
-# that costs the next step a shuffle.
 REQUIRED_SETTINGS = {
+    # Of a repeated JSON key the last counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # A join splits its hot keys even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a larger method, so a stage whose generated code exceeds this is run in pieces.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 STARTUP_SETTINGS = {

@@ -1,28 +1,34 @@
 """The input tables and their declared schemas. Nothing is inferred: asset codes are text that looks like numbers."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candleworks.session import prepare
 from candleworks.sources.json_lines import JSON_OPTIONS, read_json_lines
-from candleworks.sources.stored import StoredTable
+from candleworks.sources.stored import StoredTable, distinct_days
 
 
 @dataclass(frozen=True)
 class Source:
-    """A kind of input: the name it has in a data folder, and its columns."""
+    """A kind of input: the name it has in a data folder, its columns, and whether its rows hold JSON to parse."""
 
     name: str
     schema: str
+    holds_documents: bool = False
 
     def read(self, spark: SparkSession, location: str) -> DataFrame:
         """Read JSON lines if the location ends in .json or .jsonl, else a stored table or plain Parquet."""
         prepare(spark)
         if _holds_json(location):
-            return read_json_lines(spark, location, self.schema)
-        stored = StoredTable(spark, location)
-        return stored.read() if stored.exists else spark.read.schema(self.schema).parquet(location)
+            rows = read_json_lines(spark, location, self.schema)
+        elif (stored := StoredTable(spark, location)).exists:
+            rows = stored.read()
+        else:
+            rows = spark.read.schema(self.schema).parquet(location)
+        return _on_all_cores(rows) if self.holds_documents else rows
 
     def stream(self, spark: SparkSession, location: str) -> DataFrame:
         """Follow the Parquet or JSON-lines files that land anywhere below a folder."""
@@ -41,6 +47,12 @@ def _holds_json(location: str) -> bool:
     return location.rstrip("/").endswith((".json", ".jsonl"))
 
 
+def _on_all_cores(rows: DataFrame) -> DataFrame:
+    """Documents compress so well that a few file splits can hold much parsing. Larger inputs are left as they are."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
 _OHLCV = "open_price double, high_price double, low_price double, close_price double, volume bigint"
 _BAR = f"asset_type string, asset_code string, market_time timestamp_ntz, {_OHLCV}"
 _FILED_BAR = f"{_BAR}, partition_date date, partition_hour int, created_at timestamp_ntz"
@@ -48,6 +60,7 @@ _FILED_BAR = f"{_BAR}, partition_date date, partition_hour int, created_at times
 RESPONSES = Source(
     "broker_responses",
     "response_id bigint, endpoint string, slot timestamp_ntz, asset_code string, fetched_at timestamp_ntz, body string",
+    holds_documents=True,
 )
 QUOTES = Source(
     "minute_quotes",
@@ -81,4 +94,17 @@ EVENTS = Source(
 CHANGES = Source(
     "entity_changes",
     "change_id bigint, entity_kind string, entity_id string, change_kind string, changed_at timestamp_ntz, doc string",
+    holds_documents=True,
 )
+
+
+def read_lake(spark: SparkSession, location: str, first_day: date = date.min, last_day: date = date.max) -> DataFrame:
+    """The lake's bars labelled within a date range.
+
+    A bar may be filed under any day, so a first pass over the labels alone finds the partitions worth reading.
+    """
+    bars = LAKE.read(spark, location)
+    if (first_day, last_day) == (date.min, date.max):
+        return bars
+    wanted = bars.where(f"date(market_time) BETWEEN DATE '{first_day}' AND DATE '{last_day}'")
+    return wanted.where(F.col("partition_date").isin(distinct_days(wanted, "partition_date")))
