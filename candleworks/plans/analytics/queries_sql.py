@@ -97,7 +97,8 @@ SELECT * FROM correlations"""
 COMOVEMENT_GROUPS_SQL = f"""
 WITH RECURSIVE {_correlations("'sector', 'theme'")},
 links AS MATERIALIZED (
-    SELECT unnest([code_a, code_b]) AS one, unnest([code_b, code_a]) AS other FROM correlations WHERE correlation >= 0.5),
+    SELECT unnest([code_a, code_b]) AS one, unnest([code_b, code_a]) AS other
+    FROM correlations WHERE correlation >= 0.5),
 reached AS (
     SELECT asset_code, asset_code AS peer FROM bronze_bars WHERE asset_type = 'STOCK'
     UNION

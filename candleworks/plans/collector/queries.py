@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from candleworks.market import OHLCV
 from candleworks.plans.collector import calendar, charts, gates, jobs, reports
 from candleworks.plans.collector.responses import triage_responses
-from candleworks.plans.collector.revisions import describe_revisions
+from candleworks.plans.collector.revisions import audit_against_feed, describe_revisions
 from candleworks.plans.master.targets import collection_targets
+from candleworks.plans.quotes.bars import quote_bars
 from candleworks.scratch import materialize, scratch_folder
 from candleworks.sources.json_lines import write_json_lines
 from candleworks.sources.stored import StoredTable
-from candleworks.sources.tables import MASTER, RESPONSES, RUNS, SESSIONS
+from candleworks.sources.tables import MASTER, QUOTES, RESPONSES, RUNS, SESSIONS
 
 CALENDAR_RUN_TIME = datetime(2026, 6, 19, 7, 0)
 CLOSING_RUN_LOGICAL_TIME = datetime(2026, 6, 19, 6, 25)
@@ -135,3 +136,14 @@ def unhealed_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def bar_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How later runs corrected each provisional bar."""
     return describe_revisions(charts.chart_bars(charts.effective_chart_rows(RESPONSES.load(spark, data_dir))))
+
+
+def run_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of its five-minute cycle each run used, and how fast it called the broker."""
+    return reports.run_timings(RESPONSES.load(spark, data_dir))
+
+
+def collected_bar_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The collected bars that the quote feed contradicts or lacks."""
+    versions = charts.chart_bars(charts.effective_chart_rows(RESPONSES.load(spark, data_dir)))
+    return audit_against_feed(versions, quote_bars(QUOTES.load(spark, data_dir)))

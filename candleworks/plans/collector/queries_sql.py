@@ -1,7 +1,16 @@
 """The collector's results in DuckDB's SQL."""
 
 from candleworks.plans.collector.charts import FIELD_KEYS
-from candleworks.plans.shared_sql import BAR_VALUES, OHLCV, RESPONSES, SESSION_LABELS, TARGETS, stripped
+from candleworks.plans.shared_sql import (
+    BAR_VALUES,
+    BEST_QUOTE,
+    OHLCV,
+    RESPONSES,
+    SESSION_LABELS,
+    TARGETS,
+    USABLE_QUOTES,
+    stripped,
+)
 
 _KEY_RANKS = ", ".join(
     f"('{field}', '{key}', {rank})" for field, keys in FIELD_KEYS.items() for rank, key in enumerate(keys)
@@ -23,7 +32,8 @@ cells AS (
     FROM (SELECT *, unnest(json_keys(element)) AS source_key FROM elements)),
 fields AS (
     SELECT response_id, list_position, field_name, source_key,
-        CASE WHEN regexp_full_match(text, '[+-]?({_PLAIN}|(?i:nan|inf|infinity))') THEN CAST(ltrim(text, '+-') AS DOUBLE)
+        CASE WHEN regexp_full_match(text, '[+-]?({_PLAIN}|(?i:nan|inf|infinity))')
+            THEN CAST(ltrim(text, '+-') AS DOUBLE)
             WHEN regexp_full_match(text, '[+-]?{_PLAIN}[eE][+-]?[0-9]+') THEN CAST(text AS DOUBLE) END AS number
     FROM cells JOIN (VALUES {_KEY_RANKS}) ranks(field_name, source_key, key_rank) USING (source_key)
     WHERE number IS NOT NULL
@@ -167,7 +177,8 @@ collected AS (
     FROM versions
     WHERE slot IN (
         SELECT slot FROM runs
-        WHERE market_date IS NOT NULL AND fresh AND (clock BETWEEN TIME '09:00' AND TIME '15:20' OR clock = TIME '15:30')))
+        WHERE market_date IS NOT NULL AND fresh
+            AND (clock BETWEEN TIME '09:00' AND TIME '15:20' OR clock = TIME '15:30')))
 SELECT asset_type, asset_code, market_time, {OHLCV}, CAST(market_time AS DATE) AS partition_date,
     CAST(hour(market_time) AS INT) AS partition_hour, max(CASE WHEN new THEN slot END) OVER bar AS created_at
 FROM collected JOIN targets USING (asset_code)
@@ -217,3 +228,29 @@ SELECT asset_code, market_time, CAST(count(*) AS INT) AS versions, CAST(count(*)
     arg_min(close_price, slot) AS first_close, arg_max(close_price, slot) AS final_close,
     arg_min(volume, slot) AS first_volume, arg_max(volume, slot) AS final_volume
 FROM versions GROUP BY 1, 2"""
+
+RUN_DURATIONS_SQL = """
+WITH calls AS (
+    SELECT *, count(*) OVER (PARTITION BY slot, date_trunc('second', fetched_at)) AS in_its_second
+    FROM broker_responses WHERE endpoint = 'minute_chart')
+SELECT slot, count(DISTINCT asset_code) AS assets, count(*) AS calls, max(in_its_second) AS peak_calls_per_second,
+    (epoch_us(max(fetched_at)) - epoch_us(slot)) / 1e6 AS duration_seconds, duration_seconds / 300 AS cycle_share,
+    duration_seconds <= 300 AS on_time
+FROM calls GROUP BY slot"""
+
+_CHANGED_COLUMNS = ", ".join(f"CASE WHEN c.{name} != f.{name} THEN '{name}' END" for name in OHLCV.split(", "))
+
+COLLECTED_BAR_AUDIT_SQL = f"""
+WITH {CHART_BARS}, {USABLE_QUOTES},
+feed AS (
+    SELECT asset_code, label AS market_time, {BAR_VALUES}
+    FROM (SELECT * FROM usable_quotes {BEST_QUOTE}) GROUP BY 1, 2),
+collected AS (
+    SELECT * FROM versions WHERE minute(market_time) % 5 = 0
+    QUALIFY slot = max(slot) OVER (PARTITION BY asset_code, market_time))
+SELECT asset_code, market_time, slot AS last_slot, slot = market_time AS was_provisional,
+    CASE WHEN f.close_price IS NULL THEN 'missing_in_feed' ELSE 'values_differ' END AS difference,
+    nullif(concat_ws(',', {_CHANGED_COLUMNS}), '') AS changed_columns,
+    c.close_price AS collected_close, f.close_price AS feed_close
+FROM collected c LEFT JOIN feed f USING (asset_code, market_time)
+WHERE f.close_price IS NULL OR changed_columns IS NOT NULL"""

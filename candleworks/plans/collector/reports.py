@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candleworks.functions.times import at_minute, minute_of_day, period_number
+from candleworks.functions.times import at_minute, minute_of_day, period_number, seconds_between
 from candleworks.market import ASSET, BAR_MINUTES, BARS_PER_RUN, HORIZON_MINUTES
 from candleworks.operators.keyed import top_by_key
 from candleworks.plans.collector.calendar import regular_labels
@@ -138,3 +138,23 @@ def uncovered_labels(responses: DataFrame, targets: DataFrame, sessions: DataFra
             F.expr(f"coalesce(aggregate(failed, 0L, (total, tried) -> total + {in_reach}), 0) AS failed_calls"),
         )
     )
+
+
+def run_timings(responses: DataFrame, step: int = BAR_MINUTES) -> DataFrame:
+    """Per run: its chart calls, how long after the slot the last one came back, and the most calls in one second.
+
+    The broker limits the call rate, so these figures tell how many more targets fit into a cycle.
+    """
+    calls = responses.where(IS_CHART)
+    seconds = calls.groupBy("slot", F.floor(seconds_between("slot", "fetched_at"))).agg(
+        F.count("*").alias("calls"), F.max(seconds_between("slot", "fetched_at")).alias("delay")
+    )
+    pace = seconds.groupBy("slot").agg(
+        F.expr("sum(calls) AS calls"),
+        F.expr("max(calls) AS peak_calls_per_second"),
+        F.expr("max(delay) AS duration_seconds"),
+    )
+    assets = calls.groupBy("slot").agg(F.count_distinct("asset_code").alias("assets"))
+    return assets.join(pace, "slot").selectExpr(
+        "*", f"duration_seconds / {step * 60} AS cycle_share", f"duration_seconds <= {step * 60} AS on_time"
+    )

@@ -5,7 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candleworks.market import OHLCV
+from candleworks.functions.text import names_where
+from candleworks.functions.times import minute_of_day
+from candleworks.market import BAR_MINUTES, OHLCV
+from candleworks.operators.keyed import first_by_key
+
+_CODE_AND_LABEL = ["asset_code", "market_time"]
 
 
 def settle_versions(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -28,10 +33,35 @@ def settle_versions(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def describe_revisions(versions: DataFrame) -> DataFrame:
     """Per code and label, how its close and volume moved between the first run that saw it and the last."""
-    return settle_versions(versions, ["asset_code", "market_time"]).selectExpr(
+    return settle_versions(versions, _CODE_AND_LABEL).selectExpr(
         "* EXCEPT (first_bar, final_bar)",
         "first_bar.close_price AS first_close",
         "final_bar.close_price AS final_close",
         "first_bar.volume AS first_volume",
         "final_bar.volume AS final_volume",
     )
+
+
+def audit_against_feed(versions: DataFrame, feed_bars: DataFrame) -> DataFrame:
+    """The collected bars whose final version the quote feed contradicts or lacks.
+
+    A bar stays wrong if its last minutes came after the last run that covered it. `was_provisional` marks those last
+    read at their own label, as every closing bar is unless a run follows the close.
+    """
+    collected = first_by_key(versions, _CODE_AND_LABEL, F.desc("slot"))
+    on_grid = collected.where(minute_of_day("market_time") % BAR_MINUTES == 0)
+    changed = names_where({name: F.expr(f"{name} != feed.{name}") for name in OHLCV})
+    return (
+        on_grid.join(feed_bars.select(*_CODE_AND_LABEL, F.struct(*OHLCV).alias("feed")), _CODE_AND_LABEL, "left")
+        .withColumn("changed_columns", changed)
+        .where("feed IS NULL OR changed_columns IS NOT NULL")
+        .selectExpr(
+            *_CODE_AND_LABEL,
+            "slot AS last_slot",
+            "slot = market_time AS was_provisional",
+            "if(feed IS NULL, 'missing_in_feed', 'values_differ') AS difference",
+            "changed_columns",
+            "close_price AS collected_close",
+            "feed.close_price AS feed_close",
+        )
+    )

@@ -17,7 +17,8 @@ def _optional_text(name: str) -> str:
 def _time(name: str) -> str:
     text = _text(name)
     shift = rf"to_hours(CASE WHEN regexp_matches({text}, '(Z|[+-]\d\d:\d\d)$') THEN 9 ELSE 0 END)"
-    offset = rf"coalesce(TRY_CAST(nullif(ltrim(regexp_extract({text}, '[+-]\d\d:\d\d$'), '+'), '') || ':00' AS INTERVAL), to_hours(0))"
+    zone = rf"nullif(ltrim(regexp_extract({text}, '[+-]\d\d:\d\d$'), '+'), '')"
+    offset = f"coalesce(TRY_CAST({zone} || ':00' AS INTERVAL), to_hours(0))"
     written = rf"TRY_CAST(regexp_replace({text}, '(Z|[+-]\d\d:\d\d)$', '') AS TIMESTAMP)"
     return f"CASE WHEN regexp_full_match({text}, '{_ISO_TIME}') THEN {written} - {offset} + {shift} END"
 
@@ -92,7 +93,8 @@ states(entity_kind, entity_id, step, change_id, inserted_by, name, source, descr
                 THEN CASE WHEN e.change_kind IN ('create', 'upsert') THEN 'inserted' ELSE 'not_found' END
             WHEN e.change_kind = 'create' THEN 'duplicate_key' WHEN e.change_kind = 'delete' THEN 'deleted'
             WHEN {_DIFFERS} THEN 'changed' ELSE 'unchanged' END
-    FROM states s JOIN edits e ON e.entity_kind = s.entity_kind AND e.entity_id = s.entity_id AND e.step = s.step + 1)"""
+    FROM states s
+    JOIN edits e ON e.entity_kind = s.entity_kind AND e.entity_id = s.entity_id AND e.step = s.step + 1)"""
 
 ENTITY_CHANGES_APPLY_SQL = f"""
 WITH {_STATES}

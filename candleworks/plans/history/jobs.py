@@ -10,7 +10,15 @@ from candleworks.market import BAR_KEY, OHLCV
 from candleworks.operators.bars import with_partition_columns
 from candleworks.operators.keyed import first_by_key
 from candleworks.plans.collector.calendar import regular_labels
-from candleworks.plans.history.merge import HISTORY_COLUMNS, CreatedAt, Merge, latest_staged, merge_into, open_history
+from candleworks.plans.history.merge import (
+    HISTORY_COLUMNS,
+    CreatedAt,
+    Merge,
+    days_in_reach,
+    latest_staged,
+    merge_into,
+    open_history,
+)
 from candleworks.plans.master.targets import collection_targets
 from candleworks.plans.quotes.bars import quote_bars
 from candleworks.scratch import materialize
@@ -32,10 +40,11 @@ def upsert_history(spark: SparkSession, *, staging: str, history: str, created_a
 def insert_missing_bars(spark: SparkSession, *, staging: str, history: str) -> DataFrame:
     """Append the staged bars whose key is new, and return them. No stored file is rewritten."""
     table = open_history(spark, history)
-    bars = first_by_key(STAGING.read(spark, staging), BAR_KEY, "stage_id")
+    staged = STAGING.read(spark, staging)
+    bars = first_by_key(staged, BAR_KEY, "stage_id")
     if table.exists:
-        known = table.read().join(STAGING.read(spark, staging), BAR_KEY, "left_semi").select(*BAR_KEY).distinct()
-        bars = bars.join(known, BAR_KEY, "left_anti")
+        known = table.read(days_in_reach(table.read(), staged)).join(staged, BAR_KEY, "left_semi")
+        bars = bars.join(known.select(*BAR_KEY).distinct(), BAR_KEY, "left_anti")
     return table.append(with_partition_columns(bars).select(*HISTORY_COLUMNS))
 
 

@@ -25,7 +25,9 @@ class Linear:
         return 1 / (1 + F.exp(-self.value()))
 
 
-def _fit(estimator: LinearRegression | LogisticRegression, rows: DataFrame, features: Sequence[str], label: str) -> Linear:
+def _fit(
+    estimator: LinearRegression | LogisticRegression, rows: DataFrame, features: Sequence[str], label: str
+) -> Linear:
     vector = array_to_vector(F.expr(f"array({', '.join(f'double({feature})' for feature in features)})"))
     model = estimator.fit(rows.select(vector.alias("features"), F.expr(f"double({label}) AS label")))
     return Linear(float(model.intercept), dict(zip(features, model.coefficients.toArray().tolist(), strict=True)))

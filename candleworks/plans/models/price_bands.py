@@ -7,7 +7,7 @@ say how many sizes wide the band must be.
 
 import json
 from dataclasses import asdict, dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from candleworks.plans.analytics.returns import last_return
 from candleworks.plans.models.linear import Linear, fit_least_squares
 from candleworks.scratch import materialize
 from candleworks.sources.stored import StoredTable
-from candleworks.sources.tables import LAKE
+from candleworks.sources.tables import LAKE, read_lake
 
 # Moves beyond the first size are stray prints rather than volatility. No band is made from less than the second.
 LARGEST_MOVE = 0.02
@@ -46,7 +46,8 @@ class BandModel:
 
     def save(self, location: str) -> None:
         """Store the model as one table, so that a retraining replaces all its parts at once."""
-        settings = {"market_move": self.market_move, "size": asdict(self.size), "lower": self.lower, "upper": self.upper}
+        ends = {"lower": self.lower, "upper": self.upper}
+        settings = {"market_move": self.market_move, "size": asdict(self.size), **ends}
         spark = self.usual_moves.sparkSession
         header = spark.range(1, numPartitions=1).select(F.lit(json.dumps(settings)).alias("settings"))
         StoredTable(spark, location).replace(self.usual_moves.unionByName(header, allowMissingColumns=True))
@@ -59,8 +60,8 @@ class BandModel:
         return cls(usual_moves, **(settings | {"size": Linear(**settings["size"])}))
 
     def predict(self, examples: DataFrame) -> DataFrame:
-        sized = _with_usual_move(examples, self.usual_moves, self.market_move).withColumn("size", _at_least_a_tick(self.size))
-        return sized.selectExpr(
+        known = _with_usual_move(examples, self.usual_moves, self.market_move)
+        return known.withColumn("size", _at_least_a_tick(self.size)).selectExpr(
             *BAR_KEY,
             "close_price",
             "next_close",
@@ -101,7 +102,8 @@ def fit_band_model(bars: DataFrame, coverage: float = 0.9) -> BandModel:
     training = _with_usual_move(examples, usual_moves, market_move)
     size = fit_least_squares(training, _FEATURES, _NEXT_MOVE)
     tails = [(1 - coverage) / 2, (1 + coverage) / 2]
-    lower, upper = training.agg(F.percentile_approx(F.expr(_NEXT_RETURN) / _at_least_a_tick(size), tails, 2000)).first()[0]
+    move_in_sizes = F.expr(_NEXT_RETURN) / _at_least_a_tick(size)
+    lower, upper = training.agg(F.percentile_approx(move_in_sizes, tails, 2000)).first()[0]
     return BandModel(usual_moves, market_move, size, lower, upper)
 
 
@@ -116,6 +118,6 @@ def forecast_bands(
     spark: SparkSession, *, lake: str, model: str, first_day: date, band_history: str, current_bands: str
 ) -> None:
     """Publish the saved model's band for the close after every bar from a day on, the newest bars included."""
-    bars = LAKE.read(spark, lake).where(f"date(market_time) >= DATE '{first_day}' - 1")
+    bars = read_lake(spark, lake, first_day - timedelta(days=1))
     examples = band_examples(bars).where(f"date(market_time) >= DATE '{first_day}'")
     publish_bands(BandModel.load(spark, model).predict(examples), band_history, current_bands)

@@ -7,11 +7,14 @@ linked AS (
         ln(close_price / close_5m) AS return_5m, ln(close_price / close_30m) AS return_30m
     FROM bars
     NATURAL LEFT JOIN (
-        SELECT asset_type, asset_code, market_time + INTERVAL 5 MINUTE AS market_time, close_price AS close_5m FROM bars)
+        SELECT asset_type, asset_code, market_time + INTERVAL 5 MINUTE AS market_time, close_price AS close_5m
+        FROM bars)
     NATURAL LEFT JOIN (
-        SELECT asset_type, asset_code, market_time + INTERVAL 30 MINUTE AS market_time, close_price AS close_30m FROM bars)
+        SELECT asset_type, asset_code, market_time + INTERVAL 30 MINUTE AS market_time, close_price AS close_30m
+        FROM bars)
     NATURAL LEFT JOIN (
-        SELECT asset_type, asset_code, market_time - INTERVAL 5 MINUTE AS market_time, close_price AS next_close FROM bars))
+        SELECT asset_type, asset_code, market_time - INTERVAL 5 MINUTE AS market_time, close_price AS next_close
+        FROM bars))
 SELECT asset_type, asset_code, market_time, close_price, return_5m, return_30m,
     CAST(count(*) OVER last_hour AS INT) AS bars_1h, sqrt(avg(return_5m * return_5m) OVER last_hour) AS volatility_1h,
     CASE WHEN avg(volume) OVER last_hour > 0 THEN volume / avg(volume) OVER last_hour END AS relative_volume, next_close

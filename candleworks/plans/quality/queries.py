@@ -40,7 +40,11 @@ def dq_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every history row as found afterwards in the lake or the quarantine."""
     work = scratch_folder(spark, "gate")
     load_with_quarantine(
-        spark, history=HISTORY.path(data_dir), lake=f"{work}/lake", quarantine=f"{work}/rejected", report=f"{work}/report"
+        spark,
+        history=HISTORY.path(data_dir),
+        lake=f"{work}/lake",
+        quarantine=f"{work}/rejected",
+        report=f"{work}/report",
     )
     clean, rejected = StoredTable(spark, f"{work}/lake").read(), StoredTable(spark, f"{work}/rejected").read()
     return clean.unionByName(rejected, allowMissingColumns=True).selectExpr(

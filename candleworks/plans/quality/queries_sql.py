@@ -75,7 +75,8 @@ latest AS (
     SELECT * FROM ohlcv_history
     WHERE market_time <= TIMESTAMP '2026-06-19 14:00:00' AND close_price > 0 AND NOT isnan(close_price)
     QUALIFY row_number() OVER (
-        PARTITION BY asset_type, asset_code ORDER BY market_time DESC, created_at DESC NULLS LAST, close_price DESC) = 1)
+        PARTITION BY asset_type, asset_code
+        ORDER BY market_time DESC, created_at DESC NULLS LAST, close_price DESC) = 1)
 SELECT asset_type, asset_code, market_time, close_price,
     date_sub('minute', market_time, TIMESTAMP '2026-06-19 14:00:00') AS age_minutes,
     age_minutes IS NULL OR age_minutes > 30 AS stale, (SELECT max(updated_at) FROM asset_master) AS master_updated_at

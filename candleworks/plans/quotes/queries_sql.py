@@ -34,7 +34,8 @@ quote_counts AS (
     SELECT asset_code, CAST(label AS DATE) AS label_date, count(*) AS quotes, count(*) FILTER (late) AS late_quotes
     FROM quotes GROUP BY 1, 2),
 bar_counts AS (
-    SELECT asset_code, CAST(label AS DATE) AS label_date, count(*) AS bars, count(*) - count(timely.volume) AS bars_lost,
+    SELECT asset_code, CAST(label AS DATE) AS label_date, count(*) AS bars,
+        count(*) - count(timely.volume) AS bars_lost,
         count(timely.volume) FILTER (NOT {same_values("whole", "timely")}) AS bars_wrong
     FROM whole LEFT JOIN timely USING (asset_code, label) GROUP BY 1, 2)
 SELECT * FROM quote_counts JOIN bar_counts USING (asset_code, label_date)"""

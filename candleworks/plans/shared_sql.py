@@ -11,7 +11,8 @@ def stripped(text: str) -> str:
 
 
 def string_at(document: str, path: str) -> str:
-    return f"CASE WHEN json_type({document}, '$.{path}') = 'VARCHAR' THEN json_extract_string({document}, '$.{path}') END"
+    place = f"{document}, '$.{path}'"
+    return f"CASE WHEN json_type({place}) = 'VARCHAR' THEN json_extract_string({place}) END"
 
 
 def same_values(left: str, right: str) -> str:

@@ -38,7 +38,8 @@ class Policy:
 
 def cycle_bands(history: DataFrame, model_bands: DataFrame, slot: datetime) -> DataFrame:
     """One band per asset: the model's if it is from the slot's day, else a rolling one, else an older one."""
-    closes = history.where(HAS_PRICE).dropna(subset=BAR_KEY).groupBy(*BAR_KEY).agg(F.expr("max(close_price) AS close_price"))
+    priced = history.where(HAS_PRICE).dropna(subset=BAR_KEY)
+    closes = priced.groupBy(*BAR_KEY).agg(F.max("close_price").alias("close_price"))
     modelled = current_bands(model_bands).selectExpr(
         "*", "'model' AS band_source", f"if(date(computed_at) = DATE '{slot.date()}', 1, 3) AS choice"
     )
@@ -104,9 +105,11 @@ def plan_orders(
         .join(open_positions.select(*POSITION).union(working.select(*POSITION)).distinct(), POSITION, "left_anti")
         .selectExpr("*", "rank() OVER (PARTITION BY account_id ORDER BY depth DESC, asset_type, asset_code) AS turn")
         .where(f"turn * {policy.order_budget}D <= free_cash")
-        .selectExpr("*", "'entry' AS purpose", "'BUY' AS side", f"floor({policy.order_budget}D / close_price) AS quantity")
+        .withColumn("quantity", F.floor(policy.order_budget / F.col("close_price")))
+        .selectExpr("*", "'entry' AS purpose", "'BUY' AS side")
     )
-    columns = [*POSITION, "mode", "free_cash", "purpose", "side", "quantity", "close_price", "lower_price", "upper_price"]
+    prices = ["close_price", "lower_price", "upper_price"]
+    columns = [*POSITION, "mode", "free_cash", "purpose", "side", "quantity", *prices]
     return exits.select(*columns).union(entries.select(*columns))
 
 
@@ -161,6 +164,7 @@ def run_trading_cycle(
     placed = outbox.append_new(_as_signal_events(orders, slot), ["signal_id"])
     record_events(log.unionByName(placed.select(*log.columns)), book)
 
-    statuses = StoredTable(spark, f"{book}/signals").read([slot.date()]).select("signal_id", "filled_quantity", "status")
+    signals = StoredTable(spark, f"{book}/signals").read([slot.date()])
+    statuses = signals.select("signal_id", "filled_quantity", "status")
     of_slot = outbox.read([slot.date()]).where(F.col("event_time") == wall_clock(slot))
     return of_slot.join(statuses, "signal_id").drop("event_id", "event_kind", "event_date")

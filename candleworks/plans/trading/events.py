@@ -16,9 +16,8 @@ EVENT_ORDER = ["event_time", "event_id"]
 
 def distinct_fills(events: DataFrame) -> DataFrame:
     """The fills that move a position, each once."""
-    fills = events.where(f"{IS_TRADE} AND {HAS_SIDE}").select(*EVENT_ORDER, *POSITION, "side", "quantity", "price")
-    # Copies are identical. In a batch, comparing whole rows avoids a sort; a stream need only remember the ids.
-    return fills.dropDuplicates(["event_id"]) if fills.isStreaming else fills.distinct()
+    fills = events.where(f"{IS_TRADE} AND {HAS_SIDE}")
+    return fills.select(*EVENT_ORDER, *POSITION, "side", "quantity", "price").distinct()
 
 
 def first_signals(events: DataFrame) -> DataFrame:
@@ -34,3 +33,9 @@ def positions(fills: DataFrame) -> DataFrame:
         F.expr("count(*) AS fills"),
         F.expr("max(event_time) AS last_fill_time"),
     )
+
+
+def add_positions(held: DataFrame, moves: DataFrame) -> DataFrame:
+    """The `positions` of two sets of fills together."""
+    totals = (F.sum(name).alias(name) for name in ["holding", "cash", "fills"])
+    return held.unionByName(moves).groupBy(*POSITION).agg(*totals, F.max("last_fill_time").alias("last_fill_time"))

@@ -26,14 +26,15 @@ def closed_trades(fills: DataFrame) -> DataFrame:
     Running totals turn each fill into a range of unit numbers. Where a buy's and a sell's range overlap, one of them
     starts inside the other, so looking up each fill's first unit on the opposite side finds every match.
     """
-    numbered = with_running_sums(fills, [*POSITION, "side"], EVENT_ORDER, by_hour("event_time"), end_unit=F.col("quantity"))
+    one_side = [*POSITION, "side"]
+    numbered = with_running_sums(fills, one_side, EVENT_ORDER, by_hour("event_time"), end_unit=F.col("quantity"))
     lots = materialize(
         numbered.selectExpr(*POSITION, "side", "end_unit - quantity AS first_unit", "end_unit", *EVENT_ORDER, "price")
     )
     seeking = lots.selectExpr("* EXCEPT (side)", "side = 'BUY' AS is_buy", "if(side = 'BUY', 'SELL', 'BUY') AS side")
     is_earlier = "(event_time, event_id) < (other.event_time, other.event_id)"
     return (
-        asof_join(seeking, [*POSITION, "side"], "first_unit", _by_units, other=lots)
+        asof_join(seeking, one_side, "first_unit", _by_units, other=lots)
         .where("other.end_unit > first_unit AND (is_buy OR other.first_unit < first_unit)")
         .selectExpr(
             "if(is_buy, event_id, other.event_id) AS buy_event_id",

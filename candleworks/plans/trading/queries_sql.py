@@ -91,7 +91,8 @@ SELECT event_id, f.asset_type, f.asset_code, event_time, price,
     CASE WHEN price < lower_price THEN 'below' WHEN price > upper_price THEN 'above'
         WHEN band_id IS NOT NULL THEN 'inside' END AS band_position
 FROM fills f
-ASOF LEFT JOIN bronze_bars b ON f.asset_type = b.asset_type AND f.asset_code = b.asset_code AND event_time >= market_time
+ASOF LEFT JOIN bronze_bars b
+    ON f.asset_type = b.asset_type AND f.asset_code = b.asset_code AND event_time >= market_time
 ASOF LEFT JOIN bands d ON f.asset_type = d.asset_type AND f.asset_code = d.asset_code AND event_time >= computed_at"""
 
 SIGNAL_FORWARD_RETURNS_SQL = f"""
@@ -124,7 +125,8 @@ FROM matches WHERE units > 0"""
 AVERAGE_COST_POSITIONS_SQL = f"""
 WITH RECURSIVE {FILLS},
 steps AS (
-    SELECT *, lag(event_id) OVER (PARTITION BY account_id, asset_type, asset_code ORDER BY event_time, event_id) AS prior
+    SELECT *,
+        lag(event_id) OVER (PARTITION BY account_id, asset_type, asset_code ORDER BY event_time, event_id) AS prior
     FROM fills),
 states AS (
     SELECT event_id, account_id, asset_type, asset_code, signed AS holding, price AS average_cost
@@ -133,7 +135,8 @@ states AS (
     SELECT f.event_id, f.account_id, f.asset_type, f.asset_code, holding + signed,
         CASE WHEN holding + signed = 0 THEN NULL
             WHEN sign(holding) != sign(holding + signed) THEN price
-            WHEN sign(holding) = sign(signed) THEN (abs(holding) * average_cost + quantity * price) / abs(holding + signed)
+            WHEN sign(holding) = sign(signed)
+                THEN (abs(holding) * average_cost + quantity * price) / abs(holding + signed)
             ELSE average_cost END
     FROM states s JOIN steps f ON f.prior = s.event_id)
 SELECT * FROM states"""

@@ -12,7 +12,7 @@ from candleworks.plans.master.targets import asset_names
 from candleworks.plans.trading.events import SIGNED_QUANTITY, distinct_fills
 from candleworks.session import side_by_side
 from candleworks.sources.stored import StoredTable
-from candleworks.sources.tables import EVENTS, LAKE, MASTER
+from candleworks.sources.tables import EVENTS, MASTER, read_lake
 
 _ASSET_DAY = ["asset_code", "asset_type", "trade_date"]
 
@@ -50,9 +50,9 @@ def build_performance_mart(
     last_day: date = date.max,
 ) -> dict:
     """Replace the facts of a date range, and extend the date, account and asset dimensions to cover them."""
-    in_range = f"BETWEEN DATE '{first_day}' AND DATE '{last_day}'"
-    fills = distinct_fills(EVENTS.read(spark, events).where(f"date(event_time) {in_range}"))
-    bars = LAKE.read(spark, lake).where(f"date(market_time) {in_range}")
+    in_range = f"date(event_time) BETWEEN DATE '{first_day}' AND DATE '{last_day}'"
+    fills = distinct_fills(EVENTS.read(spark, events).where(in_range))
+    bars = read_lake(spark, lake, first_day, last_day)
     dates = (
         fills.selectExpr("date(event_time) AS trade_date")
         .distinct()

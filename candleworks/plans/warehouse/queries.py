@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from candleworks.plans.history.merge import working_copy
 from candleworks.plans.warehouse import migration, performance, publish
 from candleworks.plans.warehouse.listing import list_bars
-from candleworks.plans.warehouse.reconcile import differences
+from candleworks.plans.warehouse.reconcile import compare_days, differences
 from candleworks.plans.warehouse.rollups import roll_up
 from candleworks.scratch import scratch_folder
 from candleworks.session import side_by_side
@@ -44,12 +44,16 @@ def lake_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return differences(HISTORY.load(spark, data_dir), LAKE.load(spark, data_dir))
 
 
+def lake_day_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each day of the history or the lake, whether both hold the same bars."""
+    return compare_days(HISTORY.load(spark, data_dir), LAKE.load(spark, data_dir))
+
+
 def ohlcv_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price fact table after loading the whole lake."""
     work = scratch_folder(spark, "facts")
-    publish.load_price_facts(
-        spark, lake=LAKE.path(data_dir), changes=CHANGES.path(data_dir), facts=f"{work}/facts", unmatched=f"{work}/no_id"
-    )
+    lake, changes = LAKE.path(data_dir), CHANGES.path(data_dir)
+    publish.load_price_facts(spark, lake=lake, changes=changes, facts=f"{work}/facts", unmatched=f"{work}/no_id")
     return StoredTable(spark, f"{work}/facts").read().drop("partition_date")
 
 

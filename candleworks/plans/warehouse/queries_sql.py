@@ -31,7 +31,8 @@ WITH h AS (
 l AS (SELECT * FROM bronze_bars SEMI JOIN ohlcv_history USING (partition_date))
 SELECT asset_type, asset_code, market_time,
     CASE WHEN l.partition_date IS NULL THEN 'missing_in_lake' WHEN copies IS NULL THEN 'missing_in_source'
-        WHEN copies > 1 THEN 'repeated_in_source' WHEN NOT {same_values("h", "l")} THEN 'values_differ' END AS difference,
+        WHEN copies > 1 THEN 'repeated_in_source'
+        WHEN NOT {same_values("h", "l")} THEN 'values_differ' END AS difference,
     coalesce(copies, 0) AS source_rows,
     CASE WHEN difference = 'values_differ' THEN concat_ws(',', {_CHANGED}) END AS changed_columns
 FROM h FULL JOIN l USING (asset_type, asset_code, market_time)
@@ -76,7 +77,8 @@ GOLD_PERFORMANCE_MART_SQL = f"""
 WITH {FILLS}, {ASSET_NAMES},
 bars AS (SELECT *, CAST(market_time AS DATE) AS trade_date FROM bronze_bars),
 closes AS (
-    SELECT asset_type, asset_code, trade_date, arg_max(close_price, market_time) AS day_close FROM bars GROUP BY 1, 2, 3),
+    SELECT asset_type, asset_code, trade_date, arg_max(close_price, market_time) AS day_close
+    FROM bars GROUP BY 1, 2, 3),
 priced AS (
     SELECT f.*, CAST(event_time AS DATE) AS trade_date,
         CASE WHEN b.trade_date = CAST(event_time AS DATE) THEN close_price END AS market_price
@@ -88,3 +90,13 @@ SELECT trade_date, account_id, asset_type, asset_code, asset_name, count(*) AS f
     sum(signed * (price - market_price)) AS slippage, day_close, sum(signed * (day_close - price)) AS day_profit
 FROM priced LEFT JOIN closes USING (asset_type, asset_code, trade_date) LEFT JOIN asset_names USING (asset_code)
 GROUP BY trade_date, account_id, asset_type, asset_code, asset_name, day_close"""
+
+LAKE_DAY_CHECKSUMS_SQL = f"""
+WITH copies AS (
+    SELECT partition_date, sum(in_source) AS in_source, sum(1 - in_source) AS in_lake
+    FROM (SELECT *, 1 AS in_source FROM ohlcv_history UNION ALL SELECT *, 0 FROM bronze_bars)
+    GROUP BY partition_date, asset_type, asset_code, market_time, {OHLCV})
+SELECT partition_date, CAST(sum(in_source) AS BIGINT) AS source_rows, CAST(sum(in_lake) AS BIGINT) AS lake_rows,
+    CASE WHEN lake_rows = 0 THEN 'only_in_source' WHEN source_rows = 0 THEN 'only_in_lake'
+        WHEN bool_and(in_source = in_lake) THEN 'agrees' ELSE 'differs' END AS status
+FROM copies GROUP BY partition_date"""

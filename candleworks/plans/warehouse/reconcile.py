@@ -1,4 +1,4 @@
-"""Exact comparisons between the short-term history and the lake."""
+"""Comparing the short-term history with the lake: key by key, or day by day through checksums."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,3 +36,29 @@ def differences(history: DataFrame, lake: DataFrame) -> DataFrame:
         .selectExpr(*BAR_KEY, f"{difference} AS difference", "source_rows", "changed_columns")
         .where("difference IS NOT NULL")
     )
+
+
+def day_checksums(bars: DataFrame) -> DataFrame:
+    """Each day's number of rows, and a checksum of their keys and values that doesn't depend on their order.
+
+    Hashes are added, since XOR would cancel a repeated row. The hash skips nulls, so their places are hashed too.
+    """
+    columns = [*BAR_KEY, *OHLCV]
+    fingerprint = F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(20, 0)")
+    return bars.groupBy("partition_date").agg(F.count("*").alias("rows"), F.sum(fingerprint).alias("checksum"))
+
+
+def compare_days(history: DataFrame, lake: DataFrame) -> DataFrame:
+    """Whether the two stores agree on each day. No bar is shuffled, so this can run before every full comparison."""
+    status = """CASE
+        WHEN lake.rows IS NULL THEN 'only_in_source'
+        WHEN source.rows IS NULL THEN 'only_in_lake'
+        WHEN source.rows = lake.rows AND source.checksum = lake.checksum THEN 'agrees'
+        ELSE 'differs' END"""
+    days = day_checksums(history).alias("source").join(day_checksums(lake).alias("lake"), "partition_date", "full")
+    return days.selectExpr(
+        "partition_date",
+        "coalesce(source.rows, 0) AS source_rows",
+        "coalesce(lake.rows, 0) AS lake_rows",
+        f"{status} AS status",
+    )

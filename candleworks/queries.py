@@ -18,9 +18,11 @@ from candleworks.plans.warehouse import queries as warehouse
 from candleworks.sources.stored import StoredTable
 from candleworks.streaming import queries as streaming
 
+_MODULES = [collector, master, quotes, history, quality, warehouse, entities, trading, analytics, models, streaming]
+
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
-    for module in (collector, master, quotes, history, quality, warehouse, entities, trading, analytics, models, streaming)
+    for module in _MODULES
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -8,13 +8,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from candleworks.sources.stored import StoredTable
 
+_RUN_EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
 
 def start_stream(
     rows: DataFrame, apply_batch: Callable[[DataFrame, int], None], checkpoint: str, follow: bool
 ) -> StreamingQuery:
     """Hand each batch's new or changed rows to `apply_batch`. Unless told to `follow`, stop when no file is left."""
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(apply_batch)
-    return (writer if follow else writer.trigger(availableNow=True)).start()
+    # In update mode a batch without new files has nothing to publish. The query copies the setting as it starts.
+    settings = rows.sparkSession.conf
+    own_choice = settings.get(_RUN_EMPTY_BATCHES)
+    settings.set(_RUN_EMPTY_BATCHES, "false")
+    try:
+        return (writer if follow else writer.trigger(availableNow=True)).start()
+    finally:
+        settings.set(_RUN_EMPTY_BATCHES, own_choice)
 
 
 def first_deliveries(ledger: StoredTable, rows: DataFrame, key: str, batch_id: int, arrivals: DataFrame) -> DataFrame:

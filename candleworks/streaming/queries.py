@@ -34,7 +34,8 @@ def stream_quote_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute bars from the quotes that came within the horizon."""
 
     def start(inbox: str, table: str, checkpoint: str) -> StreamingQuery:
-        return quotes.maintain_quote_bars(spark, quotes=inbox, bars=table, late_counts=f"{table}_late", checkpoint=checkpoint)
+        late = f"{table}_late"
+        return quotes.maintain_quote_bars(spark, quotes=inbox, bars=table, late_counts=late, checkpoint=checkpoint)
 
     return _replayed(QUOTES.load(spark, data_dir), "received_at", start)
 

@@ -59,7 +59,8 @@ SELECT account_id, asset_type, asset_code, CAST(sum(signed) AS BIGINT) AS holdin
 FROM fills GROUP BY 1, 2, 3"""
 
 STREAM_SIGNAL_TIMEOUTS_SQL = f"""
-WITH {SIGNALS}, trades AS (SELECT DISTINCT * FROM signal_events WHERE event_kind = 'fill' AND quantity > 0 AND price > 0)
+WITH {SIGNALS},
+trades AS (SELECT DISTINCT * FROM signal_events WHERE event_kind = 'fill' AND quantity > 0 AND price > 0)
 SELECT s.signal_id, s.event_time AS signal_time, s.quantity,
     CAST(coalesce(sum(t.quantity), 0) AS BIGINT) AS timely_quantity, min(t.event_time) AS first_fill_time,
     CASE WHEN timely_quantity >= s.quantity THEN 'completed' WHEN timely_quantity = 0 THEN 'timed_out'

@@ -18,6 +18,9 @@ from candleworks.streaming.batches import first_deliveries, start_stream
 
 SILENCE_MINUTES = 10
 
+# What a ledger keeps of a quote, and the day it is filed under.
+_SIGHTING = ["quote_id", "asset_code", "quote_time", "date(received_at) AS received_date"]
+
 
 def track_latest_prices(
     spark: SparkSession, *, quotes: str, prices: str, checkpoint: str, follow: bool = False
@@ -75,12 +78,13 @@ def maintain_quote_bars(
     """Publish provisional five-minute bars at once and correct them for half an hour; count the quotes after that."""
 
     def publish(batch: DataFrame, _: int) -> None:
+        key = ["asset_code", "market_time"]
         changed = materialize(batch).withColumn("partition_date", F.to_date("market_time"))
-        changed_bars = changed.where("asset_code IS NOT NULL").select("asset_code", "market_time", "bar.*", "partition_date")
+        changed_bars = changed.where("asset_code IS NOT NULL").select(*key, "bar.*", "partition_date")
         dropped = changed.where("asset_code IS NULL").selectExpr("market_time AS received_by", "late_quotes")
         side_by_side(
             spark,
-            lambda: StoredTable(spark, bars, by_day="partition_date").upsert(changed_bars, ["asset_code", "market_time"]),
+            lambda: StoredTable(spark, bars, by_day="partition_date").upsert(changed_bars, key),
             lambda: StoredTable(spark, late_counts).upsert(dropped, ["received_by"]),
         )
 
@@ -99,10 +103,11 @@ def band_breaches(quotes: DataFrame, bands: DataFrame) -> DataFrame:
 
 def merge_alerts(alerts: DataFrame) -> DataFrame:
     """Reduce alerts to one per band and direction: the earliest quote, and all breaches added up."""
+    alert = ["band_id", "direction", "asset_code"]
     return (
-        alerts.groupBy("band_id", "direction", "asset_code", "band_date")
+        alerts.groupBy(*alert, "band_date")
         .agg(F.expr("min(struct(quote_time, quote_id, close_price)) AS first"), F.expr("sum(breaches) AS breaches"))
-        .selectExpr("* EXCEPT (band_date, first, breaches)", "first.quote_id", "first.quote_time", "first.close_price", "breaches", "band_date")
+        .select(*alert, "first.quote_id", "first.quote_time", "first.close_price", "breaches", "band_date")
     )
 
 
@@ -123,8 +128,7 @@ def watch_bands(
         table.replace_days(merge_alerts(raised), progress=batch_id)
 
     priced = usable_quotes(QUOTES.stream(spark, quotes)).where("close_price > 0")
-    readings = priced.selectExpr("quote_id", "asset_code", "quote_time", "close_price", "date(received_at) AS received_date")
-    return start_stream(readings, apply_batch, checkpoint, follow)
+    return start_stream(priced.selectExpr(*_SIGHTING, "close_price"), apply_batch, checkpoint, follow)
 
 
 def quote_stretches(quotes: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
@@ -145,9 +149,10 @@ def quote_stretches(quotes: DataFrame, earlier: DataFrame | None = None) -> Data
     if earlier is not None:
         pieces = pieces.unionByName(earlier.select(*pieces.columns))
     in_order = Window.partitionBy("asset_code").orderBy("first_quote_time")
+    earlier_pieces = in_order.rowsBetween(Window.unboundedPreceding, -1)
     follows_silence = F.expr(f"first_quote_time > quiet_since + INTERVAL {SILENCE_MINUTES} MINUTES")
     return (
-        pieces.withColumn("quiet_since", F.max("last_quote_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
+        pieces.withColumn("quiet_since", F.max("last_quote_time").over(earlier_pieces))
         .withColumn("stretch", F.count_if(follows_silence).over(in_order))
         .groupBy("asset_code", "stretch")
         .agg(
@@ -181,5 +186,4 @@ def track_feed_sessions(
     timely = QUOTES.stream(spark, quotes).where(
         f"asset_code IS NOT NULL AND received_at <= quote_time + INTERVAL {HORIZON_MINUTES} MINUTES"
     )
-    sightings = timely.selectExpr("quote_id", "asset_code", "quote_time", "date(received_at) AS received_date")
-    return start_stream(sightings, apply_batch, checkpoint, follow)
+    return start_stream(timely.selectExpr(*_SIGHTING), apply_batch, checkpoint, follow)

@@ -63,8 +63,8 @@ def collect_responses(
             lambda: materialize(chart_rows(charts.where(SUCCEEDED))),
             lambda: _days_reached(charts, "slot", HORIZON_MINUTES),
         )
-        bars = with_partition_columns(chart_bars(rows).join(targets, "asset_code")).withColumnRenamed("slot", "created_at")
-        offers = bars.select(*HISTORY_COLUMNS, "fetched_at", "response_id")
+        bars = chart_bars(rows).join(targets, "asset_code").withColumnRenamed("slot", "created_at")
+        offers = with_partition_columns(bars).select(*HISTORY_COLUMNS, "fetched_at", "response_id")
         if table.exists:
             offers = offers.unionByName(table.read(days), allowMissingColumns=True)
         newest = first_by_key(offers, BAR_KEY, F.desc("created_at"), F.desc("fetched_at"), F.desc("response_id"))

@@ -4,29 +4,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from candleworks.market import BAR_MINUTES, POSITION
+from candleworks.market import BAR_MINUTES
 from candleworks.operators.keyed import lookup, with_ids_of
-from candleworks.plans.trading.events import IS_SIGNAL, IS_TRADE, distinct_fills, first_signals, positions
+from candleworks.plans.trading.events import (
+    IS_SIGNAL,
+    IS_TRADE,
+    add_positions,
+    distinct_fills,
+    first_signals,
+    positions,
+)
 from candleworks.session import side_by_side
 from candleworks.sources.stored import StoredTable, distinct_days
 from candleworks.sources.tables import EVENTS
-from candleworks.streaming.batches import start_stream
+from candleworks.streaming.batches import first_deliveries, start_stream
 
 
 def track_positions(
     spark: SparkSession, *, events: str, holdings: str, checkpoint: str, follow: bool = False
 ) -> StreamingQuery:
-    """Keep each account's holdings and cash current. The state store remembers the id of every fill."""
+    """Keep each account's holdings and cash current.
 
-    def publish(changed: DataFrame, _: int) -> None:
-        StoredTable(spark, holdings).upsert(changed, POSITION)
+    A fill may come again after any time, so the fills seen are kept by day in a ledger, not in executors' memory.
+    """
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        table = StoredTable(spark, holdings)
+        if table.has_applied(batch_id):
+            return
+        ledger = StoredTable(spark, f"{checkpoint}/fills", by_day="event_date")
+        fills = distinct_fills(batch).withColumn("event_date", F.to_date("event_time"))
+        moves = positions(first_deliveries(ledger, fills, "event_id", batch_id, fills))
+        table.replace(add_positions(table.read(), moves) if table.exists else moves, progress=batch_id)
 
-    return start_stream(positions(distinct_fills(EVENTS.stream(spark, events))), publish, checkpoint, follow)
+    return start_stream(EVENTS.stream(spark, events), apply_batch, checkpoint, follow)
 
 
 def signal_outcomes(events: DataFrame, limit_minutes: int = BAR_MINUTES) -> DataFrame:
     """Whether each signal was 'completed' within the limit, filled in part, or 'timed_out'."""
-    signals = first_signals(events).where("quantity > 0").selectExpr("signal_id", "event_time AS signal_time", "quantity")
+    ordered = first_signals(events).where("quantity > 0")
+    signals = ordered.selectExpr("signal_id", "event_time AS signal_time", "quantity")
     fills = events.where(IS_TRADE).selectExpr("event_id", "signal_id", "event_time", "quantity AS traded").distinct()
     timely = lookup(fills, signals, ["signal_id"], "inner").where(
         f"event_time BETWEEN signal_time AND signal_time + INTERVAL {limit_minutes} MINUTES"
