@@ -35,7 +35,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _renamed(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    return rows.join(leaders.toDF(column, "_leader"), column).drop(column).withColumnRenamed("_leader", column)
+    """Replace nodes by their leaders. A component that an earlier pass finished has none, and keeps its label."""
+    led = rows.join(leaders.toDF(column, "_leader"), column, "left")
+    return led.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:

@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candleworks.market import BAR_KEY, BAR_MINUTES, HAS_PRICE
-from candleworks.plans.analytics.clock import off_the_clock, on_the_clock, trailing_count, trailing_mean, value_at
+from candleworks.plans.analytics.clock import (
+    off_the_clock,
+    on_the_clock,
+    trailing_count,
+    trailing_mean,
+    trailing_sum,
+    value_at,
+)
 from candleworks.plans.analytics.returns import last_return
 from candleworks.sources.stored import StoredTable
 from candleworks.sources.tables import LAKE
@@ -21,7 +28,7 @@ def band_features(bars: DataFrame) -> DataFrame:
                 "close_30m_ago": value_at("close_price", -30),
                 "next_close": value_at("close_price", BAR_MINUTES),
                 "bars_1h": trailing_count("close_price", 60),
-                "mean_volume": trailing_mean("volume", 60),
+                "mean_volume": F.try_divide(trailing_sum("volume", 60), trailing_count("volume", 60)),
             }
         )
         .withColumn("mean_square", trailing_mean(F.expr("return_5m * return_5m"), 60))
