@@ -1,18 +1,25 @@
 """Building small tables, and comparing results with their SQL."""
 
 import importlib
+import io
 import json
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from candleworks.queries import QUERIES
+from candleworks.sources.folders import Folder
+from candleworks.sources.stored import StoredTable
 from candleworks.sources.tables import Source
 
 _ARROW_TYPES = {
@@ -38,7 +45,8 @@ def _arrow(schema: str, rows: Iterable[Sequence]) -> pa.Table:
 
 
 def frame(spark: SparkSession, schema: str | Source, rows: Iterable[Sequence]) -> DataFrame:
-    return spark.createDataFrame(_arrow(schema if isinstance(schema, str) else schema.schema, rows))
+    columns = schema if isinstance(schema, str) else schema.schema
+    return spark.createDataFrame(_arrow(columns, rows), columns)
 
 
 def save(folder: Path, source: Source, rows: Iterable[Sequence]) -> str:
@@ -59,6 +67,47 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, chosen.collect()), key=lambda row: [(value is not None, value) for value in row])
 
 
+def stored_rows(spark: SparkSession, location: str | Path, *columns: str) -> list[tuple]:
+    return rows_of(StoredTable(spark, str(location)).read(), *columns)
+
+
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+class Stopped(Exception):
+    """Stands for a job's process being killed."""
+
+
+@contextmanager
+def stopped_before_publishing(location: str | Path) -> Iterator[None]:
+    """Expect the enclosed job to stop when it has written a table's files but not yet published them."""
+    publish = Folder.publish_text
+
+    def publish_or_stop(folder: Folder, name: str, text: str) -> bool:
+        if folder.location == f"{location}/_versions":
+            raise Stopped("stopped before publishing")
+        return publish(folder, name, text)
+
+    with patch.object(Folder, "publish_text", publish_or_stop):
+        with pytest.raises((Stopped, StreamingQueryException), match="stopped before publishing"):
+            yield
+
+
 def _is_close(actual: object, expected: object) -> bool:
     if isinstance(actual, float) and isinstance(expected, float):
         return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-9) or math.isnan(actual) and math.isnan(expected)
@@ -74,10 +123,11 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
 
 
 def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
-    """Run SQL in DuckDB with a folder's tables as views."""
+    """Run SQL in DuckDB on copies of a folder's tables. On the files it would trust statistics that leave out NaN."""
     with duckdb.connect() as database:
         for table in Path(data_dir).glob("*.parquet"):
-            database.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
+            if table.stem in sql:
+                database.execute(f"CREATE TABLE {table.stem} AS SELECT * FROM '{table}'")
         return database.sql(sql).to_arrow_table()
 
 

@@ -1,14 +1,21 @@
-"""Every standard query whose result can be stated exactly, against its SQL on the sample tables."""
+"""Every standard query whose result can be stated exactly, against its SQL."""
 
 import pytest
 
 from candleworks.queries import QUERIES
-from tests.helpers import assert_matches_sql, sql_of
+from tests.helpers import assert_matches_sql, plan_of, sql_of
 
+EXACT_QUERIES = [name for name in QUERIES if sql_of(name)]
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
-def test_query_matches_its_sql_without_pairing_all_rows(spark, data_dir, name):
+
+@pytest.mark.parametrize("name", EXACT_QUERIES)
+def test_query_matches_its_sql_on_the_sample_tables_without_pairing_all_rows(spark, data_dir, name):
     result = QUERIES[name](spark, data_dir)
     assert assert_matches_sql(result, data_dir, sql_of(name)) > 0
-    plan = result._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(result)
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
+
+@pytest.mark.parametrize("name", EXACT_QUERIES)
+def test_query_matches_its_sql_on_odd_rows(spark, odd_dir, name):
+    assert assert_matches_sql(QUERIES[name](spark, odd_dir), odd_dir, sql_of(name)) > 0
