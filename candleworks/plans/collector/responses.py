@@ -31,8 +31,8 @@ CHART_FALLBACK_KEY = "output"
 _SUCCESS_CODES = ["null", '"0"', "0", "0.0", "-0.0"]
 _EMPTY_VALUES = ["null", "[]", "{}", '""']
 
-# Spark rewrites such a number when it reads it as text, which loses whether its sign counts.
-_NEGATIVE_FLOAT = r":\s*-\d+[.eE]"
+# Spark rewrites a JSON float when it reads it as text, which would lose whether a sign counts, or a time's digits.
+_FRAGILE_FLOAT = r":\s*+(?:-\d|\d{14})\d*+[.eE]"
 
 
 def with_status(responses: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def with_list(responses: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     items = f"array<struct<{', '.join(f'{key}: string' for key in keys)}>>"
     schema = ", ".join(f"{name} {items}" for name in [ASSET_LIST_KEY, CHART_LIST_KEY, CHART_FALLBACK_KEY])
-    is_irregular = F.isnotnull(f"lists.{MISFIT}") | F.col("body").rlike(_NEGATIVE_FLOAT)
+    is_irregular = F.isnotnull(f"lists.{MISFIT}") | F.col("body").rlike(_FRAGILE_FLOAT)
     choice = f"""CASE
         WHEN {IS_ASSET_LIST} THEN '{ASSET_LIST_KEY}'
         WHEN size(lists.{CHART_LIST_KEY}) > 0 THEN '{CHART_LIST_KEY}'

@@ -1,11 +1,11 @@
-"""Linear models: fitted by Spark ML, and applied as a plain column expression that needs no feature vectors."""
+"""Linear models, fitted on the cluster and applied as a plain column expression that needs no feature vectors."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,18 +25,17 @@ class Linear:
         return 1 / (1 + F.exp(-self.value()))
 
 
-def _fit(
-    estimator: LinearRegression | LogisticRegression, rows: DataFrame, features: Sequence[str], label: str
-) -> Linear:
-    vector = array_to_vector(F.expr(f"array({', '.join(f'double({feature})' for feature in features)})"))
-    model = estimator.fit(rows.select(vector.alias("features"), F.expr(f"double({label}) AS label")))
-    return Linear(float(model.intercept), dict(zip(features, model.coefficients.toArray().tolist(), strict=True)))
-
-
 def fit_least_squares(rows: DataFrame, features: Sequence[str], label: str) -> Linear:
-    """Solve the normal equations from one aggregation. A trace of ridge copes with features that repeat each other."""
-    return _fit(LinearRegression(solver="normal", regParam=1e-9), rows, features, label)
+    """Solve the normal equations, whose few sums come from one aggregation. Features may repeat each other."""
+    terms = rows.selectExpr(*(f"double({term}) AS x{place}" for place, term in enumerate([1, *features, label])))
+    products = [f"sum({one} * {other})" for one in terms.columns[:-1] for other in terms.columns]
+    sums = np.reshape(terms.selectExpr(*products).first(), (-1, len(terms.columns)))
+    intercept, *weights = np.linalg.lstsq(sums[:, :-1], sums[:, -1])[0].tolist()
+    return Linear(intercept, dict(zip(features, weights, strict=True)))
 
 
 def fit_logistic(rows: DataFrame, features: Sequence[str], label: str) -> Linear:
-    return _fit(LogisticRegression(family="binomial", regParam=1e-3, tol=1e-4, maxIter=30), rows, features, label)
+    vector = array_to_vector(F.expr(f"array({', '.join(f'double({feature})' for feature in features)})"))
+    regression = LogisticRegression(family="binomial", regParam=1e-3, tol=1e-4, maxIter=30)
+    model = regression.fit(rows.select(vector.alias("features"), F.expr(f"double({label}) AS label")))
+    return Linear(float(model.intercept), dict(zip(features, model.coefficients.toArray().tolist(), strict=True)))

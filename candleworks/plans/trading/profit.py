@@ -1,7 +1,6 @@
 """Cost and profit from fills: closed trades, moving average cost, and each account's equity day by day."""
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -80,10 +79,10 @@ def average_costs(fills: DataFrame) -> DataFrame:
     return costs.selectExpr("event_id", *POSITION, "holding", "if(holding = 0, NULL, cost) AS average_cost")
 
 
-def _until_next_row(keys: Sequence[str], first_day: date, last_day: date) -> Column:
+def _until_next_row(keys: Sequence[str], first_day: Column, last_day: Column) -> Column:
     """The days of a range on which a row, one per key and `day`, is its key's latest."""
     next_day = F.lead("day").over(Window.partitionBy(*keys).orderBy("day"))
-    start, end = F.greatest("day", F.lit(first_day)), F.least(next_day - 1, F.lit(last_day))
+    start, end = F.greatest("day", first_day), F.least(next_day - 1, last_day)
     return F.when(start <= end, F.sequence(start, end))
 
 
@@ -100,7 +99,7 @@ def equity_curves(fills: DataFrame, bars: DataFrame, sessions: DataFrame) -> Dat
             F.max_by("price", F.struct(*EVENT_ORDER)).alias("own_price"),
         )
     )
-    first_day, last_day = (day or date.min for day in daily.selectExpr("min(day)", "max(day)").first())
+    first_day, last_day = (F.lit(day).cast("date") for day in daily.selectExpr("min(day)", "max(day)").first())
     so_far = Window.partitionBy(*POSITION).orderBy("day")
     held = (
         daily.withColumns({name: F.sum(name).over(so_far) for name in ["holding", "cash"]})

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from candleworks.functions.times import wall_clock
 from candleworks.market import ASSET, POSITION
-from candleworks.operators.keyed import delete_by_key, first_by_key, lookup, update_by_key, with_ids_of
+from candleworks.operators.keyed import delete_by_key, lookup, update_by_key, with_ids_of
 from candleworks.plans.trading.bands import market_state
-from candleworks.plans.trading.events import IS_SIGNAL, IS_TRADE, distinct_fills, positions
+from candleworks.plans.trading.events import IS_SIGNAL, IS_TRADE, distinct_fills, first_signals, positions
 from candleworks.scratch import materialize
 from candleworks.session import side_by_side
 from candleworks.sources.stored import StoredTable, distinct_days
@@ -72,9 +72,9 @@ def raise_signals(
     return table.append_new(raised, ["signal_time", *POSITION, "side"]).drop("signal_date")
 
 
-def open_signals(events: DataFrame) -> DataFrame:
+def open_signals(sent: DataFrame) -> DataFrame:
     """A row of the signal table, as yet without results, for each signal event."""
-    return events.where(IS_SIGNAL).selectExpr(
+    return sent.selectExpr(
         "signal_id",
         *POSITION,
         "side",
@@ -94,36 +94,34 @@ def with_results(signals: DataFrame, reports: DataFrame) -> DataFrame:
 
 
 def record_events(events: DataFrame, book: str) -> None:
-    """Enter events in a signal book, a folder with the tables `signals`, `reports` and `unmatched`.
+    """Enter events in a signal book, a folder with the tables `events`, `signals` and `unmatched`.
 
-    Events may come in any order and any number of times. Each report is kept once, and the signals that the events
-    mention are worked out anew from all their reports; a report stays in `unmatched` until its signal turns up.
+    Events may come in any order and any number of times. Only the signals that a new event mentions are worked out
+    anew, from all their events. A report stays in `unmatched` until its signal turns up.
     """
     spark = events.sparkSession
+    ledger = StoredTable(spark, f"{book}/events", by_day="event_date")
     table = StoredTable(spark, f"{book}/signals", by_day="signal_date")
-    ledger = StoredTable(spark, f"{book}/reports", by_day="event_date")
     unmatched = StoredTable(spark, f"{book}/unmatched")
-    is_first_load = not ledger.exists
-
-    candidates, stored_days = open_signals(events), []
-    if table.exists:
-        stored = with_ids_of(table.read(), events, "signal_id")
-        candidates, stored_days = candidates.unionByName(stored), distinct_days(stored, "signal_date")
-    incoming = events.where(f"NOT {IS_SIGNAL}").distinct().withColumn("event_date", F.to_date("event_time"))
-    signals, new_reports = side_by_side(
-        spark,
-        lambda: materialize(first_by_key(candidates, ["signal_id"], "signal_time", "event_id")),
-        lambda: ledger.append_new(incoming, ["event_id"]),
-    )
-    reports = new_reports if is_first_load else with_ids_of(ledger.read(), events, "signal_id")
-    orphans = reports.join(signals, "signal_id", "left_anti")
+
+    dated = events.withColumn("event_date", F.to_date("event_time"))
+    if ledger.exists:
+        new = materialize(dated.distinct().join(ledger.read_days_of(dated), "event_id", "left_anti"))
+        related = materialize(with_ids_of(ledger.read(), new, "signal_id")).unionByName(new)
+    else:
+        new = related = materialize(dated.distinct())
+    signals, reports = open_signals(first_signals(related)), related.where(f"NOT {IS_SIGNAL}")
+    stored_days = distinct_days(with_ids_of(table.read(), new, "signal_id"), "signal_date") if table.exists else []
+    orphans = lookup(reports, signals.select("signal_id"), ["signal_id"], "left_anti")
     if unmatched.exists:
-        orphans = orphans.unionByName(delete_by_key(unmatched.read(), events, ["signal_id"]))
+        orphans = orphans.unionByName(delete_by_key(unmatched.read(), new, ["signal_id"]))
     side_by_side(
         spark,
         lambda: table.upsert(with_results(signals, reports), ["signal_id"], moved_from=stored_days),
         lambda: unmatched.replace(orphans),
     )
+    # The ledger comes last, so that after a stop the same events still count as new.
+    ledger.append(new)
 
 
 def update_signals(spark: SparkSession, *, events: str, book: str) -> None:

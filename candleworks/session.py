@@ -12,6 +12,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # A join splits its hot keys even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Bars compress so well that Spark's default would leave cores idle in a small stage.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # The JVM never compiles a larger method, so a stage whose generated code exceeds this is run in pieces.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
