@@ -36,15 +36,19 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.hint("rebalance"), list(keys), how)
 
 
+def is_small(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
+    """Measure whether a table of plain columns is small enough to broadcast."""
+    widths = [f"16 + coalesce(octet_length(`{name}`), 0)" if kind == "string" else "16" for name, kind in table.dtypes]
+    return table.selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)").first()[0] <= limit_bytes
+
+
 def broadcast_if_small(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Compute and measure a table of plain columns before a join, and mark it for broadcast if it is small.
+    """Compute and measure a table before a join, and mark it for broadcast if it is small.
 
     Left to adaptive execution, the join's other side would be shuffled before this one's size is known.
     """
     table = materialize(table)
-    widths = [f"16 + coalesce(octet_length(`{name}`), 0)" if kind == "string" else "16" for name, kind in table.dtypes]
-    size = table.selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)").first()[0]
-    return F.broadcast(table) if size <= limit_bytes else table
+    return F.broadcast(table) if is_small(table, limit_bytes) else table
 
 
 def with_ids_of(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:

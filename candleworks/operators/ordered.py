@@ -6,19 +6,27 @@ a slice has to know about the earlier ones is worked out from one summary row pe
 seed row. The slices' length affects only the spread of the work, never the result.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candleworks.functions import ColumnOrName
-from candleworks.functions.times import minutes, period_number
+from candleworks.functions.times import microsecond_number, minutes, period_number
+from candleworks.market import CLOSING_PRINT, MARKET_OPEN
 
 
-def by_hour(time: ColumnOrName) -> Column:
-    """Slice numbers for events, of which one key can have any number in a day."""
-    return period_number(time, 60)
+def by_period(time: ColumnOrName) -> Column:
+    """Slice numbers for events, of which one key can have any number in a day.
+
+    Slices last an hour at most, and get shorter as the session gets more shuffle partitions: of a key with a third
+    of one day's rows, a slice then holds no more than five average partitions do.
+    """
+    slices_per_day = int(SparkSession.active().conf.get("spark.sql.shuffle.partitions")) / (3 * 5)
+    length = min(60, (CLOSING_PRINT - MARKET_OPEN) / slices_per_day)
+    return F.call_function("div", microsecond_number(time), F.lit(math.ceil(length * 60_000_000)))
 
 
 def by_day(time: ColumnOrName) -> Column:
@@ -83,13 +91,13 @@ def asof_join(
     Positions must not be null. Rows and entries are sorted together rather than paired, so the work doesn't depend
     on how many entries a row could match.
     """
-    own = rows.withColumns({"_at": F.col(position), "_slice": slicing(position), "_own": F.lit(True)})
+    slices = slicing("_at")
+    own = rows.withColumns({"_at": F.col(position), "_own": F.lit(True)}).withColumn("_slice", slices)
     sides = []
     for name, side in series.items():
         fields = [column for column in side.columns if column not in keys]
-        at = F.col(fields[0]).alias("_at")
-        sides.append(side.select(*keys, at, slicing(fields[0]).alias("_slice"), F.struct(*fields).alias(name)))
-    entries = _stack(*sides)
+        sides.append(side.select(*keys, F.col(fields[0]).alias("_at"), F.struct(*fields).alias(name)))
+    entries = _stack(*sides).withColumn("_slice", slices)
 
     slice_ends = entries.groupBy(*keys, "_slice").agg(*(F.max(name).alias(name) for name in series))
     earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rangeBetween(Window.unboundedPreceding, -1)

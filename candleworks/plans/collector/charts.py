@@ -25,6 +25,7 @@ RUNNING_TOTAL_KEYS = ["acml_vol", "acc_trde_qty"]
 
 RESPONSE = ["response_id", "asset_code", "slot", "fetched_at"]
 IS_VALID = "quote_time IS NOT NULL AND reason IS NULL"
+SOURCE_KEY_COLUMNS = [f"{field}_key" for field in FIELD_KEYS]
 QUARANTINE_KEY = ["response_id", "list_position"]
 
 _FIELDS = list(FIELD_KEYS.items())
@@ -139,7 +140,7 @@ def key_usage(rows: DataFrame) -> DataFrame:
     sources = ", ".join(f"'{field}', {field}_key" for field in FIELD_KEYS)
     return (
         rows.where(IS_VALID)
-        .groupBy(F.to_date("slot").alias("slot_date"), "asset_code", *(f"{field}_key" for field in FIELD_KEYS))
+        .groupBy(F.to_date("slot").alias("slot_date"), "asset_code", *SOURCE_KEY_COLUMNS)
         .count()
         .selectExpr("*", f"stack({len(FIELD_KEYS)}, {sources}) AS (field_name, source_key)")
         .groupBy("slot_date", "field_name", "source_key")

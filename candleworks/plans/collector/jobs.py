@@ -13,6 +13,7 @@ from candleworks.operators.bars import with_partition_columns
 from candleworks.plans.collector.calendar import build_calendar
 from candleworks.plans.collector.charts import (
     QUARANTINE_KEY,
+    SOURCE_KEY_COLUMNS,
     chart_bars,
     chart_rows,
     rejected_rows,
@@ -41,6 +42,11 @@ def judge_charts(responses: DataFrame, targets: DataFrame) -> DataFrame:
     return materialize(with_status(responses.where(IS_CHART).join(targets, "asset_code", "left_semi")))
 
 
+def parse_charts(charts: DataFrame) -> DataFrame:
+    """The rows of successful charts, parsed once for the bars, the quarantine and the counters."""
+    return materialize(chart_rows(charts).drop(*SOURCE_KEY_COLUMNS))
+
+
 def _as_staging(bars: DataFrame) -> DataFrame:
     """A snapshot has each key once, so its slot is all the order of writing that a merge needs."""
     return bars.select(period_number("slot").alias("stage_id"), *BAR_KEY, *OHLCV, F.col("slot").alias("created_at"))
@@ -67,7 +73,7 @@ def fetch_snapshot(
         raise EmptyInputError(f"the asset master at {master} flags no target")
     slot = run_slot(wall_clock(logical_time), step)
     charts = judge_charts(RESPONSES.read(spark, responses).where(F.col("slot") == slot), targets)
-    rows = materialize(chart_rows(effective_charts(charts)))
+    rows = parse_charts(effective_charts(charts))
     if on_invalid_row == "fail" and (fault := rows.where("reason IS NOT NULL").first()):
         raise InvalidRowsError(f"element {fault.list_position} of response {fault.response_id}: {fault.reason}")
     snapshot = _as_staging(chart_bars(rows, step).join(targets, "asset_code"))
@@ -111,7 +117,7 @@ def replay_collection(
     targets = collection_targets(MASTER.read(spark, master))
     collected = RESPONSES.read(spark, responses).join(decisions.where("allowed"), "slot", "left_semi")
     charts = judge_charts(collected, targets)
-    rows = materialize(chart_rows(effective_charts(charts)))
+    rows = parse_charts(effective_charts(charts))
     versions, *_ = side_by_side(
         spark,
         lambda: materialize(chart_bars(rows).join(targets, "asset_code").select(*BAR_KEY, *OHLCV, "slot")),

@@ -5,18 +5,20 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candleworks.market import ASSET, BAR_KEY, HAS_PRICE
-from candleworks.operators.ordered import asof_join, by_hour
+from candleworks.market import ASSET, BAR_KEY, HAS_PRICE, HORIZON_MINUTES
+from candleworks.operators.ordered import asof_join, by_period
 from candleworks.plans.models.linear import fit_logistic
 from candleworks.plans.trading.events import HAS_AMOUNTS, HAS_SIDE, IS_TRADE, first_signals
 from candleworks.scratch import materialize
 
-# The concession counts at two scales, each levelling off, so that a stray close can't dominate the fit.
+# The concession levels off, so that a stray close can't dominate the fit. A small one counts only on a fresh close.
 _FEATURES = [
-    "tanh(coalesce(concession, 0) / 0.002)",
+    "if(is_fresh, tanh(concession / 0.002), 0)",
+    "if(is_fresh, tanh(concession / 0.01), 0)",
     "tanh(coalesce(concession, 0) / 0.01)",
     "concession IS NULL",
     "ln(quantity)",
+    "log1p(greatest(last_volume, 0))",
 ]
 
 
@@ -24,9 +26,9 @@ def order_examples(events: DataFrame, bars: DataFrame) -> DataFrame:
     """Each order with whether it `traded`, and its `concession`: how far its limit reached beyond the last close."""
     orders = first_signals(events).where(f"{HAS_SIDE} AND {HAS_AMOUNTS}")
     traded = events.where(IS_TRADE).select("signal_id").distinct().withColumn("traded", F.lit(True))
-    closes = bars.where(HAS_PRICE).select(*BAR_KEY, "close_price")
+    closes = bars.where(HAS_PRICE).select(*BAR_KEY, "close_price", "volume")
     return (
-        asof_join(orders, ASSET, "event_time", by_hour, bar=closes)
+        asof_join(orders, ASSET, "event_time", by_period, bar=closes)
         .join(traded, "signal_id", "left")
         .selectExpr(
             "signal_id",
@@ -34,6 +36,8 @@ def order_examples(events: DataFrame, bars: DataFrame) -> DataFrame:
             "coalesce(traded, false) AS traded",
             "quantity",
             "if(side = 'BUY', 1, -1) * ln(price / bar.close_price) AS concession",
+            f"bar.market_time >= event_time - INTERVAL {HORIZON_MINUTES} MINUTES AS is_fresh",
+            "bar.volume AS last_volume",
         )
     )
 

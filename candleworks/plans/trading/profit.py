@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candleworks.market import ASSET, POSITION
-from candleworks.operators.ordered import asof_join, by_hour, with_running_sums
+from candleworks.operators.ordered import asof_join, by_period, with_running_sums
 from candleworks.operators.recurrence import with_recurrence
 from candleworks.plans.trading.events import EVENT_ORDER, SIGNED_QUANTITY
 from candleworks.scratch import materialize
@@ -26,7 +26,7 @@ def closed_trades(fills: DataFrame) -> DataFrame:
     starts inside the other, so looking up each fill's first unit on the opposite side finds every match.
     """
     one_side = [*POSITION, "side"]
-    numbered = with_running_sums(fills, one_side, EVENT_ORDER, by_hour("event_time"), end_unit=F.col("quantity"))
+    numbered = with_running_sums(fills, one_side, EVENT_ORDER, by_period("event_time"), end_unit=F.col("quantity"))
     lots = materialize(
         numbered.selectExpr(*POSITION, "side", "end_unit - quantity AS first_unit", "end_unit", *EVENT_ORDER, "price")
     )
@@ -59,7 +59,7 @@ def average_costs(fills: DataFrame) -> DataFrame:
     Opening or reversing a position sets the cost to the fill's price, adding to it blends the price in, and reducing
     it leaves the cost alone.
     """
-    slices = by_hour("event_time")
+    slices = by_period("event_time")
     kept = """CASE
         WHEN sign(holding) != sign(held_before) THEN 0
         WHEN abs(holding) > abs(held_before) THEN held_before / holding

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from candleworks.market import ASSET, POSITION
 from candleworks.operators.keyed import lookup
-from candleworks.operators.ordered import asof_join, by_hour
+from candleworks.operators.ordered import asof_join, by_period
 from candleworks.plans.master.targets import asset_names
 from candleworks.plans.trading.events import SIGNED_QUANTITY, distinct_fills
 from candleworks.session import side_by_side
@@ -22,7 +22,7 @@ def performance_facts(fills: DataFrame, bars: DataFrame) -> DataFrame:
     prices = bars.selectExpr(*ASSET, "date(market_time) AS trade_date", "market_time", "close_price")
     closes = prices.groupBy(*_ASSET_DAY).agg(F.max_by("close_price", "market_time").alias("day_close"))
     dated = fills.withColumn("trade_date", F.to_date("event_time"))
-    priced = asof_join(dated, _ASSET_DAY, "event_time", by_hour, bar=prices)
+    priced = asof_join(dated, _ASSET_DAY, "event_time", by_period, bar=prices)
     return (
         lookup(priced, closes, _ASSET_DAY)
         .groupBy("trade_date", *POSITION)

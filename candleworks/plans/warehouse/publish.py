@@ -4,18 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candleworks.market import ASSET, BAR_KEY, OHLCV
-from candleworks.operators.keyed import broadcast_if_small
+from candleworks.operators.keyed import is_small
 from candleworks.plans.entities.dimensions import asset_ids
 from candleworks.plans.master.targets import asset_names
+from candleworks.scratch import materialize
 from candleworks.session import side_by_side
 from candleworks.sources.folders import object_location
 from candleworks.sources.stored import StoredTable
 from candleworks.sources.tables import CHANGES, LAKE, MASTER
 
 
+def _with_dimension(bars: DataFrame, dimension: DataFrame, keys: list[str]) -> DataFrame:
+    """Join bars to a materialized dimension and keep them grouped by day. With a small one, no bar is shuffled."""
+    if is_small(dimension):
+        return bars.join(F.broadcast(dimension), keys, "left")
+    return bars.join(dimension, keys, "left").hint("rebalance", "partition_date")
+
+
 def price_facts(bars: DataFrame, ids: DataFrame) -> DataFrame:
     """One fact per bar, with its asset's dimension id or '' if it has none."""
-    return bars.join(ids, ASSET, "left").selectExpr(
+    return _with_dimension(bars, ids, ASSET).selectExpr(
         *ASSET,
         "market_time AS datetime",
         "coalesce(asset_id, '') AS asset_id",
@@ -28,7 +36,7 @@ def price_facts(bars: DataFrame, ids: DataFrame) -> DataFrame:
 def load_price_facts(spark: SparkSession, *, lake: str, changes: str, facts: str, unmatched: str) -> dict:
     """Write the lake's days to the fact table, and list the assets that the asset dimension doesn't know."""
     bars = LAKE.read(spark, lake)
-    ids = broadcast_if_small(asset_ids(CHANGES.read(spark, changes)))
+    ids = materialize(asset_ids(CHANGES.read(spark, changes)))
     without_id = bars.groupBy(*ASSET).agg(F.count("*").alias("bars")).join(ids, ASSET, "left_anti")
     fact_table, unmatched_table = StoredTable(spark, facts, by_day="partition_date"), StoredTable(spark, unmatched)
 
@@ -36,14 +44,16 @@ def load_price_facts(spark: SparkSession, *, lake: str, changes: str, facts: str
         unmatched_table.replace(without_id)
         return unmatched_table.read().count()
 
-    unknown, _ = side_by_side(spark, list_unmatched, lambda: fact_table.replace_days(price_facts(bars, ids)))
+    unknown, _ = side_by_side(
+        spark, list_unmatched, lambda: fact_table.replace_days(price_facts(bars, ids), regroup=False)
+    )
     return {"days": fact_table.days(), "assets_without_id": unknown}
 
 
 def export_bars(spark: SparkSession, *, lake: str, master: str, root: str, key: str, prefix: str = "") -> dict:
     """Replace the export at root/prefix/key by the lake's bars with their asset names, as JSON lines per day."""
-    names = broadcast_if_small(asset_names(MASTER.read(spark, master)))
-    named = LAKE.read(spark, lake).join(names, "asset_code", "left")
+    names = materialize(asset_names(MASTER.read(spark, master)))
+    named = _with_dimension(LAKE.read(spark, lake), names, ["asset_code"])
     export = StoredTable(spark, object_location(root, prefix, key), by_day="partition_date", file_format="json")
-    export.replace(named.select(*BAR_KEY, "asset_name", *OHLCV, "partition_date"))
+    export.replace(named.select(*BAR_KEY, "asset_name", *OHLCV, "partition_date"), regroup=False)
     return {"location": export.location, "folders": export.folders}

@@ -46,7 +46,7 @@ class StoredTable:
     A new table is partitioned by the date column `by_day` and written in `file_format`; an existing one knows both.
     Every change can record `progress`, such as a batch number, in the same step as its rows, which lets a restarted
     job see what it has already applied. Rows are shuffled by day before they are written; `regroup=False` saves that
-    for rows which come straight from files that hold few days each.
+    where each task has the rows of only a few days anyway.
     """
 
     def __init__(self, spark: SparkSession, location: str, by_day: str | None = None, file_format: str = "parquet"):
@@ -101,9 +101,9 @@ class StoredTable:
         if kept != self.folders:
             self._publish(kept, self._schema, None)
 
-    def append(self, rows: DataFrame, *, progress: Progress = None) -> DataFrame:
+    def append(self, rows: DataFrame, *, regroup: bool = True, progress: Progress = None) -> DataFrame:
         """Add rows and return them as stored."""
-        written = self._write(rows)
+        written = self._write(rows, regroup)
         self._publish(self.folders + written, rows.schema, progress)
         return self._scan(written, rows.schema)
 

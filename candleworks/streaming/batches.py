@@ -27,13 +27,15 @@ def start_stream(
 
 
 def first_deliveries(ledger: StoredTable, rows: DataFrame, key: str, batch_id: int, arrivals: DataFrame) -> DataFrame:
-    """Enter a batch's rows in a ledger and return those that no earlier batch brought, also if the batch is repeated.
+    """Enter distinct rows in a ledger and return those that no earlier batch brought, also if the batch is repeated.
 
-    Copies of a row are identical and so fall on the same day. Only the ledger's days that `arrivals` has are read.
+    Copies of a row are identical, so only the days and the range of ids that occur in `arrivals` are read. These are
+    the rows themselves or, where they are costly, the batch they were picked from.
     """
-    if ledger.has_applied(batch_id):
-        return ledger.read_days_of(arrivals).where(F.col("batch_id") == batch_id)
-    unseen = rows.distinct()
-    if ledger.folders:
-        unseen = unseen.join(ledger.read_days_of(arrivals), key, "left_anti")
-    return ledger.append(unseen.withColumn("batch_id", F.lit(batch_id).cast("bigint")), progress=batch_id)
+    if ledger.exists:
+        days, lowest, highest = arrivals.agg(F.collect_set(ledger.by_day), F.min(key), F.max(key)).first()
+        entered = ledger.read(days).where(F.col(key).between(lowest, highest))
+        if ledger.has_applied(batch_id):
+            return entered.where(F.col("batch_id") == batch_id)
+        rows = rows.join(entered, key, "left_anti")
+    return ledger.append(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), regroup=False, progress=batch_id)

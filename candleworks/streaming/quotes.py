@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from candleworks.functions.times import as_instant, bar_label, period_number
 from candleworks.market import BAR_MINUTES, HORIZON_MINUTES, OHLCV
 from candleworks.operators.bars import bar_of, best_per_minute, with_labels
-from candleworks.operators.ordered import asof_join, by_hour
+from candleworks.operators.ordered import asof_join, by_period
 from candleworks.plans.quotes.bars import IS_LATE, quote_preference, usable_quotes
 from candleworks.plans.trading.bands import band_position, usable_bands
 from candleworks.scratch import materialize
@@ -93,7 +93,7 @@ def maintain_quote_bars(
 
 def band_breaches(quotes: DataFrame, bands: DataFrame) -> DataFrame:
     """The quotes that closed outside the band then in force for their code."""
-    banded = asof_join(quotes, ["asset_code"], "quote_time", by_hour, band=usable_bands(bands, ["asset_code"]))
+    banded = asof_join(quotes, ["asset_code"], "quote_time", by_period, band=usable_bands(bands, ["asset_code"]))
     return (
         banded.withColumn("direction", band_position("close_price"))
         .where("direction != 'inside'")
@@ -121,7 +121,8 @@ def watch_bands(
         if table.has_applied(batch_id):
             return
         ledger = StoredTable(spark, f"{checkpoint}/breaches", by_day="received_date")
-        breaches = first_deliveries(ledger, band_breaches(batch, BANDS.read(spark, bands)), "quote_id", batch_id, batch)
+        outside = band_breaches(batch.distinct(), BANDS.read(spark, bands))
+        breaches = first_deliveries(ledger, outside, "quote_id", batch_id, batch)
         raised = breaches.drop("received_date", "batch_id").withColumn("breaches", F.lit(1))
         if table.exists:
             raised = raised.unionByName(table.read_days_of(breaches))
@@ -176,7 +177,7 @@ def track_feed_sessions(
         ledger = StoredTable(spark, f"{checkpoint}/quotes", by_day="received_date")
         unseen, (reach,) = side_by_side(
             spark,
-            lambda: first_deliveries(ledger, batch, "quote_id", batch_id, batch),
+            lambda: first_deliveries(ledger, batch.distinct(), "quote_id", batch_id, batch),
             batch.selectExpr(f"date(min(quote_time) - INTERVAL {SILENCE_MINUTES} MINUTES)").first,
         )
         days = [day for day in table.days() if reach and day >= reach]

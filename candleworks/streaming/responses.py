@@ -8,12 +8,11 @@ from candleworks.functions.times import floor_time, seconds_between
 from candleworks.market import BAR_KEY, BAR_MINUTES, HORIZON_MINUTES
 from candleworks.operators.bars import with_partition_columns
 from candleworks.operators.keyed import first_by_key
-from candleworks.plans.collector.charts import IS_VALID, chart_bars, chart_rows, rejects
-from candleworks.plans.collector.jobs import judge_charts, open_quarantine
+from candleworks.plans.collector.charts import IS_VALID, chart_bars, rejects
+from candleworks.plans.collector.jobs import judge_charts, open_quarantine, parse_charts
 from candleworks.plans.collector.responses import SUCCEEDED, with_status
 from candleworks.plans.history.merge import HISTORY_COLUMNS, open_history
 from candleworks.plans.master.targets import collection_targets
-from candleworks.scratch import materialize
 from candleworks.session import side_by_side
 from candleworks.sources.stored import StoredTable, distinct_days
 from candleworks.sources.tables import MASTER, RESPONSES
@@ -60,7 +59,7 @@ def collect_responses(
         charts = judge_charts(batch, targets)
         rows, days = side_by_side(
             spark,
-            lambda: materialize(chart_rows(charts.where(SUCCEEDED))),
+            lambda: parse_charts(charts.where(SUCCEEDED)),
             lambda: _days_reached(charts, "slot", HORIZON_MINUTES),
         )
         bars = chart_bars(rows).join(targets, "asset_code").withColumnRenamed("slot", "created_at")

@@ -2,13 +2,14 @@
 
 import math
 from datetime import timedelta
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from candleworks.plans.analytics import similarity
 from candleworks.plans.analytics.clipping import clipped_limits
-from candleworks.plans.analytics.similarity import Search, similar_stocks
 from candleworks.plans.quotes import sketches
 from candleworks.plans.shared_sql import RETURNS
 from candleworks.queries import QUERIES
@@ -117,7 +118,11 @@ def test_a_search_by_cells_finds_nine_in_ten_peers(spark, tmp_path):
         for stock, closes in enumerate(100 * np.exp(0.001 * moves.cumsum(axis=1)))
         for time, close in zip(times, closes, strict=True)
     ]
-    found = rows_of(similar_stocks(LAKE.read(spark, save(tmp_path, LAKE, bars)), Search(exact_up_to=100)))
+    lake = LAKE.read(spark, save(tmp_path, LAKE, bars))
+    with patch.object(similarity, "compare_within_groups", wraps=similarity.compare_within_groups) as compare:
+        found = rows_of(similarity.similar_stocks(lake, similarity.Search(exact_up_to=100)))
+    cell_sizes = compare.call_args.args[1].toPandas().group.value_counts()
+    assert (cell_sizes**2).sum() < stocks**2 / 2
     cosines, best = similarities_in(str(tmp_path))
     assert len({row[:2] for row in found} & {peer[:2] for peer in best}) >= 0.9 * len(best)
     assert [row[3] for row in found] == pytest.approx([cosines.at[row[:2]] for row in found])

@@ -37,8 +37,8 @@ def test_a_listing_reads_only_what_it_needs_and_sorts_only_the_best_rows(spark,
 def test_a_key_with_all_rows_is_spread_over_the_tasks(spark):
     rows = spark.range(20_000).selectExpr("'hot' AS key", "TIMESTAMP_NTZ '2026-06-01' + id * INTERVAL 1 MINUTE AS time")
     results = [
-        ordered.with_running_sums(rows, ["key"], ["time"], ordered.by_hour("time"), total=F.lit(1)),
-        ordered.asof_join(rows, ["key"], "time", ordered.by_hour, entry=rows),
+        ordered.with_running_sums(rows, ["key"], ["time"], ordered.by_period("time"), total=F.lit(1)),
+        ordered.asof_join(rows, ["key"], "time", ordered.by_period, entry=rows),
     ]
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         for result in results:
@@ -57,3 +57,10 @@ def test_a_lookup_too_large_to_broadcast_splits_its_hot_key(spark):
         joined = lookup(rows, rows.groupBy("key").count(), ["key"])
         assert len(joined.collect()) == 30_000
         assert "skew=true" in plan_of(joined)
+
+
+def test_slices_get_shorter_as_the_cluster_grows(spark):
+    hour = spark.range(3600).selectExpr("TIMESTAMP_NTZ '2026-06-01' + id * INTERVAL 1 SECOND AS time")
+    with settings(spark, {"spark.sql.shuffle.partitions": "11700"}):
+        large_cluster = ordered.by_period("time")
+    assert hour.select(F.count_distinct(ordered.by_period("time")), F.count_distinct(large_cluster)).first() == (1, 120)
