@@ -9,6 +9,7 @@ from datetime import date, datetime
 from types import UnionType
 from typing import Any, Literal, get_args, get_origin
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,7 +34,7 @@ from candleworks.plans.warehouse.listing import find_bar, list_bars
 from candleworks.plans.warehouse.migration import list_retired_folders, migrate_history, purge_history
 from candleworks.plans.warehouse.performance import build_performance_mart
 from candleworks.plans.warehouse.publish import export_bars, load_price_facts
-from candleworks.queries import run_query
+from candleworks.queries import describe_queries, run_query
 from candleworks.session import build_session
 from candleworks.streaming.quotes import maintain_quote_bars, track_feed_sessions, track_latest_prices, watch_bands
 from candleworks.streaming.responses import collect_responses, monitor_feed_health
@@ -110,6 +111,8 @@ def build_parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         command = commands.add_parser(job.__name__.replace("_", "-"), help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
+        if job is run_query:
+            command.epilog, command.formatter_class = describe_queries(), argparse.RawDescriptionHelpFormatter
         for name, parameter in inspect.signature(job).parameters.items():
             if parameter.kind is parameter.KEYWORD_ONLY:
                 command.add_argument(f"--{name.replace('_', '-')}", **_option(parameter))
@@ -131,7 +134,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     job = options.pop("job")
     try:
         _finish(job(spark or build_session(f"candleworks {job.__name__}"), **options))
-    except (JobError, ValueError, FileNotFoundError) as refusal:
+    except (JobError, ValueError, FileNotFoundError, AnalysisException) as refusal:
         print(f"candleworks: {refusal}", file=sys.stderr)
         return 1
     return 0

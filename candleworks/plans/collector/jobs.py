@@ -34,7 +34,7 @@ from candleworks.sources.tables import MASTER, RESPONSES, RUNS, SESSIONS
 
 def open_quarantine(spark: SparkSession, location: str) -> StoredTable:
     """The table of failed responses and invalid price rows."""
-    return StoredTable(spark, location, by_day="slot_date")
+    return StoredTable(spark, location, partition_by="slot_date")
 
 
 def judge_charts(responses: DataFrame, targets: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from candleworks.functions.documents import (
 )
 from candleworks.operators.columns import with_computed
 from candleworks.operators.keyed import first_by_key
+from candleworks.sources.stored import StoredTable
 from candleworks.sources.tables import RESPONSES
 
 IS_CHART = "endpoint = 'minute_chart'"
@@ -103,8 +104,8 @@ def describe_responses(responses: DataFrame) -> DataFrame:
 
 
 def triage_responses(spark: SparkSession, *, responses: str, output: str) -> DataFrame:
-    """Sort landed responses into the folders outcome=ok and outcome=failed of a new location, bodies unchanged."""
+    """Replace a table by the landed responses, bodies unchanged, in the folders outcome=ok and outcome=failed."""
     described = describe_responses(RESPONSES.read(spark, responses))
-    filed = described.withColumn("outcome", F.expr(f"if({SUCCEEDED}, 'ok', 'failed')"))
-    filed.write.partitionBy("outcome").parquet(output)
-    return spark.read.schema(filed.schema).parquet(output).drop("body")
+    table = StoredTable(spark, output, partition_by="outcome")
+    table.replace(described.withColumn("outcome", F.expr(f"if({SUCCEEDED}, 'ok', 'failed')")), regroup=False)
+    return table.read().drop("body")

@@ -47,6 +47,6 @@ def band_features(bars: DataFrame) -> DataFrame:
 
 def build_feature_mart(spark: SparkSession, *, lake: str, mart: str) -> dict:
     """Write the features of the lake's days to the mart, partitioned by day."""
-    table = StoredTable(spark, mart, by_day="partition_date")
+    table = StoredTable(spark, mart, partition_by="partition_date")
     table.replace_days(band_features(LAKE.read(spark, lake)).withColumn("partition_date", F.to_date("market_time")))
     return {"days": table.days()}

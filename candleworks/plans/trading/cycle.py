@@ -142,7 +142,7 @@ def run_trading_cycle(
     Besides the tables of a signal book, `book` gets `bands`, the bands in use, and `outbox`, the orders to send.
     """
     policy = Policy(opening_cash, order_budget, entries_per_cycle)
-    outbox = StoredTable(spark, f"{book}/outbox", by_day="event_date")
+    outbox = StoredTable(spark, f"{book}/outbox", partition_by="event_date")
     band_table = StoredTable(spark, f"{book}/bands")
     bars = known_at(HISTORY.read(spark, history), "market_time", slot)
     log = EVENTS.read(spark, events)

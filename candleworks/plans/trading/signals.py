@@ -68,7 +68,7 @@ def raise_signals(
     )
     holdings = positions(distinct_fills(known_at(EVENTS.read(spark, events), "event_time", slot)))
     raised = band_signals(state, holdings, slot).withColumn("signal_date", F.lit(slot.date()))
-    table = StoredTable(spark, signals, by_day="signal_date")
+    table = StoredTable(spark, signals, partition_by="signal_date")
     return table.append_new(raised, ["signal_time", *POSITION, "side"]).drop("signal_date")
 
 
@@ -100,8 +100,8 @@ def record_events(events: DataFrame, book: str) -> None:
     anew, from all their events. A report stays in `unmatched` until its signal turns up.
     """
     spark = events.sparkSession
-    ledger = StoredTable(spark, f"{book}/events", by_day="event_date")
-    table = StoredTable(spark, f"{book}/signals", by_day="signal_date")
+    ledger = StoredTable(spark, f"{book}/events", partition_by="event_date")
+    table = StoredTable(spark, f"{book}/signals", partition_by="signal_date")
     unmatched = StoredTable(spark, f"{book}/unmatched")
 
     dated = events.withColumn("event_date", F.to_date("event_time"))

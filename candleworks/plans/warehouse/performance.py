@@ -66,7 +66,7 @@ def build_performance_mart(
         lambda: StoredTable(spark, f"{mart}/accounts").upsert(fills.select("account_id").distinct(), ["account_id"]),
         lambda: StoredTable(spark, f"{mart}/assets").upsert(assets, ASSET),
     )
-    facts = StoredTable(spark, f"{mart}/facts", by_day="trade_date")
+    facts = StoredTable(spark, f"{mart}/facts", partition_by="trade_date")
     facts.replace_days(performance_facts(fills, bars), [day for day in facts.days() if first_day <= day <= last_day])
     return {"days": [day for day in facts.days() if first_day <= day <= last_day]}
 

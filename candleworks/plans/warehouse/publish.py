@@ -38,7 +38,8 @@ def load_price_facts(spark: SparkSession, *, lake: str, changes: str, facts: str
     bars = LAKE.read(spark, lake)
     ids = materialize(asset_ids(CHANGES.read(spark, changes)))
     without_id = bars.groupBy(*ASSET).agg(F.count("*").alias("bars")).join(ids, ASSET, "left_anti")
-    fact_table, unmatched_table = StoredTable(spark, facts, by_day="partition_date"), StoredTable(spark, unmatched)
+    fact_table = StoredTable(spark, facts, partition_by="partition_date")
+    unmatched_table = StoredTable(spark, unmatched)
 
     def list_unmatched() -> int:
         unmatched_table.replace(without_id)
@@ -54,6 +55,6 @@ def export_bars(spark: SparkSession, *, lake: str, master: str, root: str, key:
     """Replace the export at root/prefix/key by the lake's bars with their asset names, as JSON lines per day."""
     names = materialize(asset_names(MASTER.read(spark, master)))
     named = _with_dimension(LAKE.read(spark, lake), names, ["asset_code"])
-    export = StoredTable(spark, object_location(root, prefix, key), by_day="partition_date", file_format="json")
+    export = StoredTable(spark, object_location(root, prefix, key), partition_by="partition_date", file_format="json")
     export.replace(named.select(*BAR_KEY, "asset_name", *OHLCV, "partition_date"), regroup=False)
     return {"location": export.location, "folders": export.folders}

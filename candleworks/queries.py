@@ -28,6 +28,11 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 
 
+def describe_queries() -> str:
+    """One line for each standard query, with what it returns."""
+    return "\n".join(f"{name:29}{inspect.getdoc(query)}" for name, query in QUERIES.items())
+
+
 def run_query(spark: SparkSession, *, name: str, data_dir: str, output: str | None = None) -> DataFrame:
     """Run a standard query on a folder of input tables and, if `output` is given, store its whole result there."""
     if name not in QUERIES:

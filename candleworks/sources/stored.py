@@ -43,20 +43,24 @@ def _day_of(folder: str) -> date | None:
 class StoredTable:
     """A table as it stood when it was opened, plus the changes made through this object.
 
-    A new table is partitioned by the date column `by_day` and written in `file_format`; an existing one knows both.
+    A new table is partitioned by the column `partition_by` and written in `file_format`; an existing one knows both.
+    The methods that speak of days need that column to be a date.
+
     Every change can record `progress`, such as a batch number, in the same step as its rows, which lets a restarted
-    job see what it has already applied. Rows are shuffled by day before they are written; `regroup=False` saves that
-    where each task has the rows of only a few days anyway.
+    job see what it has already applied. Rows are shuffled by partition before they are written; `regroup=False` saves
+    that where each task has the rows of only a few partitions anyway.
     """
 
-    def __init__(self, spark: SparkSession, location: str, by_day: str | None = None, file_format: str = "parquet"):
+    def __init__(
+        self, spark: SparkSession, location: str, partition_by: str | None = None, file_format: str = "parquet"
+    ):
         self.spark = spark
         self.location = location.rstrip("/")
         self._versions = Folder(spark, f"{self.location}/_versions")
         newest = self._versions.last_name("*.json")
         state = json.loads(self._versions.read_text(newest)) if newest else {}
         self.version: int = state.get("version", 0)
-        self.by_day: str | None = state.get("by_day", by_day)
+        self.partition_by: str | None = state.get("partition_by", partition_by)
         self.file_format: str = state.get("file_format", file_format)
         self.folders: list[str] = state.get("folders", [])
         self.progress: Progress = state.get("progress")
@@ -135,7 +139,7 @@ class StoredTable:
             self.replace(rows)
             return
         rows = materialize(rows)
-        days = {*distinct_days(rows, self.by_day), *moved_from} if self.by_day else None
+        days = {*distinct_days(rows, self.partition_by), *moved_from} if self.partition_by else None
         merged = delete_by_key(self.read(days), rows if displacing is None else displacing, keys).unionByName(rows)
         if days is None:
             self.replace(merged)
@@ -144,7 +148,7 @@ class StoredTable:
 
     def read_days_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the days that `rows` fall on; all of them if the table isn't partitioned."""
-        return self.read(distinct_days(rows, self.by_day) if self.by_day else None)
+        return self.read(distinct_days(rows, self.partition_by) if self.partition_by else None)
 
     def retired_folders(self) -> list[str]:
         """Folders that this version doesn't use. They can be deleted while no job is reading or writing the table."""
@@ -161,10 +165,10 @@ class StoredTable:
         return [folder for folder in self.folders if _day_of(folder) not in unwanted]
 
     def _folders_in(self, write: str) -> list[str]:
-        if not self.by_day:
+        if not self.partition_by:
             return [write]
         names = Folder(self.spark, f"{self.location}/{write}").names()
-        return [f"{write}/{name}" for name in names if name.startswith(f"{self.by_day}=")]
+        return [f"{write}/{name}" for name in names if name.startswith(f"{self.partition_by}=")]
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         if not folders:
@@ -176,11 +180,11 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, regroup: bool = True) -> list[str]:
         write = f"write=w{uuid.uuid4().hex}"
-        if self.by_day and regroup:
+        if self.partition_by and regroup:
             # Rebalancing gives each day few files, yet splits a day that is too large for one task.
-            rows = rows.hint("rebalance", self.by_day)
+            rows = rows.hint("rebalance", self.partition_by)
         writer = rows.write.options(**_FORMAT_OPTIONS[self.file_format])
-        writer.save(f"{self.location}/{write}", self.file_format, partitionBy=self.by_day)
+        writer.save(f"{self.location}/{write}", self.file_format, partitionBy=self.partition_by)
         return self._folders_in(write)
 
     def _publish(self, folders: list[str], schema: StructType, progress: Progress) -> None:
@@ -188,7 +192,7 @@ class StoredTable:
         progress = self.progress if progress is None else progress
         state = {
             "version": version,
-            "by_day": self.by_day,
+            "partition_by": self.partition_by,
             "file_format": self.file_format,
             "progress": progress,
             "folders": folders,

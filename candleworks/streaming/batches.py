@@ -2,13 +2,22 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from candleworks.session import changed_settings, is_local
 from candleworks.sources.stored import StoredTable
 
-_RUN_EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    """What a query copies from its session as it starts."""
+    # In update mode, a batch without new files has nothing to publish.
+    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    if is_local(spark):
+        # Every partition of a query's state commits files in every batch, so one machine wants one per core.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings
 
 
 def start_stream(
@@ -16,14 +25,8 @@ def start_stream(
 ) -> StreamingQuery:
     """Hand each batch's new or changed rows to `apply_batch`. Unless told to `follow`, stop when no file is left."""
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(apply_batch)
-    # In update mode a batch without new files has nothing to publish. The query copies the setting as it starts.
-    settings = rows.sparkSession.conf
-    own_choice = settings.get(_RUN_EMPTY_BATCHES)
-    settings.set(_RUN_EMPTY_BATCHES, "false")
-    try:
+    with changed_settings(rows.sparkSession, _stream_settings(rows.sparkSession)):
         return (writer if follow else writer.trigger(availableNow=True)).start()
-    finally:
-        settings.set(_RUN_EMPTY_BATCHES, own_choice)
 
 
 def first_deliveries(ledger: StoredTable, rows: DataFrame, key: str, batch_id: int, arrivals: DataFrame) -> DataFrame:
@@ -33,7 +36,7 @@ def first_deliveries(ledger: StoredTable, rows: DataFrame, key: str, batch_id: i
     the rows themselves or, where they are costly, the batch they were picked from.
     """
     if ledger.exists:
-        days, lowest, highest = arrivals.agg(F.collect_set(ledger.by_day), F.min(key), F.max(key)).first()
+        days, lowest, highest = arrivals.agg(F.collect_set(ledger.partition_by), F.min(key), F.max(key)).first()
         entered = ledger.read(days).where(F.col(key).between(lowest, highest))
         if ledger.has_applied(batch_id):
             return entered.where(F.col("batch_id") == batch_id)

@@ -18,7 +18,7 @@ def _replayed(rows: DataFrame, arrival: str, start: Callable[[str, str, str], St
     work = scratch_folder(rows.sparkSession, "stream")
     replay(rows, arrival, lambda inbox: start(inbox, f"{work}/table", f"{work}/checkpoint"))
     table = StoredTable(rows.sparkSession, f"{work}/table")
-    return table.read().drop(table.by_day) if table.by_day else table.read()
+    return table.read().drop(table.partition_by) if table.partition_by else table.read()
 
 
 def stream_latest_price(spark: SparkSession, data_dir: str) -> DataFrame:

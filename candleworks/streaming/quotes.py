@@ -84,7 +84,7 @@ def maintain_quote_bars(
         dropped = changed.where("asset_code IS NULL").selectExpr("market_time AS received_by", "late_quotes")
         side_by_side(
             spark,
-            lambda: StoredTable(spark, bars, by_day="partition_date").upsert(changed_bars, key),
+            lambda: StoredTable(spark, bars, partition_by="partition_date").upsert(changed_bars, key),
             lambda: StoredTable(spark, late_counts).upsert(dropped, ["received_by"]),
         )
 
@@ -117,10 +117,10 @@ def watch_bands(
     """Raise one alert per band and direction when quotes leave it, and keep counting its breaches."""
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        table = StoredTable(spark, alerts, by_day="band_date")
+        table = StoredTable(spark, alerts, partition_by="band_date")
         if table.has_applied(batch_id):
             return
-        ledger = StoredTable(spark, f"{checkpoint}/breaches", by_day="received_date")
+        ledger = StoredTable(spark, f"{checkpoint}/breaches", partition_by="received_date")
         outside = band_breaches(batch.distinct(), BANDS.read(spark, bands))
         breaches = first_deliveries(ledger, outside, "quote_id", batch_id, batch)
         raised = breaches.drop("received_date", "batch_id").withColumn("breaches", F.lit(1))
@@ -171,10 +171,10 @@ def track_feed_sessions(
     """Keep each asset's unbroken stretches of quoting, open ones included, so that halts show as they happen."""
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        table = StoredTable(spark, stretches, by_day="last_date")
+        table = StoredTable(spark, stretches, partition_by="last_date")
         if table.has_applied(batch_id):
             return
-        ledger = StoredTable(spark, f"{checkpoint}/quotes", by_day="received_date")
+        ledger = StoredTable(spark, f"{checkpoint}/quotes", partition_by="received_date")
         unseen, (reach,) = side_by_side(
             spark,
             lambda: first_deliveries(ledger, batch.distinct(), "quote_id", batch_id, batch),

@@ -121,7 +121,7 @@ def monitor_feed_health(
     """Keep the broker's failure rate and slowest call per endpoint over a sliding half hour."""
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        tallies = StoredTable(spark, f"{checkpoint}/tallies", by_day="fetched_date")
+        tallies = StoredTable(spark, f"{checkpoint}/tallies", partition_by="fetched_date")
         days, _ = side_by_side(
             spark,
             lambda: _days_reached(batch, "fetched_at", HEALTH_WINDOW_MINUTES),
@@ -130,6 +130,7 @@ def monitor_feed_health(
         # A day's last windows reach into the next day.
         nearby = [day for day in tallies.days() if any(0 <= (day - touched).days <= 1 for touched in days)]
         figures = health_windows(tallies.read(nearby)).withColumn("window_date", F.to_date("window_start"))
-        StoredTable(spark, windows, by_day="window_date").replace_days(figures.where(F.col("window_date").isin(days)))
+        table = StoredTable(spark, windows, partition_by="window_date")
+        table.replace_days(figures.where(F.col("window_date").isin(days)))
 
     return start_stream(RESPONSES.stream(spark, responses), apply_batch, checkpoint, follow)

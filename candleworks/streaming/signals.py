@@ -32,7 +32,7 @@ def track_positions(
         table = StoredTable(spark, holdings)
         if table.has_applied(batch_id):
             return
-        ledger = StoredTable(spark, f"{checkpoint}/fills", by_day="event_date")
+        ledger = StoredTable(spark, f"{checkpoint}/fills", partition_by="event_date")
         fills = distinct_fills(batch).withColumn("event_date", F.to_date("event_time"))
         moves = positions(first_deliveries(ledger, fills, "event_id", batch_id, fills))
         table.replace(add_positions(table.read(), moves) if table.exists else moves, progress=batch_id)
@@ -67,7 +67,7 @@ def watch_signal_timeouts(
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         ledger = StoredTable(spark, f"{checkpoint}/events")
-        table = StoredTable(spark, outcomes, by_day="signal_date")
+        table = StoredTable(spark, outcomes, partition_by="signal_date")
         known, stored_days = batch, []
         if ledger.exists:
             earlier = with_ids_of(ledger.read(), batch, "signal_id")

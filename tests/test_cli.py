@@ -1,6 +1,7 @@
 """The command line."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -39,3 +40,13 @@ def test_a_query_runs_by_name_and_stores_its_result(spark, odd_dir, tmp_path, ca
     assert main([*command, "universe_coverage"], spark) == 0
     assert "not_listed" in capsys.readouterr().out
     assert ("7777", "not_listed") in stored_rows(spark, tmp_path / "result", "asset_code", "status")
+
+
+def test_a_missing_input_is_reported_in_one_line(spark, tmp_path, capsys):
+    assert main(["upsert-history", "--staging", f"{tmp_path}/absent", "--history", f"{tmp_path}/history"], spark) == 1
+    assert "candleworks: [PATH_NOT_FOUND]" in capsys.readouterr().err
+
+
+def test_the_readme_names_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [job.__name__ for job in JOBS if job.__name__.replace("_", "-") not in readme] == []

@@ -83,7 +83,8 @@ def test_triage_files_responses_by_outcome_with_their_bodies_unchanged(spark, tm
     landed = save(tmp_path, RESPONSES, [response(place, "09:00", "007", body) for place, body in enumerate(good + bad)])
     triage_responses(spark, responses=landed, output=f"{tmp_path}/sorted")
     for outcome, bodies in {"ok": good, "failed": bad}.items():
-        filed = rows_of(spark.read.parquet(f"{tmp_path}/sorted/outcome={outcome}"), "response_id", "asset_code", "body")
+        (folder,) = (tmp_path / "sorted").glob(f"*/outcome={outcome}")
+        filed = rows_of(spark.read.parquet(str(folder)), "response_id", "asset_code", "body")
         assert [row[1:] for row in filed] == [("007", body) for body in bodies]
 
 

@@ -14,8 +14,9 @@ from candleworks.operators.bars import BarGrid
 from candleworks.operators.components import connected_components
 from candleworks.operators.recurrence import with_recurrence
 from candleworks.plans.quotes.bars import quote_bars
+from candleworks.session import changed_settings
 from candleworks.sources.tables import QUOTES
-from tests.helpers import assert_same_rows, at, frame, plan_of, rows_of, settings
+from tests.helpers import assert_same_rows, at, frame, plan_of, rows_of
 
 SERIES = "key string, place bigint, value double"
 TINY_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
@@ -118,7 +119,7 @@ def test_a_recurrence_carries_on_across_batches_and_slices(spark, length):
         levels[key] = 0.5 * levels[key] + value
         expected.append((key, place, levels[key]))
     state = {"kept": F.lit(0.5), "level": F.col("value")}
-    with settings(spark, TINY_BATCHES):
+    with changed_settings(spark, TINY_BATCHES):
         series = frame(spark, SERIES, rows)
         result = with_recurrence(series, ["key"], ["place"], slices_of(length)("place"), combine, **state)
         assert_same_rows(result.select("key", "place", "level").collect(), expected)
@@ -128,7 +129,7 @@ def test_components_follow_long_chains_and_hubs(spark):
     chain = random.Random(7).sample(range(100, 400), 300)
     edges = [*zip(chain, chain[1:], strict=False), *((500, leaf) for leaf in range(501, 600)), (7, 8), (8, 7)]
     groups = [range(100, 400), range(500, 600), range(7, 9)]
-    with settings(spark, TINY_BATCHES):
+    with changed_settings(spark, TINY_BATCHES):
         result = connected_components(frame(spark, "a bigint, b bigint", sorted(edges)))
         assert_same_rows(result.collect(), [(node, group[0], len(group)) for group in groups for node in group])
 
@@ -164,6 +165,6 @@ def test_edits_by_key(spark):
 
 def test_a_table_is_broadcast_only_below_the_size_limit(spark):
     table = frame(spark, "id bigint, name string", [(number, "x" * 100) for number in range(50)])
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert "Broadcast" in plan_of(spark.range(9).join(keyed.broadcast_if_small(table, 10_000), "id"))
         assert "Broadcast" not in plan_of(spark.range(9).join(keyed.broadcast_if_small(table, 5_000), "id"))

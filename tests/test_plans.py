@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from candleworks.operators import ordered
 from candleworks.operators.keyed import lookup
 from candleworks.queries import QUERIES
-from tests.helpers import plan_of, settings
+from candleworks.session import changed_settings
+from tests.helpers import plan_of
 
 
 def shuffles(plan: str) -> int:
@@ -29,7 +30,7 @@ def test_charts_are_parsed_inside_the_jvm_without_grouping(spark, data_dir):
 
 
 def test_a_listing_reads_only_what_it_needs_and_sorts_only_the_best_rows(spark, data_dir):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+    with changed_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_of(QUERIES["bar_listing"](spark, data_dir))
     assert "TakeOrderedAndProject" in plan and "EqualTo(asset_type,STOCK)" in plan and "open_price" not in plan
 
@@ -40,7 +41,7 @@ def test_a_key_with_all_rows_is_spread_over_the_tasks(spark):
         ordered.with_running_sums(rows, ["key"], ["time"], ordered.by_period("time"), total=F.lit(1)),
         ordered.asof_join(rows, ["key"], "time", ordered.by_period, entry=rows),
     ]
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         for result in results:
             tasks = result.withColumn("task", F.spark_partition_id()).toPandas().task
             assert tasks.value_counts(normalize=True).max() < 0.25
@@ -53,7 +54,7 @@ def test_a_lookup_too_large_to_broadcast_splits_its_hot_key(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
-    with settings(spark, tiny_cluster):
+    with changed_settings(spark, tiny_cluster):
         joined = lookup(rows, rows.groupBy("key").count(), ["key"])
         assert len(joined.collect()) == 30_000
         assert "skew=true" in plan_of(joined)
@@ -61,6 +62,6 @@ def test_a_lookup_too_large_to_broadcast_splits_its_hot_key(spark):
 
 def test_slices_get_shorter_as_the_cluster_grows(spark):
     hour = spark.range(3600).selectExpr("TIMESTAMP_NTZ '2026-06-01' + id * INTERVAL 1 SECOND AS time")
-    with settings(spark, {"spark.sql.shuffle.partitions": "11700"}):
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": "11700"}):
         large_cluster = ordered.by_period("time")
     assert hour.select(F.count_distinct(ordered.by_period("time")), F.count_distinct(large_cluster)).first() == (1, 120)

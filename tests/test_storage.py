@@ -21,7 +21,7 @@ ROWS = [(1, "a", MONDAY), (2, "b", TUESDAY)]
 
 @pytest.fixture
 def table(spark, tmp_path) -> StoredTable:
-    stored = StoredTable(spark, f"{tmp_path}/table", by_day="day")
+    stored = StoredTable(spark, f"{tmp_path}/table", partition_by="day")
     stored.replace(frame(spark, SCHEMA, ROWS))
     return stored
 

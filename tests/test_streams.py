@@ -4,9 +4,10 @@ from collections.abc import Callable
 
 import pytest
 
+from candleworks.sources.json_lines import write_json_lines
 from candleworks.sources.tables import BANDS, EVENTS, MASTER, QUOTES, RESPONSES, Source
 from candleworks.streaming import quotes, responses, signals
-from tests.helpers import at, save, stopped_before_publishing, stored_rows
+from tests.helpers import at, frame, save, stopped_before_publishing, stored_rows
 from tests.rows import band, chart, event, minute, quote, response, target
 
 INPUT_OPTIONS = {QUOTES: "quotes", RESPONSES: "responses", EVENTS: "events"}
@@ -123,3 +124,18 @@ def test_fills_count_for_a_signal_whether_they_come_before_or_long_after_it(play
     ]
     states = play(signals.watch_signal_timeouts, EVENTS, batches, "outcomes", ["timely_quantity", "outcome"])
     assert states == [[], [(3, "partial")], [(5, "completed")]]
+
+
+def test_a_following_stream_takes_json_lines_as_they_land(spark, tmp_path):
+    inbox = tmp_path / "quotes.jsonl"
+    inbox.mkdir()
+    locations = {"prices": f"{tmp_path}/prices", "checkpoint": f"{tmp_path}/checkpoint"}
+    query = quotes.track_latest_prices(spark, quotes=str(inbox), follow=True, **locations)
+    try:
+        for number, time in enumerate(["10:00", "10:01"]):
+            write_json_lines(frame(spark, QUOTES, [quote(number, "007", time, time, 1)]), f"{tmp_path}/landing")
+            (tmp_path / "landing").rename(inbox / str(number))
+            query.processAllAvailable()
+            assert stored_rows(spark, locations["prices"], "asset_code", "quote_id") == [("007", number)]
+    finally:
+        query.stop()
