@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from candleworks.errors import JobError
 from candleworks.plans.analytics.bands import compute_rolling_bands
 from candleworks.plans.collector.calendar import load_calendar
+from candleworks.plans.collector.cycle import run_collection_cycle
 from candleworks.plans.collector.jobs import fetch_snapshot, quarantine_price_rows, replay_collection
 from candleworks.plans.collector.responses import triage_responses
 from candleworks.plans.entities.dimensions import load_dimension, load_group_dimensions
@@ -42,6 +43,7 @@ from candleworks.streaming.signals import track_positions, watch_signal_timeouts
 
 JOBS: list[Callable[..., Any]] = [
     load_calendar,
+    run_collection_cycle,
     refresh_master,
     update_master_history,
     triage_responses,

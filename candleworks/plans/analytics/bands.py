@@ -71,8 +71,12 @@ def exponential_price_bands(bars: DataFrame, weight: float = 0.1, deviations: fl
 def publish_bands(bands: DataFrame, band_history: str, current_bands: str) -> None:
     """Write bands to the band history, replacing their days, and each asset's latest to the current table."""
     history = StoredTable(bands.sparkSession, band_history, partition_by="partition_date")
-    history.replace_days(bands.withColumn("partition_date", F.to_date("market_time")))
-    StoredTable(bands.sparkSession, current_bands).replace(first_by_key(history.read(), ASSET, F.desc("market_time")))
+    current = StoredTable(bands.sparkSession, current_bands)
+    days = history.replace_days(bands.withColumn("partition_date", F.to_date("market_time")))
+    candidates = history.read(days)
+    if current.exists:
+        candidates = candidates.unionByName(current.read().where(~F.col("partition_date").isin(days)))
+    current.replace(first_by_key(candidates, ASSET, F.desc("market_time")))
 
 
 def compute_rolling_bands(

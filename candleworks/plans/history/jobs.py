@@ -27,9 +27,7 @@ from candleworks.sources.tables import HISTORY, MASTER, QUOTES, SESSIONS, STAGIN
 
 def import_bars(spark: SparkSession, *, bars: str, table: str) -> dict:
     """Store exported bars as a day-partitioned history or lake, replacing the days they fall on."""
-    stored = open_history(spark, table)
-    stored.replace_days(HISTORY.read(spark, bars))
-    return {"days": stored.days()}
+    return {"days": open_history(spark, table).replace_days(HISTORY.read(spark, bars))}
 
 
 def upsert_history(spark: SparkSession, *, staging: str, history: str, created_at: CreatedAt = "last_changed") -> Merge:

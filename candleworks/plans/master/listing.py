@@ -93,10 +93,17 @@ def master_changes(assets: DataFrame, master: DataFrame) -> DataFrame:
 
 
 def refresh_master(
-    spark: SparkSession, *, responses: str, universe: str, master: str, run_time: datetime | None = None
+    spark: SparkSession,
+    *,
+    responses: str,
+    universe: str,
+    master: str,
+    run_time: datetime | None = None,
+    listed_since: datetime = datetime.min,
 ) -> dict:
     """Replace the stored master by the newest asset list. The run time defaults to that list's slot."""
-    entries = materialize(list_entries(latest_pages(list_pages(RESPONSES.read(spark, responses)))))
+    recent = RESPONSES.read(spark, responses).where(F.col("slot") >= wall_clock(listed_since))
+    entries = materialize(list_entries(latest_pages(list_pages(recent))))
     found = entries.selectExpr(
         "max(slot) AS slot", f"count_if({_IS_COMPLETE}) AS complete", f"count_if(NOT ({_IS_COMPLETE})) AS skipped"
     ).first()

@@ -1,5 +1,7 @@
 """The feature mart for price-band models."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from candleworks.plans.analytics.clock import (
 )
 from candleworks.plans.analytics.returns import last_return
 from candleworks.sources.stored import StoredTable
-from candleworks.sources.tables import LAKE
+from candleworks.sources.tables import read_lake
 
 
 def band_features(bars: DataFrame) -> DataFrame:
@@ -45,8 +47,9 @@ def band_features(bars: DataFrame) -> DataFrame:
     )
 
 
-def build_feature_mart(spark: SparkSession, *, lake: str, mart: str) -> dict:
-    """Write the features of the lake's days to the mart, partitioned by day."""
-    table = StoredTable(spark, mart, partition_by="partition_date")
-    table.replace_days(band_features(LAKE.read(spark, lake)).withColumn("partition_date", F.to_date("market_time")))
-    return {"days": table.days()}
+def build_feature_mart(spark: SparkSession, *, lake: str, mart: str, first_day: date | None = None) -> dict:
+    """Write the features of the lake's days, or of those from one day on, to the mart, partitioned by day."""
+    features = band_features(read_lake(spark, lake, first_day - timedelta(days=1) if first_day else date.min))
+    dated = features.withColumn("partition_date", F.to_date("market_time"))
+    wanted = dated.where(F.col("partition_date") >= first_day) if first_day else dated
+    return {"days": StoredTable(spark, mart, partition_by="partition_date").replace_days(wanted)}

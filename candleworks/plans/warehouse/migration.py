@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candleworks.functions.text import partition_name
-from candleworks.plans.history.merge import open_history
+from candleworks.plans.history.merge import days_in_reach, open_history
 from candleworks.plans.quality.gaps import daily_gap_ratio
 from candleworks.plans.quality.gate import daily_faults, with_faults
-from candleworks.plans.warehouse.reconcile import unconfirmed_rows
+from candleworks.plans.warehouse.reconcile import compare_days, unconfirmed_rows
 from candleworks.scratch import materialize
 from candleworks.session import side_by_side
 from candleworks.sources.stored import StoredTable, distinct_days
@@ -47,7 +47,9 @@ def purge_history(
         F.count("*").alias("source_rows")
     )
     outcome = F.when(_is_among(expired), F.expr("if(unconfirmed_rows = 0, 'purged', 'blocked')")).otherwise("retained")
-    checked = _with_count(days, unconfirmed_rows(bars, LAKE.read(spark, lake)), "unconfirmed_rows")
+    whole_lake = LAKE.read(spark, lake)
+    copies = whole_lake.where(_is_among(days_in_reach(whole_lake, bars)))
+    checked = _with_count(days, unconfirmed_rows(bars, copies), "unconfirmed_rows")
     outcomes = materialize(checked.withColumn("outcome", outcome))
     table.drop_days(distinct_days(outcomes.where("outcome = 'purged'"), "partition_date"))
     return _with_count(outcomes, table.read(), "rows_left")
@@ -81,7 +83,8 @@ def migrate_history(
         lambda: StoredTable(spark, report).upsert(verdicts, ["partition_date"]),
     )
     due = set(passed) & set(expired)
-    purged = due - set(distinct_days(unconfirmed_rows(source.read(due), target.read(due)), "partition_date"))
+    confirmed = compare_days(source.read(due), target.read(due)).where("status = 'agrees'")
+    purged = distinct_days(confirmed, "partition_date")
     source.drop_days(purged)
     return _with_count(verdicts, target.read_days_of(verdicts), "lake_rows").withColumn("purged", _is_among(purged))
 

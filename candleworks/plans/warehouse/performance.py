@@ -67,8 +67,8 @@ def build_performance_mart(
         lambda: StoredTable(spark, f"{mart}/assets").upsert(assets, ASSET),
     )
     facts = StoredTable(spark, f"{mart}/facts", partition_by="trade_date")
-    facts.replace_days(performance_facts(fills, bars), [day for day in facts.days() if first_day <= day <= last_day])
-    return {"days": [day for day in facts.days() if first_day <= day <= last_day]}
+    stored_days = [day for day in facts.days() if first_day <= day <= last_day]
+    return {"days": facts.replace_days(performance_facts(fills, bars), stored_days)}
 
 
 def read_performance(spark: SparkSession, mart: str) -> DataFrame:

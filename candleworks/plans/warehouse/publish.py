@@ -1,5 +1,7 @@
 """Publishing the lake's bars: as the price fact table, and as JSON for readers outside Spark."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,9 +35,11 @@ def price_facts(bars: DataFrame, ids: DataFrame) -> DataFrame:
     )
 
 
-def load_price_facts(spark: SparkSession, *, lake: str, changes: str, facts: str, unmatched: str) -> dict:
+def load_price_facts(
+    spark: SparkSession, *, lake: str, changes: str, facts: str, unmatched: str, first_day: date = date.min
+) -> dict:
     """Write the lake's days to the fact table, and list the assets that the asset dimension doesn't know."""
-    bars = LAKE.read(spark, lake)
+    bars = LAKE.read(spark, lake).where(f"partition_date >= DATE '{first_day}'")
     ids = materialize(asset_ids(CHANGES.read(spark, changes)))
     without_id = bars.groupBy(*ASSET).agg(F.count("*").alias("bars")).join(ids, ASSET, "left_anti")
     fact_table = StoredTable(spark, facts, partition_by="partition_date")
@@ -45,10 +49,10 @@ def load_price_facts(spark: SparkSession, *, lake: str, changes: str, facts: str
         unmatched_table.replace(without_id)
         return unmatched_table.read().count()
 
-    unknown, _ = side_by_side(
+    unknown, days = side_by_side(
         spark, list_unmatched, lambda: fact_table.replace_days(price_facts(bars, ids), regroup=False)
     )
-    return {"days": fact_table.days(), "assets_without_id": unknown}
+    return {"days": days, "assets_without_id": unknown}
 
 
 def export_bars(spark: SparkSession, *, lake: str, master: str, root: str, key: str, prefix: str = "") -> dict:

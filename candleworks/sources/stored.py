@@ -94,11 +94,12 @@ class StoredTable:
 
     def replace_days(
         self, rows: DataFrame, days: Iterable[date] = (), *, regroup: bool = True, progress: Progress = None
-    ) -> None:
-        """Replace the days that `rows` fall on, and empty those of `days` that get no rows."""
+    ) -> list[date]:
+        """Replace the days that `rows` fall on and return them. Those of `days` that get no rows are emptied."""
         written = self._write(rows, regroup)
-        kept = self._folders_except({*days, *map(_day_of, written)})
-        self._publish(kept + written, rows.schema, progress)
+        written_days = [_day_of(folder) for folder in written]
+        self._publish(self._folders_except([*days, *written_days]) + written, rows.schema, progress)
+        return written_days
 
     def drop_days(self, days: Iterable[date]) -> None:
         kept = self._folders_except(days)

@@ -73,6 +73,7 @@ MASTER = Source(
 )
 UNIVERSE = Source("target_universe", "asset_code string")
 SESSIONS = Source("exchange_sessions", "market_date date, open_time string")
+CALENDAR = Source("market_calendar", "market_date date, is_market_open int, market_open_time string")
 RUNS = Source(
     "scheduler_runs",
     "run_id bigint, run_kind string, logical_ts timestamp_ntz, started_at timestamp_ntz, "

@@ -7,11 +7,12 @@ import pytest
 
 from candleworks.errors import EmptyInputError, InvalidRowsError
 from candleworks.plans.collector import calendar, charts, gates, jobs
+from candleworks.plans.collector.cycle import run_collection_cycle
 from candleworks.plans.collector.responses import triage_responses
 from candleworks.sources.stored import StoredTable
-from candleworks.sources.tables import MASTER, RESPONSES, RUNS, SESSIONS
+from candleworks.sources.tables import MASTER, RESPONSES, RUNS, SESSIONS, UNIVERSE
 from tests.helpers import at, frame, rows_of, save, stopped_before_publishing, stored_rows
-from tests.rows import chart, minute, response, run, session, target
+from tests.rows import asset_list, chart, minute, response, run, session, target
 
 
 def decide(spark, gate, runs):
@@ -166,3 +167,27 @@ def test_a_replay_in_parts_with_a_stop_heals_skipped_runs_and_can_be_repeated(sp
     assert stored_rows(spark, locations["staging"], "created_at") == [(at("10:15"),)] * 3
     assert stored_rows(spark, locations["quarantine"], "response_id") == [(2,)]
     assert stored_rows(spark, locations["gate_log"], "allowed") == [(False,), (True,), (True,), (True,)]
+
+
+def test_a_morning_of_scheduler_runs_refreshes_the_master_and_then_collects(spark, tmp_path):
+    locations = {name: f"{tmp_path}/{name}" for name in ["calendar", "master", "staging", "history", "quarantine"]}
+    locations["universe"] = save(tmp_path, UNIVERSE, [("A",)])
+    sessions = save(tmp_path, SESSIONS, [session(19)])
+    calendar.load_calendar(spark, sessions=sessions, calendar=locations["calendar"], run_time=at("07:00"))
+
+    def start(slot: str, *landed: tuple) -> dict:
+        responses = save(tmp_path / slot.replace(":", ""), RESPONSES, landed)
+        return run_collection_cycle(spark, logical_time=run(0, slot)[2], responses=responses, **locations)
+
+    listed = {"code": "A", "name": "a"}
+    with pytest.raises(EmptyInputError):
+        start("08:10", asset_list(1, "18 08:10", listed))
+    assert start("08:15", asset_list(2, "08:15", listed))["master"]["targets"] == 1
+    assert start("08:20") == {
+        "slot": at("08:20"),
+        "refresh_reason": "asset_master_already_updated_today",
+        "window_reason": "outside_market_window",
+        "master_reason": "before_ohlcv_window_0900",
+    }
+    assert start("09:00", chart(3, "09:00", "A", minute("09:00", "5")))["history"]["inserted"] == 1
+    assert stored_rows(spark, locations["history"], "asset_code", "close_price") == [("A", 5)]

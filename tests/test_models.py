@@ -8,10 +8,12 @@ import pytest
 
 from candleworks.errors import EmptyInputError
 from candleworks.market import ASSET, BAR_KEY
-from candleworks.plans.models import anomalies, fills, price_bands, queries, volume
+from candleworks.plans.analytics.bands import publish_bands
+from candleworks.plans.models import anomalies, features, fills, price_bands, queries, volume
 from candleworks.plans.shared_sql import SIGNALS
+from candleworks.sources.stored import StoredTable
 from candleworks.sources.tables import EVENTS, HISTORY, LAKE
-from tests.helpers import assert_matches_sql, assert_same_rows, frame, rows_of, run_sql, sql_of
+from tests.helpers import assert_matches_sql, assert_same_rows, frame, rows_of, run_sql, sql_of, stored_rows
 from tests.rows import bar
 
 FIRST_DAY = queries.FIRST_FORECAST_DAY
@@ -146,3 +148,17 @@ def test_every_bar_that_passes_the_gate_is_scored_and_few_stand_out(spark, data_
     passed = f"SELECT {', '.join(BAR_KEY)} FROM ({sql_of('dq_quarantine')}) WHERE destination = 'bronze'"
     assert_matches_sql(scores.select(*BAR_KEY), data_dir, passed)
     assert 0 < scores.toPandas().is_anomaly.mean() < 0.02
+
+
+def test_features_from_one_day_on_still_see_the_evening_before(spark, odd_dir, tmp_path):
+    features.build_feature_mart(spark, lake=LAKE.path(odd_dir), mart=str(tmp_path), first_day=FIRST_DAY)
+    expected = f"SELECT * FROM ({sql_of('band_model_features')}) WHERE market_time >= '{FIRST_DAY}'"
+    assert_matches_sql(StoredTable(spark, str(tmp_path)).read().drop("partition_date"), odd_dir, expected)
+
+
+def test_publishing_some_days_keeps_each_assets_latest_band_current(spark, tmp_path):
+    loads = [[bar("A", "18 10:00", 1.0), bar("B", "10:00", 2.0)], [bar("A", "17 10:00", 3.0), bar("B", "09:55", 4.0)]]
+    for bands in loads:
+        publish_bands(frame(spark, LAKE, bands), f"{tmp_path}/history", f"{tmp_path}/current")
+    assert stored_rows(spark, tmp_path / "history", "close_price") == [(1,), (3,), (4,)]
+    assert stored_rows(spark, tmp_path / "current", "asset_code", "close_price") == [("A", 1), ("B", 4)]

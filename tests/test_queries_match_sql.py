@@ -1,21 +1,20 @@
-"""Every standard query whose result can be stated exactly, against its SQL."""
+"""Every standard query whose result can be stated exactly, against its SQL on the sample tables and on odd rows."""
+
+from functools import partial
 
 import pytest
 
 from candleworks.queries import QUERIES
+from candleworks.session import side_by_side
 from tests.helpers import assert_matches_sql, plan_of, sql_of
 
-EXACT_QUERIES = [name for name in QUERIES if sql_of(name)]
-
-
-@pytest.mark.parametrize("name", EXACT_QUERIES)
-def test_query_matches_its_sql_on_the_sample_tables_without_pairing_all_rows(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
-    assert assert_matches_sql(result, data_dir, sql_of(name)) > 0
-    plan = plan_of(result)
-    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
 
+@pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
+def test_query_matches_its_sql_without_pairing_all_rows(spark, data_dir, odd_dir, name):
+    def check(folder: str) -> None:
+        result = QUERIES[name](spark, folder)
+        assert assert_matches_sql(result, folder, sql_of(name)) > 0
+        plan = plan_of(result)
+        assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
 
-@pytest.mark.parametrize("name", EXACT_QUERIES)
-def test_query_matches_its_sql_on_odd_rows(spark, odd_dir, name):
-    assert assert_matches_sql(QUERIES[name](spark, odd_dir), odd_dir, sql_of(name)) > 0
+    side_by_side(spark, partial(check, data_dir), partial(check, odd_dir))
