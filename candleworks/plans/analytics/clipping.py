@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candleworks.market import ASSET
-from candleworks.operators.keyed import broadcast_if_small
+from candleworks.operators.keyed import broadcast_if_small, is_small
 from candleworks.plans.analytics.returns import MIN_RETURNS, bar_returns
 from candleworks.scratch import materialize
 
@@ -66,11 +66,12 @@ def _clip_in_tasks(returns: DataFrame) -> DataFrame:
 
 def _clip_by_aggregation(returns: DataFrame) -> DataFrame:
     """Narrow each asset's range of surviving returns until no pass narrows any."""
-    ranges = returns.groupBy(*ASSET).agg(
-        *map(F.expr, ["count(*) AS n_returns", "0 AS rounds", "min(log_return) AS low", "max(log_return) AS high"])
-    )
+    whole_range = ["count(*) AS n_returns", "0 AS rounds", "min(log_return) AS low", "max(log_return) AS high"]
+    ranges = materialize(returns.groupBy(*ASSET).agg(*map(F.expr, whole_range)))
+    few_assets = is_small(ranges)
     while True:
-        surviving = returns.join(broadcast_if_small(ranges), ASSET).where("log_return BETWEEN low AND high")
+        limited = returns.join(F.broadcast(ranges) if few_assets else ranges, ASSET)
+        surviving = limited.where("log_return BETWEEN low AND high")
         measured = surviving.groupBy(*ASSET, "n_returns", "rounds").agg(
             F.expr("count(*) AS kept"),
             F.expr("min(log_return) AS least_kept"),

@@ -5,13 +5,13 @@ that the next cycle reads, is the work of the order gateway.
 """
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candleworks.functions.times import wall_clock
-from candleworks.market import ASSET, BAR_KEY, HAS_PRICE, POSITION
+from candleworks.market import ASSET, BAR_KEY, HAS_PRICE, HORIZON_MINUTES, POSITION
 from candleworks.operators.keyed import first_by_key, lookup
 from candleworks.plans.analytics.bands import rolling_price_bands
 from candleworks.plans.trading.bands import current_bands, market_state
@@ -139,7 +139,8 @@ def run_trading_cycle(
 ) -> DataFrame:
     """Run one slot's cycle and return its orders with their status. Running a slot again places nothing twice.
 
-    Besides the tables of a signal book, `book` gets `bands`, the bands in use, and `outbox`, the orders to send.
+    No order rests on a close that is more than half an hour old. Besides the tables of a signal book, `book` gets
+    `bands`, the bands in use, and `outbox`, the orders to send.
     """
     policy = Policy(opening_cash, order_budget, entries_per_cycle)
     outbox = StoredTable(spark, f"{book}/outbox", partition_by="event_date")
@@ -152,7 +153,8 @@ def run_trading_cycle(
 
     def settle_on_bands() -> DataFrame:
         band_table.replace(cycle_bands(bars, known_at(BANDS.read(spark, bands), "computed_at", slot), slot))
-        return materialize(market_state(bars, band_table.read()))
+        recent = bars.where(F.col("market_time") >= wall_clock(slot - timedelta(minutes=HORIZON_MINUTES)))
+        return materialize(market_state(recent, band_table.read()))
 
     state, holdings, working = side_by_side(
         spark,

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Spark's default format would cut times to milliseconds, and its default mode would read a damaged line as nulls.
-JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]", "mode": "FAILFAST"}
+# By default Spark would cut times to milliseconds, read a damaged line as nulls, and refuse very long texts.
+JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]", "mode": "FAILFAST", "maxStringLen": 2**31 - 1}
 
 
 def write_json_lines(rows: DataFrame, location: str) -> None:

@@ -109,16 +109,27 @@ def test_a_small_market_is_searched_exactly(spark, any_dir):
     assert [row[3] for row in found] == pytest.approx([cosines.at[row[:2]] for row in found])
 
 
-def test_a_search_by_cells_finds_nine_in_ten_peers(spark, tmp_path):
-    draw, stocks, steps = np.random.default_rng(1), 900, 80
-    moves = draw.normal(size=(45, steps))[np.arange(stocks) % 45] + draw.normal(size=(stocks, steps))
-    times = [at("09:00") + timedelta(minutes=5 * step) for step in range(steps)]
+def market_of(spark, folder, moves: np.ndarray):
+    """A lake with one stock for each row of moves."""
+    times = [at("09:00") + timedelta(minutes=5 * step) for step in range(moves.shape[1])]
     bars = [
         ("STOCK", f"{stock:04d}", time, None, None, None, close, None, time.date(), time.hour, None)
         for stock, closes in enumerate(100 * np.exp(0.001 * moves.cumsum(axis=1)))
         for time, close in zip(times, closes, strict=True)
     ]
-    lake = LAKE.read(spark, save(tmp_path, LAKE, bars))
+    return LAKE.read(spark, save(folder, LAKE, bars))
+
+
+def test_a_search_by_cells_copes_with_a_market_of_copies(spark, tmp_path):
+    moves = np.random.default_rng(1).normal(size=(3, 80))[np.arange(60) % 3]
+    found = similarity.similar_stocks(market_of(spark, tmp_path, moves), similarity.Search(exact_up_to=10))
+    assert [row.similarity for row in found.collect()] == pytest.approx([1] * 300)
+
+
+def test_a_search_by_cells_finds_nine_in_ten_peers(spark, tmp_path):
+    draw, stocks, steps = np.random.default_rng(1), 900, 80
+    moves = draw.normal(size=(45, steps))[np.arange(stocks) % 45] + draw.normal(size=(stocks, steps))
+    lake = market_of(spark, tmp_path, moves)
     with patch.object(similarity, "compare_within_groups", wraps=similarity.compare_within_groups) as compare:
         found = rows_of(similarity.similar_stocks(lake, similarity.Search(exact_up_to=100)))
     cell_sizes = compare.call_args.args[1].toPandas().group.value_counts()

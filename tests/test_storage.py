@@ -82,6 +82,11 @@ def test_json_lines_read_back_exactly(spark, tmp_path):
     assert any("한글" in file.read_text(encoding="utf-8") for file in (tmp_path / "out").glob("*.json"))
 
 
+def test_json_lines_take_very_long_texts(spark, tmp_path):
+    write_json_lines(spark.sql("SELECT repeat('x', 21000000) AS body"), f"{tmp_path}/out")
+    assert read_json_lines(spark, f"{tmp_path}/out", "body string").selectExpr("length(body)").first() == (21_000_000,)
+
+
 def test_object_locations_ignore_outer_slashes():
     assert object_location("s3a://bucket/", "/a/b/", "/c/") == "s3a://bucket/a/b/c"
     assert object_location("/data", "", "c") == "/data/c"

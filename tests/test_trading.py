@@ -68,15 +68,16 @@ def test_a_cycle_prefers_the_days_model_band_then_a_rolling_one_then_an_old_one(
 
 
 def test_a_cycle_closes_breached_positions_and_buys_as_far_as_cash_goes(spark, tmp_path):
-    closes = {"deep": 4.0, "low": 8.0, "calm": 10.0, "high": 12.0, None: 1.0, "unpriced": float("nan")}
+    closes = {"deep": 4.0, "low": 8.0, "calm": 10.0, "high": 12.0, "stale": 1.0, None: 1.0, "unpriced": float("nan")}
     log = [
         event(1, 1, "fill", "10:00", 20, code="high", account=1),
         event(2, 2, "fill", "10:00", 10, code="calm", account=2),
         event(3, 3, "fill", "10:00", -1, code="deep", account=3),
         event(4, 4, "signal", "13:55", 25, price=4.0, code="deep", account=4),
     ]
+    bars = [bar(code, "13:25" if code == "stale" else "14:00", close) for code, close in closes.items()]
     options = {
-        "history": save(tmp_path, HISTORY, [bar(code, "14:00", close) for code, close in closes.items()]),
+        "history": save(tmp_path, HISTORY, bars),
         "bands": save(tmp_path, BANDS, [band(n, code, "09:00", 9, 11) for n, code in enumerate(closes) if code]),
         "events": save(tmp_path, EVENTS, log * 2),
         "book": f"{tmp_path}/book",
