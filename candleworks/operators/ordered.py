@@ -17,6 +17,13 @@ from candleworks.functions import ColumnOrName
 from candleworks.functions.times import microsecond_number, minutes, period_number
 from candleworks.market import CLOSING_PRINT, MARKET_OPEN
 
+# Gives the slice numbers of a column, which must not decrease as its values grow.
+Slicing = Callable[[str], Column]
+
+
+def _shuffle_partitions() -> int:
+    return int(SparkSession.active().conf.get("spark.sql.shuffle.partitions"))
+
 
 def by_period(time: ColumnOrName) -> Column:
     """Slice numbers for events, of which one key can have any number in a day.
@@ -24,7 +31,7 @@ def by_period(time: ColumnOrName) -> Column:
     Slices last an hour at most, and get shorter as the session gets more shuffle partitions: of a key with a third
     of one day's rows, a slice then holds no more than five average partitions do.
     """
-    slices_per_day = int(SparkSession.active().conf.get("spark.sql.shuffle.partitions")) / (3 * 5)
+    slices_per_day = _shuffle_partitions() / (3 * 5)
     length = min(60, (CLOSING_PRINT - MARKET_OPEN) / slices_per_day)
     return F.call_function("div", microsecond_number(time), F.lit(math.ceil(length * 60_000_000)))
 
@@ -34,6 +41,13 @@ def by_day(time: ColumnOrName) -> Column:
     return period_number(time, 24 * 60)
 
 
+def measured_slicing(rows: DataFrame, column: str) -> Slicing:
+    """Slices for integers of unknown density, such as ids: a few per shuffle partition, where most rows lie."""
+    low, high = rows.agg(F.percentile_approx(column, [0.05, 0.95], 100)).first()[0] or (0, 0)
+    width = (high - low) // (4 * _shuffle_partitions()) + 1
+    return lambda name: F.expr(f"{name} div {width}")
+
+
 def _stack(*parts: DataFrame) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
 
@@ -73,18 +87,14 @@ def with_running_sums(
     return _accumulate(sliced, keys, order, {name: F.sum(name) for name in amounts}, F.sum, Window.currentRow)
 
 
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: str, slices: Column, **values: Column
-) -> DataFrame:
+def with_previous(rows: DataFrame, keys: Sequence[str], order: str, slices: Column, **values: Column) -> DataFrame:
     """Add each value as it was on the key's latest earlier row where it wasn't null. `order` is unique per key."""
     sliced = rows.withColumns({"_slice": slices, **values})
     latest = {name: F.expr(f"max_by({name}, if({name} IS NULL, NULL, {order}))") for name in values}
     return _accumulate(sliced, keys, [order], latest, lambda name: F.last(name, ignorenulls=True), -1)
 
 
-def asof_join(
-    rows: DataFrame, keys: Sequence[str], position: str, slicing: Callable[[str], Column], **series: DataFrame
-) -> DataFrame:
+def asof_join(rows: DataFrame, keys: Sequence[str], position: str, slicing: Slicing, **series: DataFrame) -> DataFrame:
     """Give each row, per named series, a struct of its key's latest entry at or before `position`, or null.
 
     Apart from the keys, a series' first column is its position; the following ones break ties, greatest first.

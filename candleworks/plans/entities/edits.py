@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from candleworks.functions.documents import entries, member, string_member
 from candleworks.operators.keyed import delete_by_key
-from candleworks.operators.ordered import with_previous
+from candleworks.operators.ordered import measured_slicing, with_previous
 from candleworks.plans.entities.dimensions import ENTITY, HAS_WHOLE_DOC, with_document
 from candleworks.scratch import materialize
 from candleworks.session import side_by_side
@@ -19,9 +19,6 @@ from candleworks.sources.tables import CHANGES
 
 FIELDS = ["name", "source", "description"]
 
-# Change ids are unique, so this is also the most edits that one slice can hold.
-IDS_PER_SLICE = 2**16
-
 _INSERTS = f"{HAS_WHOLE_DOC} AND NOT existed"
 _OVERWRITES = "change_kind IN ('update', 'upsert') AND existed"
 
@@ -42,24 +39,26 @@ def read_edits(changes: DataFrame) -> DataFrame:
     return with_document(changes).select(*columns, fault, *supplied).toDF(*columns, "fault", *FIELDS)
 
 
-def _with_previous(edits: DataFrame, **values: Column) -> DataFrame:
-    return with_previous(edits, ENTITY[::-1], "change_id", F.expr(f"change_id div {IDS_PER_SLICE}"), **values)
+def _by_change_id(edits: DataFrame) -> Column:
+    return measured_slicing(edits, "change_id")("change_id")
 
 
-def _with_effects(edits: DataFrame) -> DataFrame:
+def _with_effects(edits: DataFrame, slices: Column) -> DataFrame:
     """Add whether the entity `existed` before each edit, and keep of the fields only what the edit really writes."""
     exists_after = F.expr("if(change_kind = 'update', NULL, change_kind != 'delete')")
     written = {
         name: F.expr(f"CASE WHEN {_INSERTS} THEN struct({name}.value) WHEN {_OVERWRITES} THEN {name} END")
         for name in FIELDS
     }
-    return _with_previous(edits, existed=exists_after).fillna(False, "existed").withColumns(written)
+    traced = with_previous(edits, ENTITY, "change_id", slices, existed=exists_after)
+    return traced.fillna(False, "existed").withColumns(written)
 
 
 def edit_outcomes(changes: DataFrame) -> DataFrame:
     """What each change does when the log is applied in order to empty tables."""
     edits = materialize(read_edits(changes))
-    effects = materialize(_with_effects(edits.where("fault IS NULL")))
+    slices = _by_change_id(edits)
+    effects = materialize(_with_effects(edits.where("fault IS NULL"), slices))
     differs = " OR ".join(f"({name} IS NOT NULL AND NOT {name}.value <=> old_{name}.value)" for name in FIELDS)
     outcome = f"""CASE
         WHEN {_INSERTS} THEN 'inserted'
@@ -68,7 +67,7 @@ def edit_outcomes(changes: DataFrame) -> DataFrame:
         WHEN change_kind = 'delete' THEN 'deleted'
         WHEN {differs} THEN 'changed'
         ELSE 'unchanged' END"""
-    applied = _with_previous(effects, **{f"old_{name}": F.col(name) for name in FIELDS})
+    applied = with_previous(effects, ENTITY, "change_id", slices, **{f"old_{name}": F.col(name) for name in FIELDS})
     skipped = edits.where("fault IS NOT NULL").selectExpr("change_id", *ENTITY, "'invalid' AS outcome")
     return applied.selectExpr("change_id", *ENTITY, f"{outcome} AS outcome").unionByName(skipped)
 
@@ -85,8 +84,8 @@ def apply_edits(edits: DataFrame, entities: DataFrame | None = None) -> DataFram
         edited = apply_edits(edits.unionByName(as_creates, allowMissingColumns=True))
         return delete_by_key(entities, edits.select(*ENTITY).distinct(), ENTITY).unionByName(edited)
     return (
-        _with_effects(edits)
-        .groupBy(*ENTITY[::-1])
+        _with_effects(edits, _by_change_id(edits))
+        .groupBy(*ENTITY)
         .agg(
             *(F.expr(f"max_by({name}.value, if({name} IS NULL, NULL, change_id)) AS {name}") for name in FIELDS),
             F.expr(f"max(if({_INSERTS}, change_id, NULL)) AS inserted_by"),

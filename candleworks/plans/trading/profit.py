@@ -6,18 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candleworks.market import ASSET, POSITION
-from candleworks.operators.ordered import asof_join, by_period, with_running_sums
+from candleworks.operators.ordered import asof_join, by_period, measured_slicing, with_running_sums
 from candleworks.operators.recurrence import with_recurrence
 from candleworks.plans.trading.events import EVENT_ORDER, SIGNED_QUANTITY
 from candleworks.scratch import materialize
 
-# A fill has at least one unit, so this is also the most fills of one side that start within a slice.
-UNITS_PER_SLICE = 2**18
-
-
-def _by_units(first_unit: str) -> Column:
-    return F.expr(f"{first_unit} div {UNITS_PER_SLICE}")
-
 
 def closed_trades(fills: DataFrame) -> DataFrame:
     """Match each position's nth unit bought with its nth unit sold; one row per two fills that share units.
@@ -33,7 +26,7 @@ def closed_trades(fills: DataFrame) -> DataFrame:
     seeking = lots.selectExpr("* EXCEPT (side)", "side = 'BUY' AS is_buy", "if(side = 'BUY', 'SELL', 'BUY') AS side")
     is_earlier = "(event_time, event_id) < (other.event_time, other.event_id)"
     return (
-        asof_join(seeking, one_side, "first_unit", _by_units, other=lots)
+        asof_join(seeking, one_side, "first_unit", measured_slicing(lots, "first_unit"), other=lots)
         .where("other.end_unit > first_unit AND (is_buy OR other.first_unit < first_unit)")
         .selectExpr(
             "if(is_buy, event_id, other.event_id) AS buy_event_id",

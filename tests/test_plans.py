@@ -65,3 +65,9 @@ def test_slices_get_shorter_as_the_cluster_grows(spark):
     with changed_settings(spark, {"spark.sql.shuffle.partitions": "11700"}):
         large_cluster = ordered.by_period("time")
     assert hour.select(F.count_distinct(ordered.by_period("time")), F.count_distinct(large_cluster)).first() == (1, 120)
+
+
+@pytest.mark.parametrize("step", [1, 10**12])
+def test_ids_get_a_few_slices_per_partition_however_dense_they_are(spark, step):
+    ids = spark.range(5000).selectExpr(f"if(id = 0, {2**63 - 1}, id * {step}) AS id")
+    assert 30 < ids.select(ordered.measured_slicing(ids, "id")("id")).distinct().count() < 45

@@ -44,7 +44,7 @@ def test_the_signal_book_does_not_depend_on_order_stops_or_repeats(spark, odd_di
 
 
 def test_lots_far_larger_than_a_slice_are_matched_first_in_first_out(spark):
-    lot = 3 * profit.UNITS_PER_SLICE
+    lot = 3 * 2**18
     sizes = {"09:00": lot, "10:00": lot, "11:00": -1, "12:00": -3 * lot, "13:00": 5}
     fills = [event(number, 0, "fill", time, size) for number, (time, size) in enumerate(sizes.items())]
     trades = profit.closed_trades(distinct_fills(frame(spark, EVENTS, fills)))
