@@ -32,9 +32,10 @@ from candleworks.plans.quality.gate import load_with_quarantine
 from candleworks.plans.trading.cycle import run_trading_cycle
 from candleworks.plans.trading.signals import raise_signals, update_signals
 from candleworks.plans.warehouse.listing import find_bar, list_bars
-from candleworks.plans.warehouse.migration import list_retired_folders, migrate_history, purge_history
+from candleworks.plans.warehouse.migration import migrate_history, purge_history
 from candleworks.plans.warehouse.performance import build_performance_mart
 from candleworks.plans.warehouse.publish import export_bars, load_price_facts
+from candleworks.plans.warehouse.upkeep import compact_table, list_retired_folders
 from candleworks.queries import describe_queries, run_query
 from candleworks.session import build_session
 from candleworks.streaming.quotes import maintain_quote_bars, track_feed_sessions, track_latest_prices, watch_bands
@@ -59,6 +60,7 @@ JOBS: list[Callable[..., Any]] = [
     load_with_quarantine,
     migrate_history,
     purge_history,
+    compact_table,
     list_retired_folders,
     load_price_facts,
     export_bars,

@@ -1,6 +1,6 @@
 """Values derived from single documents: composite ids, and free-form details as typed rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candleworks.functions.documents import entries, is_object, member, restore_json, string_member, value_kind
@@ -17,7 +17,7 @@ NATURAL_KEYS = {"asset": ["type", "ticker"], "account": ["number"]}
 def composite_ids(changes: DataFrame) -> DataFrame:
     """Each whole document's id from natural key, source and kind, and how many entities have that same id."""
 
-    def id_from(names: list[str]):
+    def id_from(names: list[str]) -> Column:
         return composite_id(*(string_member("document", name) for name in [*names, "source"]), "entity_kind")
 
     derived = id_from(["name"])

@@ -87,11 +87,3 @@ def migrate_history(
     purged = distinct_days(confirmed, "partition_date")
     source.drop_days(purged)
     return _with_count(verdicts, target.read_days_of(verdicts), "lake_rows").withColumn("purged", _is_among(purged))
-
-
-def list_retired_folders(spark: SparkSession, *, table: str) -> list[str]:
-    """Name the folders of a stored table that purges and rewrites have left unused, for the storage's own cleanup."""
-    stored = StoredTable(spark, table)
-    if not stored.exists:
-        raise FileNotFoundError(f"no table is stored at {table}")
-    return stored.retired_folders()

@@ -1,5 +1,7 @@
 """Streams over the broker's responses as they land."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,7 +23,7 @@ from candleworks.streaming.batches import start_stream
 HEALTH_WINDOW_MINUTES = 30
 
 
-def _days_reached(rows: DataFrame, time: str, minutes_back: int) -> list:
+def _days_reached(rows: DataFrame, time: str, minutes_back: int) -> list[date]:
     days = rows.selectExpr(f"explode(array(date({time}), date({time} - INTERVAL {minutes_back} MINUTES))) AS day")
     return distinct_days(days, "day")
 

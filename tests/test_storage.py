@@ -7,6 +7,7 @@ from unittest.mock import Mock, patch
 import pytest
 
 from candleworks.errors import ConcurrentWriteError, EmptyInputError, JobError
+from candleworks.plans.warehouse.upkeep import compact_table
 from candleworks.scratch import scratch_folder, shared_folder
 from candleworks.sources.folders import object_location
 from candleworks.sources.json_lines import read_json_lines, write_json_lines
@@ -63,6 +64,14 @@ def test_appends_can_be_repeated(spark, table):
     assert stored_rows(spark, table.location, "name") == [("a",), ("b",), ("c",), ("d",)]
 
 
+@pytest.mark.parametrize("partition_by, folders", [("day", 2), (None, 1)])
+def test_compaction_keeps_the_rows_and_the_progress(spark, tmp_path, partition_by, folders):
+    for batch_id in range(3):
+        StoredTable(spark, str(tmp_path), partition_by).append_once(frame(spark, SCHEMA, ROWS), batch_id)
+    assert compact_table(spark, table=str(tmp_path)) == {"folders_before": 3 * folders, "folders": folders}
+    assert stored_rows(spark, tmp_path) == sorted(ROWS * 3) and StoredTable(spark, str(tmp_path)).has_applied(2)
+
+
 def test_dropped_days_are_listed_for_cleanup_but_not_deleted(table):
     table.drop_days([MONDAY])
     (retired,) = table.retired_folders()

@@ -7,7 +7,7 @@ import pytest
 from candleworks.plans.history.merge import working_copy
 from candleworks.plans.quality.gaps import gap_ratios
 from candleworks.plans.quality.gate import load_with_quarantine
-from candleworks.plans.warehouse import listing, migration, performance, publish, reconcile
+from candleworks.plans.warehouse import listing, migration, performance, publish, reconcile, upkeep
 from candleworks.sources.stored import StoredTable
 from candleworks.sources.tables import CHANGES, EVENTS, HISTORY, LAKE, MASTER, SESSIONS, read_lake
 from tests.helpers import at, frame, plan_of, rows_of, save, stopped_before_publishing, stored_rows
@@ -73,7 +73,7 @@ def test_a_purge_drops_only_expired_days_that_the_lake_holds_unchanged(spark, tm
     for expected in (["purged", "blocked", "retained"], ["blocked", "retained"]):
         outcomes = migration.purge_history(spark, history=history, lake=lake, now=at("18:00"))
         assert [row[1] for row in rows_of(outcomes, "partition_date", "outcome")] == expected
-    (retired,) = migration.list_retired_folders(spark, table=history)
+    (retired,) = upkeep.list_retired_folders(spark, table=history)
     assert retired.endswith("partition_date=2026-06-12")
 
 
