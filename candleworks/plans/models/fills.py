@@ -11,12 +11,16 @@ from candleworks.plans.models.linear import fit_logistic
 from candleworks.plans.trading.events import HAS_AMOUNTS, HAS_SIDE, IS_TRADE, first_signals
 from candleworks.scratch import materialize
 
-# The concession levels off, so that a stray close can't dominate the fit. A small one counts only on a fresh close.
+# A close that lies further than this from the limit is a stray print, and tells nothing about the order.
+LARGEST_CONCESSION = 0.1
+
+# The concession's effect levels off, and a small one counts only against a fresh close.
+_IS_KNOWN = f"abs(concession) <= {LARGEST_CONCESSION}"
 _FEATURES = [
-    "if(is_fresh, tanh(concession / 0.002), 0)",
-    "if(is_fresh, tanh(concession / 0.01), 0)",
-    "tanh(coalesce(concession, 0) / 0.01)",
-    "concession IS NULL",
+    f"if({_IS_KNOWN} AND is_fresh, tanh(concession / 0.002), 0)",
+    f"if({_IS_KNOWN} AND is_fresh, tanh(concession / 0.01), 0)",
+    f"if({_IS_KNOWN}, tanh(concession / 0.01), 0)",
+    f"if({_IS_KNOWN}, 0, 1)",
     "ln(quantity)",
     "log1p(greatest(last_volume, 0))",
 ]
