@@ -55,10 +55,14 @@ def _batch_leaders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for edges in batches:
         ends, hashes = np.concatenate([edges.a, edges.b]), np.concatenate([edges.hash_a, edges.hash_b])
         nodes = pd.Index(pd.unique(ends[np.argsort(hashes)]))
-        a, b = nodes.get_indexer(edges.a), nodes.get_indexer(edges.b)
         leader = np.arange(len(nodes))
-        while (leader[a] != leader[b]).any():
-            np.minimum.at(leader, np.maximum(leader[a], leader[b]), np.minimum(leader[a], leader[b]))
-            while (leader[leader] != leader).any():
-                leader = leader[leader]
+        unite(leader, nodes.get_indexer(edges.a), nodes.get_indexer(edges.b))
         yield pd.DataFrame({"node": nodes, "leader": nodes[leader]})
+
+
+def unite(leader: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Add edges to a table, changed in place, that names for each node the least node connected with it."""
+    while (leader[a] != leader[b]).any():
+        np.minimum.at(leader, np.maximum(leader[a], leader[b]), np.minimum(leader[a], leader[b]))
+        while (leader[leader] != leader).any():
+            leader[:] = leader[leader]
