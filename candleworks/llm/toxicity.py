@@ -10,6 +10,7 @@ Rows with a null label teach nothing. Without toxic examples, as from an empty t
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -25,37 +26,30 @@ from candleworks.llm.packed import PackedTexts, SubstringHasher, changes, scramb
 from candleworks.scratch import materialize
 
 
-@dataclass(frozen=True)
 class Tokens:
-    """The lower-cased words of some texts: byte spans, the text of each, hashes, and the tagger's features."""
-
-    texts: PackedTexts
-    starts: np.ndarray
-    ends: np.ndarray
-    owners: np.ndarray
-    words: np.ndarray
-    features: np.ndarray
-
-    @classmethod
-    def of(cls, batch: pa.Array) -> "Tokens":
-        texts = PackedTexts.of(pc.utf8_lower(batch))
-        starts, ends = texts.runs(_in_word(texts.data))
-        owners, hasher = texts.owners(starts), SubstringHasher(texts.data)
-        words, first = hasher(starts, ends), changes(owners)
+    """The lower-cased words of some texts: their byte spans, the text that owns each, and their hashes."""
+
+    def __init__(self, batch: pa.Array):
+        self.texts = PackedTexts.of(pc.utf8_lower(batch))
+        self.starts, self.ends = self.texts.runs(_in_word(self.texts.data))
+        self.owners = self.texts.owners(self.starts)
+        self.first = changes(self.owners)
+        self._hasher = SubstringHasher(self.texts.data)
+        self.words = self._hasher(self.starts, self.ends)
+
+    @cached_property
+    def features(self) -> np.ndarray:
+        """What the tagger sees of a word: itself, two beginnings, its ending, and its neighbours."""
         templates = [
-            words,
-            hasher(starts, np.minimum(starts + 4, ends)),
-            hasher(starts, np.minimum(starts + 6, ends)),
-            hasher(np.maximum(ends - 4, starts), ends),
-            np.roll(words, 1) * ~first,
-            np.roll(words * ~first, -1),
+            self.words,
+            self._hasher(self.starts, np.minimum(self.starts + 4, self.ends)),
+            self._hasher(self.starts, np.minimum(self.starts + 6, self.ends)),
+            self._hasher(np.maximum(self.ends - 4, self.starts), self.ends),
+            np.roll(self.words, 1) * ~self.first,
+            np.roll(self.words * ~self.first, -1),
         ]
-        features = [scramble(hashes + np.uint64(i)) >> np.uint64(64 - FEATURE_BITS) for i, hashes in enumerate(templates)]
-        return cls(texts, starts, ends, owners, words, np.array(features, np.int32))
-
-    @property
-    def first(self) -> np.ndarray:
-        return changes(self.owners)
+        slots = (scramble(hashes + np.uint64(i)) >> np.uint64(64 - FEATURE_BITS) for i, hashes in enumerate(templates))
+        return np.stack([template.astype(np.int32) for template in slots])
 
     def code_points(self, positions: np.ndarray, owners: np.ndarray) -> np.ndarray:
         """Turn byte positions into offsets in code points from the start of their texts."""
@@ -85,7 +79,7 @@ class ToxicityModel:
 
         @F.arrow_udf("score double, spans array<struct<start: bigint, end: bigint>>")
         def assess_toxicity(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([self._assess(Tokens.of(chunk)) for chunk in text_chunks(texts)])
+            return pa.concat_arrays([self._assess(Tokens(chunk)) for chunk in text_chunks(texts)])
 
         return assess_toxicity(text)
 
@@ -126,13 +120,14 @@ def fit_toxicity_model(
 
     sample = materialize(_sample(labelled, size, sample_bytes))
     table = sample.toArrow().sort_by([("toxic", "ascending"), ("draw", "ascending")])
-    tokens, toxic = Tokens.of(table["text"].combine_chunks()), table["toxic"].to_numpy().astype(int)
+    tokens, toxic = Tokens(table["text"].combine_chunks()), table["toxic"].to_numpy().astype(int)
     if spans:
         inside = _annotated(tokens, table["spans"].combine_chunks())
     else:
-        sampled_words = sample.select(F.explode(_word_hashes("text")).alias("word"))
-        lexicon = _telling_words(labelled, rows[1] / max(rows.sum(), 1)).join(sampled_words.distinct(), "word", "semi")
-        inside = np.isin(tokens.words.view(np.int64), lexicon.toArrow()["word"].to_numpy()) & (toxic[tokens.owners] == 1)
+        in_sample = sample.where("toxic").select(F.explode(_word_hashes("text")).alias("word")).distinct()
+        telling = _telling_words(labelled, (rows[1] + 1) / (rows.sum() + 2), len(np.unique(tokens.words)) + 1)
+        lexicon = telling.join(in_sample, "word", "left_semi").toArrow()["word"].to_numpy()
+        inside = np.isin(tokens.words.view(np.int64), lexicon) & (toxic[tokens.owners] == 1)
 
     tagger = ChainCrf.fit(tokens.features, tokens.first, inside, ridge, steps)
     summary = _summary(tokens, tagger.marginals(tokens.features, tokens.first))
@@ -155,14 +150,14 @@ def _sample(labelled: DataFrame, size: np.ndarray, sample_bytes: int) -> DataFra
 def _word_hashes(text: ColumnOrName) -> Column:
     @F.arrow_udf("array<bigint>")
     def word_hashes(texts: pa.Array) -> pa.Array:
-        pieces = map(Tokens.of, text_chunks(texts))
+        pieces = map(Tokens, text_chunks(texts))
         return pa.concat_arrays([_per_text(piece, piece.owners, piece.words.view(np.int64)) for piece in pieces])
 
     return word_hashes(text)
 
 
-def _telling_words(labelled: DataFrame, base_rate: float, prior_examples: float = 2.5) -> DataFrame:
-    """The words whose smoothed share of toxic examples is nearer to 1 than to the base rate.
+def _telling_words(labelled: DataFrame, base_rate: float, vocabulary: int) -> DataFrame:
+    """The words whose share of toxic examples is nearer to 1 than to the base rate, and not just by chance.
 
     Toxic examples count only as far as the word's neighbours differ, or every word of a much-copied text would pass.
     """
@@ -176,18 +171,20 @@ def _telling_words(labelled: DataFrame, base_rate: float, prior_examples: float
         .groupBy("word")
         .agg(F.count_distinct("example").alias("hits"))
     )
-    in_clean = words.where("NOT toxic").select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    seen = F.col("hits") + F.coalesce("count", F.lit(0))
-    share = (F.col("hits") + prior_examples * base_rate) / (seen + prior_examples)
-    return in_toxic.join(in_clean, "word", "left").where(share > (1 + base_rate) / 2).select("word")
+    in_clean = words.where("NOT toxic").selectExpr("explode(array_distinct(words)) AS word").groupBy("word").count()
+    hits, misses = F.col("hits"), F.coalesce("count", F.lit(1e-9))
+    share = hits / (hits + misses)
+    evidence = hits * F.ln(share / base_rate) + misses * F.ln(misses / (hits + misses) / (1 - base_rate))
+    is_telling = (share > (1 + base_rate) / 2) & (evidence > np.log(vocabulary))
+    return in_toxic.join(in_clean, "word", "left").where(is_telling).select("word")
 
 
 def _annotated(tokens: Tokens, spans: pa.Array) -> np.ndarray:
     """Marks the tokens that start inside any of their text's spans."""
     at = (tokens.owners << 32) + tokens.code_points(tokens.starts, tokens.owners)
     origins, flat = pc.list_parent_indices(spans).to_numpy().astype(np.int64) << 32, spans.flatten()
-    opened, closed = (np.sort(origins + flat.field(side).to_numpy()).searchsorted(at, "right") for side in ("start", "end"))
-    return opened > closed
+    starts, ends = (np.sort(origins + flat.field(side).to_numpy()) for side in ("start", "end"))
+    return starts.searchsorted(at, "right") > ends.searchsorted(at, "right")
 
 
 def _summary(tokens: Tokens, marginals: np.ndarray) -> np.ndarray:
