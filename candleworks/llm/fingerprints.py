@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
 from candleworks.functions import ColumnOrName
+from candleworks.llm.expressions import let
 
 PHRASES_AT_ONCE = 1024
 
@@ -53,6 +54,10 @@ def phrase_fingerprint(text: ColumnOrName, places: int = 128, seed: int = 0) ->
 
 def likeness(first: ColumnOrName, second: ColumnOrName) -> Column:
     """The share, from 0 to 1, of the places in which two fingerprints of the same length agree."""
-    places = F.sequence(F.lit(1), F.length(first), F.lit(2))
-    agreeing = F.filter(places, lambda at: F.substring(first, at, 2) == F.substring(second, at, 2))
-    return 2 * F.size(agreeing) / F.length(first)
+
+    def share_agreeing(pair: Column) -> Column:
+        places = F.sequence(F.lit(1), F.length(pair[0]), F.lit(2))
+        agreeing = F.filter(places, lambda at: F.substring(pair[0], at, 2) == F.substring(pair[1], at, 2))
+        return 2 * F.size(agreeing) / F.length(pair[0])
+
+    return let(F.array(first, second), share_agreeing)

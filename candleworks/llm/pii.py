@@ -24,6 +24,7 @@ from candleworks.llm.expressions import let
 from candleworks.llm.fitting import fit_logistic, sigmoid
 from candleworks.llm.pii_candidates import find_candidates
 from candleworks.llm.pii_labelers import LABELERS, Labeler
+from candleworks.operators.columns import with_computed
 
 # Before any evidence, a labeler is believed as if it had been right in 17 of 20 votes.
 PRIOR_RIGHT, PRIOR_VOTES = 17, 20
@@ -101,25 +102,26 @@ def _traits(candidate: Column) -> Column:
     return F.array(kind, F.concat_ws(" ", kind, length.cast("string")), F.concat_ws(" ", kind, lead.otherwise("prose")))
 
 
-def redacted(text: ColumnOrName, spans: ColumnOrName) -> Column:
-    """The text with each of its ordered spans replaced by its kind, as in `[EMAIL]`. Null stays null."""
+def redact_personal_data(documents: DataFrame, model: SpanModel | None = None) -> DataFrame:
+    """The rows with each span in `text` replaced by its kind, as in `[EMAIL]`. A null text stays null.
 
-    def replace(content: str | None, found: list[dict]) -> str | None:
-        parts, position = [], 0
-        for each in found:
-            if each["start"] >= position:
-                parts += [content[position : each["start"]], f"[{each['kind'].upper()}]"]
-            position = max(position, each["end"])
-        return "".join([*parts, content[position:]]) if found else content
+    Without a model, one is first fitted on the same documents.
+    """
+    candidates = find_candidates("text")
+    spans = (model or fit_span_model(documents, candidates)).accepted(candidates)
+    rows = with_computed(documents.select(F.struct(documents["*"]).alias("row"), "text"), spans=spans)
+    redacted = F.arrow_udf(_redact_batch, "string")("text", "spans")
+    return rows.select(F.col("row").withField("text", redacted).alias("row")).select("row.*")
 
-    @F.arrow_udf("string")
-    def redact_texts(texts: pa.Array, found: pa.Array) -> pa.Array:
-        return pa.array(map(replace, texts.to_pylist(), found.to_pylist()), pa.string())
 
-    return redact_texts(text, spans)
+def _redact_batch(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    return pa.array(map(_redact, texts.to_pylist(), spans.to_pylist()), pa.string())
 
 
-def redact_personal_data(documents: DataFrame) -> DataFrame:
-    """Fit a model on the documents, and return them with the personal data in `text` replaced."""
-    candidates = find_candidates("text")
-    return documents.withColumn("text", redacted("text", fit_span_model(documents, candidates).accepted(candidates)))
+def _redact(text: str | None, spans: list[dict]) -> str | None:
+    parts, position = [], 0
+    for span in spans:
+        if span["start"] >= position:
+            parts += [text[position : span["start"]], f"[{span['kind'].upper()}]"]
+        position = max(position, span["end"])
+    return "".join([*parts, text[position:]]) if spans else text
