@@ -14,11 +14,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candleworks.llm.expressions import gaps_between, let, lower_words, union_of_spans
+from candleworks.llm.expressions import ascii_lower, gaps_between, let, or_empty, union_of_spans
 from candleworks.llm.identity import DOCUMENT_KEY, same_document, text_hash, without_documents
 from candleworks.scratch import materialize
 
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Java tests listed characters with one table lookup, but ranges one after another.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
 
 
@@ -39,7 +40,7 @@ def index_benchmark(items: DataFrame, window_words: int = 10, broadcast_bytes: i
         raise ValueError("a window needs at least one word")
     window = F.slice("words", F.col("start") + 1, window_words)
     windows = materialize(
-        items.select("item_id", lower_words("text", _WORD).alias("words"))
+        items.select("item_id", _words(ascii_lower("text")).alias("words"))
         .select("*", F.posexplode("words").alias("start", "word"))
         .where(F.col("start") <= F.greatest(F.size("words") - window_words, F.lit(0)))
         .groupBy(window.alias("words"))
@@ -63,7 +64,7 @@ def find_contamination(documents: DataFrame, index: BenchmarkIndex) -> DataFrame
     An item without an id marks words like any other, but is not listed.
     """
     probes = (
-        documents.select("doc_id", text_hash(), lower_words("text", _WORD).alias("words"))
+        documents.select("doc_id", text_hash(), _words(F.col("text")).alias("words"))
         .withColumn("hashes", _word_hashes("words"))
         .withColumn("length", F.explode(F.lit(index.lengths)))
         .select("*", F.posexplode_outer("hashes").alias("start", "hash"))
@@ -79,7 +80,8 @@ def find_contamination(documents: DataFrame, index: BenchmarkIndex) -> DataFrame
     )
     # A document's first probe stays even if it misses, so that clean documents need no second scan.
     hits = probes.join(index.windows, "window_hash", "left").where("phrase IS NOT NULL OR coalesce(start, 0) = 0")
-    start, end, item_ids = (F.when(F.expr("seen = phrase"), F.col(name)) for name in ("start", "end", "item_ids"))
+    verified = ascii_lower("seen") == F.col("phrase")
+    start, end, item_ids = (F.when(verified, F.col(name)) for name in ("start", "end", "item_ids"))
     return hits.groupBy(*DOCUMENT_KEY).agg(
         F.max("n_words").cast("long").alias("n_words"),
         union_of_spans(start, end).alias("spans"),
@@ -102,8 +104,13 @@ def cut_contaminated_spans(documents: DataFrame, index: BenchmarkIndex) -> DataF
     return documents.join(found, same_document(documents, found), "left").select(row.alias("row")).select("row.*")
 
 
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(or_empty(text), F.lit(_WORD), 0)
+
+
 def _word_hashes(words: str) -> Column:
-    return F.transform(words, lambda word: F.xxhash64(word))
+    """`lower` folds more than A to Z, but far faster than folding just those. Comparing a hit is exact again."""
+    return F.transform(words, lambda word: F.xxhash64(F.lower(word)))
 
 
 def _without_words(text: Column, spans: Column) -> Column:
