@@ -14,7 +14,7 @@ from candleworks.plans.history.merge import (
     HISTORY_COLUMNS,
     CreatedAt,
     Merge,
-    days_in_reach,
+    is_date_of,
     latest_staged,
     merge_into,
     open_history,
@@ -41,7 +41,7 @@ def insert_missing_bars(spark: SparkSession, *, staging: str, history: str) -> D
     staged = STAGING.read(spark, staging)
     bars = first_by_key(staged, BAR_KEY, "stage_id")
     if table.exists:
-        known = table.read(days_in_reach(table.read(), staged)).join(staged, BAR_KEY, "left_semi")
+        known = table.read(table.days_holding(is_date_of(staged))).join(staged, BAR_KEY, "left_semi")
         bars = bars.join(known.select(*BAR_KEY).distinct(), BAR_KEY, "left_anti")
     return table.append(with_partition_columns(bars).select(*HISTORY_COLUMNS))
 
@@ -59,11 +59,7 @@ def backfill_history(
 ) -> Merge:
     """Rebuild the targets' bars of trading hours from the quote feed, late quotes included, and merge them in."""
     targets = collection_targets(MASTER.read(spark, master))
-    wanted = (
-        QUOTES.read(spark, quotes)
-        .where(f"date(quote_time) BETWEEN DATE '{first_day}' AND DATE '{last_day}'")
-        .join(targets, "asset_code", "left_semi")
-    )
+    wanted = QUOTES.read(spark, quotes, first_day, last_day).join(targets, "asset_code", "left_semi")
     bars = (
         quote_bars(wanted)
         .where(F.array_contains(regular_labels(), minute_of_day("market_time")))

@@ -37,13 +37,15 @@ def daily_faults(checked: DataFrame) -> DataFrame:
 def load_with_quarantine(spark: SparkSession, *, history: str, lake: str, quarantine: str, report: str) -> dict:
     """Load the history's clean rows to the lake and set the others aside. The history's days are replaced in both."""
     bars = HISTORY.read(spark, history)
+    accepted, set_aside = open_history(spark, lake), open_history(spark, quarantine)
+    reports = StoredTable(spark, report)
     checked, days = side_by_side(spark, lambda: with_faults(bars), lambda: distinct_days(bars, "partition_date"))
     clean = checked.where("reasons IS NULL").select(*HISTORY_COLUMNS)
     rejected = checked.where("reasons IS NOT NULL").select(*HISTORY_COLUMNS, "reasons")
     side_by_side(
         spark,
-        lambda: open_history(spark, lake).replace_days(clean, days, regroup=False),
-        lambda: open_history(spark, quarantine).replace_days(rejected, days),
-        lambda: StoredTable(spark, report).upsert(daily_faults(checked), ["partition_date"]),
+        lambda: accepted.replace_days(clean, days, regroup=False),
+        lambda: set_aside.replace_days(rejected, days),
+        lambda: reports.upsert(daily_faults(checked), ["partition_date"]),
     )
     return {"days": days}

@@ -7,14 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candleworks.functions.text import partition_name
-from candleworks.plans.history.merge import days_in_reach, open_history
+from candleworks.plans.history.merge import is_date_of, open_history
 from candleworks.plans.quality.gaps import daily_gap_ratio
 from candleworks.plans.quality.gate import daily_faults, with_faults
 from candleworks.plans.warehouse.reconcile import compare_days, unconfirmed_rows
 from candleworks.scratch import materialize
 from candleworks.session import side_by_side
 from candleworks.sources.stored import StoredTable, distinct_days
-from candleworks.sources.tables import LAKE, SESSIONS
+from candleworks.sources.tables import SESSIONS, read_lake_days
 
 RETENTION_HOURS = 48
 
@@ -47,8 +47,7 @@ def purge_history(
         F.count("*").alias("source_rows")
     )
     outcome = F.when(_is_among(expired), F.expr("if(unconfirmed_rows = 0, 'purged', 'blocked')")).otherwise("retained")
-    whole_lake = LAKE.read(spark, lake)
-    copies = whole_lake.where(_is_among(days_in_reach(whole_lake, bars)))
+    copies = read_lake_days(spark, lake, is_date_of(bars))
     checked = _with_count(days, unconfirmed_rows(bars, copies), "unconfirmed_rows")
     outcomes = materialize(checked.withColumn("outcome", outcome))
     table.drop_days(distinct_days(outcomes.where("outcome = 'purged'"), "partition_date"))
@@ -70,6 +69,7 @@ def migrate_history(
     A day with a single bad row stays out of the lake and in the history. Returns each day's outcome.
     """
     source, target = open_history(spark, history), open_history(spark, lake)
+    reports = StoredTable(spark, report)
     expired = expired_days(source.days(), now, retention_hours)
     bars = source.read()
     gaps = daily_gap_ratio(bars, SESSIONS.read(spark, sessions)).withColumnRenamed("market_date", "partition_date")
@@ -80,7 +80,7 @@ def migrate_history(
     side_by_side(
         spark,
         lambda: target.replace_days(source.read(passed), regroup=False),
-        lambda: StoredTable(spark, report).upsert(verdicts, ["partition_date"]),
+        lambda: reports.upsert(verdicts, ["partition_date"]),
     )
     due = set(passed) & set(expired)
     confirmed = compare_days(source.read(due), target.read(due)).where("status = 'agrees'")

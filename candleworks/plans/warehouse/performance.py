@@ -10,6 +10,7 @@ from candleworks.operators.keyed import lookup
 from candleworks.operators.ordered import asof_join, by_period
 from candleworks.plans.master.targets import asset_names
 from candleworks.plans.trading.events import SIGNED_QUANTITY, distinct_fills
+from candleworks.scratch import materialize
 from candleworks.session import side_by_side
 from candleworks.sources.stored import StoredTable
 from candleworks.sources.tables import EVENTS, MASTER, read_lake
@@ -50,8 +51,7 @@ def build_performance_mart(
     last_day: date = date.max,
 ) -> dict:
     """Replace the facts of a date range, and extend the date, account and asset dimensions to cover them."""
-    in_range = f"date(event_time) BETWEEN DATE '{first_day}' AND DATE '{last_day}'"
-    fills = distinct_fills(EVENTS.read(spark, events).where(in_range))
+    fills = materialize(distinct_fills(EVENTS.read(spark, events, first_day, last_day)))
     bars = read_lake(spark, lake, first_day, last_day)
     dates = (
         fills.selectExpr("date(event_time) AS trade_date")

@@ -1,20 +1,28 @@
 """Publishing the lake's bars: as the price fact table, and as JSON for readers outside Spark."""
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candleworks.errors import JobError
 from candleworks.market import ASSET, BAR_KEY, OHLCV
 from candleworks.operators.keyed import is_small
 from candleworks.plans.entities.dimensions import asset_ids
 from candleworks.plans.master.targets import asset_names
 from candleworks.scratch import materialize
 from candleworks.session import side_by_side
-from candleworks.sources.folders import object_location
+from candleworks.sources.folders import Folder, object_location
+from candleworks.sources.json_lines import read_json_lines, write_json_lines
 from candleworks.sources.stored import StoredTable
 from candleworks.sources.tables import CHANGES, LAKE, MASTER
 
+EXPORT_SCHEMA = (
+    "asset_type string, asset_code string, market_time timestamp_ntz, asset_name string, open_price double, "
+    "high_price double, low_price double, close_price double, volume bigint, partition_date date"
+)
+
 
 def _with_dimension(bars: DataFrame, dimension: DataFrame, keys: list[str]) -> DataFrame:
     """Join bars to a materialized dimension and keep them grouped by day. With a small one, no bar is shuffled."""
@@ -56,9 +64,28 @@ def load_price_facts(
 
 
 def export_bars(spark: SparkSession, *, lake: str, master: str, root: str, key: str, prefix: str = "") -> dict:
-    """Replace the export at root/prefix/key by the lake's bars with their asset names, as JSON lines per day."""
+    """Replace the export at root/prefix/key by the lake's bars with their asset names, as JSON lines per day.
+
+    That folder holds one export and nothing else, so any reader can take it whole. The new export is written beside it
+    and then takes its place. The one before is kept, in the folder that the report names as `previous`.
+    """
+    location = object_location(root, prefix, key)
+    parent, _, name = location.rpartition("/")
+    current, own_names = Folder(spark, location), ("partition_date=", "_SUCCESS", ".")
+    if current.is_file() or not all(entry.startswith(own_names) for entry in current.names()):
+        raise JobError(f"{location} holds something other than an export")
     names = materialize(asset_names(MASTER.read(spark, master)))
     named = _with_dimension(LAKE.read(spark, lake), names, ["asset_code"])
-    export = StoredTable(spark, object_location(root, prefix, key), partition_by="partition_date", file_format="json")
-    export.replace(named.select(*BAR_KEY, "asset_name", *OHLCV, "partition_date"), regroup=False)
-    return {"location": export.location, "folders": export.folders}
+    run = f"{parent}/_{name}_runs/{uuid.uuid4().hex}"
+    write_json_lines(named.select(*BAR_KEY, "asset_name", *OHLCV, "partition_date"), f"{run}/{name}", "partition_date")
+
+    previous = f"{run}/previous/{name}" if current.exists() else None
+    if previous:
+        Folder(spark, parent).hand_over(name, Folder(spark, f"{run}/previous"))
+    Folder(spark, run).hand_over(name, Folder(spark, parent))
+    return {"location": location, "folders": current.matching("partition_date=*"), "previous": previous}
+
+
+def read_export(spark: SparkSession, location: str) -> DataFrame:
+    """An export's bars, by a declared schema."""
+    return read_json_lines(spark, location, EXPORT_SCHEMA)

@@ -67,7 +67,7 @@ def bars_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
         prefix="exports/market",
         key="bars",
     )
-    return StoredTable(spark, export["location"]).read()
+    return publish.read_export(spark, export["location"])
 
 
 def bar_listing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,6 +30,17 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def is_file(self) -> bool:
+        return self._files.isFile(self._path)
+
+    def matching(self, pattern: str) -> list[str]:
+        """The paths below the folder that match a glob, relative to it and sorted."""
+        paths = (entry.getPath().toString() for entry in self._files.globStatus(self._entry(pattern)) or [])
+        return sorted("/".join(path.split("/")[-1 - pattern.count("/") :]) for path in paths)
+
     def last_name(self, pattern: str) -> str | None:
         """The greatest name that matches a glob, without fetching the others one by one."""
         matches = self._files.globStatus(self._entry(pattern))

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]", "mode": "FAILFAST", "maxStringLen": 2**31 - 1}
 
 
-def write_json_lines(rows: DataFrame, location: str) -> None:
+def write_json_lines(rows: DataFrame, location: str, *partition_by: str) -> None:
     """Write one object per row to a new folder, with times as text and non-ASCII characters unescaped."""
-    rows.write.options(**JSON_OPTIONS).json(location)
+    rows.write.options(**JSON_OPTIONS).partitionBy(*partition_by).json(location)
 
 
 def read_json_lines(spark: SparkSession, location: str, schema: str) -> DataFrame:

@@ -8,19 +8,22 @@ a new folder, and a small version file then names the folders that make up the t
     history/write=a41d.../partition_date=2026-06-19/part-....parquet
 
 Nothing is ever deleted: `retired_folders` tells the storage's owner what may go. A table has one writer at a time.
+Plain partition folders that are already there become its first version; any other content is refused, never hidden.
 """
 
 import json
 import uuid
-from collections.abc import Iterable, Sequence
-from datetime import date
+from collections.abc import Callable, Iterable, Sequence
+from datetime import date, datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from candleworks.errors import ConcurrentWriteError, EmptyInputError
-from candleworks.operators.keyed import delete_by_key
+from candleworks.errors import ConcurrentWriteError, EmptyInputError, JobError
+from candleworks.functions.times import floor_time
+from candleworks.operators.keyed import delete_by_key, upsert_by_key
 from candleworks.scratch import materialize
 from candleworks.sources.folders import Folder
 from candleworks.sources.json_lines import JSON_OPTIONS
@@ -35,6 +38,15 @@ def distinct_days(rows: DataFrame, column: str) -> list[date]:
     return sorted(row[0] for row in rows.select(column).dropna().distinct().collect())
 
 
+def is_stored(spark: SparkSession, location: str) -> bool:
+    """Whether a `StoredTable` has been written to the location, even if none of it is published yet."""
+    return any(Folder(spark, location).last_name(pattern) for pattern in ("_versions/*.json", "write=*"))
+
+
+def _write_of(folder: str) -> str:
+    return folder.rpartition("/")[0].removeprefix("write=")
+
+
 def _day_of(folder: str) -> date | None:
     value = folder.rpartition("=")[2]
     return None if value == "__HIVE_DEFAULT_PARTITION__" else date.fromisoformat(value)
@@ -44,7 +56,8 @@ class StoredTable:
     """A table as it stood when it was opened, plus the changes made through this object.
 
     A new table is partitioned by the column `partition_by` and written in `file_format`; an existing one knows both.
-    The methods that speak of days need that column to be a date.
+    The methods that speak of days need that column to be a date. If the table is `timed_by` a column, it notes which
+    hours each folder holds, so that a job finds the rows of some hours without opening the other folders.
 
     Every change can record `progress`, such as a batch number, in the same step as its rows, which lets a restarted
     job see what it has already applied. Rows are shuffled by partition before they are written; `regroup=False` saves
@@ -52,7 +65,12 @@ class StoredTable:
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, partition_by: str | None = None, file_format: str = "parquet"
+        self,
+        spark: SparkSession,
+        location: str,
+        partition_by: str | None = None,
+        file_format: str = "parquet",
+        timed_by: str | None = None,
     ):
         self.spark = spark
         self.location = location.rstrip("/")
@@ -62,13 +80,17 @@ class StoredTable:
         self.version: int = state.get("version", 0)
         self.partition_by: str | None = state.get("partition_by", partition_by)
         self.file_format: str = state.get("file_format", file_format)
-        self.folders: list[str] = state.get("folders", [])
+        self.timed_by: str | None = state.get("timed_by") or timed_by
+        self.folders: list[str] = state["folders"] if state else self._plain_partitions()
         self.progress: Progress = state.get("progress")
+        self._hours: dict[str, list[str]] = state.get("hours", {})
         self._schema = StructType.fromJson(state["schema"]) if state else None
+        if self.folders and not state:
+            self._schema = self._load(self.folders, None).schema
 
     @property
     def exists(self) -> bool:
-        return self.version > 0
+        return self._schema is not None
 
     def has_applied(self, progress: int | str) -> bool:
         return self.progress is not None and progress <= self.progress
@@ -81,7 +103,26 @@ class StoredTable:
         """The rows, or those of some days. Later changes to the table don't affect the result."""
         if not self.exists:
             raise FileNotFoundError(f"no table is stored at {self.location}")
-        return self._scan(self.folders if days is None else self._folders_of(days), self._schema)
+        return self.read_folders(self.folders if days is None else self.folders_of(days))
+
+    def read_folders(self, folders: Sequence[str], remark: str | None = None) -> DataFrame:
+        """The rows of some folders. A text column written under a name like `_why` is a `remark`, read on request."""
+        remarks = [StructField(remark, StringType())] if remark else []
+        return self._scan(folders, StructType([*self._schema, *remarks]))
+
+    def folders_of(self, partitions: Iterable[date | int]) -> list[str]:
+        wanted = set(map(str, partitions))
+        return [folder for folder in self.folders if folder.rpartition("=")[2] in wanted]
+
+    def folders_holding(self, is_wanted: Callable[[datetime], bool]) -> list[str]:
+        """The folders with a row timed in a wanted hour, whatever day it is filed under."""
+        self._note_older_folders(self.folders)
+        hours = {folder: map(datetime.fromisoformat, self._hours[folder]) for folder in self.folders}
+        return [folder for folder in self.folders if any(map(is_wanted, hours[folder]))]
+
+    def days_holding(self, is_wanted: Callable[[date], bool]) -> list[date]:
+        """The partitions with a row timed on a wanted date."""
+        return sorted(set(map(_day_of, self.folders_holding(lambda hour: is_wanted(hour.date())))) - {None})
 
     def replace(
         self, rows: DataFrame, *, allow_empty: bool = True, regroup: bool = True, progress: Progress = None
@@ -101,6 +142,11 @@ class StoredTable:
         self._publish(self._folders_except([*days, *written_days]) + written, rows.schema, progress)
         return written_days
 
+    def replace_by_hour(self, rows: DataFrame, folders: Sequence[str]) -> None:
+        """Put rows in the place of some folders, with each hour apart, so that its next change rewrites no other."""
+        written = self._write(rows, part=F.coalesce(F.hour(self.timed_by), F.lit(0)))
+        self._publish(sorted(set(self.folders) - set(folders)) + written, rows.schema, None)
+
     def drop_days(self, days: Iterable[date]) -> None:
         kept = self._folders_except(days)
         if kept != self.folders:
@@ -124,28 +170,17 @@ class StoredTable:
             rows = delete_by_key(rows, self.read_days_of(rows), keys)
         return self.append(rows)
 
-    def upsert(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        *,
-        moved_from: Iterable[date] = (),
-        displacing: DataFrame | None = None,
-    ) -> None:
-        """Insert or overwrite rows by key. Only their days are rewritten, and those that keys have `moved_from`.
-
-        If given, `displacing` holds the rows' keys and any others that are to be deleted in the same step.
-        """
+    def upsert(self, rows: DataFrame, keys: Sequence[str], *, moved_from: Iterable[date] = ()) -> None:
+        """Insert or overwrite rows by key. Only their days are rewritten, and those that keys have `moved_from`."""
         if not self.folders:
             self.replace(rows)
             return
         rows = materialize(rows)
-        days = {*distinct_days(rows, self.partition_by), *moved_from} if self.partition_by else None
-        merged = delete_by_key(self.read(days), rows if displacing is None else displacing, keys).unionByName(rows)
-        if days is None:
-            self.replace(merged)
+        if self.partition_by:
+            days = {*distinct_days(rows, self.partition_by), *moved_from}
+            self.replace_days(upsert_by_key(self.read(days), rows, keys), days)
         else:
-            self.replace_days(merged, days)
+            self.replace(upsert_by_key(self.read(), rows, keys))
 
     def read_days_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the days that `rows` fall on; all of them if the table isn't partitioned."""
@@ -153,50 +188,94 @@ class StoredTable:
 
     def retired_folders(self) -> list[str]:
         """Folders that this version doesn't use. They can be deleted while no job is reading or writing the table."""
-        found = [name for name in Folder(self.spark, self.location).names() if name.startswith("write=")]
-        unused = {folder for write in found for folder in self._folders_in(write)} - set(self.folders)
+        adopted = Folder(self.spark, self.location).matching(f"{self.partition_by}=*") if self.partition_by else []
+        unused = {*adopted, *self._folders_in("write=*")} - set(self.folders)
         return [f"{self.location}/{folder}" for folder in sorted(unused)]
 
-    def _folders_of(self, days: Iterable[date]) -> list[str]:
-        wanted = set(days)
-        return [folder for folder in self.folders if _day_of(folder) in wanted]
+    def _plain_partitions(self) -> list[str]:
+        folder = Folder(self.spark, self.location)
+        found = [name for name in folder.names() if not name.startswith(("_", ".", "write="))]
+        if folder.is_file() or not all(name.startswith(f"{self.partition_by}=") for name in found):
+            raise JobError(
+                f"{self.location} holds files that a stored table would hide; "
+                "choose an empty location, and copy any bars into it with import-bars"
+            )
+        return found
 
     def _folders_except(self, days: Iterable[date]) -> list[str]:
         unwanted = set(days)
         return [folder for folder in self.folders if _day_of(folder) not in unwanted]
 
-    def _folders_in(self, write: str) -> list[str]:
-        if not self.partition_by:
-            return [write]
-        names = Folder(self.spark, f"{self.location}/{write}").names()
-        return [f"{write}/{name}" for name in names if name.startswith(f"{self.partition_by}=")]
+    def _folders_in(self, writes: str) -> list[str]:
+        pattern = f"{writes}/{self.partition_by}=*" if self.partition_by else writes
+        return Folder(self.spark, self.location).matching(pattern)
+
+    def _load(self, folders: Sequence[str], schema: StructType | None) -> DataFrame:
+        reader = self.spark.read.options(basePath=self.location, **_FORMAT_OPTIONS[self.file_format])
+        return reader.load([f"{self.location}/{folder}" for folder in folders], self.file_format, schema)
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         if not folders:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema.toNullable()]
             return self.spark.range(1).select(*nulls).limit(0)
-        paths = [f"{self.location}/{folder}" for folder in folders]
-        reader = self.spark.read.options(basePath=self.location, **_FORMAT_OPTIONS[self.file_format])
-        return reader.load(paths, self.file_format, schema).select(*schema.names)
-
-    def _write(self, rows: DataFrame, regroup: bool = True) -> list[str]:
-        write = f"write=w{uuid.uuid4().hex}"
+        # Adopted partitions lie one level higher than written ones, and one scan can't mix the two.
+        levels = ([folder for folder in folders if folder.startswith("write=") == own] for own in (True, False))
+        return reduce(DataFrame.union, (self._load(level, schema).select(*schema.names) for level in levels if level))
+
+    def _write(self, rows: DataFrame, regroup: bool = True, part: Column | None = None) -> list[str]:
+        """Write to one new folder, or to one for each value of `part`."""
+        if self.folders and not self.version:
+            self._publish(self.folders, self._schema, None)
+        name = f"w{uuid.uuid4().hex}"
+        write, target, levels = F.lit(name), f"{self.location}/write={name}", self.partition_by
+        if part is not None:
+            write, target, levels = F.concat(write, part.cast("string")), self.location, ["write", self.partition_by]
+            rows = rows.withColumn("write", write)
         if self.partition_by and regroup:
             # Rebalancing gives each day few files, yet splits a day that is too large for one task.
             rows = rows.hint("rebalance", self.partition_by)
+        seen = Observation()
+        if self.timed_by:
+            rows = rows.observe(seen, self._hours_by_folder(write))
         writer = rows.write.options(**_FORMAT_OPTIONS[self.file_format])
-        writer.save(f"{self.location}/{write}", self.file_format, partitionBy=self.partition_by)
-        return self._folders_in(write)
+        writer.save(target, self.file_format, "append", partitionBy=levels)
+        written = self._folders_in(f"write={name}" if part is None else f"write={name}*")
+        if self.timed_by and written:
+            self._note(written, seen.get["hours"])
+        return written
+
+    def _hours_by_folder(self, write: Column) -> Column:
+        day, hour = F.col(self.partition_by), floor_time(self.timed_by, 60)
+        place = F.struct(write.alias("write"), day.alias("day"), hour.alias("at"))
+        return F.to_json(F.collect_set(F.when(F.isnotnull(self.timed_by), place))).alias("hours")
+
+    def _note(self, folders: Sequence[str], hours: str) -> None:
+        by_place = {(_write_of(folder), str(_day_of(folder))): folder for folder in folders}
+        self._hours |= {folder: [] for folder in folders}
+        for hour in json.loads(hours):
+            self._hours[by_place[hour["write"], str(hour.get("day"))]].append(hour["at"][:13])
+
+    def _note_older_folders(self, folders: Sequence[str]) -> None:
+        """Read, once, the hours of folders that were adopted or written without `timed_by`."""
+        unknown = [folder for folder in folders if folder not in self._hours]
+        for write in set(map(_write_of, unknown)):
+            together = [folder for folder in unknown if _write_of(folder) == write]
+            self._note(together, self.read_folders(together).agg(self._hours_by_folder(F.lit(write))).first().hours)
 
     def _publish(self, folders: list[str], schema: StructType, progress: Progress) -> None:
         version = self.version + 1
         progress = self.progress if progress is None else progress
+        schema = StructType([field for field in schema if not field.name.startswith("_")])
+        if self.timed_by:
+            self._note_older_folders(folders)
         state = {
             "version": version,
             "partition_by": self.partition_by,
             "file_format": self.file_format,
+            "timed_by": self.timed_by,
             "progress": progress,
             "folders": folders,
+            "hours": {folder: self._hours[folder] for folder in folders if folder in self._hours},
             "schema": schema.jsonValue(),
         }
         if not self._versions.publish_text(f"{version:010d}.json", json.dumps(state)):

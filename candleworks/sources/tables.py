@@ -1,5 +1,6 @@
 """The input tables and their declared schemas. Nothing is inferred: asset codes are text that looks like numbers."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
@@ -8,26 +9,46 @@ from pyspark.sql import functions as F
 
 from candleworks.session import prepare
 from candleworks.sources.json_lines import JSON_OPTIONS, read_json_lines
-from candleworks.sources.stored import StoredTable, distinct_days
+from candleworks.sources.stored import StoredTable, is_stored
 
 
 @dataclass(frozen=True)
 class Source:
-    """A kind of input: the name it has in a data folder, its columns, and whether its rows hold JSON to parse."""
+    """A kind of input: the name it has in a data folder, its columns, and whether its rows hold JSON to parse.
+
+    A source that lands over time names its `time` column, and the `day_folder` under which a location may file each
+    date of that column, as in `slot_date=2026-06-19/`.
+    """
 
     name: str
     schema: str
     holds_documents: bool = False
+    time: str | None = None
+    day_folder: str | None = None
+
+    @property
+    def columns(self) -> list[str]:
+        return [field.split()[0] for field in self.schema.split(",")]
 
-    def read(self, spark: SparkSession, location: str) -> DataFrame:
-        """Read JSON lines if the location ends in .json or .jsonl, else a stored table or plain Parquet."""
+    def scan(self, spark: SparkSession, location: str) -> DataFrame:
+        """JSON lines if the location ends in .json or .jsonl, else a stored table or plain Parquet."""
         prepare(spark)
         if _holds_json(location):
-            rows = read_json_lines(spark, location, self.schema)
-        elif (stored := StoredTable(spark, location)).exists:
-            rows = stored.read()
-        else:
-            rows = spark.read.schema(self.schema).parquet(location)
+            return read_json_lines(spark, location, self.schema)
+        if is_stored(spark, location):
+            return StoredTable(spark, location).read()
+        return spark.read.schema(self.schema).parquet(location)
+
+    def read(
+        self, spark: SparkSession, location: str, first_day: date = date.min, last_day: date = date.max
+    ) -> DataFrame:
+        """The rows of a date range. Parquet skips nothing for a time without a zone, so only day folders save work."""
+        rows = self.scan(spark, location)
+        filed_by = [self.day_folder] if self.day_folder in rows.columns else []
+        if (first_day, last_day) != (date.min, date.max):
+            for column in [self.time, *filed_by]:
+                rows = rows.where(f"date({column}) BETWEEN DATE '{first_day}' AND DATE '{last_day}'")
+        rows = rows.drop(*filed_by)
         return _on_all_cores(rows) if self.holds_documents else rows
 
     def stream(self, spark: SparkSession, location: str) -> DataFrame:
@@ -61,10 +82,14 @@ RESPONSES = Source(
     "broker_responses",
     "response_id bigint, endpoint string, slot timestamp_ntz, asset_code string, fetched_at timestamp_ntz, body string",
     holds_documents=True,
+    time="slot",
+    day_folder="slot_date",
 )
 QUOTES = Source(
     "minute_quotes",
     f"quote_id bigint, asset_code string, quote_time timestamp_ntz, received_at timestamp_ntz, {_OHLCV}",
+    time="quote_time",
+    day_folder="quote_date",
 )
 MASTER = Source(
     "asset_master",
@@ -81,6 +106,7 @@ RUNS = Source(
 )
 STAGING = Source("ohlcv_staging", f"stage_id bigint, {_BAR}, created_at timestamp_ntz")
 HISTORY = Source("ohlcv_history", _FILED_BAR)
+RECENT = Source("ohlcv_recent", _FILED_BAR)
 LAKE = Source("bronze_bars", _FILED_BAR)
 BANDS = Source(
     "asset_bands",
@@ -91,6 +117,11 @@ EVENTS = Source(
     "signal_events",
     "event_id bigint, signal_id bigint, event_kind string, account_id bigint, asset_type string, asset_code string, "
     "side string, event_time timestamp_ntz, quantity bigint, price double",
+    time="event_time",
+    day_folder="event_date",
+)
+BALANCES = Source(
+    "account_balances", "entry_id bigint, account_id bigint, entry_kind string, booked_at timestamp_ntz, amount bigint"
 )
 CHANGES = Source(
     "entity_changes",
@@ -99,13 +130,23 @@ CHANGES = Source(
 )
 
 
-def read_lake(spark: SparkSession, location: str, first_day: date = date.min, last_day: date = date.max) -> DataFrame:
-    """The lake's bars labelled within a date range.
+def labelled_on(bars: DataFrame, is_wanted: Callable[[date], bool]) -> DataFrame:
+    """The partitions with a bar labelled on a wanted date. A bar may be filed under any day, so all labels are read."""
+    filed = bars.select("partition_date", F.to_date("market_time")).dropna().distinct().collect()
+    return bars.where(F.col("partition_date").isin(sorted({day for day, labelled in filed if is_wanted(labelled)})))
 
-    A bar may be filed under any day, so a first pass over the labels alone finds the partitions worth reading.
-    """
-    bars = LAKE.read(spark, location)
+
+def read_lake_days(spark: SparkSession, location: str, is_wanted: Callable[[date], bool]) -> DataFrame:
+    """As `labelled_on`, except that a stored lake knows its labels and opens no other partition."""
+    if not is_stored(spark, location):
+        return labelled_on(LAKE.read(spark, location), is_wanted)
+    lake = StoredTable(prepare(spark), location, timed_by="market_time")
+    return lake.read(lake.days_holding(is_wanted) if lake.partition_by else None)
+
+
+def read_lake(spark: SparkSession, location: str, first_day: date = date.min, last_day: date = date.max) -> DataFrame:
+    """The lake's bars labelled within a date range."""
     if (first_day, last_day) == (date.min, date.max):
-        return bars
-    wanted = bars.where(f"date(market_time) BETWEEN DATE '{first_day}' AND DATE '{last_day}'")
-    return wanted.where(F.col("partition_date").isin(distinct_days(wanted, "partition_date")))
+        return LAKE.read(spark, location)
+    bars = read_lake_days(spark, location, lambda day: first_day <= day <= last_day)
+    return bars.where(f"date(market_time) BETWEEN DATE '{first_day}' AND DATE '{last_day}'")

@@ -4,6 +4,7 @@ import importlib
 import io
 import json
 import math
+import os
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
@@ -56,6 +57,13 @@ def save(folder: Path, source: Source, rows: Iterable[Sequence]) -> str:
     return source.path(str(folder))
 
 
+def spoil(file: str) -> None:
+    """Make a file unreadable without changing its size or time, so that any job that opens it fails."""
+    before = os.stat(file)
+    Path(file).write_bytes(bytes(before.st_size))
+    os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 def _sort_key(row: Sequence) -> list:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return [exact, [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]]

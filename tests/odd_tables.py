@@ -49,6 +49,8 @@ class OddTables(random.Random):
         lake = self.lake()
         save(folder, tables.LAKE, self.shuffled(lake))
         save(folder, tables.HISTORY, self.shuffled(self.history(lake)))
+        save(folder, tables.RECENT, [(*row[:2], row[2] + timedelta(days=14), *row[3:]) for row in lake[::3]])
+        save(folder, tables.BALANCES, self.shuffled(self.balances()))
         return str(folder)
 
     def shuffled(self, rows: list) -> list:
@@ -183,6 +185,12 @@ class OddTables(random.Random):
                 rows.append((signal_id, kind, *position, spelling, time, *amounts))
         return self.redelivered(self.numbered(rows))
 
+    def balances(self) -> list[tuple]:
+        times = [at(time) for time in ("1 09:00", "11 13:00", "11 14:55", "13 10:05")]
+        amounts = [None, 0, -900, 400, 2000, 5_000_000]
+        rows = [(self.choice([1, 2, 4]), "deposit", self.choice(times), self.choice(amounts)) for _ in range(16)]
+        return self.redelivered(self.numbered(rows))
+
     def document(self, entity_id: str) -> str | None:
         asset_type, code = self.choice(ASSETS)
         details = {"members": [*self.choices(CODES, k=6), None, 1], "note": "메모", "size": -2.5, "on": True, "no": None}

@@ -7,7 +7,7 @@ import pytest
 from candleworks.plans.history import jobs
 from candleworks.sources.stored import StoredTable
 from candleworks.sources.tables import HISTORY, MASTER, QUOTES, SESSIONS, STAGING
-from tests.helpers import at, plan_of, rows_of, save, stopped_before_publishing, stored_rows
+from tests.helpers import at, rows_of, save, stopped_before_publishing, stored_rows
 from tests.rows import bar, quote, session, staged, target
 
 STORED = [bar("A", "17 10:00", 1.0), bar("A", "18 10:00", 2.0, volume=None), bar("A", "10:00", 3.0)]
@@ -49,7 +49,7 @@ def test_an_upsert_touches_only_changed_rows_and_their_days(spark, tmp_path, pol
     ]
     assert stored_rows(spark, history) == rows_of(merge.merged.drop("merge_action"))
     assert files_of(spark, history, 17, 18) == untouched
-    assert "IN (2026-06-18,2026-06-19)], PushedFilters" in plan_of(merge.merged)
+    assert sorted(merge.merged.inputFiles()) == files_of(spark, history)
 
 
 def test_a_stopped_upsert_loses_nothing_and_a_repeated_one_changes_nothing(spark, tmp_path):

@@ -1,16 +1,19 @@
 """The quality gate, the move to the lake, retention, the mart, exports and listings."""
 
+import json
 from datetime import date
+from pathlib import Path
 
 import pytest
 
+from candleworks.errors import JobError
 from candleworks.plans.history.merge import working_copy
 from candleworks.plans.quality.gaps import gap_ratios
 from candleworks.plans.quality.gate import load_with_quarantine
 from candleworks.plans.warehouse import listing, migration, performance, publish, reconcile, upkeep
 from candleworks.sources.stored import StoredTable
 from candleworks.sources.tables import CHANGES, EVENTS, HISTORY, LAKE, MASTER, SESSIONS, read_lake
-from tests.helpers import at, frame, plan_of, rows_of, save, stopped_before_publishing, stored_rows
+from tests.helpers import at, frame, rows_of, save, stopped_before_publishing, stored_rows
 from tests.rows import bar, event, session, target
 
 
@@ -90,7 +93,7 @@ def test_a_date_range_prunes_the_lake_yet_finds_misfiled_bars(spark):
     lake = working_copy(frame(spark, LAKE, [bar("A", "10:00", 1.0), misfiled, bar("A", "18 10:00", 3.0)]))
     bars = read_lake(spark, lake, *june(19, 19))
     assert rows_of(bars, "close_price") == [(1,), (2,)]
-    assert "IN (2026-06-05,2026-06-19)], PushedFilters" in plan_of(bars)
+    assert {file.split("/")[-2] for file in bars.inputFiles()} == {f"partition_date={day}" for day in june(5, 19)}
 
 
 def test_rebuilding_one_day_of_the_mart_keeps_the_others_and_their_dimensions(spark, tmp_path):
@@ -117,7 +120,12 @@ def test_publishing_again_doubles_nothing(spark, tmp_path):
         export = publish.export_bars(spark, lake=lake, master=master, root=str(tmp_path), prefix="/out/", key="bars/")
         report = publish.load_price_facts(spark, lake=lake, changes=changes, **outputs)
     assert (export["location"], len(export["folders"])) == (f"{tmp_path}/out/bars", 2)
-    assert stored_rows(spark, export["location"], "close_price") == stored_rows(spark, outputs["facts"], "close")
+    for location in (export["location"], export["previous"]):
+        lines = [line for file in Path(location).rglob("*.json") for line in file.read_text().splitlines()]
+        assert sorted(json.loads(line)["close_price"] for line in lines) == [1, 2]
+    assert stored_rows(spark, outputs["facts"], "close") == [(1,), (2,)]
+    with pytest.raises(JobError, match="other than an export"):
+        publish.export_bars(spark, lake=lake, master=master, root=str(tmp_path), key="facts")
     assert (report["assets_without_id"], stored_rows(spark, outputs["unmatched"])) == (1, [("STOCK", "A", 2)])
 
 
