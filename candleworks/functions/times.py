@@ -4,7 +4,7 @@
 changes. These functions count from a fixed midnight instead, so no session setting affects them.
 """
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,6 +26,11 @@ def wall_clock(moment: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'")
 
 
+def utc_clock(moment: datetime) -> Column:
+    """What a clock in UTC shows at a moment. One without an offset is taken as UTC already."""
+    return wall_clock(moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment)
+
+
 def minutes(count: int | ColumnOrName) -> Column:
     """An interval of so many minutes."""
     if isinstance(count, int):
@@ -86,13 +91,13 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return F.call_function("div", as_column(end) - as_column(start), F.expr("INTERVAL '0.000001' SECOND")) / 1e6
 
 
-def utc_to_market(time: ColumnOrName) -> Column:
-    return F.convert_timezone(F.lit("UTC"), F.lit(MARKET_ZONE), time)
+def utc_to_market(time: ColumnOrName, zone: str = MARKET_ZONE) -> Column:
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), time)
 
 
-def run_slot(logical_time: ColumnOrName, step: int = BAR_MINUTES) -> Column:
+def run_slot(logical_time: ColumnOrName, step: int = BAR_MINUTES, zone: str = MARKET_ZONE) -> Column:
     """The market minute that a scheduler run collects: the end of the interval that starts at its logical time."""
-    return floor_time(utc_to_market(logical_time) + minutes(step))
+    return floor_time(utc_to_market(logical_time, zone) + minutes(step))
 
 
 def compact_time_digits(text: ColumnOrName) -> Column:

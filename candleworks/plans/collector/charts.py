@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from candleworks.functions.documents import elements
 from candleworks.functions.numbers import broker_integer, broker_number
-from candleworks.functions.times import compact_time, compact_time_digits
-from candleworks.market import BAR_MINUTES, BARS_PER_RUN, OHLCV
+from candleworks.functions.times import compact_time, compact_time_digits, minute_of_day
+from candleworks.market import CLOSING_PRINT, OHLCV
 from candleworks.operators.bars import BarGrid, build_bars, with_labels
 from candleworks.operators.columns import with_computed
 from candleworks.plans.collector.responses import IS_CHART, SUCCEEDED, effective_charts, with_list, with_status
+from candleworks.plans.collector.schedule import Schedule
 
 # The keys under which the broker sends each field of a chart row, in order of preference.
 TIME_KEY = "cntr_tm"
@@ -101,13 +102,15 @@ def effective_chart_rows(responses: DataFrame) -> DataFrame:
     return chart_rows(effective_charts(with_status(responses.where(IS_CHART))))
 
 
-def chart_bars(rows: DataFrame, step: int = BAR_MINUTES) -> DataFrame:
-    """Each response's bars for the seven labels counted back from its slot.
+def chart_bars(rows: DataFrame, schedule: Schedule = Schedule()) -> DataFrame:
+    """Each response's bars for the labels counted back from its slot. A closing slot gives none after the close.
 
     Of a minute's rows the one with the greatest second counts, then the one listed first.
     """
-    labelled = with_labels(rows.where(IS_VALID), "quote_time", BarGrid(step=step, anchor="slot"))
-    wanted = labelled.where(f"market_time BETWEEN slot - INTERVAL {(BARS_PER_RUN - 1) * step} MINUTES AND slot")
+    labelled = with_labels(rows.where(IS_VALID), "quote_time", BarGrid(step=schedule.step, anchor="slot"))
+    wanted = labelled.where(f"market_time BETWEEN slot - INTERVAL {schedule.horizon} MINUTES AND slot")
+    if schedule.closing_slot:
+        wanted = wanted.where(minute_of_day("market_time") <= CLOSING_PRINT)
     return build_bars(wanted, RESPONSE, ["quote_time", F.negative("list_position")])
 
 

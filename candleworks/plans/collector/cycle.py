@@ -5,10 +5,11 @@ from datetime import datetime, time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candleworks.functions.times import wall_clock
-from candleworks.market import BAR_MINUTES
+from candleworks.functions.times import utc_clock
+from candleworks.market import BAR_MINUTES, BARS_PER_RUN, MARKET_ZONE
 from candleworks.plans.collector.gates import master_gate, price_gates
 from candleworks.plans.collector.jobs import fetch_snapshot
+from candleworks.plans.collector.schedule import Schedule
 from candleworks.plans.history.jobs import upsert_history
 from candleworks.plans.master.listing import refresh_master
 from candleworks.sources.stored import StoredTable
@@ -19,7 +20,7 @@ def _this_run(master: StoredTable, logical_time: datetime) -> DataFrame:
     """The run as the gates take it. Before the first refresh there is no master, and so no time of its update."""
     updates = master.read() if master.exists else master.spark.sql("SELECT CAST(NULL AS timestamp_ntz) AS updated_at")
     freshness = updates.agg(F.max("updated_at").alias("master_updated_at"))
-    return freshness.withColumns({"run_id": F.lit(0), "logical_ts": wall_clock(logical_time)})
+    return freshness.withColumns({"run_id": F.lit(0), "logical_ts": utc_clock(logical_time)})
 
 
 def run_collection_cycle(
@@ -34,14 +35,19 @@ def run_collection_cycle(
     history: str,
     quarantine: str,
     step: int = BAR_MINUTES,
+    bars: int = BARS_PER_RUN,
+    market_zone: str = MARKET_ZONE,
+    closing_slot: bool = False,
 ) -> dict:
     """Do what one scheduler run may: refresh the master before the open, or collect and merge bars in trading hours.
 
     The report gives each gate's reason. A refresh fails unless the day has a list of its own, so that an old list
-    never passes for a fresh one and the next run tries again.
+    never passes for a fresh one and the next run tries again. With `closing_slot`, the first run after the close
+    may collect too, and corrects the closing bar.
     """
+    schedule = Schedule(step, bars, market_zone, closing_slot)
     run, days = _this_run(StoredTable(spark, master), logical_time), CALENDAR.read(spark, calendar)
-    refresh, prices = master_gate(run, days, step).first(), price_gates(run, days, step).first()
+    refresh, prices = master_gate(run, days, schedule).first(), price_gates(run, days, schedule).first()
     report = {
         "slot": prices.slot,
         "refresh_reason": refresh.reason,
@@ -55,6 +61,7 @@ def run_collection_cycle(
         )
     if prices.allowed:
         locations = {"responses": responses, "master": master, "staging": staging, "quarantine": quarantine}
-        report["snapshot"] = fetch_snapshot(spark, logical_time=logical_time, step=step, **locations)
+        timing = {"step": step, "bars": bars, "market_zone": market_zone, "closing_slot": closing_slot}
+        report["snapshot"] = fetch_snapshot(spark, logical_time=logical_time, **timing, **locations)
         report["history"] = upsert_history(spark, staging=staging, history=history).report
     return report

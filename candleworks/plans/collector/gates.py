@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candleworks.functions.times import at_minute, floor_time, minute_of_day, run_slot
-from candleworks.market import BAR_MINUTES, CLOSING_PRINT, HORIZON_MINUTES, LAST_CONTINUOUS_MINUTE, MARKET_OPEN
+from candleworks.functions.times import at_minute, floor_time, minute_of_day
+from candleworks.market import CLOSING_PRINT, LAST_CONTINUOUS_MINUTE, MARKET_OPEN
 from candleworks.plans.collector.calendar import regular_labels, sessions_spanning
+from candleworks.plans.collector.schedule import Schedule
 
 # The master is refreshed at 08:10 and, while that hasn't worked, again until 08:55. Minutes after midnight.
 MASTER_REFRESH = 8 * 60 + 10
@@ -20,6 +21,7 @@ _CALENDAR_RULES = {
 }
 MARKET_WINDOW_RULES = {
     **_CALENDAR_RULES,
+    "closing_correction": "is_closing_slot",
     "outside_market_window": f"minute NOT BETWEEN {MARKET_OPEN} AND {CLOSING_PRINT}",
     "closing_duplicate_window_1521_1529": f"minute > {LAST_CONTINUOUS_MINUTE} AND minute < {CLOSING_PRINT}",
     "market_window": "true",
@@ -45,29 +47,32 @@ def _reason(rules: dict[str, str]) -> Column:
     return F.expr(f"CASE {' '.join(cases)} END")
 
 
-def _situations(runs: DataFrame, calendar: DataFrame, step: int) -> DataFrame:
+def _situations(runs: DataFrame, calendar: DataFrame, schedule: Schedule) -> DataFrame:
+    follows_close = F.col("minute").between(CLOSING_PRINT + 1, CLOSING_PRINT + schedule.step)
     return (
-        runs.withColumn("slot", run_slot("logical_ts", step))
+        runs.withColumn("slot", schedule.slot("logical_ts"))
         .withColumns({"market_date": F.to_date("slot"), "minute": minute_of_day("slot")})
+        .withColumn("is_closing_slot", follows_close & F.lit(schedule.closing_slot))
         .withColumn("master_is_fresh", F.expr("date(master_updated_at) >= market_date"))
         .join(calendar.select("market_date", "is_market_open"), "market_date", "left")
     )
 
 
-def price_gates(runs: DataFrame, calendar: DataFrame, step: int = BAR_MINUTES) -> DataFrame:
+def price_gates(runs: DataFrame, calendar: DataFrame, schedule: Schedule = Schedule()) -> DataFrame:
     """Per run: is the market trading, is the master fresh, and hence may prices be collected."""
-    return _situations(runs, calendar, step).select(
+    in_window = "window_reason IN ('market_window', 'closing_correction')"
+    return _situations(runs, calendar, schedule).select(
         "run_id",
         "slot",
         _reason(MARKET_WINDOW_RULES).alias("window_reason"),
         _reason(MASTER_READY_RULES).alias("master_reason"),
-        F.expr("window_reason = 'market_window' AND master_reason = 'asset_master_updated_today' AS allowed"),
+        F.expr(f"{in_window} AND master_reason = 'asset_master_updated_today' AS allowed"),
     )
 
 
-def master_gate(runs: DataFrame, calendar: DataFrame, step: int = BAR_MINUTES) -> DataFrame:
+def master_gate(runs: DataFrame, calendar: DataFrame, schedule: Schedule = Schedule()) -> DataFrame:
     """Per run: whether it refreshes the asset master, and why."""
-    return _situations(runs, calendar, step).select(
+    return _situations(runs, calendar, schedule).select(
         "run_id",
         "slot",
         _reason(MASTER_REFRESH_RULES).alias("reason"),
@@ -75,17 +80,18 @@ def master_gate(runs: DataFrame, calendar: DataFrame, step: int = BAR_MINUTES) -
     )
 
 
-def missed_slots(runs: DataFrame, sessions: DataFrame) -> DataFrame:
-    """The due slots that no run served, each with the first later run whose half-hour window made up for it."""
-    slot = F.coalesce(run_slot("logical_ts"), floor_time("started_at", BAR_MINUTES))
+def missed_slots(runs: DataFrame, sessions: DataFrame, schedule: Schedule = Schedule()) -> DataFrame:
+    """The due slots that no run served, each with the first later run whose window made up for it."""
+    slot = F.coalesce(schedule.slot("logical_ts"), floor_time("started_at", schedule.step))
     served = runs.select(slot.alias("slot"), slot.alias("served_slot")).distinct()
-    next_half_hour = Window.partitionBy("market_date").orderBy("minute").rangeBetween(BAR_MINUTES, HORIZON_MINUTES)
+    within_reach = Window.partitionBy("market_date").orderBy("minute").rangeBetween(0, schedule.horizon)
     return (
         sessions_spanning(sessions, runs, F.to_date("started_at"))
         .withColumn("minute", F.explode(regular_labels()))
+        .where(F.col("minute") % schedule.step == 0)
         .withColumn("slot", at_minute("market_date", "minute"))
         .join(served, "slot", "left")
-        .withColumn("healed_by", F.min("served_slot").over(next_half_hour))
+        .withColumn("healed_by", F.min("served_slot").over(within_reach))
         .where("served_slot IS NULL")
         .selectExpr("slot", "healed_by", "healed_by IS NULL AS needs_backfill")
     )

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candleworks.errors import EmptyInputError, InvalidRowsError
-from candleworks.functions.times import period_number, run_slot, wall_clock
-from candleworks.market import BAR_KEY, BAR_MINUTES, OHLCV
+from candleworks.functions.times import period_number, utc_clock, wall_clock
+from candleworks.market import BAR_KEY, BAR_MINUTES, BARS_PER_RUN, MARKET_ZONE, OHLCV
 from candleworks.operators.bars import with_partition_columns
+from candleworks.operators.keyed import first_by_key
 from candleworks.plans.collector.calendar import build_calendar
 from candleworks.plans.collector.charts import (
     QUARANTINE_KEY,
@@ -24,7 +25,8 @@ from candleworks.plans.collector.gates import price_gates
 from candleworks.plans.collector.reports import chart_coverage, count_runs
 from candleworks.plans.collector.responses import IS_CHART, effective_charts, with_status
 from candleworks.plans.collector.revisions import settle_versions
-from candleworks.plans.history.merge import HISTORY_COLUMNS, open_history
+from candleworks.plans.collector.schedule import Schedule
+from candleworks.plans.history.merge import HISTORY_COLUMNS, is_date_of, merge_into, open_history
 from candleworks.plans.master.targets import collection_targets
 from candleworks.scratch import materialize
 from candleworks.session import side_by_side
@@ -52,6 +54,11 @@ def _as_staging(bars: DataFrame) -> DataFrame:
     return bars.select(period_number("slot").alias("stage_id"), *BAR_KEY, *OHLCV, F.col("slot").alias("created_at"))
 
 
+def _responses_of_run(spark: SparkSession, responses: str, logical_time: datetime, schedule: Schedule) -> DataFrame:
+    (slot,) = spark.sql("VALUES 0").select(schedule.slot(utc_clock(logical_time))).first()
+    return RESPONSES.read(spark, responses, slot.date(), slot.date()).where(F.col("slot") == wall_clock(slot))
+
+
 def fetch_snapshot(
     spark: SparkSession,
     *,
@@ -61,31 +68,74 @@ def fetch_snapshot(
     staging: str,
     quarantine: str,
     step: int = BAR_MINUTES,
+    bars: int = BARS_PER_RUN,
+    market_zone: str = MARKET_ZONE,
+    closing_slot: bool = False,
     on_invalid_row: Literal["quarantine", "fail"] = "quarantine",
 ) -> dict:
-    """Replace the staging table by the targets' latest seven bars, from the charts of one run.
+    """Replace the staging table by the targets' latest bars, from the charts of one run.
 
-    `logical_time` is the scheduler's, in UTC. A failed chart costs only its own target, and by default an invalid
-    row only itself. With no target or no bar at all the job fails and the old snapshot stays.
+    `logical_time` is the scheduler's, in UTC unless it has an offset. A failed chart costs only its own target, and by
+    default an invalid row only itself. With no target or no bar at all the job fails and the old snapshot stays.
     """
     targets = collection_targets(MASTER.read(spark, master))
     if targets.isEmpty():
         raise EmptyInputError(f"the asset master at {master} flags no target")
-    slot = run_slot(wall_clock(logical_time), step)
-    charts = judge_charts(RESPONSES.read(spark, responses).where(F.col("slot") == slot), targets)
+    schedule = Schedule(step, bars, market_zone, closing_slot)
+    charts = judge_charts(_responses_of_run(spark, responses, logical_time, schedule), targets)
     rows = parse_charts(effective_charts(charts))
     if on_invalid_row == "fail" and (fault := rows.where("reason IS NOT NULL").first()):
         raise InvalidRowsError(f"element {fault.list_position} of response {fault.response_id}: {fault.reason}")
-    snapshot = _as_staging(chart_bars(rows, step).join(targets, "asset_code"))
+    snapshot = _as_staging(chart_bars(rows, schedule).join(targets, "asset_code"))
     counters, *_ = side_by_side(
         spark,
-        count_runs(charts.select("slot"), chart_coverage(rows, step), targets).first,
+        count_runs(charts.select("slot"), chart_coverage(rows, schedule), targets).first,
         lambda: open_quarantine(spark, quarantine).append_new(rejects(charts, rows), QUARANTINE_KEY),
         lambda: StoredTable(spark, staging).replace(snapshot, allow_empty=False),
     )
     return counters.asDict()
 
 
+def correct_closing_bars(
+    spark: SparkSession,
+    *,
+    logical_time: datetime,
+    responses: str,
+    master: str,
+    history: str,
+    quarantine: str,
+    step: int = BAR_MINUTES,
+    bars: int = BARS_PER_RUN,
+    market_zone: str = MARKET_ZONE,
+) -> DataFrame:
+    """Run one slot after the close, ungated, so that the day's unfinished last bars are corrected in the history.
+
+    Returns the run's bars as they are then stored, with what happened to each and its earlier close and volume. A
+    target whose chart failed keeps its stored bars.
+    """
+    schedule, table = Schedule(step, bars, market_zone, closing_slot=True), open_history(spark, history)
+    targets = collection_targets(MASTER.read(spark, master))
+    charts = judge_charts(_responses_of_run(spark, responses, logical_time, schedule), targets)
+    rows = parse_charts(effective_charts(charts))
+    incoming, _ = side_by_side(
+        spark,
+        lambda: materialize(_as_staging(chart_bars(rows, schedule).join(targets, "asset_code")).drop("stage_id")),
+        lambda: open_quarantine(spark, quarantine).append_new(rejects(charts, rows), QUARANTINE_KEY),
+    )
+    is_in_reach = is_date_of(incoming)
+    before = table.read(table.days_holding(is_in_reach)) if table.exists else incoming.limit(0)
+    previous = before.groupBy(*BAR_KEY).agg(F.expr("max(struct(created_at, close_price, volume)) AS previous"))
+    actions = merge_into(table, incoming).incoming.select(*BAR_KEY, "merge_action")
+    stored = first_by_key(table.read(table.days_holding(is_in_reach)), BAR_KEY, F.desc("created_at"))
+    return (
+        stored.select(*BAR_KEY, *OHLCV, "created_at")
+        .join(actions, BAR_KEY)
+        .join(previous, BAR_KEY, "left")
+        .withColumns({"previous_close": F.col("previous.close_price"), "previous_volume": F.col("previous.volume")})
+        .drop("previous")
+    )
+
+
 def quarantine_price_rows(spark: SparkSession, *, responses: str, quarantine: str) -> DataFrame:
     """Add the chart elements that can't become price rows to the quarantine, and return the newly added ones."""
     landed = RESPONSES.read(spark, responses)
@@ -106,21 +156,26 @@ def replay_collection(
     gate_log: str,
     first_slot: datetime = datetime.min,
     last_slot: datetime = datetime.max,
+    step: int = BAR_MINUTES,
+    bars: int = BARS_PER_RUN,
+    market_zone: str = MARKET_ZONE,
+    closing_slot: bool = False,
 ) -> dict:
     """Collect all allowed slots of a range in one pass, with the same outcome as running them one after another.
 
     Every write is keyed, so a stopped replay is finished by running it again.
     """
+    schedule = Schedule(step, bars, market_zone, closing_slot)
     in_range = F.col("slot").between(wall_clock(first_slot), wall_clock(last_slot)) | F.isnull("slot")
-    gates = price_gates(RUNS.read(spark, runs), build_calendar(SESSIONS.read(spark, sessions)))
+    gates = price_gates(RUNS.read(spark, runs), build_calendar(SESSIONS.read(spark, sessions)), schedule)
     decisions = materialize(gates.where(in_range))
     targets = collection_targets(MASTER.read(spark, master))
-    collected = RESPONSES.read(spark, responses).join(decisions.where("allowed"), "slot", "left_semi")
-    charts = judge_charts(collected, targets)
+    landed = RESPONSES.read(spark, responses, first_slot.date(), last_slot.date())
+    charts = judge_charts(landed.join(decisions.where("allowed"), "slot", "left_semi"), targets)
     rows = parse_charts(effective_charts(charts))
     versions, *_ = side_by_side(
         spark,
-        lambda: materialize(chart_bars(rows).join(targets, "asset_code").select(*BAR_KEY, *OHLCV, "slot")),
+        lambda: materialize(chart_bars(rows, schedule).join(targets, "asset_code").select(*BAR_KEY, *OHLCV, "slot")),
         lambda: open_quarantine(spark, quarantine).append_new(rejects(charts, rows), QUARANTINE_KEY),
         lambda: StoredTable(spark, gate_log).upsert(decisions, ["run_id"]),
     )

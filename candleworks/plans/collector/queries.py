@@ -9,7 +9,6 @@ from candleworks.plans.collector import calendar, charts, gates, jobs, reports
 from candleworks.plans.collector.responses import triage_responses
 from candleworks.plans.collector.revisions import audit_against_feed, describe_revisions
 from candleworks.plans.master.targets import collection_targets
-from candleworks.plans.quotes.bars import quote_bars
 from candleworks.scratch import materialize, scratch_folder
 from candleworks.sources.json_lines import write_json_lines
 from candleworks.sources.stored import StoredTable
@@ -17,6 +16,7 @@ from candleworks.sources.tables import MASTER, QUOTES, RESPONSES, RUNS, SESSIONS
 
 CALENDAR_RUN_TIME = datetime(2026, 6, 19, 7, 0)
 CLOSING_RUN_LOGICAL_TIME = datetime(2026, 6, 19, 6, 25)
+AFTER_CLOSE_LOGICAL_TIME = datetime.fromisoformat("2026-06-19T02:30:00-04:00")
 
 
 def _targets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,8 +89,7 @@ def ohlcv_snapshot_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     return StoredTable(spark, f"{work}/staging").read().drop("stage_id")
 
 
-def market_collection_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history that all scheduler runs together collect, starting from an empty one."""
+def _replay_all_runs(spark: SparkSession, data_dir: str) -> str:
     work = scratch_folder(spark, "replay")
     jobs.replay_collection(
         spark,
@@ -103,7 +102,25 @@ def market_collection_replay(spark: SparkSession, data_dir: str) -> DataFrame:
         quarantine=f"{work}/quarantine",
         gate_log=f"{work}/gate_log",
     )
-    return StoredTable(spark, f"{work}/history").read()
+    return work
+
+
+def market_collection_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history that all scheduler runs together collect, starting from an empty one."""
+    return StoredTable(spark, f"{_replay_all_runs(spark, data_dir)}/history").read()
+
+
+def closing_slot_correction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars that one more run after the close confirms, corrects or adds in the collected history."""
+    work = _replay_all_runs(spark, data_dir)
+    return jobs.correct_closing_bars(
+        spark,
+        logical_time=AFTER_CLOSE_LOGICAL_TIME,
+        responses=RESPONSES.path(data_dir),
+        master=MASTER.path(data_dir),
+        history=f"{work}/history",
+        quarantine=f"{work}/quarantine",
+    )
 
 
 def run_counters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,4 +163,4 @@ def run_durations(spark: SparkSession, data_dir: str) -> DataFrame:
 def collected_bar_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collected bars that the quote feed contradicts or lacks."""
     versions = charts.chart_bars(charts.effective_chart_rows(RESPONSES.load(spark, data_dir)))
-    return audit_against_feed(versions, quote_bars(QUOTES.load(spark, data_dir)))
+    return audit_against_feed(versions, QUOTES.load(spark, data_dir))

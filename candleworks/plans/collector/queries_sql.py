@@ -9,6 +9,7 @@ from candleworks.plans.shared_sql import (
     SESSION_LABELS,
     TARGETS,
     USABLE_QUOTES,
+    same_values,
     stripped,
 )
 
@@ -185,6 +186,18 @@ FROM collected JOIN targets USING (asset_code)
 WINDOW bar AS (PARTITION BY asset_type, asset_code, market_time)
 QUALIFY slot = max(slot) OVER bar"""
 
+CLOSING_SLOT_CORRECTION_SQL = f"""
+WITH {CHART_BARS},
+extra AS (
+    SELECT asset_type, asset_code, market_time, {OHLCV} FROM versions JOIN targets USING (asset_code)
+    WHERE slot = TIMESTAMP '2026-06-19 15:35:00' AND market_time < slot)
+SELECT extra.*,
+    CASE WHEN {same_values("extra", "held")} THEN created_at ELSE TIMESTAMP '2026-06-19 15:35:00' END AS created_at,
+    CASE WHEN held.created_at IS NULL THEN 'insert' WHEN {same_values("extra", "held")} THEN 'unchanged'
+        ELSE 'update' END AS merge_action,
+    held.close_price AS previous_close, held.volume AS previous_volume
+FROM extra LEFT JOIN ({MARKET_COLLECTION_REPLAY_SQL}) held USING (asset_type, asset_code, market_time)"""
+
 RUN_COUNTERS_SQL = f"""
 WITH {_COVERAGE}
 SELECT slot, count(*) AS targets, count(*) - count(response_id) AS fetch_errors,
@@ -243,11 +256,9 @@ _CHANGED_COLUMNS = ", ".join(f"CASE WHEN c.{name} != f.{name} THEN '{name}' END"
 COLLECTED_BAR_AUDIT_SQL = f"""
 WITH {CHART_BARS}, {USABLE_QUOTES},
 feed AS (
-    SELECT asset_code, label AS market_time, {BAR_VALUES}
-    FROM (SELECT * FROM usable_quotes {BEST_QUOTE}) GROUP BY 1, 2),
-collected AS (
-    SELECT * FROM versions WHERE minute(market_time) % 5 = 0
-    QUALIFY slot = max(slot) OVER (PARTITION BY asset_code, market_time))
+    SELECT asset_code, minute + to_minutes(ahead) AS market_time, {BAR_VALUES}
+    FROM (SELECT * FROM usable_quotes {BEST_QUOTE}), range(5) AS later(ahead) GROUP BY 1, 2),
+collected AS (SELECT * FROM versions QUALIFY slot = max(slot) OVER (PARTITION BY asset_code, market_time))
 SELECT asset_code, market_time, slot AS last_slot, slot = market_time AS was_provisional,
     CASE WHEN f.close_price IS NULL THEN 'missing_in_feed' ELSE 'values_differ' END AS difference,
     nullif(concat_ws(',', {_CHANGED_COLUMNS}), '') AS changed_columns,

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candleworks.functions.times import at_minute, minute_of_day, period_number, seconds_between
-from candleworks.market import ASSET, BAR_MINUTES, BARS_PER_RUN, HORIZON_MINUTES
+from candleworks.market import ASSET, BAR_MINUTES, HORIZON_MINUTES
 from candleworks.operators.keyed import top_by_key
 from candleworks.plans.collector.calendar import regular_labels
 from candleworks.plans.collector.charts import IS_VALID
 from candleworks.plans.collector.responses import IS_CHART, SUCCEEDED, with_status
+from candleworks.plans.collector.schedule import Schedule
 
 
 def chart_slots(responses: DataFrame) -> DataFrame:
@@ -16,15 +17,15 @@ def chart_slots(responses: DataFrame) -> DataFrame:
     return responses.where(IS_CHART).select("slot").distinct()
 
 
-def chart_coverage(rows: DataFrame, step: int = BAR_MINUTES) -> DataFrame:
+def chart_coverage(rows: DataFrame, schedule: Schedule = Schedule()) -> DataFrame:
     """Per slot and code of effective chart rows: its invalid rows, its bars, and the labels it left `missing`.
 
     Labels are counted back from the slot, which is 0. A chart without any valid row has no labels to miss.
     """
     age = F.when(F.expr(IS_VALID), period_number("slot") - period_number("quote_time"))
     unserved = ", ".join(
-        f"if(count_if(age >= {back * step} AND age < {back * step + BAR_MINUTES}) = 0, {back}, NULL)"
-        for back in range(BARS_PER_RUN)
+        f"if(count_if(age >= {back * schedule.step} AND age < {back * schedule.step + BAR_MINUTES}) = 0, {back}, NULL)"
+        for back in range(schedule.bars)
     )
     return (
         rows.withColumn("age", age)
@@ -38,7 +39,7 @@ def chart_coverage(rows: DataFrame, step: int = BAR_MINUTES) -> DataFrame:
             "asset_code",
             "slot",
             "invalid_rows",
-            f"{BARS_PER_RUN} - size(array_compact(unserved)) AS bars",
+            f"{schedule.bars} - size(array_compact(unserved)) AS bars",
             "if(valid_rows > 0, array_compact(unserved), array()) AS missing",
         )
     )

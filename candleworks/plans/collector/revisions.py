@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candleworks.functions.text import names_where
-from candleworks.functions.times import minute_of_day
-from candleworks.market import BAR_MINUTES, OHLCV
+from candleworks.market import OHLCV
 from candleworks.operators.keyed import first_by_key
+from candleworks.plans.quotes.bars import bars_at
+from candleworks.scratch import materialize
 
 _CODE_AND_LABEL = ["asset_code", "market_time"]
 
@@ -42,17 +43,17 @@ def describe_revisions(versions: DataFrame) -> DataFrame:
     )
 
 
-def audit_against_feed(versions: DataFrame, feed_bars: DataFrame) -> DataFrame:
+def audit_against_feed(versions: DataFrame, quotes: DataFrame) -> DataFrame:
     """The collected bars whose final version the quote feed contradicts or lacks.
 
     A bar stays wrong if its last minutes came after the last run that covered it. `was_provisional` marks those last
     read at their own label, as every closing bar is unless a run follows the close.
     """
-    collected = first_by_key(versions, _CODE_AND_LABEL, F.desc("slot"))
-    on_grid = collected.where(minute_of_day("market_time") % BAR_MINUTES == 0)
+    collected = materialize(first_by_key(versions, _CODE_AND_LABEL, F.desc("slot")))
+    feed_bars = bars_at(quotes, collected)
     changed = names_where({name: F.expr(f"{name} != feed.{name}") for name in OHLCV})
     return (
-        on_grid.join(feed_bars.select(*_CODE_AND_LABEL, F.struct(*OHLCV).alias("feed")), _CODE_AND_LABEL, "left")
+        collected.join(feed_bars.select(*_CODE_AND_LABEL, F.struct(*OHLCV).alias("feed")), _CODE_AND_LABEL, "left")
         .withColumn("changed_columns", changed)
         .where("feed IS NULL OR changed_columns IS NOT NULL")
         .selectExpr(

@@ -7,6 +7,7 @@ from candleworks.functions.numbers import is_finite
 from candleworks.functions.times import floor_time
 from candleworks.market import HORIZON_MINUTES, OHLCV, PRICES
 from candleworks.operators.bars import BarGrid, bar_of, best_per_minute, build_bars, with_labels
+from candleworks.operators.keyed import broadcast_if_small
 
 # On labelled quotes: the quote came after the last run that could have corrected its bar.
 IS_LATE = f"received_at > market_time + INTERVAL {HORIZON_MINUTES} MINUTES"
@@ -26,8 +27,10 @@ def latest_per_minute(quotes: DataFrame) -> DataFrame:
     """The quote that counts for each asset and minute, and how many different ones competed."""
     return (
         usable_quotes(quotes)
+        .withColumn("market_minute", floor_time("quote_time"))
+        .repartition("asset_code", "market_minute")
         .distinct()
-        .groupBy("asset_code", floor_time("quote_time").alias("market_minute"))
+        .groupBy("asset_code", "market_minute")
         .agg(F.max(F.struct(*quote_preference(), "quote_id", *OHLCV)).alias("kept"), F.count("*").alias("readings"))
         .select("asset_code", "market_minute", *(f"kept.{name}" for name in ["quote_id", *OHLCV]), "readings")
     )
@@ -39,11 +42,20 @@ def quote_bars(quotes: DataFrame, grid: BarGrid = BarGrid()) -> DataFrame:
     return build_bars(labelled, ["asset_code"], quote_preference(), grid.width)
 
 
+def bars_at(quotes: DataFrame, labels: DataFrame) -> DataFrame:
+    """Every asset's bars for the values of `market_time` in `labels`, on the five-minute grid or off it."""
+    wanted = broadcast_if_small(labels.select("market_time").distinct())
+    labelled = with_labels(usable_quotes(quotes), "quote_time", BarGrid(step=1))
+    return build_bars(labelled.join(wanted, "market_time", "left_semi"), ["asset_code"], quote_preference())
+
+
 def late_quote_costs(quotes: DataFrame) -> DataFrame:
     """Per asset and day: the late quotes, and the bars that ignoring them would lose or get wrong."""
     differs = " OR ".join(f"whole.{name} != timely.{name}" for name in OHLCV)
     return (
-        with_labels(usable_quotes(quotes).distinct(), "quote_time")
+        with_labels(usable_quotes(quotes), "quote_time")
+        .repartition("asset_code", "market_time")
+        .distinct()
         .withColumns({"reading": F.struct(*quote_preference(), *OHLCV), "late": F.expr(IS_LATE)})
         .groupBy("asset_code", "market_time")
         .agg(

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from candleworks.functions.times import floor_time, period_number, seconds_between
 from candleworks.market import HORIZON_MINUTES
 
-# 2 ** 15 registers give a HyperLogLog sketch a standard error of 0.6 percent.
-_REGISTER_BITS = 15
+# A theta sketch keeps the 2 ** 14 least hashes, whatever their order and repeats; its standard error is 0.8 percent.
+_SKETCH_BITS = 14
 _QUANTILE_ACCURACY = 5000
 _IS_IDENTIFIED = "asset_code IS NOT NULL AND quote_time IS NOT NULL"
 
@@ -19,8 +19,8 @@ def active_assets(quotes: DataFrame) -> DataFrame:
         .groupBy(floor_time("quote_time", 60).alias("hour"))
         .agg(
             F.count("*").alias("deliveries"),
-            F.hll_sketch_agg(F.xxhash64("asset_code"), _REGISTER_BITS).alias("assets"),
-            F.hll_sketch_agg(F.xxhash64("asset_code", period_number("quote_time")), _REGISTER_BITS).alias("minutes"),
+            F.theta_sketch_agg(F.xxhash64("asset_code"), _SKETCH_BITS).alias("assets"),
+            F.theta_sketch_agg(F.xxhash64("asset_code", period_number("quote_time")), _SKETCH_BITS).alias("minutes"),
         )
     )
     return (
@@ -30,8 +30,8 @@ def active_assets(quotes: DataFrame) -> DataFrame:
         .agg(
             F.expr("coalesce(start, min(day)) AS period"),
             F.expr("sum(deliveries) AS deliveries"),
-            F.expr("hll_sketch_estimate(hll_union_agg(assets)) AS assets"),
-            F.expr("hll_sketch_estimate(hll_union_agg(minutes)) AS asset_minutes"),
+            F.expr(f"theta_sketch_estimate(theta_union_agg(assets, {_SKETCH_BITS})) AS assets"),
+            F.expr(f"theta_sketch_estimate(theta_union_agg(minutes, {_SKETCH_BITS})) AS asset_minutes"),
         )
         .drop("start")
     )

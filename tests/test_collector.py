@@ -1,7 +1,7 @@
 """Gates, the calendar, chart parsing and the collector's jobs. The broken replies are made up for these tests."""
 
 import json
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -9,6 +9,8 @@ from candleworks.errors import EmptyInputError, InvalidRowsError
 from candleworks.plans.collector import calendar, charts, gates, jobs
 from candleworks.plans.collector.cycle import run_collection_cycle
 from candleworks.plans.collector.responses import triage_responses
+from candleworks.plans.collector.schedule import Schedule
+from candleworks.plans.history.jobs import upsert_history
 from candleworks.sources.stored import StoredTable
 from candleworks.sources.tables import MASTER, RESPONSES, RUNS, SESSIONS, UNIVERSE
 from tests.helpers import at, frame, rows_of, save, stopped_before_publishing, stored_rows
@@ -175,9 +177,9 @@ def test_a_morning_of_scheduler_runs_refreshes_the_master_and_then_collects(spar
     sessions = save(tmp_path, SESSIONS, [session(19)])
     calendar.load_calendar(spark, sessions=sessions, calendar=locations["calendar"], run_time=at("07:00"))
 
-    def start(slot: str, *landed: tuple) -> dict:
+    def start(slot: str, *landed: tuple, **options) -> dict:
         responses = save(tmp_path / slot.replace(":", ""), RESPONSES, landed)
-        return run_collection_cycle(spark, logical_time=run(0, slot)[2], responses=responses, **locations)
+        return run_collection_cycle(spark, logical_time=run(0, slot)[2], responses=responses, **locations, **options)
 
     listed = {"code": "A", "name": "a"}
     with pytest.raises(EmptyInputError):
@@ -191,3 +193,55 @@ def test_a_morning_of_scheduler_runs_refreshes_the_master_and_then_collects(spar
     }
     assert start("09:00", chart(3, "09:00", "A", minute("09:00", "5")))["history"]["inserted"] == 1
     assert stored_rows(spark, locations["history"], "asset_code", "close_price") == [("A", 5)]
+
+    start("15:30", chart(4, "15:30", "A", minute("15:30", "6")))
+    after_close = chart(5, "15:35", "A", minute("15:30:40", "7"), minute("15:33", "8"))
+    assert start("15:35", after_close)["window_reason"] == "outside_market_window"
+    assert start("15:35", after_close, closing_slot=True)["window_reason"] == "closing_correction"
+    assert start("15:40", closing_slot=True)["window_reason"] == "outside_market_window"
+    closes = stored_rows(spark, locations["history"], "market_time", "close_price")
+    assert closes == [(at("09:00"), 5), (at("15:30"), 7)]
+
+
+@pytest.mark.parametrize(
+    "logical_time, zone", [("2026-06-18T23:25:30-04:00", "Asia/Seoul"), ("2026-06-19T10:25:00Z", "Europe/Paris")]
+)
+def test_any_spelling_of_a_logical_time_gives_the_markets_slot(spark, snapshot, logical_time, zone):
+    options = snapshot | {"logical_time": datetime.fromisoformat(logical_time), "market_zone": zone}
+    assert jobs.fetch_snapshot(spark, **options)["slot"] == at("12:30")
+
+
+def test_a_ten_minute_replay_equals_its_single_runs(spark, tmp_path):
+    times, slots = ["09:40", "09:50", "09:55", "10:00", "10:10", "10:20"], {"10:00": "00:50", "10:20": "01:10"}
+    landed = [chart(n, slot, "A", *(minute(time, str(n + 1)) for time in times)) for n, slot in enumerate(slots)]
+    runs = [(n, "scheduled", at(logical), at(slot), at("08:10")) for n, (slot, logical) in enumerate(slots.items())]
+    options = {"responses": save(tmp_path, RESPONSES, landed), "master": save(tmp_path, MASTER, [target("A")])}
+    options |= {"staging": f"{tmp_path}/staging", "quarantine": f"{tmp_path}/quarantine", "step": 10, "bars": 3}
+    for logical in slots.values():
+        jobs.fetch_snapshot(spark, logical_time=at(logical), **options)
+        upsert_history(spark, staging=options["staging"], history=f"{tmp_path}/singly")
+    options |= {"runs": save(tmp_path, RUNS, runs), "sessions": save(tmp_path, SESSIONS, [session(19)])}
+    jobs.replay_collection(spark, history=f"{tmp_path}/replayed", gate_log=f"{tmp_path}/gate_log", **options)
+
+    assert stored_rows(spark, tmp_path / "replayed") == stored_rows(spark, tmp_path / "singly")
+    assert [row[1] for row in stored_rows(spark, tmp_path / "singly", "market_time", "close_price")] == [1, 1, 2, 2, 2]
+    missed = gates.missed_slots(frame(spark, RUNS, runs), frame(spark, SESSIONS, [session(19)]), Schedule(10, 3))
+    assert rows_of(missed.where("NOT needs_backfill"), "slot") == [(at("09:40"),), (at("09:50"),), (at("10:10"),)]
+
+
+def test_a_closing_correction_spares_failed_targets_and_can_be_repeated(spark, tmp_path):
+    landed = [chart(n, "15:30", code, minute("15:20", "1"), minute("15:30", "2")) for n, code in enumerate("AB")]
+    late = [minute("15:15", "5"), minute("15:20", "1"), minute("15:30", "3"), minute("15:31", "9")]
+    landed += [chart(2, "15:35", "A", *late), response(3, "15:35", "B", None)]
+    options = {"responses": save(tmp_path, RESPONSES, landed), "master": save(tmp_path, MASTER, map(target, "AB"))}
+    options |= {"history": f"{tmp_path}/history", "quarantine": f"{tmp_path}/quarantine"}
+    jobs.correct_closing_bars(spark, logical_time=at("06:25"), **options)
+    corrected = jobs.correct_closing_bars(spark, logical_time=at("06:30"), **options)
+    assert rows_of(corrected, "market_time", "close_price", "created_at", "merge_action", "previous_close") == [
+        (at("15:15"), 5, at("15:35"), "insert", None),
+        (at("15:20"), 1, at("15:30"), "unchanged", 1),
+        (at("15:30"), 3, at("15:35"), "update", 2),
+    ]
+    jobs.correct_closing_bars(spark, logical_time=at("06:30"), **options)
+    assert StoredTable(spark, options["history"]).version == 2 and len(stored_rows(spark, options["history"])) == 5
+    assert stored_rows(spark, options["quarantine"], "response_id") == [(3,)]
