@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from candleworks.functions import ColumnOrName
 from candleworks.functions.times import microsecond_number, minutes, period_number
 from candleworks.market import CLOSING_PRINT, MARKET_OPEN
+from candleworks.operators.keyed import lookup
+from candleworks.scratch import materialize
 
 # Gives the slice numbers of a column, which must not decrease as its values grow.
 Slicing = Callable[[str], Column]
@@ -48,7 +50,8 @@ def measured_slicing(rows: DataFrame, column: str) -> Slicing:
     return lambda name: F.expr(f"{name} div {width}")
 
 
-def _stack(*parts: DataFrame) -> DataFrame:
+def stack(*parts: DataFrame) -> DataFrame:
+    """All the parts' rows, with null for the columns that a part lacks."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
 
 
@@ -72,7 +75,7 @@ def _accumulate(
         Window.partitionBy(*keys, "_slice").orderBy("_own", *order).rowsBetween(Window.unboundedPreceding, frame_end)
     )
     return (
-        _stack(sliced.withColumn("_own", F.lit(True)), seeds)
+        stack(sliced.withColumn("_own", F.lit(True)), seeds)
         .withColumns({name: fold(name).over(so_far) for name in summaries})
         .where("_own")
         .drop("_own", "_slice")
@@ -80,11 +83,16 @@ def _accumulate(
 
 
 def with_running_sums(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: Column, **amounts: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    slices: Column,
+    inclusive: bool = True,
+    **amounts: Column,
 ) -> DataFrame:
-    """Add each amount's total over the key's rows up to and including this one."""
+    """Add each amount's total over the key's rows before this one and, if `inclusive`, this one."""
     sliced = rows.withColumns({"_slice": slices, **amounts})
-    return _accumulate(sliced, keys, order, {name: F.sum(name) for name in amounts}, F.sum, Window.currentRow)
+    return _accumulate(sliced, keys, order, {name: F.sum(name) for name in amounts}, F.sum, 0 if inclusive else -1)
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: str, slices: Column, **values: Column) -> DataFrame:
@@ -101,31 +109,46 @@ def asof_join(rows: DataFrame, keys: Sequence[str], position: str, slicing: Slic
     Positions must not be null. Rows and entries are sorted together rather than paired, so the work doesn't depend
     on how many entries a row could match.
     """
-    slices = slicing("_at")
-    own = rows.withColumns({"_at": F.col(position), "_own": F.lit(True)}).withColumn("_slice", slices)
-    sides = []
+    key = F.struct(*keys).alias("_key")
+    sides = [rows.select(key, F.struct(*rows.columns).alias("_row"), slicing(position).alias("_slice"))]
+    positions = [f"_row.{position}"]
     for name, side in series.items():
         fields = [column for column in side.columns if column not in keys]
-        sides.append(side.select(*keys, F.col(fields[0]).alias("_at"), F.struct(*fields).alias(name)))
-    entries = _stack(*sides).withColumn("_slice", slices)
+        sides.append(side.select(key, F.struct(*fields).alias(name), slicing(fields[0]).alias("_slice")))
+        positions.append(f"{name}.{fields[0]}")
+    # Both readers of this shuffle need all its columns and can push no filter below it, so Spark runs it only once.
+    stacked = stack(*sides).fillna(0, "_slice").repartition("_key", "_slice")
 
-    slice_ends = entries.groupBy(*keys, "_slice").agg(*(F.max(name).alias(name) for name in series))
-    earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rangeBetween(Window.unboundedPreceding, -1)
+    earlier_slices = Window.partitionBy("_key").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     seeds = (
-        _stack(own.select(*keys, "_slice", "_own").distinct(), slice_ends)
-        .withColumns({name: F.max(name).over(earlier_slices) for name in series})
-        .where("_own")
-        .drop("_own")
+        stacked.groupBy("_key", "_slice")
+        .agg(F.count("_row").alias("_rows"), *(F.max(name).alias(name) for name in series))
+        .withColumns({f"_seed_{name}": F.max(name).over(earlier_slices) for name in series})
+        .where("_rows > 0")
+        .drop(*series)
     )
-    so_far = Window.partitionBy(*keys, "_slice").orderBy("_at", "_own").rowsBetween(Window.unboundedPreceding, 0)
+    in_order = Window.partitionBy("_key", "_slice").orderBy(F.coalesce(*positions), F.isnotnull("_row"))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        _stack(own, entries, seeds)
-        .withColumns({name: F.max(name).over(so_far) for name in series})
-        .where("_own")
-        .select(*rows.columns, *series)
+        stacked.withColumns({name: F.max(name).over(so_far) for name in series})
+        .where("_row IS NOT NULL")
+        .join(seeds, ["_key", "_slice"], "left")
+        .select("_row.*", *(F.coalesce(name, f"_seed_{name}").alias(name) for name in series))
     )
 
 
+def asof_lookup(
+    rows: DataFrame, keys: Sequence[str], position: str, slicing: Slicing, **series: DataFrame
+) -> DataFrame:
+    """`asof_join` for rows that come in bursts at one instant, which no slice can divide. Keys must not be null.
+
+    Each distinct key and position is looked up once; joining the answers back is a plain join, which splits hot keys.
+    """
+    rows = materialize(rows)
+    answers = asof_join(rows.select(*keys, position).distinct(), keys, position, slicing, **series)
+    return lookup(rows, answers, [*keys, position]).select(*rows.columns, *series)
+
+
 def rolling(
     rows: DataFrame, keys: Sequence[str], time: str, value: str, length: int, **aggregates: Column
 ) -> DataFrame:
@@ -144,7 +167,7 @@ def rolling(
     seeds = tails.withColumn("_tail", F.slice(earlier_rows, 1, length - 1)).select(*keys, "_slice", F.inline("_tail"))
     frame = Window.partitionBy(*keys, "_slice").orderBy(time).rowsBetween(1 - length, 0)
     return (
-        _stack(sliced.withColumn("_own", F.lit(True)), seeds)
+        stack(sliced.withColumn("_own", F.lit(True)), seeds)
         .withColumns({name: aggregate.over(frame) for name, aggregate in aggregates.items()})
         .where("_own")
         .drop("_own", "_slice")

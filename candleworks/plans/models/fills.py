@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candleworks.market import ASSET, BAR_KEY, HAS_PRICE, HORIZON_MINUTES
-from candleworks.operators.ordered import asof_join, by_period
+from candleworks.operators.ordered import asof_lookup, by_period
 from candleworks.plans.models.linear import fit_logistic
 from candleworks.plans.trading.events import HAS_AMOUNTS, HAS_SIDE, IS_TRADE, first_signals
 from candleworks.scratch import materialize
@@ -32,7 +32,7 @@ def order_examples(events: DataFrame, bars: DataFrame) -> DataFrame:
     traded = events.where(IS_TRADE).select("signal_id").distinct().withColumn("traded", F.lit(True))
     closes = bars.where(HAS_PRICE).select(*BAR_KEY, "close_price", "volume")
     return (
-        asof_join(orders, ASSET, "event_time", by_period, bar=closes)
+        asof_lookup(orders, ASSET, "event_time", by_period, bar=closes)
         .join(traded, "signal_id", "left")
         .selectExpr(
             "signal_id",

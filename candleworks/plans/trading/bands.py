@@ -53,7 +53,8 @@ def check_holdings(positions: DataFrame, state: DataFrame) -> DataFrame:
     )
 
 
-def _banded_bars(bars: DataFrame, bands: DataFrame) -> DataFrame:
+def banded_bars(bars: DataFrame, bands: DataFrame) -> DataFrame:
+    """Each bar's close with the `band` then in force, and its `direction` from that band."""
     banded = asof_join(bars.select(*BAR_KEY, "close_price"), ASSET, "market_time", by_day, band=usable_bands(bands))
     return banded.withColumn("direction", band_position("close_price"))
 
@@ -61,7 +62,7 @@ def _banded_bars(bars: DataFrame, bands: DataFrame) -> DataFrame:
 def hit_rates(bars: DataFrame, bands: DataFrame) -> DataFrame:
     """Per asset and day, how many closes stayed inside the band then in force."""
     return (
-        _banded_bars(bars, bands)
+        banded_bars(bars, bands)
         .groupBy(*ASSET, F.to_date("market_time").alias("market_date"))
         .agg(
             F.expr("count(*) AS bars"),
@@ -79,7 +80,7 @@ def breach_episodes(bars: DataFrame, bands: DataFrame) -> DataFrame:
     The bars of a run are those that agree on when the asset was next off that side. Reading time backwards, that is
     the previous such bar.
     """
-    backwards = _banded_bars(bars, bands).withColumn("countdown", -microsecond_number("market_time"))
+    backwards = banded_bars(bars, bands).withColumn("countdown", -microsecond_number("market_time"))
     ends = {f"next_not_{side}": F.expr(f"if(direction = '{side}', NULL, market_time)") for side in ["below", "above"]}
     return (
         with_previous(backwards, ASSET, "countdown", -by_day("market_time"), **ends)

@@ -13,27 +13,37 @@ from pyspark.sql import functions as F
 from candleworks.functions.times import wall_clock
 from candleworks.market import ASSET, BAR_KEY, HAS_PRICE, HORIZON_MINUTES, POSITION
 from candleworks.operators.keyed import first_by_key, lookup
+from candleworks.operators.ordered import stack, with_running_sums
 from candleworks.plans.analytics.bands import rolling_price_bands
 from candleworks.plans.trading.bands import current_bands, market_state
-from candleworks.plans.trading.events import HAS_AMOUNTS, HAS_SIDE, IS_TRADE, distinct_fills, first_signals, positions
-from candleworks.plans.trading.signals import known_at, record_events
+from candleworks.plans.trading.cash import distinct_payments
+from candleworks.plans.trading.events import (
+    HAS_AMOUNTS,
+    HAS_SIDE,
+    IS_TRADE,
+    add_positions,
+    distinct_fills,
+    first_signals,
+    positions,
+)
+from candleworks.plans.trading.signals import known_at, open_ledger, record_events, unrecorded
 from candleworks.scratch import materialize
 from candleworks.session import side_by_side
+from candleworks.sources.landed import UnreadFiles
 from candleworks.sources.stored import StoredTable
-from candleworks.sources.tables import BANDS, EVENTS, HISTORY
+from candleworks.sources.tables import BALANCES, BANDS, EVENTS, HISTORY
 
 
 @dataclass(frozen=True)
 class Policy:
-    """What every account starts with, what it spends on one new position, and how many it opens in one cycle."""
+    """What every account has besides its booked payments, and what it spends on one new position."""
 
-    opening_cash: float = 10_000_000.0
+    opening_cash: float = 0.0
     order_budget: float = 2_000_000.0
-    entries_per_cycle: int = 3
 
     def __post_init__(self) -> None:
-        if self.order_budget <= 0 or self.entries_per_cycle < 0:
-            raise ValueError("the order budget must be positive and the number of entries not negative")
+        if self.order_budget <= 0:
+            raise ValueError("the order budget must be positive")
 
 
 def cycle_bands(history: DataFrame, model_bands: DataFrame, slot: datetime) -> DataFrame:
@@ -66,10 +76,12 @@ def working_orders(events: DataFrame, slot: datetime) -> DataFrame:
     )
 
 
-def account_states(holdings: DataFrame, working: DataFrame, accounts: DataFrame, policy: Policy) -> DataFrame:
+def account_states(holdings: DataFrame, working: DataFrame, payments: DataFrame | None, policy: Policy) -> DataFrame:
     """Each account's `free_cash` and `mode`: 'scan' all assets if it can afford an entry, else watch 'holdings'."""
     reserved = working.where("side = 'BUY'").selectExpr("account_id", "-unfilled * price AS cash")
-    flows = holdings.select("account_id", "cash").union(reserved).union(accounts.selectExpr("account_id", "0D"))
+    flows = holdings.select("account_id", "cash").union(reserved)
+    if payments is not None:
+        flows = flows.union(payments.select("account_id", "amount"))
     return (
         flows.groupBy("account_id")
         .agg((F.sum("cash") + policy.opening_cash).alias("free_cash"))
@@ -93,26 +105,33 @@ def plan_orders(
         .selectExpr("*", "'exit' AS purpose", "if(holding > 0, 'SELL', 'BUY') AS side", "abs(holding) AS quantity")
         .join(working, POSITION, "left_anti")
     )
-    bargains = (
-        state.where(f"band_position = 'below' AND close_price <= {policy.order_budget}D")
-        .withColumn("depth", F.expr("1 - close_price / lower_price"))
-        .orderBy(F.desc("depth"), *ASSET)
-        .limit(policy.entries_per_cycle)
-    )
-    entries = (
-        accounts.where("mode = 'scan'")
-        .select("*", F.inline(bargains.selectExpr("collect_list(struct(*))").scalar()))
-        .join(open_positions.select(*POSITION).union(working.select(*POSITION)).distinct(), POSITION, "left_anti")
-        .selectExpr("*", "rank() OVER (PARTITION BY account_id ORDER BY depth DESC, asset_type, asset_code) AS turn")
-        .where(f"turn * {policy.order_budget}D <= free_cash")
-        .withColumn("quantity", F.floor(policy.order_budget / F.col("close_price")))
-        .selectExpr("*", "'entry' AS purpose", "'BUY' AS side")
-    )
+    blocked = open_positions.select(*POSITION).union(working.select(*POSITION)).distinct()
+    entries = _entries(accounts.where("mode = 'scan'"), blocked, state, policy.order_budget)
     prices = ["close_price", "lower_price", "upper_price"]
     columns = [*POSITION, "mode", "free_cash", "purpose", "side", "quantity", *prices]
     return exits.select(*columns).union(entries.select(*columns))
 
 
+def _entries(accounts: DataFrame, blocked: DataFrame, state: DataFrame, budget: float) -> DataFrame:
+    """Rank the whole market's bargains once. An account needs the first few: all it can afford or must skip."""
+    depth = F.expr("1 - close_price / lower_price")
+    below = state.where(f"band_position = 'below' AND close_price <= {budget}D").withColumn("shallowness", -depth)
+    slices = F.floor(-depth * 10**5)
+    bargains = materialize(with_running_sums(below, [], ["shallowness", *ASSET], slices, rank=F.lit(1)))
+    skipped = blocked.join(bargains, ASSET).select("account_id", "rank")
+    reach = f"least(affordable + coalesce(count, 0), {max(bargains.count(), 1)})"
+    return (
+        accounts.withColumn("affordable", F.floor(F.col("free_cash") / budget))
+        .join(skipped.groupBy("account_id").count(), "account_id", "left")
+        .withColumn("rank", F.expr(f"explode(sequence(1, {reach}))"))
+        .join(skipped, ["account_id", "rank"], "left_anti")
+        .withColumn("turn", F.expr("row_number() OVER (PARTITION BY account_id ORDER BY rank)"))
+        .where("turn <= affordable")
+        .join(bargains, "rank")
+        .selectExpr("*", "'entry' AS purpose", "'BUY' AS side", f"floor({budget}D / close_price) AS quantity")
+    )
+
+
 def _as_signal_events(orders: DataFrame, slot: datetime) -> DataFrame:
     """Ids are derived from the order's key, so a repeated cycle makes the same ones. The limit is the last close."""
     return orders.withColumns(
@@ -125,6 +144,17 @@ def _as_signal_events(orders: DataFrame, slot: datetime) -> DataFrame:
     ).withColumnRenamed("close_price", "price")
 
 
+def _holdings(stored: StoredTable, ledger: StoredTable, new: DataFrame) -> DataFrame:
+    """The stored positions moved by the new events, or all worked out again if the ledger has changed since.
+
+    Whatever an account has ordered gets a row, so that accounts without a fill are known too.
+    """
+    is_current = stored.progress == ledger.version
+    events = new if is_current or not ledger.exists else new.unionByName(ledger.read())
+    mentioned = events.selectExpr(*POSITION, "0L AS holding", "0D AS cash", "0L AS fills")
+    return add_positions(stack(positions(distinct_fills(events)), mentioned, *([stored.read()] if is_current else [])))
+
+
 def run_trading_cycle(
     spark: SparkSession,
     *,
@@ -133,23 +163,24 @@ def run_trading_cycle(
     bands: str,
     events: str,
     book: str,
+    balances: str | None = None,
     opening_cash: float = Policy.opening_cash,
     order_budget: float = Policy.order_budget,
-    entries_per_cycle: int = Policy.entries_per_cycle,
 ) -> DataFrame:
-    """Run one slot's cycle and return its orders with their status. Running a slot again places nothing twice.
+    """Run one slot's cycle and return its orders with their status. A slot that isn't the newest places nothing.
 
-    No order rests on a close that is more than half an hour old. Besides the tables of a signal book, `book` gets
-    `bands`, the bands in use, and `outbox`, the orders to send.
+    No order rests on a close that is more than half an hour old. Of the event log only new files are read. Besides the
+    tables of a signal book, `book` gets `bands`, the bands in use, `positions`, and `outbox`, the orders to send.
     """
-    policy = Policy(opening_cash, order_budget, entries_per_cycle)
+    policy, ledger = Policy(opening_cash, order_budget), open_ledger(spark, book)
     outbox = StoredTable(spark, f"{book}/outbox", partition_by="event_date")
-    band_table = StoredTable(spark, f"{book}/bands")
+    band_table, position_table = StoredTable(spark, f"{book}/bands"), StoredTable(spark, f"{book}/positions")
     bars = known_at(HISTORY.read(spark, history), "market_time", slot)
-    log = EVENTS.read(spark, events)
-    if outbox.exists:
-        log = log.unionByName(outbox.read([slot.date()]).select(*log.columns))
-    log = known_at(log, "event_time", slot)
+    payments = distinct_payments(known_at(BALANCES.read(spark, balances), "booked_at", slot)) if balances else None
+    unread = UnreadFiles(spark, EVENTS, events, f"{book}/files")
+    new = unrecorded(known_at(unread.rows(), "event_time", slot), ledger)
+    entered = (table.read([slot.date()]).select(*new.columns) for table in (ledger, outbox) if table.exists)
+    today = stack(new, *entered)
 
     def settle_on_bands() -> DataFrame:
         band_table.replace(cycle_bands(bars, known_at(BANDS.read(spark, bands), "computed_at", slot), slot))
@@ -159,14 +190,20 @@ def run_trading_cycle(
     state, holdings, working = side_by_side(
         spark,
         settle_on_bands,
-        lambda: materialize(positions(distinct_fills(log))),
-        lambda: materialize(working_orders(log, slot)),
+        lambda: materialize(_holdings(position_table, ledger, new)),
+        lambda: materialize(working_orders(today, slot)),
+    )
+    if not outbox.has_applied(slot.isoformat()):
+        orders = plan_orders(account_states(holdings, working, payments, policy), holdings, working, state, policy)
+        outbox.append(_as_signal_events(orders, slot), progress=slot.isoformat())
+    placed = outbox.read([slot.date()])
+    record_events(new.unionByName(placed.select(*new.columns)), book)
+    side_by_side(
+        spark,
+        lambda: position_table.replace(holdings, progress=open_ledger(spark, book).version),
+        lambda: unread.mark_read(through=slot),
     )
-    orders = plan_orders(account_states(holdings, working, log, policy), holdings, working, state, policy)
-    placed = outbox.append_new(_as_signal_events(orders, slot), ["signal_id"])
-    record_events(log.unionByName(placed.select(*log.columns)), book)
-
     signals = StoredTable(spark, f"{book}/signals").read([slot.date()])
     statuses = signals.select("signal_id", "filled_quantity", "status")
-    of_slot = outbox.read([slot.date()]).where(F.col("event_time") == wall_clock(slot))
+    of_slot = placed.where(F.col("event_time") == wall_clock(slot))
     return of_slot.join(statuses, "signal_id").drop("event_id", "event_kind", "event_date")

@@ -35,7 +35,7 @@ def positions(fills: DataFrame) -> DataFrame:
     )
 
 
-def add_positions(held: DataFrame, moves: DataFrame) -> DataFrame:
-    """The `positions` of two sets of fills together."""
+def add_positions(moves: DataFrame) -> DataFrame:
+    """Add up the `positions` of several sets of fills."""
     totals = (F.sum(name).alias(name) for name in ["holding", "cash", "fills"])
-    return held.unionByName(moves).groupBy(*POSITION).agg(*totals, F.max("last_fill_time").alias("last_fill_time"))
+    return moves.groupBy(*POSITION).agg(*totals, F.max("last_fill_time").alias("last_fill_time"))

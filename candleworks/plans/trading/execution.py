@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candleworks.market import ASSET, BAR_KEY, HAS_PRICE, HORIZON_MINUTES
-from candleworks.operators.ordered import asof_join, by_period
+from candleworks.operators.ordered import asof_join, asof_lookup, by_period
 from candleworks.plans.trading.bands import band_position, usable_bands
 from candleworks.plans.trading.events import HAS_SIDE
 
@@ -49,7 +49,7 @@ def forward_returns(signals: DataFrame, bars: DataFrame, horizons: Sequence[int]
     closes = bars.where(HAS_PRICE).selectExpr(*ASSET, "date(market_time) AS day", "market_time", "close_price")
     timed = probes.withColumn("probe_time", F.expr("event_time + horizon_minutes * INTERVAL 1 MINUTE"))
     return (
-        asof_join(timed, [*ASSET, "day"], "probe_time", by_period, bar=closes)
+        asof_lookup(timed, [*ASSET, "day"], "probe_time", by_period, bar=closes)
         .withColumn("entry", F.expr("first(bar) OVER (PARTITION BY signal_id ORDER BY horizon_minutes)"))
         .where("horizon_minutes > 0 AND entry IS NOT NULL")
         .selectExpr(

@@ -6,11 +6,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candleworks.market import ASSET, POSITION
-from candleworks.operators.ordered import asof_join, by_period, measured_slicing, with_running_sums
+from candleworks.operators.keyed import broadcast_if_small
+from candleworks.operators.ordered import asof_join, by_period, with_running_sums
 from candleworks.operators.recurrence import with_recurrence
 from candleworks.plans.trading.events import EVENT_ORDER, SIGNED_QUANTITY
 from candleworks.scratch import materialize
 
+FEWEST_LOTS_PER_SLICE = 64
+
+
+def with_slice_widths(lots: DataFrame) -> DataFrame:
+    """Add the `width` in units at which a slice holds about the square root of its position's fills.
+
+    It follows the position's own lots, by their harmonic mean, which a few huge lots hardly raise.
+    """
+    width = f"ceil(greatest(sqrt(count(*)), {FEWEST_LOTS_PER_SLICE}) / avg(1 / (end_unit - first_unit)))"
+    widths = lots.groupBy(*POSITION).agg(F.count("*").alias("lots"), F.expr(f"{width} AS width"))
+    divided = broadcast_if_small(widths.where(f"lots > {FEWEST_LOTS_PER_SLICE}").drop("lots"))
+    return lots.join(divided, POSITION, "left").fillna(2**62, "width")
+
 
 def closed_trades(fills: DataFrame) -> DataFrame:
     """Match each position's nth unit bought with its nth unit sold; one row per two fills that share units.
@@ -23,10 +37,11 @@ def closed_trades(fills: DataFrame) -> DataFrame:
     lots = materialize(
         numbered.selectExpr(*POSITION, "side", "end_unit - quantity AS first_unit", "end_unit", *EVENT_ORDER, "price")
     )
+    lots = with_slice_widths(lots)
     seeking = lots.selectExpr("* EXCEPT (side)", "side = 'BUY' AS is_buy", "if(side = 'BUY', 'SELL', 'BUY') AS side")
     is_earlier = "(event_time, event_id) < (other.event_time, other.event_id)"
     return (
-        asof_join(seeking, one_side, "first_unit", measured_slicing(lots, "first_unit"), other=lots)
+        asof_join(seeking, [*one_side, "width"], "first_unit", lambda unit: F.expr(f"{unit} div width"), other=lots)
         .where("other.end_unit > first_unit AND (is_buy OR other.first_unit < first_unit)")
         .selectExpr(
             "if(is_buy, event_id, other.event_id) AS buy_event_id",

@@ -4,12 +4,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candleworks.plans.trading import bands, execution, profit, signals
+from candleworks.plans.trading import backtest, bands, cash, execution, profit, signals
 from candleworks.plans.trading.cycle import run_trading_cycle
 from candleworks.plans.trading.events import distinct_fills, first_signals, positions
 from candleworks.scratch import scratch_folder
 from candleworks.sources.stored import StoredTable
-from candleworks.sources.tables import BANDS, EVENTS, HISTORY, LAKE, SESSIONS
+from candleworks.sources.tables import BALANCES, BANDS, EVENTS, HISTORY, LAKE, SESSIONS
 
 TRADING_SLOT = datetime(2026, 6, 19, 14, 0)
 
@@ -37,7 +37,18 @@ def signal_fill_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trading_service_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders of one whole trading cycle, with the cash and band behind each."""
-    return run_trading_cycle(spark, slot=TRADING_SLOT, book=scratch_folder(spark, "cycle"), **_market_inputs(data_dir))
+    book, balances = scratch_folder(spark, "cycle"), BALANCES.path(data_dir)
+    return run_trading_cycle(spark, slot=TRADING_SLOT, book=book, balances=balances, **_market_inputs(data_dir))
+
+
+def orderable_cash_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every buy order with the cash its account had free at the time."""
+    return cash.audit_orders(EVENTS.load(spark, data_dir), BALANCES.load(spark, data_dir))
+
+
+def band_strategy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades that the band rule would have made over the whole lake."""
+    return backtest.band_trades(LAKE.load(spark, data_dir), BANDS.load(spark, data_dir))
 
 
 def holding_band_breaches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,6 +72,43 @@ SELECT asset_type, asset_code, CAST(market_time AS DATE) AS market_date, count(*
     inside / nullif(bars - unbanded, 0) AS hit_rate, avg(upper_price - lower_price) AS mean_width
 FROM banded GROUP BY 1, 2, 3"""
 
+BAND_STRATEGY_BACKTEST_SQL = f"""
+WITH RECURSIVE {_BANDED_BARS},
+numbered AS MATERIALIZED (
+    SELECT *, row_number() OVER (PARTITION BY asset_type, asset_code ORDER BY market_time) AS n
+    FROM banded WHERE close_price > 0 AND NOT isnan(close_price)),
+walk AS (
+    SELECT *, false AS holding, CAST(NULL AS BIGINT) AS trade FROM numbered WHERE n = 1
+    UNION ALL
+    SELECT b.*, CASE WHEN w.holding THEN w.direction != 'above' ELSE w.direction = 'below' END,
+        CASE WHEN w.holding THEN w.trade WHEN w.direction = 'below' THEN b.n END
+    FROM walk w JOIN numbered b ON b.asset_type = w.asset_type AND b.asset_code = w.asset_code AND b.n = w.n + 1)
+SELECT asset_type, asset_code, min(market_time) AS entry_time, arg_min(close_price, n) AS entry_price,
+    max(market_time) AS exit_time, arg_max(close_price, n) AS exit_price, arg_max(holding, n) AS is_open,
+    (exit_price - entry_price) / entry_price AS trade_return, max(n) - trade AS bars_held,
+    min(close_price) AS worst_close
+FROM walk WHERE trade IS NOT NULL GROUP BY asset_type, asset_code, trade"""
+
+ORDERABLE_CASH_AUDIT_SQL = f"""
+WITH {SIGNALS}, {FILLS},
+buys AS (SELECT * FROM signals WHERE side = 'BUY' AND quantity > 0 AND price > 0),
+remainders AS (
+    SELECT o.signal_id, e.price * greatest(0, e.quantity - (
+        SELECT coalesce(sum(quantity), 0) FROM fills
+        WHERE signal_id = e.signal_id AND event_time < o.event_time)) AS due
+    FROM buys o JOIN buys e ON e.account_id = o.account_id AND e.event_time < o.event_time
+    WHERE NOT EXISTS (
+        FROM signal_events
+        WHERE signal_id = e.signal_id AND event_kind IN ('cancel', 'reject') AND event_time < o.event_time))
+SELECT *, cash - reserved AS orderable, order_value <= orderable AS covered FROM (
+    SELECT signal_id, account_id, event_time AS signal_time, quantity * price AS order_value,
+        (SELECT coalesce(sum(amount), 0) FROM (SELECT DISTINCT * FROM account_balances)
+            WHERE account_id = o.account_id AND booked_at < o.event_time)
+        - (SELECT coalesce(sum(signed * price), 0) FROM fills
+            WHERE account_id = o.account_id AND event_time < o.event_time) AS cash,
+        (SELECT coalesce(sum(due), 0) FROM remainders WHERE signal_id = o.signal_id) AS reserved
+    FROM buys o)"""
+
 BAND_BREACH_EPISODES_SQL = f"""
 WITH {_BANDED_BARS},
 runs AS (

@@ -93,6 +93,19 @@ def with_results(signals: DataFrame, reports: DataFrame) -> DataFrame:
     return update_by_key(signals, results, ["signal_id"]).withColumn("status", F.expr(_STATUS))
 
 
+def open_ledger(spark: SparkSession, book: str) -> StoredTable:
+    """A signal book's table of all the distinct events entered so far."""
+    return StoredTable(spark, f"{book}/events", partition_by="event_date")
+
+
+def unrecorded(events: DataFrame, ledger: StoredTable) -> DataFrame:
+    """The distinct events that a ledger lacks, with their `event_date`. Only their days of it are read."""
+    dated = events.withColumn("event_date", F.to_date("event_time"))
+    if ledger.folders:
+        dated = dated.join(ledger.read_days_of(dated), "event_id", "left_anti")
+    return materialize(dated.distinct())
+
+
 def record_events(events: DataFrame, book: str) -> None:
     """Enter events in a signal book, a folder with the tables `events`, `signals` and `unmatched`.
 
@@ -100,16 +113,13 @@ def record_events(events: DataFrame, book: str) -> None:
     anew, from all their events. A report stays in `unmatched` until its signal turns up.
     """
     spark = events.sparkSession
-    ledger = StoredTable(spark, f"{book}/events", partition_by="event_date")
+    ledger = open_ledger(spark, book)
     table = StoredTable(spark, f"{book}/signals", partition_by="signal_date")
     unmatched = StoredTable(spark, f"{book}/unmatched")
 
-    dated = events.withColumn("event_date", F.to_date("event_time"))
+    new = related = unrecorded(events, ledger)
     if ledger.exists:
-        new = materialize(dated.distinct().join(ledger.read_days_of(dated), "event_id", "left_anti"))
         related = materialize(with_ids_of(ledger.read(), new, "signal_id")).unionByName(new)
-    else:
-        new = related = materialize(dated.distinct())
     signals, reports = open_signals(first_signals(related)), related.where(f"NOT {IS_SIGNAL}")
     stored_days = distinct_days(with_ids_of(table.read(), new, "signal_id"), "signal_date") if table.exists else []
     orphans = lookup(reports, signals.select("signal_id"), ["signal_id"], "left_anti")

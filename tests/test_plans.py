@@ -7,10 +7,17 @@ from pyspark.sql import functions as F
 
 from candleworks.operators import ordered
 from candleworks.operators.keyed import lookup
+from candleworks.plans.trading.profit import with_slice_widths
 from candleworks.queries import QUERIES
 from candleworks.session import changed_settings
 from tests.helpers import plan_of
 
+TINY_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+}
+
 
 def shuffles(plan: str) -> int:
     return len(re.findall(r"\bExchange hashpartitioning", plan))
@@ -22,6 +29,17 @@ def test_bars_take_one_shuffle_of_partial_aggregates_and_no_join(spark, data_dir
     assert shuffles(plan) == 1 and "partial_max" in plan and "Join" not in plan
 
 
+def test_one_reading_per_minute_takes_one_shuffle(spark, data_dir):
+    assert shuffles(plan_of(QUERIES["minute_dedup"](spark, data_dir))) == 1
+
+
+def test_an_asof_join_scans_each_input_once(spark, data_dir):
+    priced = QUERIES["fills_asof_price"](spark, data_dir)
+    priced.collect()
+    executed = plan_of(priced).partition("== Initial Plan ==")[0]
+    assert executed.count("FileScan") == 3 and "ReusedExchange" in executed
+
+
 def test_charts_are_parsed_inside_the_jvm_without_grouping(spark, data_dir):
     plan = plan_of(QUERIES["price_rows_extract"](spark, data_dir))
     assert shuffles(plan) == 0 and "Python" not in plan and "EqualTo(endpoint,minute_chart)" in plan
@@ -47,14 +65,26 @@ def test_a_key_with_all_rows_is_spread_over_the_tasks(spark):
             assert tasks.value_counts(normalize=True).max() < 0.25
 
 
+def test_a_position_of_many_small_lots_gets_slices_of_its_own(spark):
+    sizes = "CASE WHEN id = 2 THEN 1000000000 WHEN id % 3 = 2 THEN 1 ELSE 100000 END"
+    lots = spark.range(30_000).selectExpr("if(id % 3 = 2, -1, id % 50) AS account_id", f"{sizes} AS size", "id")
+    ends = "sum(size) OVER (PARTITION BY account_id ORDER BY id) AS end_unit"
+    lots = lots.selectExpr("*", "'STOCK' AS asset_type", "'A' AS asset_code", ends)
+    sliced = with_slice_widths(lots.withColumn("first_unit", F.expr("end_unit - size")))
+    assert sliced.groupBy("account_id", F.expr("first_unit div width")).count().agg(F.max("count")).first()[0] <= 110
+
+
+def test_a_burst_at_one_instant_is_spread_over_the_tasks(spark):
+    rows = spark.range(20_000, numPartitions=8).selectExpr("id", "'hot' AS key", "TIMESTAMP_NTZ '2026-06-01' AS time")
+    with changed_settings(spark, TINY_CLUSTER):
+        joined = ordered.asof_lookup(rows, ["key"], "time", ordered.by_period, entry=rows.drop("id").limit(1))
+        tasks = joined.where("entry IS NOT NULL").withColumn("task", F.spark_partition_id()).toPandas().task
+    assert len(tasks) == 20_000 and tasks.value_counts(normalize=True).max() < 0.3
+
+
 def test_a_lookup_too_large_to_broadcast_splits_its_hot_key(spark):
     rows = spark.range(30_000, numPartitions=8).selectExpr("id", "if(id % 10 = 0, id, 0) AS key")
-    tiny_cluster = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
-    with changed_settings(spark, tiny_cluster):
+    with changed_settings(spark, TINY_CLUSTER):
         joined = lookup(rows, rows.groupBy("key").count(), ["key"])
         assert len(joined.collect()) == 30_000
         assert "skew=true" in plan_of(joined)

@@ -5,8 +5,18 @@ from candleworks.plans.trading.cycle import cycle_bands, run_trading_cycle
 from candleworks.plans.trading.events import distinct_fills
 from candleworks.plans.trading.queries import trading_service_cycle
 from candleworks.sources.stored import StoredTable
-from candleworks.sources.tables import BANDS, EVENTS, HISTORY
-from tests.helpers import assert_matches_sql, at, frame, rows_of, save, sql_of, stopped_before_publishing, stored_rows
+from candleworks.sources.tables import BALANCES, BANDS, EVENTS, HISTORY
+from tests.helpers import (
+    assert_matches_sql,
+    at,
+    frame,
+    rows_of,
+    save,
+    spoil,
+    sql_of,
+    stopped_before_publishing,
+    stored_rows,
+)
 from tests.rows import band, bar, event
 
 
@@ -101,6 +111,31 @@ def test_a_cycle_closes_breached_positions_and_buys_as_far_as_cash_goes(spark, t
     assert (sale, "filled") in stored_rows(spark, tmp_path / "book/signals", "signal_id", "status")
 
 
+def test_an_account_skips_what_it_holds_and_a_later_cycle_reads_only_new_events(spark, tmp_path):
+    closes = {code: 1.0 + number for number, code in enumerate("ABCDEFG")}
+    held = [event(number, number, "fill", "18 10:00", 1, code=code) for number, code in enumerate("ABC")]
+    payments = [(1, 1, "opening", at("1 09:00"), 130), (2, 2, "opening", at("1 09:00"), 10**12)]
+    options = {
+        "history": save(tmp_path, HISTORY, [bar(code, "14:00", close) for code, close in closes.items()]),
+        "bands": save(tmp_path, BANDS, [band(number, code, "09:00", 9, 11) for number, code in enumerate(closes)]),
+        "balances": save(tmp_path, BALANCES, [*payments, *payments, (3, 1, "deposit", at("15:00"), 900)]),
+        "events": f"{tmp_path}/log",
+        "book": f"{tmp_path}/book",
+        "order_budget": 100.0,
+    }
+    first_file = save(tmp_path / "log/event_date=2026-06-18", EVENTS, held)
+    orders = run_trading_cycle(spark, slot=at("14:00"), **options)
+    assert rows_of(orders, "account_id", "asset_code") == [(1, "D"), *((2, code) for code in closes)]
+
+    spoil(first_file)
+    save(tmp_path / "log/event_date=2026-06-19", EVENTS, [event(9, 9, "fill", "14:01", -1, price=100.0, code="B")])
+    with stopped_before_publishing(tmp_path / "book/positions"):
+        run_trading_cycle(spark, slot=at("14:05"), **options)
+    assert rows_of(run_trading_cycle(spark, slot=at("14:05"), **options), "account_id", "asset_code") == [(1, "B")]
+    positions = stored_rows(spark, tmp_path / "book/positions", "asset_code", "holding")
+    assert [row for row in positions if row[1]] == [("A", 1), ("C", 1)]
+
+
 def test_no_account_of_the_sample_tables_spends_more_than_it_has(spark, data_dir):
     orders = trading_service_cycle(spark, data_dir).toPandas()
     entries = orders[orders.purpose == "entry"].assign(cost=lambda rows: rows.quantity * rows.price)
