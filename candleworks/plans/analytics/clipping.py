@@ -1,90 +1,58 @@
 """Robust limits for five-minute moves: discard returns far from the mean, again and again until none is left.
 
-An asset with a modest number of returns goes through all its passes inside one task. Larger ones stay distributed
-and take one aggregation per pass. Both ways give the same result.
+The survivors of an asset are always a range of values. So each pass is one aggregation that narrows the ranges, and
+no asset's returns are ever gathered in one place.
 """
 
-from collections.abc import Iterator
+from functools import reduce
+from itertools import count
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candleworks.market import ASSET
-from candleworks.operators.keyed import broadcast_if_small, is_small
+from candleworks.operators.keyed import is_small
 from candleworks.plans.analytics.returns import MIN_RETURNS, bar_returns
 from candleworks.scratch import materialize
 
 DEVIATIONS = 3
 
-# About five years of five-minute bars.
-MAX_BARS_IN_ONE_TASK = 100_000
-
 # One return in ten can lie exactly three deviations out, where rounding must not remove it.
 _REACH = DEVIATIONS * (1 + 1e-12)
-_RESULT = "n_returns bigint, kept bigint, rounds int, mean double, deviation double"
 
 
-def clipped_limits(bars: DataFrame, max_bars_in_one_task: int = MAX_BARS_IN_ONE_TASK) -> DataFrame:
+def clipped_limits(bars: DataFrame) -> DataFrame:
     """Per asset, the price ratios three deviations either side of the mean of the returns that survive."""
-    large = materialize(bars.groupBy(*ASSET).count().where(f"count > {max_bars_in_one_task}"))
-    if large.isEmpty():
-        clipped = _clip_in_tasks(bar_returns(bars))
-    else:
-        large = broadcast_if_small(large)
-        clipped = _clip_in_tasks(bar_returns(bars.join(large, ASSET, "left_anti"))).unionByName(
-            _clip_by_aggregation(materialize(bar_returns(bars.join(large, ASSET, "left_semi"))))
-        )
-    return clipped.where(f"n_returns >= {MIN_RETURNS}").selectExpr(
-        "* EXCEPT (mean, deviation)",
+    returns = materialize(bar_returns(bars).select(*ASSET, "log_return"))
+    whole_range = ["count(*) AS n_returns", "min(log_return) AS low", "max(log_return) AS high"]
+    ranges = materialize(returns.groupBy(*ASSET).agg(*map(F.expr, whole_range)).where(f"n_returns >= {MIN_RETURNS}"))
+    few_assets, settled = is_small(ranges), []
+    for passes in count():
+        measured = materialize(_measure(returns.join(F.broadcast(ranges) if few_assets else ranges, ASSET)))
+        settled.append(measured.where("NOT narrows").withColumn("rounds", F.lit(passes)))
+        ranges = measured.where("narrows").selectExpr(*ASSET, "n_returns", "next_low AS low", "next_high AS high")
+        if ranges.isEmpty():
+            break
+    return reduce(DataFrame.union, settled).selectExpr(
+        *ASSET,
+        "n_returns",
+        "kept",
+        "rounds",
         f"exp(mean - {DEVIATIONS} * deviation) AS lower_ratio",
         f"exp(mean + {DEVIATIONS} * deviation) AS upper_ratio",
     )
 
 
-def _clip(returns: np.ndarray) -> tuple[int, int, int, float, float]:
-    kept, passes = returns, 0
-    while kept.min() < kept.max():
-        mean, deviation = kept.mean(), kept.std()
-        near = np.abs(kept - mean) <= _REACH * deviation
-        if near.all():
-            return len(returns), len(kept), passes, mean, deviation
-        kept, passes = kept[near], passes + 1
-    return len(returns), len(kept), passes, kept[0], 0.0
-
-
-def _clip_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for assets in filter(len, batches):
-        yield pd.DataFrame([(*asset, *_clip(returns)) for *asset, returns in assets.itertuples(index=False)])
-
-
-def _clip_in_tasks(returns: DataFrame) -> DataFrame:
-    packed = returns.groupBy(*ASSET).agg(F.collect_list("log_return").alias("returns"))
-    return packed.mapInPandas(_clip_batches, f"asset_type string, asset_code string, {_RESULT}")
-
-
-def _clip_by_aggregation(returns: DataFrame) -> DataFrame:
-    """Narrow each asset's range of surviving returns until no pass narrows any."""
-    whole_range = ["count(*) AS n_returns", "0 AS rounds", "min(log_return) AS low", "max(log_return) AS high"]
-    ranges = materialize(returns.groupBy(*ASSET).agg(*map(F.expr, whole_range)))
-    few_assets = is_small(ranges)
-    while True:
-        limited = returns.join(F.broadcast(ranges) if few_assets else ranges, ASSET)
-        surviving = limited.where("log_return BETWEEN low AND high")
-        measured = surviving.groupBy(*ASSET, "n_returns", "rounds").agg(
-            F.expr("count(*) AS kept"),
-            F.expr("min(log_return) AS least_kept"),
-            F.expr("max(log_return) AS greatest_kept"),
-            F.expr("if(least_kept = greatest_kept, least_kept, avg(log_return)) AS mean"),
-            F.expr("if(least_kept = greatest_kept, 0, stddev_pop(log_return)) AS deviation"),
-            F.expr(f"greatest(least_kept, mean - {_REACH}D * deviation) AS next_low"),
-            F.expr(f"least(greatest_kept, mean + {_REACH}D * deviation) AS next_high"),
-            F.expr("next_low > least_kept OR next_high < greatest_kept AS narrows"),
-        )
-        measured = materialize(measured)
-        if measured.where("narrows").isEmpty():
-            return measured.select(*ASSET, "n_returns", "kept", "rounds", "mean", "deviation")
-        ranges = measured.selectExpr(
-            *ASSET, "n_returns", "rounds + int(narrows) AS rounds", "next_low AS low", "next_high AS high"
-        )
+def _measure(limited: DataFrame) -> DataFrame:
+    """Per asset, the statistics of the returns within its range, and the range that they allow in turn."""
+    surviving = limited.where("log_return BETWEEN low AND high")
+    return surviving.groupBy(*ASSET, "n_returns").agg(
+        F.expr("count(*) AS kept"),
+        F.expr("min(log_return) AS least_kept"),
+        F.expr("max(log_return) AS greatest_kept"),
+        F.expr("if(least_kept = greatest_kept, least_kept, avg(log_return)) AS mean"),
+        F.expr("if(least_kept = greatest_kept, 0, stddev_pop(log_return)) AS deviation"),
+        F.expr(f"greatest(least_kept, mean - {_REACH}D * deviation) AS next_low"),
+        F.expr(f"least(greatest_kept, mean + {_REACH}D * deviation) AS next_high"),
+        F.expr("next_low > least_kept OR next_high < greatest_kept AS narrows"),
+    )

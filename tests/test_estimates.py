@@ -2,6 +2,7 @@
 
 import math
 from datetime import timedelta
+from pathlib import Path
 from unittest.mock import patch
 
 import numpy as np
@@ -9,12 +10,11 @@ import pandas as pd
 import pytest
 
 from candleworks.plans.analytics import similarity
-from candleworks.plans.analytics.clipping import clipped_limits
 from candleworks.plans.quotes import sketches
 from candleworks.plans.shared_sql import RETURNS
 from candleworks.queries import QUERIES
 from candleworks.sources.tables import LAKE
-from tests.helpers import assert_matches_sql, at, rows_of, run_sql, save, sql_of
+from tests.helpers import at, rows_of, run_sql, save
 
 IDENTIFIED_QUOTES = "SELECT * FROM minute_quotes WHERE asset_code IS NOT NULL AND quote_time IS NOT NULL"
 
@@ -85,10 +85,11 @@ def test_sketches_hold_their_bounds_with_more_codes_than_they_track(spark):
     assert sketches.active_assets(quotes).first().assets == pytest.approx(130_002, rel=0.05)
 
 
-@pytest.mark.parametrize("max_bars", [0, 88], ids=["all assets", "some assets"])
-def test_assets_too_large_for_one_task_are_clipped_alike(spark, odd_dir, max_bars):
-    limits = clipped_limits(LAKE.load(spark, odd_dir), max_bars_in_one_task=max_bars)
-    assert_matches_sql(limits, odd_dir, sql_of("clipped_return_bands"))
+def test_repeated_rows_and_other_partitions_change_no_estimate(spark):
+    time = "TIMESTAMP_NTZ '2026-06-19' + int(sqrt(id)) * INTERVAL 3 MINUTES AS quote_time"
+    quotes = spark.range(310_000, numPartitions=3).selectExpr("string(id % 40000) AS asset_code", time)
+    once, twice = (sketches.active_assets(feed) for feed in (quotes, quotes.union(quotes.repartition(5))))
+    assert rows_of(once.drop("deliveries")) == rows_of(twice.drop("deliveries"))
 
 
 def similarities_in(folder: str) -> tuple[pd.DataFrame, set[tuple]]:
@@ -102,9 +103,18 @@ def similarities_in(folder: str) -> tuple[pd.DataFrame, set[tuple]]:
     return cosines, {(code, peer, rank) for code in best for rank, peer in enumerate(best[code], start=1)}
 
 
-def test_a_small_market_is_searched_exactly(spark, any_dir):
-    cosines, best = similarities_in(any_dir)
-    found = rows_of(QUERIES["approx_similar_assets"](spark, any_dir))
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_the_standard_search_finds_nine_in_ten_peers(spark, data_dir, scale):
+    folder = str(Path(data_dir).with_name(scale))
+    cosines, best = similarities_in(folder)
+    found = rows_of(QUERIES["approx_similar_assets"](spark, folder))
+    assert len({row[:2] for row in found} & {peer[:2] for peer in best}) >= 0.9 * len(best) > 0
+    assert [row[3] for row in found] == pytest.approx([cosines.at[row[:2]] for row in found])
+
+
+def test_peers_are_ranked_by_similarity_and_then_code(spark, odd_dir):
+    cosines, best = similarities_in(odd_dir)
+    found = rows_of(QUERIES["approx_similar_assets"](spark, odd_dir))
     assert best and [row[:3] for row in found] == sorted(best)
     assert [row[3] for row in found] == pytest.approx([cosines.at[row[:2]] for row in found])
 
@@ -122,7 +132,7 @@ def market_of(spark, folder, moves: np.ndarray):
 
 def test_a_search_by_cells_copes_with_a_market_of_copies(spark, tmp_path):
     moves = np.random.default_rng(1).normal(size=(3, 80))[np.arange(60) % 3]
-    found = similarity.similar_stocks(market_of(spark, tmp_path, moves), similarity.Search(exact_up_to=10))
+    found = similarity.similar_stocks(market_of(spark, tmp_path, moves))
     assert [row.similarity for row in found.collect()] == pytest.approx([1] * 300)
 
 
@@ -131,7 +141,7 @@ def test_a_search_by_cells_finds_nine_in_ten_peers(spark, tmp_path):
     moves = draw.normal(size=(45, steps))[np.arange(stocks) % 45] + draw.normal(size=(stocks, steps))
     lake = market_of(spark, tmp_path, moves)
     with patch.object(similarity, "compare_within_groups", wraps=similarity.compare_within_groups) as compare:
-        found = rows_of(similarity.similar_stocks(lake, similarity.Search(exact_up_to=100)))
+        found = rows_of(similarity.similar_stocks(lake))
     cell_sizes = compare.call_args.args[1].toPandas().group.value_counts()
     assert (cell_sizes**2).sum() < stocks**2 / 2
     cosines, best = similarities_in(str(tmp_path))
