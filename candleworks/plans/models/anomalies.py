@@ -1,60 +1,90 @@
 """Bad prints that pass the fixed quality rules, found by comparing each bar with its asset's normal ones.
 
-Normal is described by percentiles, so the few bad bars that have reached the lake don't widen it.
+A close is held against the median of the closes before it, across gaps and nights, so one bad print doesn't make its
+successor look bad. A close that the day's next ones confirm is a real jump. Normal is described by percentiles, so the
+few bad bars that have reached the lake don't widen it.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candleworks.market import ASSET, BAR_KEY, BAR_MINUTES, HAS_PRICE
-from candleworks.operators.keyed import lookup
-from candleworks.plans.analytics.clock import off_the_clock, on_the_clock
-from candleworks.plans.analytics.returns import MIN_RETURNS, last_return
+from candleworks.market import ASSET, BAR_KEY, HAS_PRICE, OHLCV
+from candleworks.operators.keyed import broadcast_if_small, lookup
+from candleworks.operators.ordered import by_day, rolling
+from candleworks.plans.analytics.returns import MIN_RETURNS
 from candleworks.scratch import materialize
 
 # What is measured on each bar, and the least spread assumed for it, since a quiet asset may show none at all.
 TRAITS = {
-    "price_move": ("coalesce(last_return, ln(try_divide(close_price, open_price)))", 5e-4),
+    "price_move": ("ln(close_price / level_before)", 5e-4),
     "bar_body": ("ln(try_divide(close_price, open_price))", 5e-4),
     "bar_range": ("ln(try_divide(high_price, low_price))", 5e-4),
     "volume_level": ("log1p(volume)", 0.25),
 }
 ANOMALY_SCORE = 6.0
+LEVEL_BARS = 5
 
 # A normal distribution's 5th and 95th percentile are this many standard deviations apart.
 _PERCENTILE_SPAN = 3.29
 
 
+def earlier_bars(lake: DataFrame, bars: DataFrame) -> DataFrame:
+    """What there is to learn from: each asset's bars in the lake from before its first among `bars`."""
+    starts = broadcast_if_small(bars.groupBy(*ASSET).agg(F.min("market_time").alias("scored_from")))
+    return lake.join(starts, ASSET, "left").where("coalesce(market_time < scored_from, true)").drop("scored_from")
+
+
+def _level(closes: str) -> Column:
+    """The median of some closes. Of two middle ones, that nearer to the bar's own, for the other may be the bad one."""
+    low, high = (f"get(sort_array({closes}), (size({closes}) - {less}) div 2)" for less in (1, 0))
+    return F.expr(f"if(abs({low} - close_price) < abs({high} - close_price), {low}, {high})")
+
+
 def _with_traits(bars: DataFrame) -> DataFrame:
-    timed = off_the_clock(on_the_clock(bars.where(HAS_PRICE), BAR_MINUTES).withColumn("last_return", last_return()))
-    return timed.selectExpr("*", *(f"nanvl({measure}, NULL) AS {name}" for name, (measure, _) in TRAITS.items()))
+    packed = bars.where(HAS_PRICE).select(*BAR_KEY, F.struct(*OHLCV, "is_scored").alias("bar"))
+    recent = rolling(packed, ASSET, "market_time", "bar", LEVEL_BARS + 1, closes=F.collect_list("bar.close_price"))
+    ahead = Window.partitionBy(*ASSET, by_day("market_time")).orderBy("market_time").rowsBetween(1, LEVEL_BARS)
+    return (
+        recent.selectExpr(*BAR_KEY, "bar.*", "slice(closes, 1, size(closes) - 1) AS before")
+        .withColumn("after", F.collect_list("close_price").over(ahead))
+        .withColumns({"level_before": _level("before"), "move_back": F.ln(F.col("close_price") / _level("after"))})
+        .withColumns({name: F.expr(f"nanvl({measure}, NULL)") for name, (measure, _) in TRAITS.items()})
+        .select(*BAR_KEY, "close_price", "volume", "is_scored", "move_back", *TRAITS)
+    )
 
 
-def normal_bars(lake: DataFrame) -> DataFrame:
+def _normal_bars(measured: DataFrame) -> DataFrame:
     """The centre and spread of each trait, for the assets with enough bars."""
     percentiles = (F.percentile_approx(name, [0.05, 0.5, 0.95], 200).alias(name) for name in TRAITS)
-    measured = _with_traits(lake).groupBy(*ASSET).agg(F.count("*").alias("bars"), *percentiles)
-    return measured.where(f"bars >= {MIN_RETURNS}").selectExpr(
+    assets = measured.groupBy(*ASSET).agg(F.count("*").alias("bars"), *percentiles)
+    return assets.where(f"bars >= {MIN_RETURNS}").selectExpr(
         *ASSET,
         *(f"{name}[1] AS {name}_centre" for name in TRAITS),
         *(f"({name}[2] - {name}[0]) / {_PERCENTILE_SPAN}D AS {name}_spread" for name in TRAITS),
     )
 
 
-def anomaly_scores(bars: DataFrame, normal: DataFrame, threshold: float = ANOMALY_SCORE) -> DataFrame:
+def anomaly_scores(bars: DataFrame, lake: DataFrame, threshold: float = ANOMALY_SCORE) -> DataFrame:
     """For bars with unique keys: how many spreads their most unusual trait lies from its centre, and which that is.
 
-    An asset that `normal` doesn't know is held against the median asset.
+    Normal is learned from `earlier_bars`. An asset with too few of those is held against the median asset. A bar that
+    moves the price for good is no anomaly for its move, body or range.
     """
-    normal = materialize(normal)
+    bars = materialize(bars.select(*BAR_KEY, *OHLCV, F.lit(True).alias("is_scored")))
+    known = earlier_bars(lake, bars).select(*BAR_KEY, *OHLCV, F.lit(False))
+    measured = materialize(_with_traits(bars.union(known)))
+    normal = materialize(_normal_bars(measured.where("NOT is_scored")))
     figures = [name for name in normal.columns if name not in ASSET]
     median_asset = normal.agg(F.struct(*(F.percentile_approx(name, 0.5).alias(name) for name in figures))).scalar()
-    distances = (
-        f"struct(abs({name} - {name}_centre) / greatest({name}_spread, {least_spread}D) AS score, '{name}' AS trait)"
-        for name, (_, least_spread) in TRAITS.items()
-    )
+    spreads = {name: f"greatest({name}_spread, {least_spread}D)" for name, (_, least_spread) in TRAITS.items()}
+    scores = {name: f"abs({name} - {name}_centre) / {spread}" for name, spread in spreads.items()}
+    unconfirmed = f"abs(move_back) / {spreads['price_move']}"
+    lasts = f"abs(move_back) < abs(price_move) / 2 AND {scores['price_move']} > {threshold / 2}D"
+    for name in ("price_move", "bar_body", "bar_range"):
+        scores[name] = f"if({lasts}, least({unconfirmed}, {threshold}D), {scores[name]})"
+    distances = (f"struct({score} AS score, '{name}' AS trait)" for name, score in scores.items())
     return (
-        lookup(_with_traits(bars), normal, ASSET)
+        lookup(measured.where("is_scored"), normal, ASSET)
         .withColumn("market", median_asset)
         .withColumns({name: F.expr(f"coalesce({name}, market.{name})") for name in figures})
         .withColumn("worst", F.expr(f"greatest({', '.join(distances)})"))

@@ -9,7 +9,7 @@ from candleworks.plans.models.features import build_feature_mart
 from candleworks.plans.quality.gate import with_faults
 from candleworks.scratch import scratch_folder
 from candleworks.sources.stored import StoredTable
-from candleworks.sources.tables import EVENTS, HISTORY, LAKE
+from candleworks.sources.tables import EVENTS, HISTORY, LAKE, RECENT
 
 FIRST_FORECAST_DAY = date(2026, 6, 12)
 
@@ -53,6 +53,6 @@ def fill_probability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bar_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every history row that passes the quality gate, scored against its asset's bars in the lake."""
-    passed = with_faults(HISTORY.load(spark, data_dir)).where("reasons IS NULL")
-    return anomalies.anomaly_scores(passed, anomalies.normal_bars(LAKE.load(spark, data_dir)))
+    """Every row of both history exports that passes the quality gate, scored against the lake's earlier bars."""
+    passed = with_faults(HISTORY.load(spark, data_dir).union(RECENT.load(spark, data_dir))).where("reasons IS NULL")
+    return anomalies.anomaly_scores(passed, LAKE.load(spark, data_dir))

@@ -13,7 +13,7 @@ from candleworks.plans.models import anomalies, features, fills, price_bands, qu
 from candleworks.plans.shared_sql import SIGNALS
 from candleworks.sources.stored import StoredTable
 from candleworks.sources.tables import EVENTS, HISTORY, LAKE
-from tests.helpers import assert_matches_sql, assert_same_rows, frame, rows_of, run_sql, sql_of, stored_rows
+from tests.helpers import assert_matches_sql, at, assert_same_rows, frame, rows_of, run_sql, sql_of, stored_rows
 from tests.rows import bar
 
 FIRST_DAY = queries.FIRST_FORECAST_DAY
@@ -138,14 +138,27 @@ def test_planted_bad_prints_score_as_anomalies(spark):
         bar("new", "10:20", 5.0, volume=120),
         bar("new", "10:25", 5.0, volume=10**7),
     ]
-    scores = anomalies.anomaly_scores(frame(spark, HISTORY, recent), anomalies.normal_bars(frame(spark, LAKE, lake)))
+    scores = anomalies.anomaly_scores(frame(spark, HISTORY, recent), frame(spark, LAKE, lake))
     flagged = rows_of(scores.selectExpr("market_time", "if(is_anomaly, unusual_trait, NULL)"))
     assert [trait for _, trait in flagged] == [None, None, "volume_level", "price_move", None, "volume_level"]
 
 
+def test_prints_at_the_open_and_after_a_gap_stand_out_but_not_their_successors_or_a_real_jump(spark):
+    lake = [bar("A", f"18 {9 + n // 12:02d}:{n % 12 * 5:02d}", 100 + n % 3 / 10) for n in range(60)]
+    # The stray closes are made up for this test.
+    closes = {"09:00": 1000, "09:05": 100, "09:10": 100.1, "11:00": 103, "11:05": 100.2, "11:10": 100, "11:15": 100.1}
+    closes |= {"11:20": 100, "13:00": 110, "13:05": 110.1, "13:10": 110, "13:15": 110.2, "15:30": 11}
+    recent = [bar("A", time, close) for time, close in closes.items()]
+    scored, overlapping = frame(spark, HISTORY, recent), frame(spark, LAKE, lake + recent)
+    flagged = anomalies.anomaly_scores(scored, overlapping).where("is_anomaly")
+    assert rows_of(flagged, "market_time") == [(at("09:00"),), (at("11:00"),), (at("15:30"),)]
+    assert rows_of(anomalies.earlier_bars(overlapping, scored)) == lake
+
+
 def test_every_bar_that_passes_the_gate_is_scored_and_few_stand_out(spark, data_dir):
     scores = queries.bar_anomaly_scores(spark, data_dir)
-    passed = f"SELECT {', '.join(BAR_KEY)} FROM ({sql_of('dq_quarantine')}) WHERE destination = 'bronze'"
+    gated = sql_of("dq_quarantine").replace("ohlcv_history", "(FROM ohlcv_history UNION ALL FROM ohlcv_recent)")
+    passed = f"SELECT {', '.join(BAR_KEY)} FROM ({gated}) WHERE destination = 'bronze'"
     assert_matches_sql(scores.select(*BAR_KEY), data_dir, passed)
     assert 0 < scores.toPandas().is_anomaly.mean() < 0.02
 
