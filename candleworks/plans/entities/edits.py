@@ -97,20 +97,27 @@ def apply_edits(edits: DataFrame, entities: DataFrame | None = None) -> DataFram
 
 
 def apply_changes(spark: SparkSession, *, changes: str, entities: str, skipped: str) -> dict:
-    """Apply the changes that the stored entities haven't seen yet. Batches must come in the order of their ids."""
-    table = StoredTable(spark, entities)
+    """Apply the changes that the stored entities haven't seen yet.
+
+    Batches must come in the order of their ids. A change that comes after a later one is skipped as 'out_of_order'.
+    """
+    table, seen = StoredTable(spark, entities), StoredTable(spark, f"{entities}/_seen")
     log = CHANGES.read(spark, changes)
-    if table.progress is not None:
-        log = log.where(F.col("change_id") > table.progress)
-    edits = materialize(read_edits(log))
+    is_overtaken = F.col("change_id") <= table.progress if table.progress is not None else F.lit(False)
+    if seen.exists:
+        log = log.join(seen.read().where(is_overtaken), "change_id", "left_anti")
+    fault = F.when(is_overtaken, "out_of_order").otherwise(F.col("fault"))
+    edits = materialize(read_edits(log).withColumn("fault", fault))
     faulty = log.join(edits.where("fault IS NOT NULL").select("change_id", "fault"), "change_id")
-    # Skipped changes are stored first: once the entities record the batch, it is never read again.
+    # Skipped changes are stored first: once the batch is recorded as seen and applied, it is never read again.
     report, _ = side_by_side(
         spark,
         edits.selectExpr("count(*) AS changes", "count(fault) AS skipped", "max(change_id) AS last_change_id").first,
         lambda: StoredTable(spark, skipped).append_new(faulty, ["change_id"]),
     )
-    if report.changes or not table.exists:
+    if report.changes:
+        seen.append(edits.select("change_id"))
+    if not table.exists or (report.changes and not table.has_applied(report.last_change_id)):
         edited = apply_edits(edits.where("fault IS NULL"), table.read() if table.exists else None)
         table.replace(edited, progress=report.last_change_id)
     return report.asDict()

@@ -14,7 +14,7 @@ def _optional_text(name: str) -> str:
     return f"CASE WHEN json_exists(object, '$.{name}') THEN {_text(name)} ELSE '' END"
 
 
-def _time(name: str) -> str:
+def time_member(name: str) -> str:
     text = _text(name)
     shift = rf"to_hours(CASE WHEN regexp_matches({text}, '(Z|[+-]\d\d:\d\d)$') THEN 9 ELSE 0 END)"
     zone = rf"nullif(ltrim(regexp_extract({text}, '[+-]\d\d:\d\d$'), '+'), '')"
@@ -27,7 +27,7 @@ def _dimension(kind: str, required: list[str], optional: list[str], times: list[
     columns = [
         *(f'{_text(name)} AS "{name}"' for name in required),
         *(f"{_optional_text(name)} AS {name}" for name in optional),
-        *(f"{_time(name)} AS {name}" for name in times),
+        *(f"{time_member(name)} AS {name}" for name in times),
         *others,
     ]
     checks = [

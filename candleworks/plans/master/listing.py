@@ -102,7 +102,7 @@ def refresh_master(
     listed_since: datetime = datetime.min,
 ) -> dict:
     """Replace the stored master by the newest asset list. The run time defaults to that list's slot."""
-    recent = RESPONSES.read(spark, responses).where(F.col("slot") >= wall_clock(listed_since))
+    recent = RESPONSES.read(spark, responses, listed_since.date()).where(F.col("slot") >= wall_clock(listed_since))
     entries = materialize(list_entries(latest_pages(list_pages(recent))))
     found = entries.selectExpr(
         "max(slot) AS slot", f"count_if({_IS_COMPLETE}) AS complete", f"count_if(NOT ({_IS_COMPLETE})) AS skipped"

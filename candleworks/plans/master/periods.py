@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candleworks.functions.times import wall_clock
+from candleworks.plans.collector.responses import IS_ASSET_LIST
 from candleworks.plans.master.listing import list_entries, list_pages, listed_assets
 from candleworks.scratch import materialize
 from candleworks.sources.stored import StoredTable
@@ -37,13 +38,32 @@ def extend_periods(periods: DataFrame | None, assets: DataFrame, slots: Sequence
     return extended if periods is None else extended.unionByName(periods.where("valid_to IS NOT NULL"))
 
 
+def periods_before(periods: DataFrame, slot: datetime) -> DataFrame:
+    """The periods as they stood before the list of a slot, and all later ones, were added."""
+    ended_earlier = F.when(F.col("valid_to") < wall_clock(slot), F.col("valid_to"))
+    return periods.where(F.col("valid_from") < wall_clock(slot)).withColumn("valid_to", ended_earlier)
+
+
 def update_master_history(spark: SparkSession, *, responses: str, master_history: str) -> dict:
-    """Add the asset lists that are newer than the last one added to the stored periods."""
+    """Add the asset lists' new pages to the stored periods. Pages and lists may land in any order.
+
+    The table keeps the pages it has taken in, and is rebuilt from the earliest slot that has a new one.
+    """
     table = StoredTable(spark, master_history)
-    added_through = datetime.fromisoformat(table.progress) if table.progress else datetime.min
-    pages = materialize(list_pages(RESPONSES.read(spark, responses).where(F.col("slot") > wall_clock(added_through))))
-    slots = sorted(row.slot for row in pages.select("slot").distinct().collect())
-    if slots or not table.exists:
-        periods = extend_periods(table.read() if table.exists else None, listed_assets(list_entries(pages)), slots)
-        table.replace(periods, progress=max(slots, default=added_through).isoformat())
-    return {"lists_added": len(slots)}
+    taken_in = StoredTable(spark, f"{master_history}/_pages", partition_by="slot_date")
+    landed = RESPONSES.read(spark, responses).where(IS_ASSET_LIST)
+    if taken_in.exists:
+        landed = landed.join(taken_in.read(), "response_id", "left_anti")
+    pages = new = materialize(list_pages(landed).withColumn("slot_date", F.to_date("slot")))
+    earliest, lists = new.agg(F.min("slot"), F.count_distinct("slot")).first()
+    if lists or not table.exists:
+        earliest = earliest or datetime.max
+        if taken_in.exists:
+            later = taken_in.read(day for day in taken_in.days() if day >= earliest.date())
+            pages = new.unionByName(later.where(F.col("slot") >= wall_clock(earliest)))
+        slots = sorted(row.slot for row in pages.select("slot").distinct().collect())
+        periods = periods_before(table.read(), earliest) if table.exists else None
+        table.replace(extend_periods(periods, listed_assets(list_entries(pages)), slots))
+        # The pages come last, so that after a stop they still count as new.
+        taken_in.append(new)
+    return {"lists_added": lists}

@@ -2,14 +2,11 @@
 
 import json
 
-from candleworks.plans.entities import dimensions, edits
+from candleworks.plans.entities import dimensions, edits, files
 from candleworks.sources.stored import StoredTable
 from candleworks.sources.tables import CHANGES
 from tests.helpers import assert_matches_sql, at, rows_of, save, sql_of, stopped_before_publishing, stored_rows
-
-
-def change(change_id: int, kind: str, entity_id: str, doc: object, change_kind: str = "upsert") -> tuple:
-    return change_id, kind, entity_id, change_kind, at("10:00"), json.dumps(doc)
+from tests.rows import change
 
 
 def test_a_later_bad_document_is_quarantined_without_hiding_a_good_one(spark, tmp_path):
@@ -53,3 +50,40 @@ def test_a_log_applied_in_stopped_and_repeated_batches_gives_the_same_entities(s
     assert_matches_sql(StoredTable(spark, outputs["entities"]).read(), odd_dir, sql_of("entity_changes_apply"))
     invalid = f"SELECT change_id FROM ({sql_of('entity_change_outcomes')}) WHERE outcome = 'invalid'"
     assert_matches_sql(StoredTable(spark, outputs["skipped"]).read().select("change_id"), odd_dir, invalid)
+
+
+def test_a_change_that_comes_after_a_later_one_is_set_aside(spark, tmp_path):
+    outputs = {"entities": f"{tmp_path}/entities", "skipped": f"{tmp_path}/skipped"}
+    log = [change(2, "theme", "t", {"name": "later"}), change(1, "theme", "t", {"name": "earlier"})]
+    for landed in (1, 2):
+        edits.apply_changes(spark, changes=save(tmp_path / str(landed), CHANGES, log[:landed]), **outputs)
+    assert stored_rows(spark, outputs["entities"], "name") == [("later",)]
+    assert stored_rows(spark, outputs["skipped"], "change_id", "fault") == [(1, "out_of_order")]
+
+
+def test_bare_files_load_by_kind_and_a_second_import_changes_nothing(spark, tmp_path):
+    account = {"id": "a", "number": "007", "source": "s", "name": "첫째", "created_datetime": "2026-06-18T23:30:00Z"}
+    unknown = {"z": 1, "_a": 2, "details": {}}
+    documents = {
+        "account/9.json": json.dumps(account | {"name": "old"}),
+        "account/new copy 10.json": json.dumps(account | unknown, indent=2, ensure_ascii=False),
+        "account/11.json": json.dumps(account | {"closed_datetime": "soon"}),
+        "asset/12.json": json.dumps(account),
+        "theme/13.json": json.dumps(account),
+        "theme/14.json": "{} {}",
+    }
+    for name, text in documents.items():
+        (tmp_path / "files" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "files" / name).write_text(text, encoding="utf-8")
+    locations = {name: f"{tmp_path}/{name}" for name in ["files", "tables", "quarantine"]}
+    for _ in range(2):
+        assert rows_of(files.import_entity_files(spark, **locations)) == [
+            (9, "account", "superseded", "a", "", at("18 00:00").date()),
+            (10, "account", "loaded", "a", "_a,details,z", at("18 00:00").date()),
+            (11, "account", "bad_time", None, None, None),
+            (12, "asset", "missing_field", None, None, None),
+            (13, "theme", "loaded", "a", "created_datetime,number", None),
+            (14, "theme", "not_object", None, None, None),
+        ]
+    assert stored_rows(spark, tmp_path / "tables/account", "name", "created_datetime") == [("첫째", at("08:30"))]
+    assert stored_rows(spark, locations["quarantine"], "file_id") == [(11,), (12,), (14,)]

@@ -43,3 +43,18 @@ def test_periods_end_when_a_code_is_renamed_or_vanishes(spark, tmp_path, loads):
         ("B", at("1 08:10"), at("2 08:10"), "b"),
         ("B", at("4 08:10"), None, "b"),
     ]
+
+
+def test_late_pages_and_lists_out_of_order_give_the_periods_of_a_full_load(spark, tmp_path):
+    pages = [(1, "A", "a"), (1, "B", "b"), (3, "A", "a"), (3, "B", "b"), (2, "A", "renamed")]
+    landed = [asset_list(n, f"{day} 08:10", {"code": code, "name": name}) for n, (day, code, name) in enumerate(pages)]
+    for turn, arrived in enumerate([landed[:3], landed[3:4], landed[4:]]):
+        responses = save(tmp_path / str(turn), RESPONSES, arrived)
+        update_master_history(spark, responses=responses, master_history=f"{tmp_path}/periods")
+    assert stored_rows(spark, tmp_path / "periods", "asset_code", "valid_from", "valid_to", "asset_name") == [
+        ("A", at("1 08:10"), at("2 08:10"), "a"),
+        ("A", at("2 08:10"), at("3 08:10"), "renamed"),
+        ("A", at("3 08:10"), None, "a"),
+        ("B", at("1 08:10"), at("2 08:10"), "b"),
+        ("B", at("3 08:10"), None, "b"),
+    ]
