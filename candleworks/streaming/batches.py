@@ -1,4 +1,4 @@
-"""What the streams share: starting them, and entering each row in a ledger exactly once."""
+"""What the streams share: starting them, entering each row in a ledger exactly once, and merging bars."""
 
 from collections.abc import Callable
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from candleworks.functions.times import floor_time
 from candleworks.session import changed_settings, is_local
 from candleworks.sources.stored import StoredTable
 
@@ -42,3 +43,10 @@ def first_deliveries(ledger: StoredTable, rows: DataFrame, key: str, batch_id: i
             return entered.where(F.col("batch_id") == batch_id)
         rows = rows.join(entered, key, "left_anti")
     return ledger.append(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), regroup=False, progress=batch_id)
+
+
+def merge_by_hour(table: StoredTable, bars: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    """Rewrite just the hours that materialized bars fall in, as `merge` of their stored rows and those bars."""
+    hours = {hour for (hour,) in bars.select(floor_time("market_time", 60)).distinct().collect()}
+    stale = table.folders_holding(hours.__contains__)
+    table.replace_by_hour(merge(table.read_folders(stale) if stale else bars.limit(0), bars), stale)

@@ -10,13 +10,18 @@ from candleworks.scratch import scratch_folder
 from candleworks.sources.stored import StoredTable
 from candleworks.sources.tables import BANDS, EVENTS, MASTER, QUOTES, RESPONSES
 from candleworks.streaming import quotes, responses, signals
+from candleworks.streaming.journals import JournalKind, read_journal
 from candleworks.streaming.replay import replay
 
 
-def _replayed(rows: DataFrame, arrival: str, start: Callable[[str, str, str], StreamingQuery]) -> DataFrame:
-    """`start` takes the stream's input folder, its table and its checkpoint. Returns the table less its day column."""
+def _replayed(
+    rows: DataFrame, arrival: str, start: Callable[[str, str, str], StreamingQuery], journal: JournalKind | None = None
+) -> DataFrame:
+    """`start` takes the stream's input folder, its table and its checkpoint. Returns the table's current rows."""
     work = scratch_folder(rows.sparkSession, "stream")
     replay(rows, arrival, lambda inbox: start(inbox, f"{work}/table", f"{work}/checkpoint"))
+    if journal:
+        return read_journal(rows.sparkSession, kind=journal, table=f"{work}/table")
     table = StoredTable(rows.sparkSession, f"{work}/table")
     return table.read().drop(table.partition_by) if table.partition_by else table.read()
 
@@ -27,7 +32,7 @@ def stream_latest_price(spark: SparkSession, data_dir: str) -> DataFrame:
     def start(inbox: str, table: str, checkpoint: str) -> StreamingQuery:
         return quotes.track_latest_prices(spark, quotes=inbox, prices=table, checkpoint=checkpoint)
 
-    return _replayed(QUOTES.load(spark, data_dir), "received_at", start)
+    return _replayed(QUOTES.load(spark, data_dir), "received_at", start, "prices")
 
 
 def stream_quote_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +51,7 @@ def stream_band_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     def start(inbox: str, table: str, checkpoint: str) -> StreamingQuery:
         return quotes.watch_bands(spark, quotes=inbox, bands=BANDS.path(data_dir), alerts=table, checkpoint=checkpoint)
 
-    return _replayed(QUOTES.load(spark, data_dir), "received_at", start)
+    return _replayed(QUOTES.load(spark, data_dir), "received_at", start, "alerts")
 
 
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +95,7 @@ def stream_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     def start(inbox: str, table: str, checkpoint: str) -> StreamingQuery:
         return signals.track_positions(spark, events=inbox, holdings=table, checkpoint=checkpoint)
 
-    return _replayed(EVENTS.load(spark, data_dir), "event_time", start)
+    return _replayed(EVENTS.load(spark, data_dir), "event_time", start, "positions")
 
 
 def stream_signal_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,4 +104,4 @@ def stream_signal_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     def start(inbox: str, table: str, checkpoint: str) -> StreamingQuery:
         return signals.watch_signal_timeouts(spark, events=inbox, outcomes=table, checkpoint=checkpoint)
 
-    return _replayed(EVENTS.load(spark, data_dir), "event_time", start)
+    return _replayed(EVENTS.load(spark, data_dir), "event_time", start, "outcomes")

@@ -1,5 +1,7 @@
 """Streams over the live quote feed."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,14 +9,17 @@ from pyspark.sql.streaming import StreamingQuery
 from candleworks.functions.times import as_instant, bar_label, period_number
 from candleworks.market import BAR_MINUTES, HORIZON_MINUTES, OHLCV
 from candleworks.operators.bars import bar_of, best_per_minute, with_labels
+from candleworks.operators.keyed import broadcast_if_small, first_by_key, upsert_by_key
 from candleworks.operators.ordered import asof_join, by_period
+from candleworks.plans.history.merge import open_history
 from candleworks.plans.quotes.bars import IS_LATE, quote_preference, usable_quotes
 from candleworks.plans.trading.bands import band_position, usable_bands
 from candleworks.scratch import materialize
 from candleworks.session import side_by_side
 from candleworks.sources.stored import StoredTable
 from candleworks.sources.tables import BANDS, QUOTES
-from candleworks.streaming.batches import first_deliveries, start_stream
+from candleworks.streaming.batches import first_deliveries, merge_by_hour, start_stream
+from candleworks.streaming.journals import merge_alerts, numbered
 
 SILENCE_MINUTES = 10
 
@@ -25,7 +30,7 @@ _SIGHTING = ["quote_id", "asset_code", "quote_time", "date(received_at) AS recei
 def track_latest_prices(
     spark: SparkSession, *, quotes: str, prices: str, checkpoint: str, follow: bool = False
 ) -> StreamingQuery:
-    """Keep each asset's current price. A late quote never displaces a newer one; a correction of that one does."""
+    """Keep a journal of each asset's price. A late quote never displaces a newer one; its correction does."""
     latest = (
         usable_quotes(QUOTES.stream(spark, quotes))
         .where("close_price > 0")
@@ -34,8 +39,9 @@ def track_latest_prices(
         .select("asset_code", "quote.quote_id", "quote.quote_time", "quote.received_at", "quote.close_price")
     )
 
-    def publish(changed: DataFrame, _: int) -> None:
-        StoredTable(spark, prices).upsert(changed, ["asset_code"])
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        # Spark wants every batch of a stateful query read to its end; a repeated entry does no harm here.
+        StoredTable(spark, prices).append(numbered(changed, batch_id))
 
     return start_stream(latest, publish, checkpoint, follow)
 
@@ -43,7 +49,7 @@ def track_latest_prices(
 def live_bars(quotes: DataFrame) -> DataFrame:
     """Aggregate a quote stream that arrives in `received_at` order to bars, and count the quotes that come too late.
 
-    Late quotes are counted in rows without an asset code, under the label of their arrival.
+    Late quotes are counted, once each, in rows without an asset code, under the label of their arrival.
 
     A watermark on the label alone would let one misdated quote from the future close every open bar. Spark follows
     the lowest of a query's watermarks, so the one on the arrivals holds it back: a bar's state is released only once
@@ -59,10 +65,11 @@ def live_bars(quotes: DataFrame) -> DataFrame:
     )
     # The filter mentions the instant so that it stays above the watermark, which has to see every arrival.
     late = (
-        labelled.select(F.expr(IS_LATE).alias("late"), bar_label("received_at").alias("market_time"))
+        labelled.select("quote_id", F.expr(IS_LATE).alias("late"), bar_label("received_at").alias("market_time"))
         .withColumn("instant", as_instant("market_time"))
         .withWatermark("instant", delay)
         .where("late OR instant IS NULL")
+        .dropDuplicates(["quote_id", "instant"])
     )
     return (
         timely.unionByName(late, allowMissingColumns=True)
@@ -84,49 +91,45 @@ def maintain_quote_bars(
         dropped = changed.where("asset_code IS NULL").selectExpr("market_time AS received_by", "late_quotes")
         side_by_side(
             spark,
-            lambda: StoredTable(spark, bars, partition_by="partition_date").upsert(changed_bars, key),
+            lambda: merge_by_hour(open_history(spark, bars), changed_bars, partial(upsert_by_key, keys=key)),
             lambda: StoredTable(spark, late_counts).upsert(dropped, ["received_by"]),
         )
 
     return start_stream(live_bars(QUOTES.stream(spark, quotes)), publish, checkpoint, follow)
 
 
-def band_breaches(quotes: DataFrame, bands: DataFrame) -> DataFrame:
-    """The quotes that closed outside the band then in force for their code."""
-    banded = asof_join(quotes, ["asset_code"], "quote_time", by_period, band=usable_bands(bands, ["asset_code"]))
-    return (
-        banded.withColumn("direction", band_position("close_price"))
-        .where("direction != 'inside'")
-        .selectExpr(*quotes.columns, "band.band_id", "date(band.computed_at) AS band_date", "direction")
-    )
+def bands_in_reach(bands: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Of the quoted codes' bands: those from the quotes' span of time, and the one in force at its start."""
+    spans = quotes.groupBy("asset_code").agg(F.min("quote_time").alias("earliest"), F.max("quote_time").alias("latest"))
+    known = bands.join(broadcast_if_small(spans), "asset_code").where("computed_at <= latest")
+    dated = known.withColumn("since", F.greatest("computed_at", "earliest"))
+    return first_by_key(dated, ["asset_code", "since"], F.desc("computed_at"), F.desc("band_id")).select(*bands.columns)
 
 
-def merge_alerts(alerts: DataFrame) -> DataFrame:
-    """Reduce alerts to one per band and direction: the earliest quote, and all breaches added up."""
-    alert = ["band_id", "direction", "asset_code"]
+def band_breaches(quotes: DataFrame, bands: DataFrame) -> DataFrame:
+    """The distinct quotes that closed outside the band then in force for their code."""
+    in_reach = bands_in_reach(usable_bands(bands, ["asset_code"]), quotes)
     return (
-        alerts.groupBy(*alert, "band_date")
-        .agg(F.expr("min(struct(quote_time, quote_id, close_price)) AS first"), F.expr("sum(breaches) AS breaches"))
-        .select(*alert, "first.quote_id", "first.quote_time", "first.close_price", "breaches", "band_date")
+        asof_join(quotes.distinct(), ["asset_code"], "quote_time", by_period, band=in_reach)
+        .withColumn("direction", band_position("close_price"))
+        .where("direction != 'inside'")
+        .select(*quotes.columns, "band.band_id", "direction")
     )
 
 
 def watch_bands(
     spark: SparkSession, *, quotes: str, bands: str, alerts: str, checkpoint: str, follow: bool = False
 ) -> StreamingQuery:
-    """Raise one alert per band and direction when quotes leave it, and keep counting its breaches."""
+    """Keep a journal of alerts: one per band and direction that quotes leave, with the count of its breaches."""
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        table = StoredTable(spark, alerts, partition_by="band_date")
+        table = StoredTable(spark, alerts)
         if table.has_applied(batch_id):
             return
         ledger = StoredTable(spark, f"{checkpoint}/breaches", partition_by="received_date")
-        outside = band_breaches(batch.distinct(), BANDS.read(spark, bands))
+        outside = band_breaches(batch, BANDS.read(spark, bands))
         breaches = first_deliveries(ledger, outside, "quote_id", batch_id, batch)
-        raised = breaches.drop("received_date", "batch_id").withColumn("breaches", F.lit(1))
-        if table.exists:
-            raised = raised.unionByName(table.read_days_of(breaches))
-        table.replace_days(merge_alerts(raised), progress=batch_id)
+        table.append_once(merge_alerts(breaches.withColumn("breaches", F.lit(1))), batch_id)
 
     priced = usable_quotes(QUOTES.stream(spark, quotes)).where("close_price > 0")
     return start_stream(priced.selectExpr(*_SIGHTING, "close_price"), apply_batch, checkpoint, follow)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candleworks.functions.times import floor_time, seconds_between
-from candleworks.market import BAR_KEY, BAR_MINUTES, HORIZON_MINUTES
+from candleworks.market import BAR_KEY, BAR_MINUTES
 from candleworks.operators.bars import with_partition_columns
 from candleworks.operators.keyed import first_by_key
 from candleworks.plans.collector.charts import IS_VALID, chart_bars, rejects
@@ -15,10 +15,11 @@ from candleworks.plans.collector.jobs import judge_charts, open_quarantine, pars
 from candleworks.plans.collector.responses import SUCCEEDED, with_status
 from candleworks.plans.history.merge import HISTORY_COLUMNS, open_history
 from candleworks.plans.master.targets import collection_targets
+from candleworks.scratch import materialize
 from candleworks.session import side_by_side
 from candleworks.sources.stored import StoredTable, distinct_days
 from candleworks.sources.tables import MASTER, RESPONSES
-from candleworks.streaming.batches import start_stream
+from candleworks.streaming.batches import merge_by_hour, start_stream
 
 HEALTH_WINDOW_MINUTES = 30
 
@@ -39,6 +40,11 @@ def _batch_counts(charts: DataFrame, rows: DataFrame, batch_id: int) -> DataFram
     )
 
 
+def _newest_offers(stored: DataFrame, offers: DataFrame) -> DataFrame:
+    both = offers.unionByName(stored, allowMissingColumns=True)
+    return first_by_key(both, BAR_KEY, F.desc("created_at"), F.desc("fetched_at"), F.desc("response_id"))
+
+
 def collect_responses(
     spark: SparkSession,
     *,
@@ -59,19 +65,12 @@ def collect_responses(
         table = open_history(spark, history)
         targets = collection_targets(MASTER.read(spark, master))
         charts = judge_charts(batch, targets)
-        rows, days = side_by_side(
-            spark,
-            lambda: parse_charts(charts.where(SUCCEEDED)),
-            lambda: _days_reached(charts, "slot", HORIZON_MINUTES),
-        )
+        rows = parse_charts(charts.where(SUCCEEDED))
         bars = chart_bars(rows).join(targets, "asset_code").withColumnRenamed("slot", "created_at")
         offers = with_partition_columns(bars).select(*HISTORY_COLUMNS, "fetched_at", "response_id")
-        if table.exists:
-            offers = offers.unionByName(table.read(days), allowMissingColumns=True)
-        newest = first_by_key(offers, BAR_KEY, F.desc("created_at"), F.desc("fetched_at"), F.desc("response_id"))
         side_by_side(
             spark,
-            lambda: table.replace_days(newest),
+            lambda: merge_by_hour(table, materialize(offers), _newest_offers),
             lambda: open_quarantine(spark, quarantine).append_once(rejects(charts, rows), batch_id),
             lambda: StoredTable(spark, batch_log).append_once(_batch_counts(charts, rows, batch_id), batch_id),
         )

@@ -6,24 +6,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from candleworks.market import BAR_MINUTES
 from candleworks.operators.keyed import lookup, with_ids_of
-from candleworks.plans.trading.events import (
-    IS_SIGNAL,
-    IS_TRADE,
-    add_positions,
-    distinct_fills,
-    first_signals,
-    positions,
-)
+from candleworks.plans.trading.events import IS_SIGNAL, IS_TRADE, distinct_fills, first_signals, positions
 from candleworks.session import side_by_side
-from candleworks.sources.stored import StoredTable, distinct_days
+from candleworks.sources.stored import StoredTable
 from candleworks.sources.tables import EVENTS
 from candleworks.streaming.batches import first_deliveries, start_stream
+from candleworks.streaming.journals import numbered
+
+# Signals with neighbouring ids share a bucket, since they tend to be sent and filled together.
+LEDGER_BUCKETS = 256
+IDS_PER_RUN = 2**16
 
 
 def track_positions(
     spark: SparkSession, *, events: str, holdings: str, checkpoint: str, follow: bool = False
 ) -> StreamingQuery:
-    """Keep each account's holdings and cash current.
+    """Keep a journal of each account's holdings and cash.
 
     A fill may come again after any time, so the fills seen are kept by day in a ledger, not in executors' memory.
     """
@@ -35,7 +33,7 @@ def track_positions(
         ledger = StoredTable(spark, f"{checkpoint}/fills", partition_by="event_date")
         fills = distinct_fills(batch).withColumn("event_date", F.to_date("event_time"))
         moves = positions(first_deliveries(ledger, fills, "event_id", batch_id, fills))
-        table.replace(add_positions(table.read(), moves) if table.exists else moves, progress=batch_id)
+        table.append_once(moves, batch_id)
 
     return start_stream(EVENTS.stream(spark, events), apply_batch, checkpoint, follow)
 
@@ -62,21 +60,21 @@ def watch_signal_timeouts(
 ) -> StreamingQuery:
     """Flag signals that aren't completed within the five-minute cycle, whether their fills come before or after them.
 
-    Events are kept in a ledger, and each batch judges the signals it mentions anew from all their events.
+    Events are kept in a ledger, in buckets by signal. Each batch judges the signals it mentions anew from all their
+    events, and adds the outcomes to a journal.
     """
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        ledger = StoredTable(spark, f"{checkpoint}/events")
-        table = StoredTable(spark, outcomes, partition_by="signal_date")
-        known, stored_days = batch, []
+        ledger = StoredTable(spark, f"{checkpoint}/events", partition_by="bucket")
+        known = batch = batch.withColumn("bucket", F.expr(f"int(pmod(signal_id div {IDS_PER_RUN}, {LEDGER_BUCKETS}))"))
         if ledger.exists:
-            earlier = with_ids_of(ledger.read(), batch, "signal_id")
-            known = batch.unionByName(earlier)
-            stored_days = distinct_days(earlier.where(IS_SIGNAL).selectExpr("date(event_time) AS day"), "day")
-        judged = signal_outcomes(known).withColumn("signal_date", F.to_date("signal_time"))
+            (buckets,) = batch.agg(F.collect_set("bucket")).first()
+            known = batch.unionByName(with_ids_of(ledger.read_folders(ledger.folders_of(buckets)), batch, "signal_id"))
+        # An entry without an outcome withdraws a signal whose earlier, first sending turns out to order nothing.
+        judged = batch.select("signal_id").distinct().join(signal_outcomes(known), "signal_id", "left")
         side_by_side(
             spark,
-            lambda: table.upsert(judged, ["signal_id"], moved_from=stored_days, displacing=batch),
+            lambda: StoredTable(spark, outcomes).append_once(numbered(judged, batch_id), batch_id),
             lambda: ledger.append_once(batch, batch_id),
         )
 

@@ -5,12 +5,15 @@ from collections.abc import Callable
 import pytest
 
 from candleworks.sources.json_lines import write_json_lines
+from candleworks.sources.stored import StoredTable
 from candleworks.sources.tables import BANDS, EVENTS, MASTER, QUOTES, RESPONSES, Source
 from candleworks.streaming import quotes, responses, signals
-from tests.helpers import at, frame, save, stopped_before_publishing, stored_rows
+from candleworks.streaming.journals import compact_journal, read_journal
+from tests.helpers import at, frame, rows_of, save, stopped_before_publishing, stored_rows
 from tests.rows import band, chart, event, minute, quote, response, target
 
 INPUT_OPTIONS = {QUOTES: "quotes", RESPONSES: "responses", EVENTS: "events"}
+JOURNALS = {"prices": "prices", "alerts": "alerts", "holdings": "positions", "outcomes": "outcomes"}
 
 
 @pytest.fixture
@@ -25,7 +28,14 @@ def play(spark, tmp_path) -> Callable:
                 with stopped_before_publishing(options[table]):
                     job(spark, checkpoint=f"{tmp_path}/checkpoint", **options).awaitTermination()
             job(spark, checkpoint=f"{tmp_path}/checkpoint", **options).awaitTermination()
-            states.append(stored_rows(spark, options[table], *columns))
+            if table not in JOURNALS:
+                states.append(stored_rows(spark, options[table], *columns))
+                continue
+            journal = {"kind": JOURNALS[table], "table": options[table]}
+            states.append(rows_of(read_journal(spark, **journal), *columns))
+            if number == 1:
+                compact_journal(spark, **journal)
+                assert stored_rows(spark, options[table], *columns) == states[-1]
         return states
 
     return play_batches
@@ -42,14 +52,16 @@ def test_the_latest_price_takes_corrections_but_never_steps_back(play):
 
 def test_bars_appear_at_once_and_take_corrections_for_half_an_hour(spark, play, tmp_path):
     first, misdated = quote(1, "A", "10:01", "10:01", 1), quote(2, "B", "25 10:00", "10:01", 9)
+    too_late = quote(5, "A", "10:03", "10:35:01", 4)
     batches = [
         [first, misdated],
         [first, quote(3, "A", "10:02", "10:20", 2)],
-        [quote(4, "A", "10:02", "10:35", 3), quote(5, "A", "10:03", "10:35:01", 4)],
+        [quote(4, "A", "10:02", "10:35", 3), too_late, too_late],
+        [too_late],
     ]
     late = f"{tmp_path}/late"
     states = play(quotes.maintain_quote_bars, QUOTES, batches, "bars", ["close_price", "n_minutes"], late_counts=late)
-    assert states == [[(1, 1), (9, 1)], [(2, 2), (9, 1)], [(3, 2), (9, 1)]]
+    assert states == [[(1, 1), (9, 1)], [(2, 2), (9, 1)], [(3, 2), (9, 1)], [(3, 2), (9, 1)]]
     assert stored_rows(spark, late) == [(at("10:35"), 1)]
 
 
@@ -136,6 +148,39 @@ def test_a_following_stream_takes_json_lines_as_they_land(spark, tmp_path):
             write_json_lines(frame(spark, QUOTES, [quote(number, "007", time, time, 1)]), f"{tmp_path}/landing")
             (tmp_path / "landing").rename(inbox / str(number))
             query.processAllAvailable()
-            assert stored_rows(spark, locations["prices"], "asset_code", "quote_id") == [("007", number)]
+            prices = read_journal(spark, kind="prices", table=locations["prices"])
+            assert rows_of(prices, "asset_code", "quote_id") == [("007", number)]
     finally:
         query.stop()
+
+
+@pytest.mark.parametrize(
+    "job, source, table, side_tables",
+    [
+        (quotes.maintain_quote_bars, QUOTES, "bars", ["late_counts"]),
+        (quotes.track_latest_prices, QUOTES, "prices", []),
+        (quotes.watch_bands, QUOTES, "alerts", ["bands"]),
+        (responses.collect_responses, RESPONSES, "history", ["master", "quarantine", "batch_log"]),
+        (signals.track_positions, EVENTS, "holdings", []),
+        (signals.watch_signal_timeouts, EVENTS, "outcomes", []),
+    ],
+)
+def test_a_one_row_batch_does_not_rewrite_the_day(spark, tmp_path, job, source, table, side_tables):
+    hours = [str(hour) for hour in range(10, 16)]
+    make = {
+        QUOTES: lambda number, hour: quote(number, hour, f"{hour}:00", f"{hour}:00", 1 + number),
+        RESPONSES: lambda number, hour: chart(number, f"{hour}:00", hour, minute(f"{hour}:00", 1 + number)),
+        EVENTS: lambda number, hour: event(number, int(hour), "fill", f"{hour}:00", 1, code=hour),
+    }[source]
+    given = {
+        "master": save(tmp_path, MASTER, map(target, hours)),
+        "bands": save(tmp_path, BANDS, [band(int(hour), hour, "09:00", 50, 60) for hour in hours]),
+    }
+    names = [INPUT_OPTIONS[source], table, "checkpoint", *side_tables]
+    options, seen = {name: given.get(name, f"{tmp_path}/{name}") for name in names}, set()
+    for number, batch in enumerate([[make(*numbered) for numbered in enumerate(hours)], [make(9, "15")]]):
+        save(tmp_path / INPUT_OPTIONS[source] / str(number), source, batch)
+        job(spark, **options).awaitTermination()
+        stored = StoredTable(spark, options[table])
+        assert stored.read_folders(sorted(set(stored.folders) - seen)).count() == len(batch)
+        seen = set(stored.folders)
