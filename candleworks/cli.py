@@ -17,10 +17,16 @@ from candleworks.errors import JobError
 from candleworks.plans.analytics.bands import compute_rolling_bands
 from candleworks.plans.collector.calendar import load_calendar
 from candleworks.plans.collector.cycle import run_collection_cycle
-from candleworks.plans.collector.jobs import fetch_snapshot, quarantine_price_rows, replay_collection
+from candleworks.plans.collector.jobs import (
+    correct_closing_bars,
+    fetch_snapshot,
+    quarantine_price_rows,
+    replay_collection,
+)
 from candleworks.plans.collector.responses import triage_responses
 from candleworks.plans.entities.dimensions import load_dimension, load_group_dimensions
 from candleworks.plans.entities.edits import apply_changes
+from candleworks.plans.entities.files import import_entity_files
 from candleworks.plans.history.jobs import backfill_history, import_bars, insert_missing_bars, upsert_history
 from candleworks.plans.history.merge import Merge
 from candleworks.plans.history.transfer import pull_history, push_snapshot
@@ -38,6 +44,8 @@ from candleworks.plans.warehouse.publish import export_bars, load_price_facts
 from candleworks.plans.warehouse.upkeep import compact_table, list_retired_folders
 from candleworks.queries import describe_queries, run_query
 from candleworks.session import build_session
+from candleworks.sources.stored import StoredTable
+from candleworks.streaming.journals import compact_journal, read_journal
 from candleworks.streaming.quotes import maintain_quote_bars, track_feed_sessions, track_latest_prices, watch_bands
 from candleworks.streaming.responses import collect_responses, monitor_feed_health
 from candleworks.streaming.signals import track_positions, watch_signal_timeouts
@@ -50,6 +58,7 @@ JOBS: list[Callable[..., Any]] = [
     triage_responses,
     quarantine_price_rows,
     fetch_snapshot,
+    correct_closing_bars,
     replay_collection,
     import_bars,
     upsert_history,
@@ -69,6 +78,7 @@ JOBS: list[Callable[..., Any]] = [
     build_performance_mart,
     load_dimension,
     load_group_dimensions,
+    import_entity_files,
     apply_changes,
     compute_rolling_bands,
     build_feature_mart,
@@ -85,6 +95,8 @@ JOBS: list[Callable[..., Any]] = [
     watch_bands,
     track_positions,
     watch_signal_timeouts,
+    read_journal,
+    compact_journal,
     run_query,
 ]
 
@@ -109,7 +121,7 @@ def _option(parameter: inspect.Parameter) -> dict[str, Any]:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("candleworks", description="Market time-series jobs. Times are ISO, without zone.")
+    parser = argparse.ArgumentParser("candleworks", description="Market time-series jobs. Times are ISO 8601.")
     commands = parser.add_subparsers(required=True, metavar="job")
     for job in JOBS:
         about = inspect.getdoc(job)
@@ -117,16 +129,23 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         if job is run_query:
             command.epilog, command.formatter_class = describe_queries(), argparse.RawDescriptionHelpFormatter
-        for name, parameter in inspect.signature(job).parameters.items():
+        signature = inspect.signature(job)
+        if signature.return_annotation is DataFrame and "output" not in signature.parameters:
+            command.add_argument("--output", dest="result_table", help="store the whole result in this table")
+        for name, parameter in signature.parameters.items():
             if parameter.kind is parameter.KEYWORD_ONLY:
                 command.add_argument(f"--{name.replace('_', '-')}", **_option(parameter))
     return parser
 
 
-def _finish(outcome: Any) -> None:
+def _finish(outcome: Any, result_table: str | None) -> None:
     if isinstance(outcome, StreamingQuery):
         outcome.awaitTermination()
     elif isinstance(outcome, DataFrame):
+        if result_table:
+            table = StoredTable(outcome.sparkSession, result_table)
+            table.replace(outcome)
+            outcome = table.read()
         outcome.show(SHOWN_ROWS, truncate=False)
     elif outcome is not None:
         print(json.dumps(outcome.report if isinstance(outcome, Merge) else outcome, default=str))
@@ -135,9 +154,9 @@ def _finish(outcome: Any) -> None:
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one job and print its report. Returns 1 if the job refused its options or its input."""
     options = vars(build_parser().parse_args(arguments))
-    job = options.pop("job")
+    job, result_table = options.pop("job"), options.pop("result_table", None)
     try:
-        _finish(job(spark or build_session(f"candleworks {job.__name__}"), **options))
+        _finish(job(spark or build_session(f"candleworks {job.__name__}"), **options), result_table)
     except (JobError, ValueError, FileNotFoundError, AnalysisException) as refusal:
         print(f"candleworks: {refusal}", file=sys.stderr)
         return 1

@@ -15,7 +15,6 @@ from candleworks.plans.quality import queries as quality
 from candleworks.plans.quotes import queries as quotes
 from candleworks.plans.trading import queries as trading
 from candleworks.plans.warehouse import queries as warehouse
-from candleworks.sources.stored import StoredTable
 from candleworks.streaming import queries as streaming
 
 _MODULES = [collector, master, quotes, history, quality, warehouse, entities, trading, analytics, models, streaming]
@@ -33,13 +32,8 @@ def describe_queries() -> str:
     return "\n".join(f"{name:29}{inspect.getdoc(query)}" for name, query in QUERIES.items())
 
 
-def run_query(spark: SparkSession, *, name: str, data_dir: str, output: str | None = None) -> DataFrame:
-    """Run a standard query on a folder of input tables and, if `output` is given, store its whole result there."""
+def run_query(spark: SparkSession, *, name: str, data_dir: str) -> DataFrame:
+    """Run a standard query on a folder of input tables."""
     if name not in QUERIES:
         raise ValueError(f"there is no query {name!r}; choose from {', '.join(sorted(QUERIES))}")
-    result = QUERIES[name](spark, data_dir)
-    if output is None:
-        return result
-    table = StoredTable(spark, output)
-    table.replace(result)
-    return table.read()
+    return QUERIES[name](spark, data_dir)

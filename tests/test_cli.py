@@ -6,9 +6,9 @@ from pathlib import Path
 import pytest
 
 from candleworks.cli import JOBS, main
-from candleworks.sources.tables import SESSIONS
+from candleworks.sources.tables import LAKE, SESSIONS
 from tests.helpers import save, stored_rows
-from tests.rows import session
+from tests.rows import bar, session
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
@@ -42,6 +42,13 @@ def test_a_query_runs_by_name_and_stores_its_result(spark, odd_dir, tmp_path, ca
     assert ("7777", "not_listed") in stored_rows(spark, tmp_path / "result", "asset_code", "status")
 
 
+def test_a_listing_can_store_more_rows_than_are_shown(spark, tmp_path):
+    lake = save(tmp_path, LAKE, [bar(str(code), "10:00", 1.0) for code in range(70)])
+    command = ["list-bars", "--lake", lake, "--asset-type", "STOCK", "--limit", "60", "--output", f"{tmp_path}/listed"]
+    assert main([*command, "--first-day", "2026-06-19", "--last-day", "2026-06-19"], spark) == 0
+    assert len(stored_rows(spark, tmp_path / "listed")) == 60
+
+
 def test_a_missing_input_is_reported_in_one_line(spark, tmp_path, capsys):
     assert main(["upsert-history", "--staging", f"{tmp_path}/absent", "--history", f"{tmp_path}/history"], spark) == 1
     assert "candleworks: [PATH_NOT_FOUND]" in capsys.readouterr().err
