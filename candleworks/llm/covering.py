@@ -96,7 +96,8 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, tile_side: int =
         copies.withColumn("step", F.expr("explode(sequence(0, rows - 1 + if(home, columns - 1, 0)))"))
         .withColumn("tile_row", F.expr(f"if(step < rows, step, {row})"))
         .withColumn("tile_column", F.expr(f"({column} + greatest(step - rows + 1, 0)) % columns"))
-        .selectExpr("xxhash64(anchor, tile_row, tile_column) AS cell", "fingerprint", f"home AND tile_row = {row} AS host")
+        .withColumn("host", F.expr(f"home AND tile_row = {row}"))
+        .selectExpr("xxhash64(anchor, tile_row, tile_column) AS cell", "fingerprint", "host")
     )
     together = cells.repartition("cell").sortWithinPartitions("cell")
     return together.mapInArrow(partial(_compare_in_cells, max_distance=max_distance), "a bigint, b bigint").distinct()

@@ -65,7 +65,7 @@ def forward_backward(scores: np.ndarray, transition: float, first: np.ndarray) -
 
 
 def _iterate_fractions(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
-    """Every x[t] = (a[t] x[t-1] + b[t]) / (c[t] x[t-1] + 1), from 0. Two such steps make one, which halves the chain."""
+    """Every x[t] = (a[t] x[t-1] + b[t]) / (c[t] x[t-1] + 1), from 0. Two such steps make one, halving the chain."""
     values = b.copy()
     if len(values) > 1:
         a1, b1, c1, a2, b2, c2 = a[:-1:2], b[:-1:2], c[:-1:2], a[1::2], b[1::2], c[1::2]

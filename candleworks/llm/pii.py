@@ -44,7 +44,7 @@ class SpanModel:
         votes = sum(weight * vote(candidate) for vote, weight in zip(self.labelers, self.vote_weights, strict=True))
         names = F.lit(list(self.trait_weights)).cast("array<string>")
         weights = F.map_from_arrays(names, F.lit(list(self.trait_weights.values())).cast("array<double>"))
-        logit = F.aggregate(_traits(candidate), votes, lambda total, name: total + F.coalesce(weights[name], F.lit(0.0)))
+        logit = F.aggregate(_traits(candidate), votes, lambda total, name: total + F.zeroifnull(weights[name]))
         return 1 / (1 + F.exp(-logit))
 
     def accepted(self, candidates: ColumnOrName, threshold: float = 0.7) -> Column:

@@ -84,6 +84,7 @@ _AT, _DOT = r"(?: ?[\[(](?:at|AT)[\])] ?)", r"(?: ?[\[(](?:dot|DOT)[\])] ?| dot
 _NAME = "[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]{1,20}"
 _PHONE = r"(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-][0-9]{3,4}\b"
 _DATE = r"(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4})\b"
+_LONG_CODE = r"(?a:(?=[\w-]*[0-9]|[A-Z]{20})[\w-]{20,}+)"
 _ASSIGNED = r"""(?i:password|passwd|secret|token|api_?key) ?[=:] ?["']?"""
 
 _FINDERS = (
@@ -96,7 +97,7 @@ _FINDERS = (
     _Finder("national_id", "[0-9]-[0-9]{2}-[0-9]", r"[0-9]{3}-[0-9]{2}-[0-9]{4}\b", r"[\w-]"),
     _Finder("iban", r"\b[A-Z]{2}[0-9]{2}", r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}\b", r"\w", _is_iban),
     _Finder("secret", _ASSIGNED, _ASSIGNED + r"""([^\s"']{6,})"""),
-    _Finder("secret", r"[0-9][\w-]{10}|[\w-]{10}[0-9]|[A-Z]{20}", r"(?a:(?=[\w-]*[0-9]|[A-Z]{20})[\w-]{20,}+)", r"[\w-]"),
+    _Finder("secret", r"[0-9][\w-]{10}|[\w-]{10}[0-9]|[A-Z]{20}", _LONG_CODE, r"[\w-]"),
     _Finder("birth_date", _DATE, _DATE, r"[\w.-]"),
     _Finder("address", f"[0-9] {_NAME} {_NAME}", rf"[0-9]{{1,5}}(?: {_NAME}){{2,4}}\b", r"[\w.-]"),
     # Only the first word is consumed, so that "Ask Ada Lovelace" offers both pairs.

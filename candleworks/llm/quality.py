@@ -61,6 +61,7 @@ def _statistics(texts: PackedTexts) -> np.ndarray:
     owners, words, lengths = texts.owners(starts), hasher(starts, ends), ends - starts
     line_starts, line_ends = texts.runs(texts.data != ord("\n"))
     pairs, triples = owners[1:] == owners[:-1], owners[2:] == owners[:-2]
+    trigrams = scramble(scramble(scramble(words[:-2]) + words[1:-1]) + words[2:])
     histogram = np.bincount(np.repeat(np.arange(count) * 256, sizes) + texts.data, minlength=256 * count)
     shares = histogram.reshape(count, 256) / np.maximum(sizes, 1)[:, None]
     columns = [
@@ -73,7 +74,7 @@ def _statistics(texts: PackedTexts) -> np.ndarray:
         *(np.sqrt(shares[:, list(members)].sum(axis=1)) for members in _BYTE_CLASSES),
         mean(owners[1:][pairs], (words[1:] == words[:-1])[pairs]),
         repeated_share(owners, words),
-        repeated_share(owners[2:][triples], scramble(scramble(scramble(words[:-2]) + words[1:-1]) + words[2:])[triples]),
+        repeated_share(owners[2:][triples], trigrams[triples]),
         repeated_share(texts.owners(line_starts), hasher(line_starts, line_ends)),
     ]
     return np.column_stack(columns).astype(np.float32)

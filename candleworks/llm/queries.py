@@ -115,8 +115,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its chance of being good. The labels of the held-out quarter were not learned from."""
-    held_out = _fold(4) == 2
-    measured = materialize(DOCUMENTS.load(spark, data_dir).select("doc_id", text_statistics("text").alias("statistics")))
+    documents, held_out = DOCUMENTS.load(spark, data_dir), _fold(4) == 2
+    measured = materialize(documents.select("doc_id", text_statistics("text").alias("statistics")))
     examples = _with_label(measured, LABELS.load(spark, data_dir).where(~held_out), "quality")
     score = fit_quality_model(examples, "statistics").score("statistics")
     scored = measured.select("doc_id", held_out.alias("held_out"), score.alias("score"))

@@ -26,7 +26,7 @@ def corpus(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]) -
 
 def with_clashing_columns(documents: DataFrame) -> DataFrame:
     extra = {name: F.lit(f"my {name}") for name in CLASHING_NAMES}
-    return documents.withColumns({**extra, "dotted.name": F.lit(None).cast("int"), "tags": F.create_map(F.lit(1), F.lit(2))})
+    return documents.withColumns({**extra, "dotted.name": F.expr("int(NULL)"), "tags": F.expr("map(1, 2)")})
 
 
 def keeps_clashing_columns(rows: list) -> bool:

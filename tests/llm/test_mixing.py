@@ -36,7 +36,8 @@ def pareto_sample(rows, target):
 def test_copies_are_those_of_a_full_sort_and_excess_is_reshared(spark):
     choose = random.Random(1)
     rows = [(i, "hot", choose.choice([0, 1, 5, 60, 900])) for i in range(20_000)]
-    rows += [(20_000 + i, source, 1000) for i, source in enumerate(["tiny"] + ["small"] * 500 + [None] * 900 + ["unwanted"])]
+    others = ["tiny"] + ["small"] * 500 + [None] * 900 + ["unwanted"]
+    rows += [(i, source, 1000) for i, source in enumerate(others, start=20_000)]
     weights = frame(spark, WEIGHTS, [("hot", 2), ("tiny", 4), ("small", 1), (None, 1), ("absent", 9)])
     documents = frame(spark, "doc_id bigint, source string, tokens bigint", rows)
 

@@ -58,7 +58,7 @@ def plain_base_spans(text):
 
 def test_base_spans_are_those_of_the_plain_patterns(spark):
     choose = random.Random(1)
-    parts = ["a", "_", "@", "@b.c", ".", "1.", "0.25", "256", "007", " ", "-", "+4", "(0)", "é", "𝒳", "4111111111111111"]
+    parts = "a|_|@|@b.c|.|1.|0.25|256|007| |-|+4|(0)|é|𝒳|4111111111111111".split("|")
     texts = ["".join(choose.choices(parts, k=choose.randint(1, 30))) for _ in range(5000)]
     rows = corpus(spark, enumerate(texts)).withColumn("found", find_candidates("text")).collect()
     for row in rows:

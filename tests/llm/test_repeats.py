@@ -54,7 +54,8 @@ def test_sample_corpus_matches_brute_force(spark, data_dir):
 @pytest.mark.parametrize("length, bucket_suffixes", [(100, 2**16), (100, 900), (100, 1), (13, 200), (1, 2**16)])
 def test_splitting_crowded_buckets_changes_nothing(spark, length, bucket_suffixes):
     choose, passage = random.Random(length), prose(45, seed=0)
-    rows = [(i, prose(8, i % 50) + passage[choose.randrange(90) : choose.randrange(150, 300)] + prose(9, i)) for i in range(300)]
+    excerpts = [passage[choose.randrange(90) : choose.randrange(150, 300)] for _ in range(300)]
+    rows = [(i, prose(8, i % 50) + excerpt + prose(9, i)) for i, excerpt in enumerate(excerpts)]
     choose.shuffle(rows)
     assert removed(corpus(spark, rows), length, bucket_suffixes) == by_brute_force(rows, length)
 

@@ -30,7 +30,8 @@ def test_shares_follow_the_weights_and_changes_move_only_what_they_must(spark):
     keys = spark.range(-10_000, 10_000).withColumns(shards).toPandas()
 
     assert keys.now.tolist() == [plain_winner(key, layouts["now"]) for key in keys.id]
-    assert keys.grown.value_counts(normalize=True).sort_index().tolist() == pytest.approx([0.1, 0.2, 0.5, 0.2], abs=0.01)
+    shares = keys.grown.value_counts(normalize=True).sort_index().tolist()
+    assert shares == pytest.approx([0.1, 0.2, 0.5, 0.2], abs=0.01)
     assert ((keys.grown != keys.now) == (keys.grown == 3)).all()
     assert ((keys.retired != keys.now) == (keys.now == 1)).all()
 
@@ -72,5 +73,6 @@ def test_empty_table(spark):
 
 def test_written_parts_hold_consecutive_slots(spark, tmp_path):
     write_shards(assign_shards(spark.range(100), [1, 1], key="id"), f"{tmp_path}/shards", rows_per_file=10)
-    assert [row.slot for row in spark.read.parquet(f"{tmp_path}/shards/shard=1/part=2").collect()] == list(range(20, 30))
+    part = spark.read.parquet(f"{tmp_path}/shards/shard=1/part=2")
+    assert [row.slot for row in part.collect()] == list(range(20, 30))
     assert spark.read.parquet(f"{tmp_path}/shards").count() == 100
