@@ -22,10 +22,14 @@ from pyspark.sql import functions as F
 
 from candleworks.functions import ColumnOrName
 
+# How much more text counts inside an `article` or `main`, and the share of links from which a line is a menu entry.
+LANDMARK_WEIGHT = 4
+MENU_LINK_SHARE = 0.7
+
 # HTML elements by their role: without content, parting the layout, ending a line, and never part of an article.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _LANDMARKS = frozenset(["article", "main"])
-_CONTAINERS = _LANDMARKS | {"div"}
+_CONTAINERS = _LANDMARKS | {"div", "td"}
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCKS = _CONTAINERS | _HEADINGS | frozenset(
     "address aside blockquote body caption center dd details dl dt fieldset figcaption figure footer form header hr li "
@@ -77,29 +81,61 @@ class LineBlocks:
         return extract_main_text(html)
 
     def main_text(self, html: str) -> str:
-        page = _StrippedPage(html, gap=self.height)
-        if not any(page.lengths):
+        lines = _StrippedPage(html).lines
+        if not any(line.length for line in lines):
             return ""
-        # sums[i] is the window that ends with line i, so a stretch's first line, such as a headline, lies within it.
-        sums = np.convolve(page.lengths, np.ones(self.height))[: len(page.lines)]
+        # Where the layout parts two lines, a window's worth of blank ones lies between them.
+        rows = np.cumsum([1 + self.height * line.is_set_apart() for line in lines])
+        lengths = np.zeros(rows[-1] + 1)
+        lengths[rows] = [line.length for line in lines]
+        # sums[i] is the window that ends with row i, so a stretch's first line, such as a headline, lies within it.
+        sums = np.convolve(lengths, np.ones(self.height))
         surges = sums >= min(sums.max(), max(self.surge_chars, self.surge_share * sums.max()))
         stretches = np.cumsum(sums == 0)
-        kept = np.isin(stretches, stretches[surges]) & (sums > 0)
-        return "\n\n".join(line for line, keep in zip(page.lines, kept, strict=True) if keep and line)
+        kept = (np.bincount(stretches, surges) > 0)[stretches] & (sums > 0)
+        return "\n\n".join(line.text for line, keep in zip(lines, kept[rows], strict=True) if keep and line.text)
+
+
+@dataclass
+class _Element:
+    """An element, with the number of the first line it may hold and, once it is closed, how many it does."""
+
+    name: str
+    first_line: int
+    lines: int | None = None
+
+
+@dataclass(frozen=True)
+class _Line:
+    """A block of text, the length it adds to a window, and the outermost boxes `left` and `entered` before it."""
+
+    text: str
+    length: int
+    left: _Element | None
+    entered: _Element | None
+    in_common_box: bool
+
+    def is_set_apart(self) -> bool:
+        """A box of several lines stands apart from the boxes beside it, but not from the text of one around it."""
+        boxes = [box for box in (self.left, self.entered) if box]
+        side_by_side = len(boxes) == 2 or not self.in_common_box
+        return any(box.name in _LANDMARKS or (side_by_side and box.lines != 1) for box in boxes)
 
 
 class _StrippedPage:
-    """A page as `lines` of text, with the `lengths` that they add to a window."""
+    """A page's `lines`, without markup and furniture."""
 
-    def __init__(self, html: str, gap: int):
-        self.lines: list[str] = []
-        self.lengths: list[int] = []
-        self._gap = gap
-        self._open: list[tuple[str, int]] = []
+    def __init__(self, html: str):
+        self.lines: list[_Line] = []
+        self._open: list[_Element] = []
+        self._boxes: list[_Element] = []
         self._open_names: Counter[str] = Counter()
         self._hidden_from: int | None = None
         self._pieces: list[str] = []
-        self._linked = self._text_lines = 0
+        self._linked = 0
+        # Since the last line: the outermost box closed, and the boxes and articles that have stayed open.
+        self._left: _Element | None = None
+        self._common_boxes = self._common_articles = 0
         self._after_heading = False
         position = 0
         for tag in _MARKUP.finditer(html):
@@ -122,52 +158,52 @@ class _StrippedPage:
             self._linked += len(self._pieces[-1].strip()) if self._open_names["a"] else 0
 
     def _start(self, name: str, attributes: str) -> None:
-        innermost = self._open[-1][0] if self._open else None
+        innermost = self._open[-1].name if self._open else None
         if (innermost == name and name in _ENDED_BY_SIBLING) or (innermost == "p" and name in _BLOCKS):
             self._close(innermost)
         if name in _BLOCKS or name == "br":
             self._end_line()
         if name in _VOID or (name == "svg" and attributes.endswith("/")):
             return
-        if self._hidden_from is None:
-            own_header = name == "header" and self._in_landmark
-            if (name in _FURNITURE and not own_header) or _declares_furniture(name, attributes):
-                self._hidden_from = len(self._open)
-            elif name in _CONTAINERS:
-                self._part_layout(1 if name == "div" else self._gap)
-        self._open.append((name, self._text_lines))
+        is_furniture = name in _FURNITURE and not (name == "header" and self._in_landmark)
+        if self._hidden_from is None and (is_furniture or _declares_furniture(name, attributes)):
+            self._hidden_from = len(self._open)
+        self._open.append(_Element(name, len(self.lines)))
         self._open_names[name] += 1
+        if name in _CONTAINERS:
+            self._boxes.append(self._open[-1])
 
     def _close(self, name: str) -> None:
         if name in _BLOCKS:
-            self._end_line(heading=name in _HEADINGS)
+            self._end_line()
         remaining = self._open_names[name] - 1
         while self._open_names[name] > remaining >= 0:
-            closed, lines_before = self._open.pop()
-            self._open_names[closed] -= 1
+            closed = self._open.pop()
+            closed.lines = len(self.lines) - closed.first_line
+            self._open_names[closed.name] -= 1
+            self._common_articles = min(self._common_articles, self._open_names["article"])
             if self._hidden_from == len(self._open):
                 self._hidden_from = None
-            elif closed in _CONTAINERS and self._text_lines - lines_before > (closed == "div"):
-                self._part_layout(self._gap)
-
-    def _part_layout(self, blank_lines: int) -> None:
-        """Nothing parts an article from itself, or a heading from what follows it."""
-        if not self._open_names["article"] and not self._after_heading:
-            self.lines += [""] * blank_lines
-            self.lengths += [0] * blank_lines
+            if closed.name in _CONTAINERS and self._boxes.pop().lines:
+                self._left, self._common_boxes = closed, len(self._boxes)
 
-    def _end_line(self, heading: bool = False) -> None:
-        line, linked = " ".join("".join(self._pieces).split()), self._linked
+    def _end_line(self) -> None:
+        text, linked = " ".join("".join(self._pieces).split()), self._linked
         self._pieces, self._linked = [], 0
-        if not line:
-            return
-        is_menu = linked > 0.7 * len(line) and not heading
-        if is_menu and self._open_names["article"]:
+        if not text:
             return
-        self.lines.append("" if is_menu else line)
-        self.lengths.append(0 if is_menu else max(len(line) - linked, 1) * (4 if self._in_landmark else 1))
-        self._text_lines += 1
-        self._after_heading = heading
+        is_heading = any(self._open_names[name] for name in _HEADINGS)
+        length = max(len(text) - linked, 1) * (LANDMARK_WEIGHT if self._in_landmark else 1)
+        if linked > MENU_LINK_SHARE * len(text) and not (is_heading or self._open_names["p"]):
+            text, length = "", 0
+        entered = self._boxes[self._common_boxes] if len(self._boxes) > self._common_boxes else None
+        # Nothing parts an article from itself, or a heading from the text that it stands over.
+        is_headed = self._after_heading and not is_heading and (self._left is None or self._left.lines == 1)
+        boxes = (None, None) if self._common_articles or is_headed else (self._left, entered)
+        if text or not self._common_articles:
+            self.lines.append(_Line(text, length, *boxes, in_common_box=self._common_boxes > 0))
+        self._left, self._common_boxes, self._common_articles = None, len(self._boxes), self._open_names["article"]
+        self._after_heading = is_heading
 
 
 def _declares_furniture(name: str, attributes: str) -> bool:

@@ -22,6 +22,12 @@ def test_text_density_alone_finds_the_article_among_nameless_boxes():
     assert "Imprint" in LineBlocks(surge_chars=10, surge_share=0.01).main_text(page)
 
 
+def test_a_table_layout_parts_its_cells_but_a_nested_box_stays_with_its_text():
+    page = f"""<p>{ASIDE}</p><table><tr><td>{ASIDE}<td><h2>Title</h2>Lead.<div><p>{FIRST}<p>{SECOND}</div>End.
+        <td><div><b>a reader</b><p>{ASIDE}</div></table><p>Imprint</p>"""
+    assert LineBlocks().main_text(page).split("\n\n") == ["Title", "Lead.", FIRST, SECOND, "End."]
+
+
 def test_every_stretch_that_surges_is_kept():
     box = f"<div><p>{FIRST}</p><p>More.</p></div>"
     assert LineBlocks().main_text(f"{box}<div><p>a</p><p>b</p></div>{box}").split("\n\n") == [FIRST, "More."] * 2
@@ -30,10 +36,10 @@ def test_every_stretch_that_surges_is_kept():
 def test_declared_furniture_goes_however_long_it_is():
     page = f"""<body class="sidebar"><header><h1>Site</h1></header><div id=cookie-notice><div>{FIRST}</div>{FIRST}</div>
         <div class="has-sidebar"><article><header><h1>Short</h1></header><p>One.<div class="ad_slot">{FIRST}</div>
-        <p>Two.<form><p>{FIRST}</form><p hidden>{FIRST}<p><a href=/next>Read on</a></article>
+        <p>Two.<form><p>{FIRST}</form><p hidden>{FIRST}<ul>{MENU}</ul><p><a href=/source>Source</a></article>
         <section class='userComments comments'><article><p>{FIRST}</article></section><aside>{FIRST}</aside></div>
         <footer>{FIRST}"""
-    assert LineBlocks().main_text(page) == "Short\n\nOne.\n\nTwo."
+    assert LineBlocks().main_text(page) == "Short\n\nOne.\n\nTwo.\n\nSource"
 
 
 @pytest.mark.parametrize(
