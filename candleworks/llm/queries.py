@@ -42,7 +42,7 @@ def toxicity_model(documents: DataFrame, data_dir: str) -> ToxicityModel:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many of its words lie in a ten-word window of the benchmark, and from which items."""
-    found = find_contamination(DOCUMENTS.load(spark, data_dir), benchmark_index(spark, data_dir))
+    found = find_contamination(_scan_documents(spark, data_dir), benchmark_index(spark, data_dir))
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return found.select(
         "doc_id",
@@ -69,7 +69,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the words that a mix of one and a half times the corpus takes from it."""
-    sizes = materialize(DOCUMENTS.load(spark, data_dir).select("doc_id", "source", word_count("text").alias("size")))
+    sizes = materialize(_scan_documents(spark, data_dir).select("doc_id", "source", word_count("text").alias("size")))
     recipe = Recipe(MIX_VOLUME, MAX_COPIES, size_column="size")
     allocated = allocate_copies(sizes, cycled_weights(sizes, SOURCE_WEIGHTS), recipe)
     return allocated.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "copies")
@@ -126,13 +126,18 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its shard of 24 and its slot there, and the shard it would have among 25. Its key alone decides."""
     content = or_empty("text").cast("binary")
-    records = DOCUMENTS.load(spark, data_dir).select(
+    records = _scan_documents(spark, data_dir).select(
         "doc_id", (F.length(content).cast("long") + 8).alias("size"), F.crc32(content).alias("text_crc32")
     )
     sharded = assign_shards(materialize(records).withColumn("law", F.lit("key")), SHARD_WEIGHTS)
     return sharded.withColumn("grown_shard", rendezvous_shard("doc_id", (*SHARD_WEIGHTS, 1.0)))
 
 
+def _scan_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table as its files split it. Work inside the JVM is too cheap to repay spreading a small one."""
+    return DOCUMENTS.scan(spark, DOCUMENTS.path(data_dir))
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(or_empty(F.col("doc_id").cast("string"))) % folds
 
