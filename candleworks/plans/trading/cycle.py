@@ -133,10 +133,13 @@ def _entries(accounts: DataFrame, blocked: DataFrame, state: DataFrame, budget:
 
 
 def _as_signal_events(orders: DataFrame, slot: datetime) -> DataFrame:
-    """Ids are derived from the order's key, so a repeated cycle makes the same ones. The limit is the last close."""
-    return orders.withColumns(
+    """The limit is the last close. Ids rise with the slot, so that looking up recent signals skips older files."""
+    slices = F.pmod(F.hash(*POSITION), F.lit(2**16))
+    numbered = with_running_sums(materialize(orders), [], POSITION, slices, signal_id=F.lit(1))
+    first_id = (slot - datetime.min) // timedelta(minutes=1) << 32
+    return numbered.withColumns(
         {
-            **dict.fromkeys(["event_id", "signal_id"], F.xxhash64(wall_clock(slot), *POSITION)),
+            **dict.fromkeys(["event_id", "signal_id"], F.col("signal_id") + first_id),
             "event_kind": F.lit("signal"),
             "event_time": wall_clock(slot),
             "event_date": F.lit(slot.date()),

@@ -66,7 +66,7 @@ def watch_signal_timeouts(
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         ledger = StoredTable(spark, f"{checkpoint}/events", partition_by="bucket")
-        known = batch = batch.withColumn("bucket", F.expr(f"int(pmod(signal_id div {IDS_PER_RUN}, {LEDGER_BUCKETS}))"))
+        known = batch = batch.withColumn("bucket", F.expr(f"pmod(hash(signal_id div {IDS_PER_RUN}), {LEDGER_BUCKETS})"))
         if ledger.exists:
             (buckets,) = batch.agg(F.collect_set("bucket")).first()
             known = batch.unionByName(with_ids_of(ledger.read_folders(ledger.folders_of(buckets)), batch, "signal_id"))
