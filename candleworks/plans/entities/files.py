@@ -32,7 +32,8 @@ def read_entity_files(spark: SparkSession, folder: str) -> DataFrame:
     if not kinds:
         raise FileNotFoundError(f"{folder} has none of the folders {', '.join(KIND_LAYOUTS)}")
     files = prepare(spark).read.text([f"{folder}/{kind}" for kind in kinds], wholetext=True, recursiveFileLookup=True)
-    path, place = F.col("_metadata.file_path"), rf".*/({'|'.join(kinds)})/(?:%..|\D)*+(\d*)"
+    # The path is a URI, whose escapes are no numbers. A dash is a sign only in a folder name like `id=-7`.
+    path, place = F.col("_metadata.file_path"), rf".*/({'|'.join(kinds)})/(?:%..|(?<!=)-|[^-\d])*+(-?\d*)"
     return files.select(
         F.regexp_extract(path, place, 2).try_cast("bigint").alias("file_id"),
         F.regexp_extract(path, place, 1).alias("entity_kind"),

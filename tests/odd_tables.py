@@ -30,6 +30,12 @@ def _minutes(count: float) -> timedelta:
     return timedelta(minutes=count)
 
 
+def _after_the_close(responses: list[tuple]) -> list[tuple]:
+    """A run at 15:35 that gets the bodies of the two before it."""
+    last_two = [row for row in responses if row[2] in (at("15:25"), at("15:30"))]
+    return [(row[0] + 10_000, row[1], at("15:35"), *row[3:]) for row in last_two]
+
+
 class OddTables(random.Random):
     def write(self, folder: Path) -> str:
         builders = {
@@ -45,7 +51,8 @@ class OddTables(random.Random):
             tables.CHANGES: self.changes,
         }
         for source, build in builders.items():
-            save(folder, source, self.shuffled(build()))
+            rows = self.shuffled(build())
+            save(folder, source, rows + _after_the_close(rows) if source is tables.RESPONSES else rows)
         lake = self.lake()
         save(folder, tables.LAKE, self.shuffled(lake))
         save(folder, tables.HISTORY, self.shuffled(self.history(lake)))

@@ -1,20 +1,35 @@
 """Every standard query whose result can be stated exactly, against its SQL on the sample tables and on odd rows."""
 
-from functools import partial
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
+from pyspark import inheritable_thread_target
 
 from candleworks.queries import QUERIES
-from candleworks.session import side_by_side
 from tests.helpers import assert_matches_sql, plan_of, sql_of
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
-def test_query_matches_its_sql_without_pairing_all_rows(spark, data_dir, odd_dir, name):
-    def check(folder: str) -> None:
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir, odd_dir) -> Iterator[dict[str, list[Future]]]:
+    """Start the selected queries' comparisons several at a time, since one on tables this small leaves cores idle."""
+
+    def compare(name: str, folder: str) -> None:
         result = QUERIES[name](spark, folder)
         assert assert_matches_sql(result, folder, sql_of(name)) > 0
         plan = plan_of(result)
         assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
 
-    side_by_side(spark, partial(check, data_dir), partial(check, odd_dir))
+    names = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        name: [pool.submit(inheritable_thread_target(spark)(compare), name, folder) for folder in (data_dir, odd_dir)]
+        for name in names
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
+def test_query_matches_its_sql_without_pairing_all_rows(comparisons, name):
+    for comparison in comparisons[name]:
+        comparison.result()
