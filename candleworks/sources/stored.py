@@ -1,4 +1,4 @@
-"""Tables of Parquet or JSON files that change all at once or not at all.
+"""Tables of Parquet files that change all at once or not at all.
 
 Spark's overwrite modes delete before they publish, so a job that stops midway loses rows. Here every write goes to
 a new folder, and a small version file then names the folders that make up the table:
@@ -26,12 +26,9 @@ from candleworks.functions.times import floor_time
 from candleworks.operators.keyed import delete_by_key, upsert_by_key
 from candleworks.scratch import materialize
 from candleworks.sources.folders import Folder
-from candleworks.sources.json_lines import JSON_OPTIONS
 
 Progress = int | str | None
 
-_FORMAT_OPTIONS = {"parquet": {}, "json": JSON_OPTIONS}
-
 
 def distinct_days(rows: DataFrame, column: str) -> list[date]:
     """The dates in a column, in order. The calendar bounds their number, however many rows there are."""
@@ -55,7 +52,7 @@ def _day_of(folder: str) -> date | None:
 class StoredTable:
     """A table as it stood when it was opened, plus the changes made through this object.
 
-    A new table is partitioned by the column `partition_by` and written in `file_format`; an existing one knows both.
+    A new table is partitioned by the column `partition_by`; an existing one knows it.
     The methods that speak of days need that column to be a date. If the table is `timed_by` a column, it notes which
     hours each folder holds, so that a job finds the rows of some hours without opening the other folders.
 
@@ -65,12 +62,7 @@ class StoredTable:
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        partition_by: str | None = None,
-        file_format: str = "parquet",
-        timed_by: str | None = None,
+        self, spark: SparkSession, location: str, partition_by: str | None = None, timed_by: str | None = None
     ):
         self.spark = spark
         self.location = location.rstrip("/")
@@ -79,7 +71,6 @@ class StoredTable:
         state = json.loads(self._versions.read_text(newest)) if newest else {}
         self.version: int = state.get("version", 0)
         self.partition_by: str | None = state.get("partition_by", partition_by)
-        self.file_format: str = state.get("file_format", file_format)
         self.timed_by: str | None = state.get("timed_by") or timed_by
         self.folders: list[str] = state["folders"] if state else self._plain_partitions()
         self.progress: Progress = state.get("progress")
@@ -211,8 +202,8 @@ class StoredTable:
         return Folder(self.spark, self.location).matching(pattern)
 
     def _load(self, folders: Sequence[str], schema: StructType | None) -> DataFrame:
-        reader = self.spark.read.options(basePath=self.location, **_FORMAT_OPTIONS[self.file_format])
-        return reader.load([f"{self.location}/{folder}" for folder in folders], self.file_format, schema)
+        paths = [f"{self.location}/{folder}" for folder in folders]
+        return self.spark.read.load(paths, "parquet", schema, basePath=self.location)
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         if not folders:
@@ -237,8 +228,7 @@ class StoredTable:
         seen = Observation()
         if self.timed_by:
             rows = rows.observe(seen, self._hours_by_folder(write))
-        writer = rows.write.options(**_FORMAT_OPTIONS[self.file_format])
-        writer.save(target, self.file_format, "append", partitionBy=levels)
+        rows.write.parquet(target, "append", partitionBy=levels)
         written = self._folders_in(f"write={name}" if part is None else f"write={name}*")
         if self.timed_by and written:
             self._note(written, seen.get["hours"])
