@@ -21,11 +21,6 @@ def ascii_lower(text: ColumnOrName) -> Column:
     return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
 
 
-def lower_words(text: ColumnOrName, pattern: str = BETWEEN_SPACES) -> Column:
-    """The matches of a pattern once A to Z are lower-cased. Null has none."""
-    return F.regexp_extract_all(ascii_lower(or_empty(text)), F.lit(pattern), 0)
-
-
 def word_count(text: ColumnOrName) -> Column:
     """The number of stretches between ASCII white space. Null has none."""
     return F.regexp_count(or_empty(text), F.lit(BETWEEN_SPACES)).cast("long")

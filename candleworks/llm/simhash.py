@@ -8,41 +8,38 @@ exactly half of the shingles' hashes is 0. Rows equal in `doc_id` and `text` are
 equal ids by a hash of the text. An empty table gives no rows. Further columns, whatever their names, stay as they are.
 """
 
+from itertools import repeat
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
+from candleworks.functions import ColumnOrName
 from candleworks.llm.covering import spanning_links
-from candleworks.llm.expressions import lower_words
+from candleworks.llm.expressions import or_empty
 from candleworks.llm.identity import DOCUMENT_KEY, content_hash, key_table, same_document, text_hash, without_documents
-from candleworks.llm.packed import chunks
 from candleworks.operators.components import connected_components
 from candleworks.operators.keyed import first_by_key, lookup
 from candleworks.scratch import materialize
 
 
-def simhashes(documents: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """Each row's key and `fingerprint`: the bits set in over half of its shingles' XXH64 hashes, repeats included."""
-    starts = f"slice(words, 1, greatest(size(words) - {shingle_words} + 1, 1))"
-    hashes = F.expr(f"transform({starts}, (word, i) -> xxhash64(concat_ws(' ', slice(words, i + 1, {shingle_words}))))")
-    words = documents.select("doc_id", text_hash(), lower_words("text").alias("words"))
-    return words.select(*DOCUMENT_KEY, F.arrow_udf(_majority_bits, "bigint")(hashes).alias("fingerprint"))
+def simhash(text: ColumnOrName, shingle_words: int = 4, seed: int = 42) -> Column:
+    """The bits that are set in more than half of the XXH64 hashes of a text's shingles, repeats included."""
+
+    def fingerprint(content: bytes) -> int:
+        words = content.lower().split()
+        shingles = zip(*(words[place:] for place in range(min(shingle_words, len(words)))), strict=False)
+        hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(seed)), np.uint64)
+        votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+        return np.packbits(votes > len(hashes) // 2).view(np.int64).item()
 
+    @F.arrow_udf("bigint")
+    def simhash_texts(texts: pa.Array) -> pa.Array:
+        return pa.array([fingerprint(content.as_py()) for content in texts], pa.int64())
 
-def _majority_bits(hash_lists: pa.Array) -> pa.Array:
-    """Counts each list's values byte by byte, which takes an eighth of the passes that counting bits would."""
-    bits_of_byte = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(float)
-    lengths = hash_lists.value_lengths().to_numpy()
-    fingerprints = np.zeros((len(hash_lists), 8), np.uint8)
-    for rows in chunks(lengths + 256, 2**16):
-        octets = hash_lists[rows].flatten().to_numpy().view(np.uint8).reshape(-1, 8)
-        counts = lengths[rows]
-        origins = np.repeat(np.arange(len(counts)) * 256, counts)
-        for place in range(8):
-            histogram = np.bincount(origins + octets[:, place], minlength=256 * len(counts)).reshape(-1, 256)
-            fingerprints[rows, place] = np.packbits(2 * (histogram @ bits_of_byte) > counts[:, None])
-    return pa.array(fingerprints.view(np.int64).ravel())
+    return simhash_texts(or_empty(text).cast("binary"))
 
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
@@ -50,7 +47,7 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 4, max_dist
 
     A group is all that can be reached over links between fingerprints at most `max_distance` bits apart.
     """
-    prints = materialize(simhashes(documents, shingle_words))
+    prints = materialize(documents.select("doc_id", text_hash(), simhash("text", shingle_words).alias("fingerprint")))
     rank = F.struct(F.isnull("doc_id").alias("unnamed"), *DOCUMENT_KEY)
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min(rank).alias("first")))
     links = materialize(spanning_links(distinct.select("fingerprint"), max_distance))

@@ -8,7 +8,7 @@ from xxhash import xxh64_intdigest
 
 from candleworks.llm.covering import block_codes, spanning_links
 from candleworks.llm.queries import simhash_groups
-from candleworks.llm.simhash import drop_near_duplicates, simhashes
+from candleworks.llm.simhash import drop_near_duplicates, simhash
 from candleworks.llm.tables import DOCUMENTS
 from tests.llm.corpora import corpus, keeps_clashing_columns, prose, with_clashing_columns
 
@@ -35,14 +35,15 @@ def all_links(prints, distance):
 
 def test_fingerprints_of_odd_texts(spark):
     texts = [None, "", " \t\n", "One", "two WORDS", "ÀB c d\x0be f", "a tie of two shingles", prose(50_000, 1)]
-    found = simhashes(corpus(spark, enumerate(texts))).orderBy("doc_id").collect()
+    found = corpus(spark, enumerate(texts)).withColumn("fingerprint", simhash("text")).orderBy("doc_id").collect()
     assert [row.fingerprint % 2**64 for row in found] == [plain_simhash(text) for text in texts]
 
 
 def test_sample_corpus_matches_brute_force(spark, data_dir):
     prints = {row.doc_id: plain_simhash(row.text) for row in DOCUMENTS.load(spark, data_dir).collect()}
     groups = groups_of(prints, all_links(prints, 4))
-    assert sorted(simhash_groups(spark, data_dir).collect()) == [(i, f"{prints[i]:016x}", groups[i]) for i in sorted(prints)]
+    expected = [(i, f"{prints[i]:016x}", groups[i]) for i in sorted(prints)]
+    assert sorted(simhash_groups(spark, data_dir).collect()) == expected
 
 
 @pytest.mark.parametrize("distance", range(13))
@@ -73,7 +74,7 @@ def test_one_row_of_each_group_stays(spark):
     rows = [(9, long_text), (4, long_text + " more"), (None, long_text), (5, other), (5, other), (None, third)]
     rows += [(7, None), (8, ""), (6, " ")]
     kept = drop_near_duplicates(with_clashing_columns(corpus(spark, rows))).collect()
-    assert sorted((row.doc_id or 0, row.text) for row in kept) == [(0, third), (4, long_text + " more"), (5, other), (6, " ")]
+    assert sorted((row.doc_id or 0, row.text) for row in kept) == [(0, third), rows[1], (5, other), (6, " ")]
     assert keeps_clashing_columns(kept)
 
 
