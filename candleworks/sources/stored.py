@@ -261,7 +261,6 @@ class StoredTable:
         state = {
             "version": version,
             "partition_by": self.partition_by,
-            "file_format": self.file_format,
             "timed_by": self.timed_by,
             "progress": progress,
             "folders": folders,
