@@ -5,8 +5,8 @@ sample without replacement, in which a document's inclusion probability is in pr
 are ranked by their random odds divided by their inclusion odds, and taken in that order. The sample's size is fixed
 in words, as targets are, so a source misses its target by at most half of the document at the cut.
 
-No source is sorted. A histogram of the ranks finds the bin that holds each source's cut, and only that bin is put in
-order. The cuts are then applied to the documents where they lie, so a hot source costs nothing extra.
+No source is sorted. Ever finer histograms of the ranks close in on each source's cut, until the documents that could be
+on either side are few enough to put in order. The cuts are then applied to the documents where they lie.
 
 Null is a source like any other, and a source without a weight is left out. A null or empty text has size 0 and gets
 only the certain copies. A text of any length is taken whole or not at all. Rows equal in `doc_id` and size, null ids
@@ -25,7 +25,7 @@ from candleworks.llm.expressions import let, uniform_draw, word_count
 from candleworks.operators.keyed import broadcast_if_small
 from candleworks.scratch import materialize
 
-RANK_BINS = 4096
+RANK_BINS = 256
 
 
 @dataclass(frozen=True)
@@ -153,23 +153,29 @@ def _pareto_rank(doc_id: Column, size: Column, scale: Column, recipe: Recipe) ->
 
 def _cuts(ranked: DataFrame) -> DataFrame:
     """Per source, the `cut`: the rank below which the documents' words come nearest to the remainder."""
-    ranked = ranked.withColumn("bin", F.floor(F.col("rank") * RANK_BINS))
-    histogram = _with_words_before(ranked, "bin")
-    last_bins = broadcast_if_small(
-        histogram.where("before < remainder OR before = 0")
-        .groupBy(F.col("source").alias("planned_source"))
-        .agg(F.max("bin").alias("last_bin"), F.max("before").alias("taken"))
-    )
-    contested = _with_plan(ranked, last_bins).where("bin = last_bin")
-    contested = _with_words_before(contested.withColumn("remainder", F.expr("remainder - taken")), "rank")
+    for bins in (RANK_BINS**level for level in range(1, 7)):
+        binned = ranked.withColumn("bin", F.floor(F.col("rank") * bins))
+        last_bins = broadcast_if_small(
+            _histogram(binned, "bin")
+            .where("before < remainder OR before = 0")
+            .groupBy(F.col("source").alias("planned_source"))
+            .agg(F.expr("max(bin) AS last_bin"), F.expr("max(before) AS taken"), F.expr("max_by(ranks, bin) AS ranks"))
+        )
+        contested = _with_plan(binned, last_bins).where("bin = last_bin")
+        ranked = contested.selectExpr("source", "size", "remainder - taken AS remainder", "rank")
+        if not last_bins.where(F.col("ranks") > RANK_BINS).count():
+            break
+        ranked = materialize(ranked)
     first_left_out = F.min(F.when(F.expr("before + words / 2 >= remainder"), F.col("rank")))
-    end_of_bin = (F.floor(F.max("rank") * RANK_BINS) + 1) / RANK_BINS
-    return contested.groupBy("source").agg(F.least(first_left_out, end_of_bin, F.lit(1.0)).alias("cut"))
+    end_of_bin = (F.floor(F.max("rank") * bins) + 1) / bins
+    cut = F.least(first_left_out, end_of_bin, F.lit(1.0))
+    return _histogram(ranked, "rank").groupBy("source").agg(cut.alias("cut"))
 
 
-def _with_words_before(ranked: DataFrame, step: str) -> DataFrame:
-    """Per source and value of a column, its `words` and those of all lower values."""
-    steps = ranked.groupBy("source", "remainder", step).agg(F.sum("size").alias("words"))
+def _histogram(ranked: DataFrame, step: str) -> DataFrame:
+    """Per source and value of a column: its `words`, those `before` it, and at most how many `ranks` it holds."""
+    ranks = F.expr("if(min(rank) = max(rank), 1, count(*)) AS ranks")
+    steps = ranked.groupBy("source", "remainder", step).agg(F.sum("size").alias("words"), ranks)
     return steps.withColumn("before", F.sum("words").over(Window.partitionBy("source").orderBy(step)) - F.col("words"))
 
 

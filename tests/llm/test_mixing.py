@@ -33,7 +33,9 @@ def pareto_sample(rows, target):
     return copies
 
 
-def test_copies_are_those_of_a_full_sort_and_excess_is_reshared(spark):
+@pytest.mark.parametrize("bins", [256, 16])
+def test_copies_are_those_of_a_full_sort_and_excess_is_reshared(spark, monkeypatch, bins):
+    monkeypatch.setattr("candleworks.llm.mixing.RANK_BINS", bins)
     choose = random.Random(1)
     rows = [(i, "hot", choose.choice([0, 1, 5, 60, 900])) for i in range(20_000)]
     others = ["tiny"] + ["small"] * 500 + [None] * 900 + ["unwanted"]
