@@ -12,9 +12,11 @@ Plain partition folders that are already there become its first version; any oth
 """
 
 import json
+import re
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -22,13 +24,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from candleworks.errors import ConcurrentWriteError, EmptyInputError, JobError
-from candleworks.functions.times import floor_time
+from candleworks.functions.times import period_number
 from candleworks.operators.keyed import delete_by_key, upsert_by_key
 from candleworks.scratch import materialize
 from candleworks.sources.folders import Folder
 
 Progress = int | str | None
 
+# More than there are hours from the year 1 to the year 9999.
+_HOUR_NUMBERS = 10**8
+
 
 def distinct_days(rows: DataFrame, column: str) -> list[date]:
     """The dates in a column, in order. The calendar bounds their number, however many rows there are."""
@@ -40,10 +45,6 @@ def is_stored(spark: SparkSession, location: str) -> bool:
     return any(Folder(spark, location).last_name(pattern) for pattern in ("_versions/*.json", "write=*"))
 
 
-def _write_of(folder: str) -> str:
-    return folder.rpartition("/")[0].removeprefix("write=")
-
-
 def _day_of(folder: str) -> date | None:
     value = folder.rpartition("=")[2]
     return None if value == "__HIVE_DEFAULT_PARTITION__" else date.fromisoformat(value)
@@ -135,7 +136,7 @@ class StoredTable:
 
     def replace_by_hour(self, rows: DataFrame, folders: Sequence[str]) -> None:
         """Put rows in the place of some folders, with each hour apart, so that its next change rewrites no other."""
-        written = self._write(rows, part=F.coalesce(F.hour(self.timed_by), F.lit(0)))
+        written = self._write(rows, by_hour=True)
         self._publish(sorted(set(self.folders) - set(folders)) + written, rows.schema, None)
 
     def drop_days(self, days: Iterable[date]) -> None:
@@ -213,44 +214,45 @@ class StoredTable:
         levels = ([folder for folder in folders if folder.startswith("write=") == own] for own in (True, False))
         return reduce(DataFrame.union, (self._load(level, schema).select(*schema.names) for level in levels if level))
 
-    def _write(self, rows: DataFrame, regroup: bool = True, part: Column | None = None) -> list[str]:
-        """Write to one new folder, or to one for each value of `part`."""
+    def _write(self, rows: DataFrame, regroup: bool = True, by_hour: bool = False) -> list[str]:
+        """Write to one new folder, or to one for each hour of the day, whose name then ends in that hour."""
         if self.folders and not self.version:
             self._publish(self.folders, self._schema, None)
         name = f"w{uuid.uuid4().hex}"
-        write, target, levels = F.lit(name), f"{self.location}/write={name}", self.partition_by
-        if part is not None:
-            write, target, levels = F.concat(write, part.cast("string")), self.location, ["write", self.partition_by]
-            rows = rows.withColumn("write", write)
         if self.partition_by and regroup:
             # Rebalancing gives each day few files, yet splits a day that is too large for one task.
             rows = rows.hint("rebalance", self.partition_by)
         seen = Observation()
         if self.timed_by:
-            rows = rows.observe(seen, self._hours_by_folder(write))
-        rows.write.parquet(target, "append", partitionBy=levels)
-        written = self._folders_in(f"write={name}" if part is None else f"write={name}*")
+            rows = rows.observe(seen, self._days_and_hours())
+        if by_hour:
+            rows = rows.withColumn("write", F.concat_ws("h", F.lit(name), F.hour(self.timed_by).cast("string")))
+            rows.write.parquet(self.location, "append", partitionBy=["write", self.partition_by])
+        else:
+            rows.write.parquet(f"{self.location}/write={name}", partitionBy=self.partition_by)
+        written = self._folders_in(f"write={name}*" if by_hour else f"write={name}")
         if self.timed_by and written:
-            self._note(written, seen.get["hours"])
+            self._note(written, seen.get["found"])
         return written
 
-    def _hours_by_folder(self, write: Column) -> Column:
-        day, hour = F.col(self.partition_by), floor_time(self.timed_by, 60)
-        place = F.struct(write.alias("write"), day.alias("day"), hour.alias("at"))
-        return F.to_json(F.collect_set(F.when(F.isnotnull(self.timed_by), place))).alias("hours")
+    def _days_and_hours(self) -> Column:
+        """The distinct pairs of partition and hour, each as one number, which is far cheaper per row than a struct."""
+        pair = F.unix_date(self.partition_by).cast("long") * _HOUR_NUMBERS + period_number(self.timed_by, 60)
+        return F.to_json(F.collect_set(pair)).alias("found")
 
-    def _note(self, folders: Sequence[str], hours: str) -> None:
-        by_place = {(_write_of(folder), str(_day_of(folder))): folder for folder in folders}
-        self._hours |= {folder: [] for folder in folders}
-        for hour in json.loads(hours):
-            self._hours[by_place[hour["write"], str(hour.get("day"))]].append(hour["at"][:13])
+    def _note(self, folders: Sequence[str], days_and_hours: str) -> None:
+        hours = defaultdict(list)
+        for day, hour in (divmod(pair, _HOUR_NUMBERS) for pair in sorted(json.loads(days_and_hours))):
+            hours[date(1970, 1, 1) + timedelta(days=day)].append(datetime.min + timedelta(hours=hour))
+        for folder in folders:
+            only = re.match(r"write=\w+h(\d+)/", folder)
+            own = (hour for hour in hours[_day_of(folder)] if not only or hour.hour == int(only[1]))
+            self._hours[folder] = [hour.isoformat(timespec="hours") for hour in own]
 
     def _note_older_folders(self, folders: Sequence[str]) -> None:
         """Read, once, the hours of folders that were adopted or written without `timed_by`."""
-        unknown = [folder for folder in folders if folder not in self._hours]
-        for write in set(map(_write_of, unknown)):
-            together = [folder for folder in unknown if _write_of(folder) == write]
-            self._note(together, self.read_folders(together).agg(self._hours_by_folder(F.lit(write))).first().hours)
+        if unknown := [folder for folder in folders if folder not in self._hours]:
+            self._note(unknown, self.read_folders(unknown).agg(self._days_and_hours()).first().found)
 
     def _publish(self, folders: list[str], schema: StructType, progress: Progress) -> None:
         version = self.version + 1
