@@ -10,7 +10,7 @@ A window is the first `min_bytes` of a suffix. The suffix array is built in buck
 Hashes only steer the work; bytes decide, so the result is exact. A crowded bucket, as of a line that a third of all
 documents hold, is split by the text around its seed, and a batch sends only the first of its identical pieces.
 
-Texts are UTF-8 bytes, and null is empty. One shorter than a window stays whole; no length is too great. Earlier means
+Texts are UTF-8 bytes, and null is empty. One shorter than a window is kept; a long one is read whole. Earlier means
 a smaller `doc_id`, or an earlier start in the same document. Null ids come last, and equal ids in the order of a hash
 of the text. Rows equal in id and text are one document, not copies of each other, and each gets its result. An empty
 table gives no rows. Further columns, whatever their names, are not read.
@@ -39,6 +39,7 @@ SUFFIXES_AT_ONCE = 2**15
 CROWD_SAMPLING = 32
 
 _ORDER = ["place", "variant"]
+_RUNS = "place bigint, variant bigint, seed bigint, run bigint"
 _SPANS = "place bigint, variant bigint, start bigint, end bigint"
 
 
@@ -114,7 +115,7 @@ def _shared_runs(texts: DataFrame, windows: _Windows, bucket_suffixes: int) -> D
     """Per document, the `runs` whose seed occurs again. The lowest byte of each is the most windows for one piece."""
 
     def runs_of(rows: DataFrame) -> DataFrame:
-        return rows.mapInArrow(partial(_seed_runs, windows=windows), "place bigint, variant bigint, seed bigint, run bigint")
+        return rows.mapInArrow(partial(_seed_runs, windows=windows), _RUNS)
 
     # As in a range partitioner, a sample balances the load and decides nothing else.
     sampled = runs_of(texts.where(F.xxhash64(*_ORDER) % CROWD_SAMPLING == 0)).groupBy("seed").count()
