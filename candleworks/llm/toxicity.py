@@ -9,6 +9,7 @@ null or empty text has no spans, and the score of a text without any toxic word.
 Rows with a null label teach nothing. Without toxic examples, as from an empty table, every text scores near 0.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -22,7 +23,7 @@ from candleworks.functions import ColumnOrName
 from candleworks.llm.crf import FEATURE_BITS, ChainCrf
 from candleworks.llm.expressions import or_empty, uniform_draw
 from candleworks.llm.fitting import fit_logistic, sigmoid
-from candleworks.llm.packed import PackedTexts, SubstringHasher, changes, scramble, text_chunks
+from candleworks.llm.packed import CHUNK_BYTES, PackedTexts, SubstringHasher, changes, chunks, scramble, text_chunks
 from candleworks.scratch import materialize
 
 
@@ -34,22 +35,31 @@ class Tokens:
         self.starts, self.ends = self.texts.runs(_in_word(self.texts.data))
         self.owners = self.texts.owners(self.starts)
         self.first = changes(self.owners)
-        self._hasher = SubstringHasher(self.texts.data)
-        self.words = self._hasher(self.starts, self.ends)
+
+    @cached_property
+    def words(self) -> np.ndarray:
+        hashes = np.empty(len(self.starts), np.uint64)
+        for words, hasher, starts, ends in self._stretches():
+            hashes[words] = hasher(starts, ends)
+        return hashes
 
     @cached_property
     def features(self) -> np.ndarray:
-        """What the tagger sees of a word: itself, two beginnings, its ending, and its neighbours."""
-        templates = [
-            self.words,
-            self._hasher(self.starts, np.minimum(self.starts + 4, self.ends)),
-            self._hasher(self.starts, np.minimum(self.starts + 6, self.ends)),
-            self._hasher(np.maximum(self.ends - 4, self.starts), self.ends),
-            np.roll(self.words, 1) * ~self.first,
-            np.roll(self.words * ~self.first, -1),
-        ]
-        slots = (scramble(hashes + np.uint64(i)) >> np.uint64(64 - FEATURE_BITS) for i, hashes in enumerate(templates))
-        return np.stack([template.astype(np.int32) for template in slots])
+        """What the tagger sees of a word: two beginnings, its ending, itself, and its neighbours before and after."""
+        slots = np.empty((6, len(self.starts)), np.int32)
+        for words, hasher, starts, ends in self._stretches():
+            beginnings = [hasher(starts, np.minimum(starts + length, ends)) for length in (4, 6)]
+            templates = [*beginnings, hasher(np.maximum(ends - 4, starts), ends), *[hasher(starts, ends)] * 3]
+            for i, hashes in enumerate(templates):
+                slots[i, words] = scramble(hashes + np.uint64(i)) >> np.uint64(64 - FEATURE_BITS)
+        slots[4], slots[5] = np.roll(slots[4], 1) * ~self.first, np.roll(slots[5] * ~self.first, -1)
+        return slots
+
+    def _stretches(self) -> Iterator[tuple[slice, SubstringHasher, np.ndarray, np.ndarray]]:
+        """Some words at a time, with a hasher of just their bytes, since one takes 16 times the text's memory."""
+        for words in chunks(np.diff(self.starts, append=len(self.texts.data)), CHUNK_BYTES):
+            starts, ends = self.starts[words], self.ends[words]
+            yield words, SubstringHasher(self.texts.data[starts[0] : ends[-1]]), starts - starts[0], ends - starts[0]
 
     def code_points(self, positions: np.ndarray, owners: np.ndarray) -> np.ndarray:
         """Turn byte positions into offsets in code points from the start of their texts."""
