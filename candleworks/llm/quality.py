@@ -140,7 +140,7 @@ def fit_quality_model(
 
     labelled = labelled.coalesce(count // EXAMPLES_PER_TASK + 1)
     gram, moments = _normal_equations(labelled, fourier, base_rate)
-    inverse = np.linalg.inv(gram + ridge * np.eye(components))
+    inverse = ridge_inverse(gram, ridge)
     weights = inverse @ moments
 
     @F.arrow_udf("double")
@@ -174,6 +174,15 @@ def _normal_equations(labelled: DataFrame, fourier: FourierMap, base_rate: float
     return total[:-1, :-1], total[:-1, -1]
 
 
+def ridge_inverse(gram: np.ndarray, ridge: float) -> np.ndarray:
+    """The inverse of a Gram matrix with `ridge` added to its diagonal, from its eigenvectors.
+
+    `np.linalg.inv` deadlocks in OpenBLAS 0.3.30 once the process has forked, as it does to start a Spark session.
+    """
+    values, vectors = np.linalg.eigh(gram)
+    return vectors / (values + ridge) @ vectors.T
+
+
 def isotonic_curve(bins: list[tuple[float, float, int]]) -> np.ndarray:
     """Pool adjacent violators among ascending (score, positives, count); returns both corners of each flat stretch."""
     pools: list[tuple[float, float, float, int]] = []

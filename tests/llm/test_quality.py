@@ -1,3 +1,7 @@
+import subprocess
+import sys
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -61,3 +65,16 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, data_dir):
     rows = quality_scores(spark, data_dir).where("held_out").join(LABELS.load(spark, data_dir), "doc_id").toPandas()
     assert (rows.predicted == rows.quality).mean() > 0.93 > rows.quality.mean()
     assert rows.score.between(0, 1).all() and rows.score.mean() == pytest.approx(rows.quality.mean(), abs=0.04)
+
+
+def test_the_ridge_system_is_solved_in_a_process_that_has_forked():
+    script = """
+import subprocess
+import numpy as np
+from candleworks.llm.quality import ridge_inverse
+
+subprocess.run(["true"], preexec_fn=lambda: None)
+gram = np.ones((256, 256))
+assert np.allclose(ridge_inverse(gram, 0.3) @ (gram + 0.3 * np.eye(256)), np.eye(256))
+"""
+    subprocess.run([sys.executable, "-c", script], cwd=Path(__file__).parents[2], check=True, timeout=60)
