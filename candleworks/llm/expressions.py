@@ -15,6 +15,11 @@ def or_empty(text: ColumnOrName) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def well_formed(text: ColumnOrName) -> Column:
+    """The text with U+FFFD for bytes that are not UTF-8, which Spark reads unchecked but Python cannot decode."""
+    return F.make_valid_utf8(text)
+
+
 def ascii_lower(text: ColumnOrName) -> Column:
     """Lower-case A to Z and nothing else. `lower` is the faster way, but only right for a text that is all ASCII."""
     is_ascii = F.length(text) == F.octet_length(text)
@@ -42,7 +47,12 @@ def span(start: Column, end: Column) -> Column:
 
 
 def union_of_spans(start: ColumnOrName, end: ColumnOrName) -> Column:
-    """Aggregate a group's spans into maximal runs, in order. Spans that touch are joined; null ones are skipped.
+    """Aggregate a group's spans into `maximal_runs`. Null ones are skipped."""
+    return maximal_runs(F.collect_list(start), F.collect_list(end))
+
+
+def maximal_runs(starts: Column, ends: Column) -> Column:
+    """The union, in order, of the spans with these starts and ends. Spans that touch are joined.
 
     With starts and ends sorted separately, a run breaks exactly where a start lies beyond the end before it.
     """
@@ -53,8 +63,7 @@ def union_of_spans(start: ColumnOrName, end: ColumnOrName) -> Column:
         closing = F.filter(ends, lambda at, i: F.coalesce(F.get(starts, i + 1) > at, F.lit(True)))
         return F.zip_with(opening, closing, span)
 
-    starts, ends = (F.sort_array(F.collect_list(side)) for side in (start, end))
-    return let(F.struct(starts.alias("starts"), ends.alias("ends")), runs)
+    return let(F.struct(F.sort_array(starts).alias("starts"), F.sort_array(ends).alias("ends")), runs)
 
 
 def gaps_between(spans: Column, length: Column) -> Column:

@@ -5,7 +5,7 @@ signature of that set, and two fingerprints agree in about the same share of pla
 
 A fingerprint depends on the text alone, so repeated rows and equal texts get the same one, and no other column
 matters, null or not. Null is empty; two empty texts have likeness 1, and an empty and any other text 0. Texts of any
-length are parsed whole. An empty table gives no rows.
+length are parsed whole, with U+FFFD for malformed bytes. An empty table gives no rows.
 """
 
 import numpy as np
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
 from candleworks.functions import ColumnOrName
-from candleworks.llm.expressions import let
+from candleworks.llm.expressions import let, well_formed
 
 PHRASES_AT_ONCE = 1024
 
@@ -49,7 +49,7 @@ def phrase_fingerprint(text: ColumnOrName, places: int = 128, seed: int = 0) ->
     def fingerprint_texts(texts: pa.Array) -> pa.Array:
         return pa.array([signature(content.as_py()) for content in texts], pa.binary())
 
-    return fingerprint_texts(text)
+    return fingerprint_texts(well_formed(text))
 
 
 def likeness(first: ColumnOrName, second: ColumnOrName) -> Column:

@@ -6,7 +6,8 @@ such a word in a toxic document. Scoring is one pass over the corpus, without a
 
 A score depends on the text alone, so repeated rows and equal texts tie, and no other column matters, null or not. A
 null or empty text has no spans, and the score of a text without any toxic word. Texts of any length are tagged whole.
-Rows with a null label teach nothing. Without toxic examples, as from an empty table, every text scores near 0.
+Malformed bytes count as U+FFFD. Rows with a null label teach nothing. Without toxic examples, as from an empty table,
+every text scores near 0.
 """
 
 from collections.abc import Iterator
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from candleworks.functions import ColumnOrName
 from candleworks.llm.crf import FEATURE_BITS, ChainCrf
-from candleworks.llm.expressions import or_empty, uniform_draw
+from candleworks.llm.expressions import or_empty, uniform_draw, well_formed
 from candleworks.llm.fitting import fit_logistic, sigmoid
 from candleworks.llm.packed import CHUNK_BYTES, PackedTexts, SubstringHasher, changes, chunks, scramble, text_chunks
 from candleworks.scratch import materialize
@@ -91,7 +92,7 @@ class ToxicityModel:
         def assess_toxicity(texts: pa.Array) -> pa.Array:
             return pa.concat_arrays([self._assess(Tokens(chunk)) for chunk in text_chunks(texts)])
 
-        return assess_toxicity(text)
+        return assess_toxicity(well_formed(text))
 
     def _assess(self, tokens: Tokens) -> pa.Array:
         marginals = self.tagger.marginals(tokens.features, tokens.first)
@@ -118,7 +119,7 @@ def fit_toxicity_model(
     for each label.
     """
     labelled = examples.where(examples[label].isNotNull()).select(
-        or_empty("text").alias("text"),
+        well_formed(or_empty("text")).alias("text"),
         (examples[label] == 1).alias("toxic"),
         *([examples[spans].alias("spans")] if spans else []),
     )

@@ -3,7 +3,7 @@
 import random
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Names that the operators use for their own intermediate and result columns.
@@ -20,6 +20,11 @@ def prose(words: int, seed: int) -> str:
     return " ".join("".join(choose.choices(syllables, k=choose.randint(1, 4))) for _ in range(words))
 
 
+def malformed_text() -> Column:
+    """A text corrupted on purpose, with a Latin-1 letter inside and half a character at its end."""
+    return F.lit(b"caf\xe9 for a@example.com \xe2").cast("string")
+
+
 def corpus(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]) -> DataFrame:
     return spark.createDataFrame(list(rows), "doc_id bigint, text string").coalesce(2)
 

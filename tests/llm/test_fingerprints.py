@@ -1,7 +1,8 @@
 import pytest
+from pyspark.sql import functions as F
 
 from candleworks.llm.fingerprints import lempel_ziv_phrases, likeness, phrase_fingerprint
-from tests.llm.corpora import keeps_clashing_columns, prose, with_clashing_columns
+from tests.llm.corpora import keeps_clashing_columns, malformed_text, prose, with_clashing_columns
 
 
 def compared(spark, pairs, **settings):
@@ -30,3 +31,8 @@ def test_odd_texts(spark):
     pairs = [(None, ""), (None, "a"), ("same", "same"), ("same", "same"), (long_text, long_text + long_text.upper())]
     assert compared(spark, pairs) == [1, 0, 1, 1, pytest.approx(0.5, abs=0.15)]
     assert compared(spark, []) == []
+
+
+def test_malformed_bytes_count_as_replacement_characters(spark):
+    near = likeness(phrase_fingerprint(malformed_text()), phrase_fingerprint(F.lit("caf� for a@example.com �")))
+    assert spark.range(1).select(near).first()[0] == 1
