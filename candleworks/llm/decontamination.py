@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candleworks.llm.expressions import ascii_lower, gaps_between, let, or_empty, union_of_spans
+from candleworks.llm.expressions import ascii_lower, gaps_between, let, maximal_runs, or_empty, span
 from candleworks.llm.identity import DOCUMENT_KEY, same_document, text_hash, without_documents
 from candleworks.scratch import materialize
 
@@ -81,11 +81,13 @@ def find_contamination(documents: DataFrame, index: BenchmarkIndex) -> DataFrame
     # A document's first probe stays even if it misses, so that clean documents need no second scan.
     hits = probes.join(index.windows, "window_hash", "left").where("phrase IS NOT NULL OR coalesce(start, 0) = 0")
     verified = ascii_lower("seen") == F.col("phrase")
-    start, end, item_ids = (F.when(verified, F.col(name)) for name in ("start", "end", "item_ids"))
+    # As sets, a document's hits take no more room however often its row is repeated.
+    spans = F.collect_set(F.when(verified, span(F.col("start"), F.col("end"))))
+    item_ids = F.collect_set(F.when(verified, F.col("item_ids")))
     return hits.groupBy(*DOCUMENT_KEY).agg(
         F.max("n_words").cast("long").alias("n_words"),
-        union_of_spans(start, end).alias("spans"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_set(item_ids)))).alias("item_ids"),
+        let(spans, lambda hit: maximal_runs(hit["start"], hit["end"])).alias("spans"),
+        F.sort_array(F.array_distinct(F.flatten(item_ids))).alias("item_ids"),
     )
 
 
