@@ -6,9 +6,9 @@ classifier is trained on those chances. Votes and traits take few values, so Spa
 counts whose size does not depend on the corpus, and both fits are exact.
 
 Given a model, spans depend on the text alone, so repeated rows get the same ones, and no other column matters, null
-or not. A null or empty text has none. Texts of any length are searched whole. Base spans always stay, and those with
-the same start are in the order of `BASE_KINDS`; an added span gives way to the one before it if they overlap. An empty
-table gives no rows, and a model that adds nothing to the base spans.
+or not. A null or empty text has none. Texts of any length are searched whole, with U+FFFD for malformed bytes. Base
+spans always stay, and those with the same start are in the order of `BASE_KINDS`; added spans that overlap are joined
+under the first one's kind. An empty table gives no rows, and a model that adds nothing to the base spans.
 """
 
 from collections.abc import Sequence
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candleworks.functions import ColumnOrName
-from candleworks.llm.expressions import let
+from candleworks.llm.expressions import let, well_formed
 from candleworks.llm.fitting import fit_logistic, sigmoid
 from candleworks.llm.pii_candidates import find_candidates
 from candleworks.llm.pii_labelers import LABELERS, Labeler
@@ -48,16 +48,9 @@ class SpanModel:
         return 1 / (1 + F.exp(-logit))
 
     def accepted(self, candidates: ColumnOrName, threshold: float = 0.7) -> Column:
-        """Of the results of `find_candidates`, the base spans and those others that reach the threshold."""
-
-        def without_overlaps(spans: Column) -> Column:
-            def stands(found: Column, i: Column) -> Column:
-                return found["base"] | F.coalesce(found["start"] >= F.get(spans, i - 1)["end"], F.lit(True))
-
-            return F.filter(spans, stands)
-
+        """The `kind`, `start`, `end` and `base` of the base candidates, and of the others that reach the threshold."""
         likely = F.filter(candidates, lambda found: found["base"] | (self.probability(found) >= threshold))
-        return let(likely, without_overlaps)
+        return let(likely, _join_overlaps)
 
 
 def fit_span_model(rows: DataFrame, candidates: ColumnOrName, labelers: Sequence[Labeler] = LABELERS) -> SpanModel:
@@ -94,6 +87,23 @@ def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray, steps: int = 2
     return reliabilities, chances
 
 
+def _join_overlaps(spans: Column) -> Column:
+    """Join added spans that overlap. None overlaps a base span, so sorting the ends keeps each among its own run's."""
+
+    def joined(ends: Column) -> Column:
+        def opens(found: Column, i: Column) -> Column:
+            return found["base"] | F.coalesce(found["start"] >= F.get(ends, i - 1), F.lit(True))
+
+        def whole(first: Column, end: Column) -> Column:
+            end = F.when(first["base"], first["end"]).otherwise(end)
+            return first.dropFields("valid", "value", "before").withField("end", end)
+
+        closing = F.filter(ends, lambda _, i: opens(F.get(spans, i + 1), i + 1))
+        return F.zip_with(F.filter(spans, opens), closing, whole)
+
+    return let(F.sort_array(spans["end"]), joined)
+
+
 def _traits(candidate: Column) -> Column:
     """What the classifier sees besides the votes: the kind, with the span's length and with what leads up to it."""
     kind, before = candidate["kind"], candidate["before"]
@@ -110,7 +120,7 @@ def redact_personal_data(documents: DataFrame, model: SpanModel | None = None) -
     candidates = find_candidates("text")
     spans = (model or fit_span_model(documents, candidates)).accepted(candidates)
     rows = with_computed(documents.select(F.struct(documents["*"]).alias("row"), "text"), spans=spans)
-    redacted = F.arrow_udf(_redact_batch, "string")("text", "spans")
+    redacted = F.arrow_udf(_redact_batch, "string")(well_formed("text"), "spans")
     return rows.select(F.col("row").withField("text", redacted).alias("row")).select("row.*")
 
 

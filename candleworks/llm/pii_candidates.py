@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from candleworks.functions import ColumnOrName
+from candleworks.llm.expressions import well_formed
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 CONTEXT_CHARS = 32
@@ -110,7 +111,7 @@ def find_candidates(text: ColumnOrName) -> Column:
 
     Offsets are in code points, without the end. `valid` is the verdict of the kind's check, if it has one.
     """
-    return F.arrow_udf(_find_in_batch, from_arrow_type(_CANDIDATES))(text)
+    return F.arrow_udf(_find_in_batch, from_arrow_type(_CANDIDATES))(well_formed(text))
 
 
 def _find_in_batch(texts: pa.Array) -> pa.Array:

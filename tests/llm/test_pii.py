@@ -93,6 +93,15 @@ def test_redaction_takes_personal_data_and_leaves_the_rest(spark):
     assert keeps_clashing_columns(cleaned)
 
 
+def test_added_spans_that_overlap_are_joined_so_that_no_part_is_left(spark):
+    texts = {
+        "Dear Mary Jane Smith, write to a@example.com": "Dear [NAME], write to [EMAIL]",
+        "ask Anna Maria Laura Weber or John Doe": "ask [NAME] or [NAME]",
+    }
+    cleaned = redact_personal_data(corpus(spark, enumerate([*texts, *REDACTIONS, *HARMLESS]))).collect()
+    assert [row.text for row in cleaned[: len(texts)]] == list(texts.values())
+
+
 def test_long_runs_are_searched_to_the_end_by_a_model_of_an_empty_table(spark):
     model = fit_span_model(corpus(spark, []), find_candidates("text"))
     tail = " x@y.z [at] ; 1.2.3.4 ; +41111111111114"
