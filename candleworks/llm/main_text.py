@@ -3,11 +3,11 @@
 Stripping the markup leaves one line for each block of text, and blank lines where the layout parts them. Text lengths
 are summed over a sliding window of lines. The main text begins where that sum surges and ends where it dives to
 nothing. Length cannot tell a short article from a long notice, so elements that declare themselves as something other
-than content go with the markup, and words inside links add no length.
+than content go with the markup, unless they frame the article, and words inside links add no length.
 
 The text depends on the page's markup alone, so repeated rows get the same one, and no other column matters, null or
 not. A null or empty page has an empty text. Pages of any length are read whole, and unclosed tags end with their
-parent. Stretches that tie for the peak are all kept. An empty table gives no rows.
+parent. Malformed bytes become U+FFFD. Stretches that tie for the peak are all kept. An empty table gives no rows.
 """
 
 import re
@@ -21,6 +21,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from candleworks.functions import ColumnOrName
+from candleworks.llm.expressions import well_formed
 
 # How much more text counts inside an `article` or `main`, and the share of links from which a line is a menu entry.
 LANDMARK_WEIGHT = 4
@@ -38,6 +39,7 @@ _BLOCKS = _CONTAINERS | _HEADINGS | frozenset(
 _FURNITURE = frozenset(
     "aside audio button canvas dialog footer form header menu nav object select svg template video".split()
 )
+_FRAMES = _CONTAINERS | {"form", "section", "table"}
 _ENDED_BY_SIBLING = frozenset("dd dt li option p td th tr".split())
 
 # Words by which a class, id or role commonly marks what surrounds an article.
@@ -47,8 +49,9 @@ _FURNITURE_WORDS = frozenset(
     "notice pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe "
     "widget".split()
 )
-# A class that starts like this describes its element's state or subject, as in "has-sidebar".
-_DESCRIPTIVE_WORDS = frozenset("category has no tag with without".split())
+# A class that starts or ends like this describes its element's state or subject, as in "has-sidebar", "comments-open".
+_DESCRIPTIVE_STARTS = frozenset("category has no tag with without".split())
+_DESCRIPTIVE_ENDS = frozenset("closed disabled enabled open".split())
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -58,6 +61,8 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([\w-]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S+))?""")
+# Eight digits are beyond every code point already, and Python refuses to read a number of thousands.
+_LONG_REFERENCE = re.compile(r"(?<=&#)0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(frozen=True)
@@ -78,10 +83,12 @@ class LineBlocks:
         def extract_main_text(pages: pa.Array) -> pa.Array:
             return pa.array([self.main_text(page.as_py() or "") for page in pages], pa.string())
 
-        return extract_main_text(html)
+        return extract_main_text(well_formed(html))
 
     def main_text(self, html: str) -> str:
-        lines = _StrippedPage(html).lines
+        page = _StrippedPage(html)
+        frames = page.frames(self.surge_chars)
+        lines = (_StrippedPage(html, frames) if frames else page).lines
         if not any(line.length for line in lines):
             return ""
         # Where the layout parts two lines, a window's worth of blank ones lies between them.
@@ -98,11 +105,19 @@ class LineBlocks:
 
 @dataclass
 class _Element:
-    """An element, with the number of the first line it may hold and, once it is closed, how many it does."""
+    """An element, with where its tag, its first line and its first character lie and, once closed, what it holds.
+
+    Characters are counted whether they are stripped or not.
+    """
 
     name: str
+    position: int
     first_line: int
+    first_char: int
     lines: int | None = None
+    chars: int = 0
+    holds_main: bool = False
+    holds_headline: bool = False
 
 
 @dataclass(frozen=True)
@@ -123,10 +138,14 @@ class _Line:
 
 
 class _StrippedPage:
-    """A page's `lines`, without markup and furniture."""
+    """A page's `lines`, without markup and furniture. The elements whose tags start at `frames` are no furniture."""
 
-    def __init__(self, html: str):
+    def __init__(self, html: str, frames: frozenset[int] = frozenset()):
         self.lines: list[_Line] = []
+        self._frames = frames
+        self._possible_frames: list[_Element] = []
+        self._chars = 0
+        self._shows_article = self._in_link = self._after_break = False
         self._open: list[_Element] = []
         self._boxes: list[_Element] = []
         self._open_names: Counter[str] = Counter()
@@ -144,42 +163,79 @@ class _StrippedPage:
             if tag["closing"]:
                 self._close(tag["name"].lower())
             elif tag["name"]:
-                self._start(tag["name"].lower(), tag["attributes"])
+                self._start(tag["name"].lower(), tag["attributes"], tag.start())
         self._add_text(html[position:])
         self._end_line()
+        while self._open:
+            self._close(self._open[-1].name)
+
+    def frames(self, least_chars: int) -> frozenset[int]:
+        """Where the stripped elements start that only frame the article, as a form around a whole page does.
+
+        They hold the page's `main` or, if no article shows outside them, a headline and most of the page's text.
+        """
+        enough = max(least_chars, self._chars / 2)
+
+        def is_frame(element: _Element) -> bool:
+            is_large_box = element.name in _FRAMES and element.chars > enough
+            return element.holds_main or (is_large_box and not self._shows_article)
+
+        return frozenset(element.position for element in self._possible_frames if is_frame(element))
 
     @property
     def _in_landmark(self) -> bool:
         return bool(self._open_names["article"] or self._open_names["main"])
 
     def _add_text(self, source: str) -> None:
-        if source and self._hidden_from is None:
-            self._pieces.append(unescape(source))
-            self._linked += len(self._pieces[-1].strip()) if self._open_names["a"] else 0
+        if not source:
+            return
+        self._chars += len(source.strip())
+        if self._hidden_from is None:
+            self._pieces.append(unescape(_LONG_REFERENCE.sub(r"\1", source) if "&#" in source else source))
+            self._linked += len(self._pieces[-1].strip()) if self._in_link else 0
+            self._after_break &= source.isspace()
 
-    def _start(self, name: str, attributes: str) -> None:
+    def _start(self, name: str, attributes: str, position: int) -> None:
         innermost = self._open[-1].name if self._open else None
         if (innermost == name and name in _ENDED_BY_SIBLING) or (innermost == "p" and name in _BLOCKS):
             self._close(innermost)
-        if name in _BLOCKS or name == "br":
+        if name in _BLOCKS:
             self._end_line()
+        elif name == "br" and self._hidden_from is None:
+            self._break_line()
         if name in _VOID or (name == "svg" and attributes.endswith("/")):
             return
-        is_furniture = name in _FURNITURE and not (name == "header" and self._in_landmark)
-        if self._hidden_from is None and (is_furniture or _declares_furniture(name, attributes)):
-            self._hidden_from = len(self._open)
-        self._open.append(_Element(name, len(self.lines)))
+        if self._hidden_from is None and (attributes or name in _FURNITURE):
+            values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
+            if _is_invisible(name, values) or (self._is_furniture(name, values) and position not in self._frames):
+                self._hidden_from = len(self._open)
+            self._in_link |= name == "a" and "href" in values
+        self._open.append(_Element(name, position, len(self.lines), self._chars))
         self._open_names[name] += 1
         if name in _CONTAINERS:
             self._boxes.append(self._open[-1])
 
+    def _is_furniture(self, name: str, attributes: dict[str, str]) -> bool:
+        if name in _FURNITURE and not (name == "header" and self._in_landmark):
+            return True
+        labels = (label for key in ("class", "id", "role") for label in attributes.get(key, "").split())
+        return name not in ("html", "body", "main") and any(map(_names_furniture, labels))
+
+    def _break_line(self) -> None:
+        """One break is white space inside a block. A second in a row ends the block."""
+        self._pieces.append(" ")
+        if self._after_break:
+            self._end_line()
+        self._after_break = True
+
     def _close(self, name: str) -> None:
         if name in _BLOCKS:
             self._end_line()
         remaining = self._open_names[name] - 1
         while self._open_names[name] > remaining >= 0:
             closed = self._open.pop()
-            closed.lines = len(self.lines) - closed.first_line
+            self._note_contents(closed)
+            self._in_link &= closed.name != "a"
             self._open_names[closed.name] -= 1
             self._common_articles = min(self._common_articles, self._open_names["article"])
             if self._hidden_from == len(self._open):
@@ -187,6 +243,14 @@ class _StrippedPage:
             if closed.name in _CONTAINERS and self._boxes.pop().lines:
                 self._left, self._common_boxes = closed, len(self._boxes)
 
+    def _note_contents(self, closed: _Element) -> None:
+        closed.lines, closed.chars = len(self.lines) - closed.first_line, self._chars - closed.first_char
+        if self._hidden_from is not None and (closed.holds_main or closed.holds_headline):
+            self._possible_frames.append(closed)
+        if self._open:
+            self._open[-1].holds_main |= closed.holds_main or closed.name == "main"
+            self._open[-1].holds_headline |= closed.holds_headline or closed.name == "h1"
+
     def _end_line(self) -> None:
         text, linked = " ".join("".join(self._pieces).split()), self._linked
         self._pieces, self._linked = [], 0
@@ -204,17 +268,15 @@ class _StrippedPage:
             self.lines.append(_Line(text, length, *boxes, in_common_box=self._common_boxes > 0))
         self._left, self._common_boxes, self._common_articles = None, len(self._boxes), self._open_names["article"]
         self._after_heading = is_heading
+        self._shows_article |= self._in_landmark or bool(self._open_names["h1"])
 
 
-def _declares_furniture(name: str, attributes: str) -> bool:
-    if not attributes or name in ("html", "body", "main"):
-        return False
-    for key, value in _ATTRIBUTE.findall(attributes.lower()):
-        value = value.strip("\"'")
-        if key == "hidden" or (key == "style" and "display:none" in value.replace(" ", "")):
-            return True
-        if key in ("class", "id", "role"):
-            for words in (re.split(r"[^a-z]+", label) for label in value.split()):
-                if words[0] not in _DESCRIPTIVE_WORDS and not _FURNITURE_WORDS.isdisjoint(words):
-                    return True
-    return False
+def _is_invisible(name: str, attributes: dict[str, str]) -> bool:
+    style = attributes.get("style", "").replace(" ", "")
+    return name == "template" or "hidden" in attributes or "display:none" in style
+
+
+def _names_furniture(label: str) -> bool:
+    words = re.split(r"[^a-z]+", label)
+    is_descriptive = words[0] in _DESCRIPTIVE_STARTS or words[-1] in _DESCRIPTIVE_ENDS
+    return not is_descriptive and not _FURNITURE_WORDS.isdisjoint(words)

@@ -42,6 +42,34 @@ def test_declared_furniture_goes_however_long_it_is():
     assert LineBlocks().main_text(page) == "Short\n\nOne.\n\nTwo.\n\nSource"
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<form id=page><div id=nav>{aside}</div><div>{article}</div><form>{aside}</form></form>",
+        '<div class="layout sidebar-left"><div>{article}</div><div class=sidebar>{aside}</div></div><p>Imprint',
+        "<form><div class=content-sidebar-wrap><main>{article}</main><aside>{aside}</aside></div></form>",
+        "<header><a href=/>Home</a><main>{article}</main><footer>{aside}</footer>",
+        '<article class="post comments-open">{article}</article><div class=comments>{aside}</div>',
+    ],
+)
+def test_a_frame_around_the_article_is_no_furniture(layout):
+    page = layout.format(article=f"<h1>Title</h1><p>{FIRST}</p><p>{SECOND}</p>", aside=ASIDE)
+    assert LineBlocks().main_text(page).split("\n\n") == ["Title", FIRST, SECOND]
+
+
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        (f"<div class=cookie-modal><h1>Cookies</h1><p>{FIRST}</div><article>Short.</article>", "Short."),
+        (f"<header><h1>Site</h1><p>{FIRST}</header><div class=ad>{SECOND}</div>", ""),
+        ("<form><h1>Sign in</h1><p>Your name</form>", ""),
+        (f"<div hidden><main><h1>Draft</h1><p>{FIRST}</main></div><template><main>{SECOND}</main></template>", ""),
+    ],
+)
+def test_furniture_with_a_headline_is_no_frame(page, text):
+    assert LineBlocks().main_text(page) == text
+
+
 @pytest.mark.parametrize(
     "page, text",
     [
@@ -51,6 +79,9 @@ def test_declared_furniture_goes_however_long_it_is():
         ("<p>see <a href=x>this</a> for more</i></div><p>next<p class=", "see this for more\n\nnext"),
         ("<p>before<script>never closed", "before"),
         (f"<ul>{MENU}</ul>", ""),
+        ("<p>one<br>block<br> <br/>and another", "one block\n\nand another"),
+        ("<a name=top><div>no link</div>", "no link"),
+        pytest.param(f"&#{'9' * 5000}; &#{'0' * 5000}65; &#0; &#1114109;", "\ufffd A \ufffd \U0010fffd", id="numbers"),
     ],
 )
 def test_markup_is_stripped(page, text):

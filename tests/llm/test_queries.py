@@ -1,8 +1,10 @@
 import pytest
+from pyspark.sql import functions as F
 
 from candleworks.llm import queries
 from candleworks.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES
 from tests.helpers import save
+from tests.llm.corpora import malformed_text
 
 QUERIES = [
     queries.benchmark_contamination,
@@ -23,3 +25,13 @@ def test_a_row_of_nothing_but_an_id_gets_a_result_without_nulls(spark, tmp_path,
         save(tmp_path, table, [(7, *[None] * (len(table.columns) - 1))])
     (row,) = query(spark, str(tmp_path)).drop("url").collect()
     assert row[0] == 7 and None not in tuple(row)
+
+
+@pytest.mark.parametrize("query", QUERIES)
+def test_a_text_that_is_not_valid_utf8_gets_a_result(spark, tmp_path, query):
+    row = spark.range(1).withColumns({"text": malformed_text(), "html": malformed_text()})
+    row = row.withColumns({"doc_id": F.col("id"), "page_id": F.col("id"), "quality": F.lit(1), "toxic": F.lit(1)})
+    for table in (DOCUMENTS, LABELS, BENCHMARK, PAGES):
+        row.write.parquet(table.path(str(tmp_path)))
+    (result,) = query(spark, str(tmp_path)).drop("url").collect()
+    assert result[0] == 0 and None not in tuple(result)
