@@ -147,3 +147,14 @@ def test_a_search_by_cells_finds_nine_in_ten_peers(spark, tmp_path):
     cosines, best = similarities_in(str(tmp_path))
     assert len({row[:2] for row in found} & {peer[:2] for peer in best}) >= 0.9 * len(best)
     assert [row[3] for row in found] == pytest.approx([cosines.at[row[:2]] for row in found])
+
+
+@pytest.mark.parametrize("paired", [1200, 120])
+def test_stocks_visit_more_cells_where_their_peers_are_scattered(spark, tmp_path, paired):
+    draw, stocks, steps = np.random.default_rng(1), 1200, 130
+    moves = draw.normal(size=(stocks, steps))
+    moves[:paired] += draw.normal(size=(paired // 2, steps)).repeat(2, axis=0)
+    found = rows_of(similarity.similar_stocks(market_of(spark, tmp_path, moves)))
+    cosines, best = similarities_in(str(tmp_path))
+    assert len({row[:2] for row in found} & {peer[:2] for peer in best}) >= 0.9 * len(best) > 0
+    assert [row[3] for row in found] == pytest.approx([cosines.at[row[:2]] for row in found])
