@@ -2,8 +2,9 @@
 
 Stripping the markup leaves one line for each block of text, and blank lines where the layout parts them. Text lengths
 are summed over a sliding window of lines. The main text begins where that sum surges and ends where it dives to
-nothing. Length cannot tell a short article from a long notice, so elements that declare themselves as something other
-than content go with the markup, unless they frame the article, and words inside links add no length.
+nothing; within one box it runs from the first surge to the last dive. Length cannot tell a short article from a long
+notice, so elements that declare themselves as something other than content go with the markup, unless they frame the
+article, and words inside links add no length. The sections of an element that declares itself content stay together.
 
 The text depends on the page's markup alone, so repeated rows get the same one, and no other column matters, null or
 not. A null or empty page has an empty text. Pages of any length are read whole, and unclosed tags end with their
@@ -52,6 +53,8 @@ _FURNITURE_WORDS = frozenset(
 # A class that starts or ends like this describes its element's state or subject, as in "has-sidebar", "comments-open".
 _DESCRIPTIVE_STARTS = frozenset("category has no tag with without".split())
 _DESCRIPTIVE_ENDS = frozenset("closed disabled enabled open".split())
+# A class, id or role that marks the box of an article's sections, as "content" and "post-body" do.
+_CONTENT_LABEL = re.compile(r"(?:article|entry|main|post|story)(?:[-_]*(?:body|content|text))?|contents?")
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -69,12 +72,11 @@ _LONG_REFERENCE = re.compile(r"(?<=&#)0*([0-9]{1,8})[0-9]*")
 class LineBlocks:
     """The window's height in lines, and the sum that counts as a surge.
 
-    That is `surge_chars`, or `surge_share` of the page's peak if that is more, but never more than the peak.
+    On a page that nowhere reaches `surge_chars`, the peak counts as one.
     """
 
     height: int = 3
     surge_chars: int = 160
-    surge_share: float = 0.5
 
     def extract(self, html: ColumnOrName) -> Column:
         """The page's main text: its blocks in order, a blank line apart, each with its white space collapsed."""
@@ -91,16 +93,30 @@ class LineBlocks:
         lines = (_StrippedPage(html, frames) if frames else page).lines
         if not any(line.length for line in lines):
             return ""
-        # Where the layout parts two lines, a window's worth of blank ones lies between them.
-        rows = np.cumsum([1 + self.height * line.is_set_apart() for line in lines])
+        apart = np.array([line.is_set_apart() for line in lines])
+        rows, sums = self._window_sums(lines, apart)
+        stretches = np.cumsum(sums == 0)[rows]
+        # A cell and the text outside its table stand in different columns, so they don't add up to a surge.
+        rows, sums = self._window_sums(lines, apart | [line.is_at_table_edge() for line in lines])
+        surges = sums[rows] >= min(sums.max(), self.surge_chars)
+        surging = (np.bincount(stretches, surges) > 0)[stretches]
+        kept = _first_to_last(surging, np.cumsum([not line.in_common_box for line in lines]))
+        return "\n\n".join(line.text for line, keep in zip(lines, kept, strict=True) if keep and line.text)
+
+    def _window_sums(self, lines: list["_Line"], apart: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each line's row, and each row's sum. A window's worth of blank rows lies before a line that is `apart`."""
+        rows = np.cumsum(1 + self.height * apart)
         lengths = np.zeros(rows[-1] + 1)
         lengths[rows] = [line.length for line in lines]
-        # sums[i] is the window that ends with row i, so a stretch's first line, such as a headline, lies within it.
-        sums = np.convolve(lengths, np.ones(self.height))
-        surges = sums >= min(sums.max(), max(self.surge_chars, self.surge_share * sums.max()))
-        stretches = np.cumsum(sums == 0)
-        kept = (np.bincount(stretches, surges) > 0)[stretches] & (sums > 0)
-        return "\n\n".join(line.text for line, keep in zip(lines, kept[rows], strict=True) if keep and line.text)
+        # A row's window ends with it, so a stretch's first line, such as a headline, lies within the stretch.
+        return rows, np.convolve(lengths, np.ones(self.height))
+
+
+def _first_to_last(marked: np.ndarray, boxes: np.ndarray) -> np.ndarray:
+    """Marks each box's lines from its first marked one to its last. The boxes are numbered in the page's order."""
+    before = np.maximum.accumulate(np.where(marked, boxes, -np.inf))
+    after = np.minimum.accumulate(np.where(marked, boxes, np.inf)[::-1])[::-1]
+    return before == after
 
 
 @dataclass
@@ -114,6 +130,7 @@ class _Element:
     position: int
     first_line: int
     first_char: int
+    is_content: bool
     lines: int | None = None
     chars: int = 0
     holds_main: bool = False
@@ -136,6 +153,9 @@ class _Line:
         side_by_side = len(boxes) == 2 or not self.in_common_box
         return any(box.name in _LANDMARKS or (side_by_side and box.lines != 1) for box in boxes)
 
+    def is_at_table_edge(self) -> bool:
+        return [box.name for box in (self.left, self.entered) if box].count("td") == 1
+
 
 class _StrippedPage:
     """A page's `lines`, without markup and furniture. The elements whose tags start at `frames` are no furniture."""
@@ -149,12 +169,13 @@ class _StrippedPage:
         self._open: list[_Element] = []
         self._boxes: list[_Element] = []
         self._open_names: Counter[str] = Counter()
+        self._open_contents = 0
         self._hidden_from: int | None = None
         self._pieces: list[str] = []
         self._linked = 0
-        # Since the last line: the outermost box closed, and the boxes and articles that have stayed open.
+        # Since the last line: the outermost box closed, and the boxes, landmarks and content boxes that stayed open.
         self._left: _Element | None = None
-        self._common_boxes = self._common_articles = 0
+        self._common_boxes = self._common_landmarks = self._common_contents = 0
         self._after_heading = False
         position = 0
         for tag in _MARKUP.finditer(html):
@@ -182,9 +203,13 @@ class _StrippedPage:
 
         return frozenset(element.position for element in self._possible_frames if is_frame(element))
 
+    @property
+    def _open_landmarks(self) -> int:
+        return self._open_names["article"] + self._open_names["main"]
+
     @property
     def _in_landmark(self) -> bool:
-        return bool(self._open_names["article"] or self._open_names["main"])
+        return self._open_landmarks > 0
 
     def _add_text(self, source: str) -> None:
         if not source:
@@ -205,21 +230,23 @@ class _StrippedPage:
             self._break_line()
         if name in _VOID or (name == "svg" and attributes.endswith("/")):
             return
+        is_content = name in _LANDMARKS
         if self._hidden_from is None and (attributes or name in _FURNITURE):
             values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
             if _is_invisible(name, values) or (self._is_furniture(name, values) and position not in self._frames):
                 self._hidden_from = len(self._open)
             self._in_link |= name == "a" and "href" in values
-        self._open.append(_Element(name, position, len(self.lines), self._chars))
+            is_content |= name in _FRAMES and any(map(_CONTENT_LABEL.fullmatch, _labels(values)))
+        self._open.append(_Element(name, position, len(self.lines), self._chars, is_content))
         self._open_names[name] += 1
+        self._open_contents += is_content
         if name in _CONTAINERS:
             self._boxes.append(self._open[-1])
 
     def _is_furniture(self, name: str, attributes: dict[str, str]) -> bool:
         if name in _FURNITURE and not (name == "header" and self._in_landmark):
             return True
-        labels = (label for key in ("class", "id", "role") for label in attributes.get(key, "").split())
-        return name not in ("html", "body", "main") and any(map(_names_furniture, labels))
+        return name not in ("html", "body", "main") and any(map(_names_furniture, _labels(attributes)))
 
     def _break_line(self) -> None:
         """One break is white space inside a block. A second in a row ends the block."""
@@ -237,11 +264,14 @@ class _StrippedPage:
             self._note_contents(closed)
             self._in_link &= closed.name != "a"
             self._open_names[closed.name] -= 1
-            self._common_articles = min(self._common_articles, self._open_names["article"])
+            self._open_contents -= closed.is_content
+            self._common_landmarks = min(self._common_landmarks, self._open_landmarks)
+            self._common_contents = min(self._common_contents, self._open_contents)
             if self._hidden_from == len(self._open):
                 self._hidden_from = None
             if closed.name in _CONTAINERS and self._boxes.pop().lines:
-                self._left, self._common_boxes = closed, len(self._boxes)
+                self._left = closed
+            self._common_boxes = min(self._common_boxes, len(self._boxes))
 
     def _note_contents(self, closed: _Element) -> None:
         closed.lines, closed.chars = len(self.lines) - closed.first_line, self._chars - closed.first_char
@@ -261,12 +291,16 @@ class _StrippedPage:
         if linked > MENU_LINK_SHARE * len(text) and not (is_heading or self._open_names["p"]):
             text, length = "", 0
         entered = self._boxes[self._common_boxes] if len(self._boxes) > self._common_boxes else None
-        # Nothing parts an article from itself, or a heading from the text that it stands over.
+        # Nothing parts an `article` or `main` from itself, or a heading from the text that it stands over.
         is_headed = self._after_heading and not is_heading and (self._left is None or self._left.lines == 1)
-        boxes = (None, None) if self._common_articles or is_headed else (self._left, entered)
-        if text or not self._common_articles:
+        boxes = (None, None) if self._common_landmarks or is_headed else (self._left, entered)
+        if self._common_contents:
+            # In a content box, only an `article` or `main` stands apart from the rest.
+            boxes = [box if box and box.name in _LANDMARKS else None for box in boxes]
+        if text or any(boxes) or not self._common_contents:
             self.lines.append(_Line(text, length, *boxes, in_common_box=self._common_boxes > 0))
-        self._left, self._common_boxes, self._common_articles = None, len(self._boxes), self._open_names["article"]
+        self._left, self._common_boxes = None, len(self._boxes)
+        self._common_landmarks, self._common_contents = self._open_landmarks, self._open_contents
         self._after_heading = is_heading
         self._shows_article |= self._in_landmark or bool(self._open_names["h1"])
 
@@ -276,6 +310,10 @@ def _is_invisible(name: str, attributes: dict[str, str]) -> bool:
     return name == "template" or "hidden" in attributes or "display:none" in style
 
 
+def _labels(attributes: dict[str, str]) -> list[str]:
+    return [label for key in ("class", "id", "role") for label in attributes.get(key, "").split()]
+
+
 def _names_furniture(label: str) -> bool:
     words = re.split(r"[^a-z]+", label)
     is_descriptive = words[0] in _DESCRIPTIVE_STARTS or words[-1] in _DESCRIPTIVE_ENDS

@@ -19,7 +19,7 @@ def test_text_density_alone_finds_the_article_among_nameless_boxes():
         <div><h1>Title</h1><div><p>{FIRST}</p><p>Yes.</p><div>{SECOND}</div><p>End.</p></div></div>
         <div>{ASIDE}</div><div>Imprint</div>"""
     assert LineBlocks().main_text(page).split("\n\n") == ["Title", FIRST, "Yes.", SECOND, "End."]
-    assert "Imprint" in LineBlocks(surge_chars=10, surge_share=0.01).main_text(page)
+    assert "Imprint" in LineBlocks(surge_chars=10).main_text(page)
 
 
 def test_a_table_layout_parts_its_cells_but_a_nested_box_stays_with_its_text():
@@ -33,6 +33,33 @@ def test_every_stretch_that_surges_is_kept():
     assert LineBlocks().main_text(f"{box}<div><p>a</p><p>b</p></div>{box}").split("\n\n") == [FIRST, "More."] * 2
 
 
+@pytest.mark.parametrize(
+    "layout, box", [("<main>{}</main>", "div"), ("<div>{}</div>", "div"), ("{}", "div"), ("<table>{}</table>", "td")]
+)
+def test_a_long_paragraph_removes_no_other_section(layout, box):
+    long = prose(500, 4)
+    page = layout.format(f"<{box}><h1>Title</h1><p>{long}</{box}><{box}><h2>Next</h2><p>{FIRST}<p>{SECOND}</{box}>")
+    assert LineBlocks().main_text(f"{page}<div>{ASIDE}</div>").split("\n\n") == ["Title", long, "Next", FIRST, SECOND]
+
+
+@pytest.mark.parametrize("box", ["main", "div role=main", "div id=content", "section class='wide post-body'"])
+def test_the_sections_of_a_content_box_stay_together_however_short(box):
+    page = f"""<div><p>{ASIDE}<p>Accept</div><{box}><div><h1>Title</h1><p>Lead.</div><div><h2>Body</h2><p>{FIRST}</div>
+        <div><ul>{MENU}</ul></div><div><h2>End</h2><p>Yes.</div></{box.split()[0]}><div><p>{ASIDE}<p>Imprint</div>"""
+    assert LineBlocks().main_text(page).split("\n\n") == ["Title", "Lead.", "Body", FIRST, "End", "Yes."]
+
+
+def test_a_nameless_box_is_kept_from_its_first_surge_to_its_last_dive():
+    page = f"""<div class=justify-content-center><div><p>{ASIDE}<p>Accept</div><div><h1>Title</h1><p>{FIRST}</div>
+        <div><h2>Short</h2><p>Yes.</div><div><h2>End</h2><p>{SECOND}</div><div><p>{ASIDE}<p>Imprint</div></div>"""
+    assert LineBlocks().main_text(page).split("\n\n") == ["Title", FIRST, "Short", "Yes.", "End", SECOND]
+
+
+def test_an_article_stands_apart_within_a_content_box():
+    page = f"<div id=content><article><p>{FIRST}</article><div><a href=/>Home</a></div><p>Imprint</div>"
+    assert LineBlocks().main_text(page) == FIRST
+
+
 def test_declared_furniture_goes_however_long_it_is():
     page = f"""<body class="sidebar"><header><h1>Site</h1></header><div id=cookie-notice><div>{FIRST}</div>{FIRST}</div>
         <div class="has-sidebar"><article><header><h1>Short</h1></header><p>One.<div class="ad_slot">{FIRST}</div>
