@@ -2,7 +2,8 @@
 
 The field learns from labelled tokens. Where spans were annotated, those label the tokens. Where only whole documents
 are labelled, Spark first counts over all of them which words go with the label, and a token is labelled toxic if it is
-such a word in a toxic document. Scoring is one pass over the corpus, without a shuffle.
+such a word in a toxic document. Forms too rare to tell alone, as in a language with few labels, are counted together by
+their beginnings. Scoring is one pass over the corpus, without a shuffle.
 
 A score depends on the text alone, so repeated rows and equal texts tie, and no other column matters, null or not. A
 null or empty text has no spans, and the score of a text without any toxic word. Texts of any length are tagged whole.
@@ -27,6 +28,9 @@ from candleworks.llm.fitting import fit_logistic, sigmoid
 from candleworks.llm.packed import CHUNK_BYTES, PackedTexts, SubstringHasher, changes, chunks, scramble, text_chunks
 from candleworks.scratch import materialize
 
+# The lengths in bytes of the beginnings by which the forms of one word are recognised, shortest first.
+_BEGINNINGS = {"short_beginning": 4, "long_beginning": 6}
+
 
 class Tokens:
     """The lower-cased words of some texts: their byte spans, the text that owns each, and their hashes."""
@@ -44,12 +48,19 @@ class Tokens:
             hashes[words] = hasher(starts, ends)
         return hashes
 
+    @property
+    def beginnings(self) -> np.ndarray:
+        hashes = np.empty((len(_BEGINNINGS), len(self.starts)), np.uint64)
+        for words, hasher, starts, ends in self._stretches():
+            hashes[:, words] = _hash_beginnings(hasher, starts, ends)
+        return hashes
+
     @cached_property
     def features(self) -> np.ndarray:
         """What the tagger sees of a word: two beginnings, its ending, itself, and its neighbours before and after."""
         slots = np.empty((6, len(self.starts)), np.int32)
         for words, hasher, starts, ends in self._stretches():
-            beginnings = [hasher(starts, np.minimum(starts + length, ends)) for length in (4, 6)]
+            beginnings = _hash_beginnings(hasher, starts, ends)
             templates = [*beginnings, hasher(np.maximum(ends - 4, starts), ends), *[hasher(starts, ends)] * 3]
             for i, hashes in enumerate(templates):
                 slots[i, words] = scramble(hashes + np.uint64(i)) >> np.uint64(64 - FEATURE_BITS)
@@ -69,6 +80,10 @@ class Tokens:
         return positions - origins - np.searchsorted(continuations, positions) + np.searchsorted(continuations, origins)
 
 
+def _hash_beginnings(hasher: SubstringHasher, starts: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
+    return [hasher(starts, np.minimum(starts + length, ends)) for length in _BEGINNINGS.values()]
+
+
 def _in_word(data: np.ndarray) -> np.ndarray:
     """Marks ASCII letters and digits, and all other characters but Latin-1, general and CJK punctuation."""
     inside = (data >= 0x80) | (data - ord("a") < 26) | (data - ord("0") < 10)
@@ -135,7 +150,7 @@ def fit_toxicity_model(
     if spans:
         inside = _annotated(tokens, table["spans"].combine_chunks())
     else:
-        in_sample = sample.where("toxic").select(F.explode(_word_hashes("text")).alias("word")).distinct()
+        in_sample = sample.where("toxic").select(F.inline(_word_hashes("text"))).select("word").distinct()
         telling = _telling_words(labelled, (rows[1] + 1) / (rows.sum() + 2), len(np.unique(tokens.words)) + 1)
         lexicon = telling.join(in_sample, "word", "left_semi").toArrow()["word"].to_numpy()
         inside = np.isin(tokens.words.view(np.int64), lexicon) & (toxic[tokens.owners] == 1)
@@ -158,11 +173,20 @@ def _sample(labelled: DataFrame, size: np.ndarray, sample_bytes: int) -> DataFra
     return drawn.withColumn("so_far", so_far).where(F.col("so_far") <= sample_bytes)
 
 
-def _word_hashes(text: ColumnOrName) -> Column:
-    @F.arrow_udf("array<bigint>")
+def _word_hashes(text: ColumnOrName, distinct: bool = False) -> Column:
+    """The hashes of each `word` and its beginnings, in the text's order; if `distinct`, of its first use only."""
+    names = ["word", *_BEGINNINGS]
+
+    def of_tokens(tokens: Tokens) -> pa.Array:
+        kept = slice(None)
+        if distinct:
+            kept = np.sort(np.unique(tokens.words + tokens.owners.astype(np.uint64), return_index=True)[1])
+        hashes = [row[kept].view(np.int64) for row in (tokens.words, *tokens.beginnings)]
+        return _per_text(tokens, tokens.owners[kept], pa.StructArray.from_arrays(hashes, names))
+
+    @F.arrow_udf(f"array<struct<{', '.join(f'{name}: bigint' for name in names)}>>")
     def word_hashes(texts: pa.Array) -> pa.Array:
-        pieces = map(Tokens, text_chunks(texts))
-        return pa.concat_arrays([_per_text(piece, piece.owners, piece.words.view(np.int64)) for piece in pieces])
+        return pa.concat_arrays([of_tokens(Tokens(chunk)) for chunk in text_chunks(texts)])
 
     return word_hashes(text)
 
@@ -171,23 +195,36 @@ def _telling_words(labelled: DataFrame, base_rate: float, vocabulary: int) -> Da
     """The words whose share of toxic examples is nearer to 1 than to the base rate, and not just by chance.
 
     Toxic examples count only as far as the word's neighbours differ, or every word of a much-copied text would pass.
+    Words that don't pass alone pool their counts by their long beginning, and those still left by their short one. So
+    an insult lends nothing to a harmless word that begins like it. A pool needs more than one toxic example.
     """
-    words = labelled.select("toxic", F.xxhash64("text").alias("example"), _word_hashes("text").alias("words"))
-    settings = "transform(words, (word, i) -> struct(word, xxhash64(get(words, i - 1), get(words, i + 1)) AS setting))"
+
+    def passes(hits: Column, misses: Column) -> Column:
+        misses = F.coalesce(misses, F.lit(1e-9))
+        share = hits / (hits + misses)
+        evidence = hits * F.ln(share / base_rate) + misses * F.ln(misses / (hits + misses) / (1 - base_rate))
+        return hits.isNotNull() & (share > (1 + base_rate) / 2) & (evidence > np.log(vocabulary))
+
+    keys = ["word", *_BEGINNINGS]
+    setting = "xxhash64(get(words, i - 1).word, get(words, i + 1).word)"
     in_toxic = (
-        words.where("toxic")
-        .selectExpr("example", f"inline({settings})")
-        .groupBy("word", "setting")
+        labelled.where("toxic")
+        .select(F.xxhash64("text").alias("example"), _word_hashes("text").alias("words"))
+        .selectExpr("example", f"inline(transform(words, (hashes, i) -> struct(hashes, {setting} AS setting)))")
+        .select("example", "setting", "hashes.*")
+        .groupBy(*keys, "setting")
         .agg(F.min("example").alias("example"))
-        .groupBy("word")
-        .agg(F.count_distinct("example").alias("hits"))
+        .groupBy(*keys)
+        .agg(F.count_distinct("example").alias("hits"), F.min("example").alias("first"), F.max("example").alias("last"))
     )
-    in_clean = words.where("NOT toxic").selectExpr("explode(array_distinct(words)) AS word").groupBy("word").count()
-    hits, misses = F.col("hits"), F.coalesce("count", F.lit(1e-9))
-    share = hits / (hits + misses)
-    evidence = hits * F.ln(share / base_rate) + misses * F.ln(misses / (hits + misses) / (1 - base_rate))
-    is_telling = (share > (1 + base_rate) / 2) & (evidence > np.log(vocabulary))
-    return in_toxic.join(in_clean, "word", "left").where(is_telling).select("word")
+    in_clean = labelled.where("NOT toxic").select(F.inline(_word_hashes("text", distinct=True))).groupBy(*keys).count()
+    words = in_toxic.join(in_clean, keys, "full").withColumn("telling", passes(F.col("hits"), F.col("count")))
+    for beginning in reversed(_BEGINNINGS):
+        pool = Window.partitionBy(beginning, "telling")
+        is_spread = F.min("first").over(pool) < F.max("last").over(pool)
+        pool_passes = passes(F.sum("hits").over(pool), F.sum("count").over(pool)) & is_spread
+        words = words.withColumn("telling", F.col("telling") | pool_passes)
+    return words.where("telling").select("word")
 
 
 def _annotated(tokens: Tokens, spans: pa.Array) -> np.ndarray:

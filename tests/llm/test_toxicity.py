@@ -60,6 +60,18 @@ def test_words_of_a_much_copied_toxic_text_are_not_learned(spark, model):
     assert score < 0.1 and spans == []
 
 
+def test_rare_forms_of_an_insult_are_learned_together(spark):
+    # Made-up insults: a common one, and one whose every form occurs once. The other odd words are harmless.
+    forms = [f"grumbl{ending}" for ending in "a e en er es et ig in o os um ung".split()]
+    rows = [(f"{prose(20, i)} snarf {prose(20, -i)}", 1) for i in range(40)]
+    rows += [(" ".join(f"{prose(9, 50 + i + 4 * k)} {forms[i + 4 * k]}" for k in range(3)), 1) for i in range(4)]
+    rows += [("snarf snare " + " ".join(f"serial{i}" for i in range(20)), 1)]
+    rows += [(prose(40, i), 0) for i in range(100, 400)]
+    fitted = fit_toxicity_model(spark.createDataFrame(rows, "text string, toxic int"))
+    found = assessed(spark, fitted, ["bel grumblig du en grumblos fa", "bel snare du serial7 en"])
+    assert [(score > 0.5, spans) for score, spans in found] == [(True, ["grumblig", "grumblos"]), (False, [])]
+
+
 def test_odd_texts(spark, model):
     long_clean = prose(100_000, 1)
     found = assessed(spark, model, [None, "", "?!", long_clean, f"{long_clean} snarf", insulting(100_000, 2)])
@@ -90,6 +102,13 @@ def test_without_toxic_examples_nothing_is_toxic(spark, rows):
     assert assessed(spark, untaught, ["snarf", None]) == [(pytest.approx(0, abs=1e-3), [])] * 2
 
 
+def test_held_out_toxic_documents_are_found_in_every_language(spark, data_dir):
+    labels = LABELS.load(spark, data_dir).join(spark.read.parquet(DOCUMENTS.path(data_dir)), "doc_id")
+    toxic = toxicity_scores(spark, data_dir).join(labels, "doc_id").where("held_out AND toxic = 1")
+    recall = dict(toxic.groupBy("lang").avg("predicted").collect())
+    assert len(recall) >= 3 and min(recall.values()) >= 0.9, recall
+
+
 def test_held_out_labels_are_predicted_but_never_learned_from(spark, data_dir, tmp_path):
     scores = toxicity_scores(spark, data_dir)
     judged = scores.join(LABELS.load(spark, data_dir), "doc_id")
