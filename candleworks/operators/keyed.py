@@ -51,6 +51,12 @@ def broadcast_if_small(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTE
     return F.broadcast(table) if is_small(table, limit_bytes) else table
 
 
+def broadcast_or_shuffle(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """As `broadcast_if_small`, except that the join's other side is never broadcast, however small Spark thinks it."""
+    table = materialize(table)
+    return table.hint("broadcast" if is_small(table, limit_bytes) else "merge")
+
+
 def with_ids_of(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The rows whose id occurs in `others`. The ids' range goes to the scan, which skips the files outside it."""
     lowest, highest = others.agg(F.min(key), F.max(key)).first()

@@ -131,7 +131,8 @@ def rejected_rows(responses: DataFrame, rows: DataFrame) -> DataFrame:
     )
     items = elements(F.try_parse_json("body"), F.expr("'$.' || list_key"))
     described = "struct(fault.list_position, fault.reason, fault.field_name, to_json(items[fault.list_position]))"
-    return with_computed(responses.join(faults, "response_id"), items=items).selectExpr(
+    # Both sides grow with the responses, and Spark's estimates for them are so low that it would broadcast either.
+    return with_computed(responses.join(faults.hint("merge"), "response_id"), items=items).selectExpr(
         *RESPONSE,
         "date(slot) AS slot_date",
         f"inline(transform(faults, fault -> {described})) AS (list_position, reason, field_name, content)",

@@ -10,7 +10,7 @@ from candleworks.errors import EmptyInputError, InvalidRowsError
 from candleworks.functions.times import period_number, utc_clock, wall_clock
 from candleworks.market import BAR_KEY, BAR_MINUTES, BARS_PER_RUN, MARKET_ZONE, OHLCV
 from candleworks.operators.bars import with_partition_columns
-from candleworks.operators.keyed import first_by_key
+from candleworks.operators.keyed import broadcast_or_shuffle, first_by_key
 from candleworks.plans.collector.calendar import build_calendar
 from candleworks.plans.collector.charts import (
     QUARANTINE_KEY,
@@ -49,6 +49,11 @@ def parse_charts(charts: DataFrame) -> DataFrame:
     return materialize(chart_rows(charts).drop(*SOURCE_KEY_COLUMNS))
 
 
+def target_bars(rows: DataFrame, targets: DataFrame, schedule: Schedule = Schedule()) -> DataFrame:
+    """Each response's bars for every target with its code. Spark's estimate of parsed rows is far too low to go by."""
+    return chart_bars(rows, schedule).join(broadcast_or_shuffle(targets), "asset_code")
+
+
 def _as_staging(bars: DataFrame) -> DataFrame:
     """A snapshot has each key once, so its slot is all the order of writing that a merge needs."""
     return bars.select(period_number("slot").alias("stage_id"), *BAR_KEY, *OHLCV, F.col("slot").alias("created_at"))
@@ -86,7 +91,7 @@ def fetch_snapshot(
     rows = parse_charts(effective_charts(charts))
     if on_invalid_row == "fail" and (fault := rows.where("reason IS NOT NULL").first()):
         raise InvalidRowsError(f"element {fault.list_position} of response {fault.response_id}: {fault.reason}")
-    snapshot = _as_staging(chart_bars(rows, schedule).join(targets, "asset_code"))
+    snapshot = _as_staging(target_bars(rows, targets, schedule))
     counters, *_ = side_by_side(
         spark,
         count_runs(charts.select("slot"), chart_coverage(rows, schedule), targets).first,
@@ -119,18 +124,19 @@ def correct_closing_bars(
     rows = parse_charts(effective_charts(charts))
     incoming, _ = side_by_side(
         spark,
-        lambda: materialize(_as_staging(chart_bars(rows, schedule).join(targets, "asset_code")).drop("stage_id")),
+        lambda: materialize(_as_staging(target_bars(rows, targets, schedule)).drop("stage_id")),
         lambda: open_quarantine(spark, quarantine).append_new(rejects(charts, rows), QUARANTINE_KEY),
     )
     is_in_reach = is_date_of(incoming)
     before = table.read(table.days_holding(is_in_reach)) if table.exists else incoming.limit(0)
     previous = before.groupBy(*BAR_KEY).agg(F.expr("max(struct(created_at, close_price, volume)) AS previous"))
-    actions = merge_into(table, incoming).incoming.select(*BAR_KEY, "merge_action")
+    # Stored bars compress so well that, without the hints, whole days of them would pass for small enough to broadcast.
+    actions = merge_into(table, incoming.hint("merge")).incoming.select(*BAR_KEY, "merge_action")
     stored = first_by_key(table.read(table.days_holding(is_in_reach)), BAR_KEY, F.desc("created_at"))
     return (
         stored.select(*BAR_KEY, *OHLCV, "created_at")
-        .join(actions, BAR_KEY)
-        .join(previous, BAR_KEY, "left")
+        .join(actions.hint("merge"), BAR_KEY)
+        .join(previous.hint("merge"), BAR_KEY, "left")
         .withColumns({"previous_close": F.col("previous.close_price"), "previous_volume": F.col("previous.volume")})
         .drop("previous")
     )
@@ -175,7 +181,7 @@ def replay_collection(
     rows = parse_charts(effective_charts(charts))
     versions, *_ = side_by_side(
         spark,
-        lambda: materialize(chart_bars(rows, schedule).join(targets, "asset_code").select(*BAR_KEY, *OHLCV, "slot")),
+        lambda: materialize(target_bars(rows, targets, schedule).select(*BAR_KEY, *OHLCV, "slot")),
         lambda: open_quarantine(spark, quarantine).append_new(rejects(charts, rows), QUARANTINE_KEY),
         lambda: StoredTable(spark, gate_log).upsert(decisions, ["run_id"]),
     )

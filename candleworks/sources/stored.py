@@ -159,7 +159,8 @@ class StoredTable:
         """Add the rows whose key the table lacks and return them. A key must always fall on the same day."""
         if self.folders:
             rows = materialize(rows)
-            rows = delete_by_key(rows, self.read_days_of(rows), keys)
+            # Stored keys take far less room in their files than they would in a broadcast.
+            rows = delete_by_key(rows, self.read_days_of(rows).hint("merge"), keys)
         return self.append(rows)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], *, moved_from: Iterable[date] = ()) -> None:
