@@ -13,6 +13,7 @@ from candleworks.plans.entities.dimensions import GROUP_KINDS, GROUP_LAYOUT, LAY
 from candleworks.scratch import materialize
 from candleworks.session import prepare, side_by_side
 from candleworks.sources.folders import Folder
+from candleworks.sources.small_files import read_small_files
 from candleworks.sources.stored import StoredTable
 
 KIND_LAYOUTS = LAYOUTS | dict.fromkeys(GROUP_KINDS, GROUP_LAYOUT)
@@ -31,14 +32,14 @@ def read_entity_files(spark: SparkSession, folder: str) -> DataFrame:
     kinds = [kind for kind in Folder(spark, folder).names() if kind in KIND_LAYOUTS]
     if not kinds:
         raise FileNotFoundError(f"{folder} has none of the folders {', '.join(KIND_LAYOUTS)}")
-    files = prepare(spark).read.text([f"{folder}/{kind}" for kind in kinds], wholetext=True, recursiveFileLookup=True)
+    files = read_small_files(prepare(spark), [f"{folder}/{kind}" for kind in kinds])
     # The path is a URI, whose escapes are no numbers. A dash is a sign only in a folder name like `id=-7`.
-    path, place = F.col("_metadata.file_path"), rf".*/({'|'.join(kinds)})/(?:%..|(?<!=)-|[^-\d])*+(-?\d*)"
+    place = rf".*/({'|'.join(kinds)})/(?:%..|(?<!=)-|[^-\d])*+(-?\d*)"
     return files.select(
-        F.regexp_extract(path, place, 2).try_cast("bigint").alias("file_id"),
-        F.regexp_extract(path, place, 1).alias("entity_kind"),
-        path.alias("path"),
-        F.col("value").alias("doc"),
+        F.regexp_extract("path", place, 2).try_cast("bigint").alias("file_id"),
+        F.regexp_extract("path", place, 1).alias("entity_kind"),
+        "path",
+        F.col("text").alias("doc"),
     )
 
 
@@ -65,7 +66,7 @@ def import_entity_files(spark: SparkSession, *, files: str, tables: str, quarant
 
     A loaded entity replaces the stored one with its id. Refused files go to the quarantine and stop nothing.
     """
-    judged = materialize(judge_files(read_entity_files(spark, files)))
+    judged = materialize(judge_files(materialize(read_entity_files(spark, files))))
     refused = judged.where("doc IS NOT NULL").select("file_id", "entity_kind", "path", "status", "doc")
     writes = [partial(StoredTable(spark, quarantine).upsert, refused, ["path"])]
     for kind, layout in KIND_LAYOUTS.items():

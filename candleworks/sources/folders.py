@@ -36,6 +36,11 @@ class Folder:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def mounted_path(self) -> str | None:
+        """The folder's path for the operating system, or None if it lies in HDFS or an object store."""
+        uri = self._files.makeQualified(self._path).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
     def matching(self, pattern: str) -> list[str]:
         """The paths below the folder that match a glob, relative to it and sorted."""
         paths = (entry.getPath().toString() for entry in self._files.globStatus(self._entry(pattern)) or [])
