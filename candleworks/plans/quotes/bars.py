@@ -1,10 +1,12 @@
 """Bars from the quote feed, in which a minute's readings replace each other rather than add up."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candleworks.functions.numbers import is_finite
-from candleworks.functions.times import floor_time
+from candleworks.functions.times import floor_time, period_number
 from candleworks.market import HORIZON_MINUTES, OHLCV, PRICES
 from candleworks.operators.bars import BarGrid, bar_of, best_per_minute, build_bars, with_labels
 from candleworks.operators.keyed import broadcast_if_small
@@ -12,6 +14,10 @@ from candleworks.operators.keyed import broadcast_if_small
 # On labelled quotes: the quote came after the last run that could have corrected its bar.
 IS_LATE = f"received_at > market_time + INTERVAL {HORIZON_MINUTES} MINUTES"
 
+# Building bars sorts every quote once for each bar that covers it. A task gets about so many of these readings.
+READINGS_PER_TASK = 1_000_000
+_LABELS_PER_STRETCH = 12
+
 
 def usable_quotes(quotes: DataFrame) -> DataFrame:
     """The quotes without any null, NaN or infinity."""
@@ -37,9 +43,29 @@ def latest_per_minute(quotes: DataFrame) -> DataFrame:
 
 
 def quote_bars(quotes: DataFrame, grid: BarGrid = BarGrid()) -> DataFrame:
-    """Every asset's bars on a grid, however late the quotes came and whether or not the market was open."""
-    labelled = with_labels(usable_quotes(quotes), "quote_time", grid)
-    return build_bars(labelled, ["asset_code"], quote_preference(), grid.width)
+    """Every asset's bars on a grid, however late the quotes came and whether or not the market was open.
+
+    The quotes are counted first. More than one task should sort are dealt out, however few files hold them.
+    """
+    tasks = math.ceil(quotes.count() * grid.width / grid.step / READINGS_PER_TASK)
+    if tasks > 1:
+        labelled, keys = _labelled_by_stretch(usable_quotes(quotes), grid, tasks), ["asset_code", "stretch"]
+    else:
+        labelled, keys = with_labels(usable_quotes(quotes), "quote_time", grid), ["asset_code"]
+    return build_bars(labelled, keys, quote_preference(), grid.width).drop("stretch")
+
+
+def _labelled_by_stretch(quotes: DataFrame, grid: BarGrid, tasks: int) -> DataFrame:
+    """Shuffle quotes by asset and `stretch` of labels, and only then label them, so that bars need no other shuffle.
+
+    A busy asset's stretches go to different tasks. A quote travels twice only if its bars lie in two stretches.
+    """
+    length, minute = max(_LABELS_PER_STRETCH * grid.step, grid.width), period_number("quote_time")
+    first, last = (F.call_function("div", minute + ahead, F.lit(length)) for ahead in (0, grid.width - 1))
+    dealt = quotes.withColumn("stretch", F.explode(F.sequence(first, last))).repartition(
+        max(tasks, quotes.sparkSession.sparkContext.defaultParallelism), "asset_code", "stretch"
+    )
+    return with_labels(dealt, "quote_time", grid).where(period_number("market_time", length) == F.col("stretch"))
 
 
 def bars_at(quotes: DataFrame, labels: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 from datetime import timedelta
 from itertools import accumulate, combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -52,6 +53,12 @@ def test_bars_cover_the_minutes_up_to_their_label(spark, width, step):
     assert rows_of(quote_bars(frame(spark, QUOTES, quotes * 2), BarGrid(width, step, anchor))) == expected
 
 
+@pytest.mark.parametrize("width, step", [(5, 5), (5, 2), (5, 7), (14, 1)])
+def test_bars_are_whole_when_the_quotes_are_dealt_out(spark, width, step):
+    with patch("candleworks.plans.quotes.bars.READINGS_PER_TASK", 100):
+        test_bars_cover_the_minutes_up_to_their_label(spark, width, step)
+
+
 @pytest.mark.parametrize("step", [0, -5, 0.5])
 def test_a_step_below_one_minute_is_refused(step):
     with pytest.raises(ValueError, match="at least one"):

@@ -5,8 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from candleworks.market import OHLCV
 from candleworks.operators import ordered
+from candleworks.operators.bars import BarGrid
 from candleworks.operators.keyed import lookup
+from candleworks.plans.quotes.bars import quote_bars
 from candleworks.plans.trading.profit import with_slice_widths
 from candleworks.queries import QUERIES
 from candleworks.session import changed_settings
@@ -29,6 +32,16 @@ def test_bars_take_one_shuffle_of_partial_aggregates_and_no_join(spark, data_dir
     assert shuffles(plan) == 1 and "partial_max" in plan and "Join" not in plan
 
 
+@pytest.mark.parametrize("millions, tasks", [(100, 250), (200, 500)])
+def test_a_large_feed_is_sorted_only_after_one_shuffle_into_tasks_of_bounded_size(spark, millions, tasks):
+    times = (f"TIMESTAMP_NTZ '2026-06-01' + id * INTERVAL 1 SECOND AS {name}" for name in ["quote_time", "received_at"])
+    values = (f"id AS {name}" for name in ["quote_id", *OHLCV])
+    quotes = spark.range(millions * 10**6).selectExpr("string(id % 9) AS asset_code", *times, *values)
+    plan = plan_of(quote_bars(quotes, BarGrid(width=5, step=2)))
+    assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plan) == [str(tasks)]
+    assert "Sort" not in plan.partition("Exchange")[2]
+
+
 def test_one_reading_per_minute_takes_one_shuffle(spark, data_dir):
     assert shuffles(plan_of(QUERIES["minute_dedup"](spark, data_dir))) == 1
 
