@@ -10,8 +10,8 @@ from candleworks.functions.times import floor_time, seconds_between
 from candleworks.market import BAR_KEY, BAR_MINUTES
 from candleworks.operators.bars import with_partition_columns
 from candleworks.operators.keyed import first_by_key
-from candleworks.plans.collector.charts import IS_VALID, chart_bars, rejects
-from candleworks.plans.collector.jobs import judge_charts, open_quarantine, parse_charts
+from candleworks.plans.collector.charts import IS_VALID, rejects
+from candleworks.plans.collector.jobs import judge_charts, open_quarantine, parse_charts, target_bars
 from candleworks.plans.collector.responses import SUCCEEDED, with_status
 from candleworks.plans.history.merge import HISTORY_COLUMNS, open_history
 from candleworks.plans.master.targets import collection_targets
@@ -66,7 +66,7 @@ def collect_responses(
         targets = collection_targets(MASTER.read(spark, master))
         charts = judge_charts(batch, targets)
         rows = parse_charts(charts.where(SUCCEEDED))
-        bars = chart_bars(rows).join(targets, "asset_code").withColumnRenamed("slot", "created_at")
+        bars = target_bars(rows, targets).withColumnRenamed("slot", "created_at")
         offers = with_partition_columns(bars).select(*HISTORY_COLUMNS, "fetched_at", "response_id")
         side_by_side(
             spark,

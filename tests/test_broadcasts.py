@@ -65,3 +65,9 @@ def test_the_closing_run_broadcasts_no_responses_or_bars(spark, market, plans):
     corrected = QUERIES["closing_slot_correction"](spark, market)
     assert not broadcast_columns(*plans, plan_of(corrected)) & OF_RESPONSES_AND_BARS
     assert rows_of(corrected, "merge_action", "previous_close", "close_price") == [("update", 5, 6)]
+
+
+def test_the_stream_of_responses_broadcasts_no_responses_or_bars(spark, market, plans):
+    history = QUERIES["stream_responses_to_history"](spark, market)
+    assert plans and not broadcast_columns(*plans) & OF_RESPONSES_AND_BARS
+    assert rows_of(history, "close_price", "response_id") == [(6, 2)]
