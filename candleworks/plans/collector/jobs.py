@@ -202,17 +202,21 @@ def _stage_last_snapshot(staging: StoredTable, versions: DataFrame) -> dict:
 
 
 def _merge_versions(history: StoredTable, versions: DataFrame) -> None:
-    """Apply the versions that are newer than the stored bar, which takes part as the version before them."""
+    """Apply the versions that are newer than the stored bar, which takes part as the version before them.
+
+    Both sides of every join grow with the market, so none may be broadcast.
+    """
     stored = versions.limit(0)
     if history.folders:
-        same_days = history.read_days_of(with_partition_columns(versions)).join(versions, BAR_KEY, "left_semi")
-        stored = same_days.select(*BAR_KEY, *OHLCV, F.coalesce("created_at", wall_clock(datetime.min)).alias("slot"))
-        seen = stored.groupBy(*BAR_KEY).agg(F.max("slot").alias("seen"))
+        same_days = history.read_days_of(with_partition_columns(versions))
+        same_keys = same_days.join(versions.hint("merge"), BAR_KEY, "left_semi")
+        stored = same_keys.select(*BAR_KEY, *OHLCV, F.coalesce("created_at", wall_clock(datetime.min)).alias("slot"))
+        seen = stored.groupBy(*BAR_KEY).agg(F.max("slot").alias("seen")).hint("merge")
         versions = versions.join(seen, BAR_KEY, "left").where("seen IS NULL OR slot > seen").drop("seen")
     changed = (
         settle_versions(versions.unionByName(stored), BAR_KEY)
         .selectExpr(*BAR_KEY, "final_bar.*", "settled_slot AS slot")
-        .join(stored, [*BAR_KEY, "slot"], "left_anti")
+        .join(stored.hint("merge"), [*BAR_KEY, "slot"], "left_anti")
         .withColumnRenamed("slot", "created_at")
     )
     history.upsert(with_partition_columns(changed).select(*HISTORY_COLUMNS), BAR_KEY)

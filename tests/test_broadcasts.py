@@ -8,10 +8,11 @@ from unittest.mock import patch
 import pytest
 
 from candleworks.operators.keyed import broadcast_or_shuffle
+from candleworks.plans.collector.jobs import replay_collection
 from candleworks.queries import QUERIES
 from candleworks.sources.stored import StoredTable
 from candleworks.sources.tables import MASTER, RESPONSES, RUNS, SESSIONS
-from tests.helpers import plan_of, rows_of, save
+from tests.helpers import plan_of, rows_of, save, stored_rows
 from tests.rows import chart, minute, run, session, target
 
 OF_RESPONSES_AND_BARS = {"response_id", "body", "market_time"}
@@ -71,3 +72,14 @@ def test_the_stream_of_responses_broadcasts_no_responses_or_bars(spark, market,
     history = QUERIES["stream_responses_to_history"](spark, market)
     assert plans and not broadcast_columns(*plans) & OF_RESPONSES_AND_BARS
     assert rows_of(history, "close_price", "response_id") == [(6, 2)]
+
+
+def test_a_replay_broadcasts_no_responses_or_bars_even_into_a_filled_history(spark, market, plans):
+    sources = {"runs": RUNS, "sessions": SESSIONS, "master": MASTER, "responses": RESPONSES}
+    inputs = {name: source.path(market) for name, source in sources.items()}
+    outputs = {name: f"{market}/{name}" for name in ["history", "staging", "quarantine", "gate_log"]}
+    for _ in range(2):
+        replay_collection(spark, **inputs, **outputs)
+    assert plans and not broadcast_columns(*plans) & {"body", "faults", "market_time"}
+    assert stored_rows(spark, outputs["history"], "close_price") == [(5,)]
+    assert stored_rows(spark, outputs["quarantine"], "response_id", "reason") == [(1, "not_object")]
