@@ -1,6 +1,7 @@
 """Sketches and searches against exact answers, on the sample tables and on odd rows."""
 
 import math
+import tracemalloc
 from datetime import timedelta
 from pathlib import Path
 from unittest.mock import patch
@@ -158,3 +159,21 @@ def test_stocks_visit_more_cells_where_their_peers_are_scattered(spark, tmp_path
     cosines, best = similarities_in(str(tmp_path))
     assert len({row[:2] for row in found} & {peer[:2] for peer in best}) >= 0.9 * len(best) > 0
     assert [row[3] for row in found] == pytest.approx([cosines.at[row[:2]] for row in found])
+
+
+def test_sketching_a_full_batch_of_stocks_takes_little_memory(spark):
+    series = spark.sql("SELECT 'a' AS name, array(1L) AS instants, array(1D) AS values")
+    with patch.object(type(series), "mapInPandas") as mapped:
+        similarity._sketches(series)
+    spread_out, stocks = mapped.call_args.args[0], np.arange(10_000)
+    places = stocks % similarity.SKETCH_LENGTH
+    batch = pd.DataFrame({"name": stocks, "places": list(places[:, None]), "totals": [[3.0]] * len(stocks)})
+    tracemalloc.start()
+    try:
+        rows = (row for part in spread_out(iter([batch])) for row in part.itertuples())
+        found = [(row.name, row.sketch.argmax(), row.sketch.sum()) for row in rows]
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found == [(stock, places[stock], 1) for stock in stocks]
+    assert peak_bytes < 32 * 2**20
