closing_slot_correction: shuffle the chart bodies once

Symptom: The replay that collects the history shuffled more than ten times the bytes it read.
Evidence: On 0.02 GB the bodies were shuffled four times (43, 45, 37 and 45 MB) and the half-built bars once (28 MB), because every step dealt them out by another key.
Fix: Filter by the measured slots and targets first, partition by response once and keep that partitioning through the checkpoints; choose the effective charts without their bodies.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 922 -> 1044 s, shuffle 1.86 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 22 -> 6 s, peak JVM execution memory of a task 204 -> 137 MB; at 6 GB of input CPU 2708 -> 2746 s, shuffle 11.21 -> 4.57 GB, spill 0.59 -> 0.00 GB, read 2.67 -> 2.66 GB, longest task 31 -> 14 s, peak JVM execution memory of a task 881 -> 336 MB; with hot keys, at 1 GB of input CPU 884 -> 1060 s, shuffle 1.73 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 21 -> 5 s, peak JVM execution memory of a task 204 -> 137 MB.

@@ -10,7 +10,7 @@ from candleworks.errors import EmptyInputError, InvalidRowsError
 from candleworks.functions.times import period_number, utc_clock, wall_clock
 from candleworks.market import BAR_KEY, BAR_MINUTES, BARS_PER_RUN, MARKET_ZONE, OHLCV
 from candleworks.operators.bars import with_partition_columns
-from candleworks.operators.keyed import broadcast_or_shuffle, first_by_key
+from candleworks.operators.keyed import broadcast_or_shuffle, first_by_key, is_small
 from candleworks.plans.collector.calendar import build_calendar
 from candleworks.plans.collector.charts import (
     QUARANTINE_KEY,
@@ -28,7 +28,7 @@ from candleworks.plans.collector.revisions import settle_versions
 from candleworks.plans.collector.schedule import Schedule
 from candleworks.plans.history.merge import HISTORY_COLUMNS, is_date_of, merge_into, open_history
 from candleworks.plans.master.targets import collection_targets
-from candleworks.scratch import materialize
+from candleworks.scratch import keeping_partitions, materialize
 from candleworks.session import side_by_side
 from candleworks.sources.stored import StoredTable
 from candleworks.sources.tables import MASTER, RESPONSES, RUNS, SESSIONS
@@ -177,8 +177,12 @@ def replay_collection(
     decisions = materialize(gates.where(in_range))
     targets = collection_targets(MASTER.read(spark, master))
     landed = RESPONSES.read(spark, responses, first_slot.date(), last_slot.date())
-    charts = judge_charts(landed.join(decisions.where("allowed"), "slot", "left_semi"), targets)
-    rows = parse_charts(effective_charts(charts))
+    # Slots are whole minutes of trading hours, so the calendar bounds their number, however large the market is.
+    allowed = broadcast_or_shuffle(decisions.where("allowed").select("slot").distinct())
+    targets = materialize(targets)
+    # A join by name would reorder the columns, which keeps Spark from merging adjacent shuffles of the responses.
+    charts = _judge_by_response(landed.join(allowed, landed.slot == allowed.slot, "left_semi"), targets)
+    rows = _parse_effective_in_place(charts)
     versions, *_ = side_by_side(
         spark,
         lambda: materialize(target_bars(rows, targets, schedule).select(*BAR_KEY, *OHLCV, "slot")),
@@ -193,6 +197,28 @@ def replay_collection(
     return report
 
 
+def _judge_by_response(responses: DataFrame, targets: DataFrame) -> DataFrame:
+    """`judge_charts`, partitioned by response, so that no later step has to move the bodies again."""
+    if not is_small(targets):
+        # The join by code is then a shuffle, whose hot codes only adaptive execution can split.
+        return judge_charts(responses, targets)
+    with keeping_partitions(responses.sparkSession):
+        return judge_charts(responses.repartition("response_id"), F.broadcast(targets))
+
+
+def _parse_effective_in_place(charts: DataFrame) -> DataFrame:
+    """The rows of the effective charts, each chart's in one partition, so that they become bars without a shuffle.
+
+    The charts are chosen without their bodies and picked by id, unless null or repeated ids can't tell them apart.
+    """
+    with keeping_partitions(charts.sparkSession):
+        calls = materialize(charts.drop("body"))
+        if not calls.selectExpr("count(DISTINCT response_id) = count(*)").first()[0]:
+            return parse_charts(effective_charts(charts))
+        # Hashing a partition's ids takes far less memory than sorting its bodies for a merge join.
+        return parse_charts(charts.join(effective_charts(calls).hint("shuffle_hash"), "response_id", "left_semi"))
+
+
 def _stage_last_snapshot(staging: StoredTable, versions: DataFrame) -> dict:
     report = versions.selectExpr("count(*) AS bars_collected", "max(slot) AS last_slot").first()
     if report.last_slot and report.last_slot.isoformat() >= (staging.progress or ""):

@@ -2,11 +2,12 @@
 
 import tempfile
 import uuid
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from candleworks.errors import JobError
-from candleworks.session import is_local
+from candleworks.session import changed_settings, is_local
 from candleworks.sources.folders import Folder
 
 
@@ -32,3 +33,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows now and cut their lineage, for results that several later steps read."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def keeping_partitions(spark: SparkSession) -> AbstractContextManager[None]:
+    """Rows materialized in this block remember their partitioning, so later steps on its keys need no shuffle.
+
+    A checkpoint records that only without adaptive execution, so the block must hold no join with hot keys to split.
+    """
+    return changed_settings(spark, {"spark.sql.adaptive.enabled": "false"})
