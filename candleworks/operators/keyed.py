signal_forward_returns: look up all horizons of a signal together

Symptom: Forward returns shuffled about six times the bytes they read.
Evidence: Each signal became four rows before the lookup and crossed six shuffles that way. On 0.03 GB the one that brings them to the bars wrote 56 MB and the other five 123 MB.
Fix: asof_lookup takes further positions and joins back one row per instant, without the rebalance it never needed; a signal becomes a row per horizon only after the last shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 869 -> 704 s, shuffle 2.28 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 25 -> 16 s, peak JVM execution memory of a task 512 -> 512 MB; at 6 GB of input CPU 3242 -> 2670 s, shuffle 13.84 -> 8.51 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 604 -> 503 MB; with hot keys, at 1 GB of input CPU 696 -> 726 s, shuffle 1.99 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 12 -> 21 s, peak JVM execution memory of a task 478 -> 478 MB.

@@ -27,13 +27,16 @@ def first_by_key(rows: DataFrame, keys: Sequence[str], *order: ColumnOrName) ->
     return top_by_key(rows, keys, order, 1, "_place").drop("_place")
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", *, rebalance: bool = True
+) -> DataFrame:
     """Join rows that may have hot keys to a table that was aggregated by those keys.
 
     Adaptive execution broadcasts the table if it turns out small, and otherwise splits hot keys, but only where both
-    sides come straight from a shuffle. The rebalance keeps the join from reusing the aggregation's partitions.
+    sides come straight from a shuffle. The rebalance keeps the join from reusing the aggregation's partitions;
+    `rebalance=False` saves that shuffle where the table is partitioned by other columns anyway.
     """
-    return rows.join(table.hint("rebalance"), list(keys), how)
+    return rows.join(table.hint("rebalance") if rebalance else table, list(keys), how)
 
 
 def is_small(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:

@@ -138,15 +138,53 @@ def asof_join(rows: DataFrame, keys: Sequence[str], position: str, slicing: Slic
 
 
 def asof_lookup(
-    rows: DataFrame, keys: Sequence[str], position: str, slicing: Slicing, **series: DataFrame
+    rows: DataFrame,
+    keys: Sequence[str],
+    position: str,
+    slicing: Slicing,
+    also_at: Mapping[str, Column] | None = None,
+    **series: DataFrame,
 ) -> DataFrame:
     """`asof_join` for rows that come in bursts at one instant, which no slice can divide. Keys must not be null.
 
     Each distinct key and position is looked up once; joining the answers back is a plain join, which splits hot keys.
+    `also_at` names further positions, computed from `position`: a series `bar` and a name `later` add `bar_later`.
     """
-    rows = materialize(rows)
-    answers = asof_join(rows.select(*keys, position).distinct(), keys, position, slicing, **series)
-    return lookup(rows, answers, [*keys, position]).select(*rows.columns, *series)
+    rows, instant = materialize(rows), [*keys, position]
+    instants = rows.select(*instant).distinct()
+    if also_at:
+        # A later filter on the answers makes the join an inner one, for which Spark might broadcast the rows.
+        answers = _asof_at_each(instants, keys, position, slicing, also_at, series).hint("merge")
+    else:
+        answers = asof_join(instants, keys, position, slicing, **series)
+    # The answers are partitioned by slice, so the join shuffles them in any case.
+    return lookup(rows, answers, instant, rebalance=False).select(*rows.columns, *answers.drop(*instant).columns)
+
+
+def _asof_at_each(
+    instants: DataFrame,
+    keys: Sequence[str],
+    position: str,
+    slicing: Slicing,
+    also_at: Mapping[str, Column],
+    series: Mapping[str, DataFrame],
+) -> DataFrame:
+    """Look up all positions in one `asof_join`, and gather the entries found into one row per instant."""
+    probes = instants.select("*", F.posexplode(F.array(position, *also_at.values())).alias("_probe", "_at"))
+    entries = (
+        F.max(F.when(F.col("_probe") == probe, F.col(name))).alias(name + suffix)
+        for name in series
+        for probe, suffix in enumerate(["", *(f"_{label}" for label in also_at)])
+    )
+    return (
+        asof_join(probes, keys, "_at", slicing, **series)
+        .dropna(how="all", subset=list(series))
+        .withColumn("_slice", slicing(position))
+        .repartition(*keys, "_slice")
+        .groupBy(*keys, "_slice", position)
+        .agg(*entries)
+        .drop("_slice")
+    )
 
 
 def rolling(

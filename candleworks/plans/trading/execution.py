@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candleworks.functions.times import at_minute, minutes
 from candleworks.market import ASSET, BAR_KEY, HAS_PRICE, HORIZON_MINUTES
 from candleworks.operators.ordered import asof_join, asof_lookup, by_period
 from candleworks.plans.trading.bands import band_position, usable_bands
@@ -36,28 +37,23 @@ def fills_in_context(
 def forward_returns(signals: DataFrame, bars: DataFrame, horizons: Sequence[int] = (5, 30, 60)) -> DataFrame:
     """How the price moved in each signal's favour within so many minutes of the same day.
 
-    The entry is looked up as horizon 0, so one as-of join serves it and all exits.
+    One lookup finds the entry and all exits. A signal becomes a row per horizon only after the last shuffle.
     """
-    probes = signals.where(HAS_SIDE).selectExpr(
-        "signal_id",
-        *ASSET,
-        "side",
-        "date(event_time) AS day",
-        "event_time",
-        f"explode(array(0, {', '.join(map(str, horizons))})) AS horizon_minutes",
-    )
-    closes = bars.where(HAS_PRICE).selectExpr(*ASSET, "date(market_time) AS day", "market_time", "close_price")
-    timed = probes.withColumn("probe_time", F.expr("event_time + horizon_minutes * INTERVAL 1 MINUTE"))
+    sided = signals.where(HAS_SIDE).select("signal_id", *ASSET, "side", "event_time")
+    closes = bars.where(HAS_PRICE).select(*BAR_KEY, "close_price")
+    day_end = at_minute(F.to_date("event_time"), 24 * 60) - F.expr("INTERVAL 1 MICROSECOND")
+    exit_times = {str(horizon): F.least(F.col("event_time") + minutes(horizon), day_end) for horizon in horizons}
+    exits = ", ".join(f"struct({horizon} AS horizon_minutes, `bar_{horizon}` AS exit)" for horizon in horizons)
     return (
-        asof_lookup(timed, [*ASSET, "day"], "probe_time", by_period, bar=closes)
-        .withColumn("entry", F.expr("first(bar) OVER (PARTITION BY signal_id ORDER BY horizon_minutes)"))
-        .where("horizon_minutes > 0 AND entry IS NOT NULL")
+        asof_lookup(sided, ASSET, "event_time", by_period, also_at=exit_times, bar=closes)
+        .selectExpr("signal_id", "side", "event_time", "bar AS entry", f"inline(array({exits}))")
+        .where("horizon_minutes > 0 AND date(entry.market_time) = date(event_time)")
         .selectExpr(
             "signal_id",
             "horizon_minutes",
             "side",
             "entry.close_price AS entry_close",
-            "if(bar.market_time > entry.market_time, bar.close_price, NULL) AS exit_close",
+            "if(exit.market_time > entry.market_time, exit.close_price, NULL) AS exit_close",
             "if(side = 'BUY', exit_close - entry_close, entry_close - exit_close) / entry_close AS forward_return",
         )
     )

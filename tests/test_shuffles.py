@@ -11,11 +11,15 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from candleworks.plans.collector import jobs
+from candleworks.plans.trading.events import first_signals
+from candleworks.plans.trading.execution import forward_returns
+from candleworks.queries import QUERIES
 from candleworks.session import changed_settings
 from candleworks.sources.stored import StoredTable
-from candleworks.sources.tables import MASTER, RESPONSES, RUNS, SESSIONS
-from tests.helpers import save, stored_rows
-from tests.rows import chart, minute, response, run, session, target
+from candleworks.sources.tables import EVENTS, LAKE, MASTER, RESPONSES, RUNS, SESSIONS
+from tests.helpers import at, frame, plan_of, rows_of, save, stored_rows
+from tests.rows import bar, chart, event, minute, response, run, session, target
+from tests.test_plans import TINY_CLUSTER
 
 LARGE_TABLES = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -28,6 +32,20 @@ def shuffled_columns(rows: DataFrame) -> list[set[str]]:
     return [set(re.findall(r"(\w+)#\d", columns)) for columns in inputs]
 
 
+def shuffled_rows(result: DataFrame) -> list[int]:
+    """Run a plan and count the rows that each of its shuffles wrote."""
+
+    def counts(node) -> Iterator[int]:
+        if node.nodeName() == "Exchange":
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        for place in range(node.children().size()):
+            yield from counts(node.children().apply(place))
+
+    with changed_settings(result.sparkSession, {**LARGE_TABLES, "spark.sql.adaptive.enabled": "false"}):
+        result.collect()
+    return list(counts(result._jdf.queryExecution().executedPlan()))
+
+
 @pytest.fixture
 def shuffles(spark) -> Iterator[list[set[str]]]:
     """The `shuffled_columns` of all rows that are materialized or stored during a test."""
@@ -101,3 +119,74 @@ def test_a_replay_collects_a_chart_without_an_id(spark, tmp_path):
 
 def test_a_replay_of_no_responses_stores_nothing(spark, tmp_path):
     assert replay(spark, tmp_path, []) == ([], [])
+
+
+def test_signals_travel_once_per_horizon_only_to_the_bars_and_back(spark):
+    signals = frame(spark, EVENTS, [event(n, n, "signal", f"10:00:{n:02d}", 1) for n in range(50)])
+    counts = shuffled_rows(forward_returns(signals, frame(spark, LAKE, [bar("A", "10:00", 10.0)])))
+    assert sorted(count for count in counts if count > 50) == [4 * 50, 4 * 50 + 1]
+
+
+def test_forward_returns_scan_the_bars_once_and_broadcast_no_signals(spark, data_dir):
+    returns = QUERIES["signal_forward_returns"](spark, data_dir)
+    assert re.findall(r"(\w+Join) \[.*event_time", plan_of(returns)) == ["SortMergeJoin"]
+    returns.collect()
+    assert plan_of(returns).partition("== Initial Plan ==")[0].count("FileScan") == 1
+
+
+def test_forward_returns_spread_a_burst_of_signals_over_the_tasks(spark):
+    burst = spark.range(20_000, numPartitions=8).selectExpr(
+        "id AS signal_id",
+        "'STOCK' AS asset_type",
+        "'A' AS asset_code",
+        "'BUY' AS side",
+        "TIMESTAMP_NTZ '2026-06-19 10:00' AS event_time",
+    )
+    with changed_settings(spark, TINY_CLUSTER):
+        returns = forward_returns(burst, frame(spark, LAKE, [bar("A", "10:00", 10.0)]))
+        tasks = returns.selectExpr("*", "spark_partition_id() AS task").toPandas().task
+    assert len(tasks) == 60_000 and tasks.value_counts(normalize=True).max() < 0.3
+
+
+def test_an_exit_is_the_last_bar_before_midnight(spark):
+    closes = {"18 23:45": 10.0, "18 23:59:59.999999": 11.0, "19 00:00": 20.0, "19 00:05": 30.0}
+    signals = [event(n, n, "signal", time, 1) for n, time in enumerate(["18 23:50", "19 00:00", "20 00:00"])]
+    bars = frame(spark, LAKE, [bar("A", time, close) for time, close in closes.items()])
+    returns = forward_returns(frame(spark, EVENTS, signals), bars, horizons=(5, 3000))
+    assert rows_of(returns, "signal_id", "horizon_minutes", "entry_close", "exit_close") == [
+        (0, 5, 10, None),
+        (0, 3000, 10, 11),
+        (1, 5, 20, 30),
+        (1, 3000, 20, 30),
+    ]
+
+
+def test_forward_returns_on_null_repeated_and_missing_rows(spark):
+    sent = [
+        (1, 1, "A", "BUY", at("10:00")),
+        (1, 1, "A", "BUY", at("10:00")),
+        (2, 1, "A", "SELL", at("10:05")),
+        (3, None, "A", "SELL", at("10:00")),
+        (4, 4, None, "BUY", at("10:00")),
+        (5, 5, "A", None, at("10:00")),
+        (6, 6, "A", "BUY", None),
+        (7, 7, "A", "BUY", at("09:00")),
+    ]
+    closes = [
+        ("A", None, 1.0),
+        ("A", at("10:00"), 10.0),
+        ("A", at("10:05"), 11.0),
+        ("A", at("10:05"), 12.0),
+        ("A", at("10:10"), None),
+        ("A", at("10:15"), float("nan")),
+        (None, at("10:00"), 2.0),
+    ]
+    events = frame(
+        spark, "event_id bigint, signal_id bigint, asset_code string, side string, event_time timestamp_ntz", sent
+    )
+    signals = first_signals(events.selectExpr("*", "'signal' AS event_kind", "'STOCK' AS asset_type"))
+    bars = frame(spark, "asset_code string, market_time timestamp_ntz, close_price double", closes)
+    bars = bars.selectExpr("*", "'STOCK' AS asset_type")
+    expected = [(None, 30, "SELL", 10, 12, -0.2), (1, 30, "BUY", 10, 12, 0.2)]
+    assert rows_of(forward_returns(signals, bars, horizons=[30])) == expected
+    assert rows_of(forward_returns(signals.limit(0), bars)) == rows_of(forward_returns(signals, bars.limit(0))) == []
